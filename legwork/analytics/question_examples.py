@@ -1,0 +1,67 @@
+"""Curated examples of how people ask about flights, in English and Portuguese.
+
+To teach the assistant a new wording, add it here. Case, accents and a final 's' do not matter.
+"""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """What a question asks to be sorted by, and examples of asking for it."""
+
+    measure: str
+    highest_first: bool
+    examples: tuple[str, ...]
+
+
+# The columns of the wide table that a question can compare.
+SUBJECTS = {
+    "hora_partida_prevista": ("hour", "time of day", "what time", "when", "hora", "horário"),
+    "dia_semana": ("weekday", "day of the week", "dia da semana"),
+    "partida_prevista_data": ("date", "which day", "data", "qual dia"),
+    "mes_referencia": ("month", "mês", "meses"),
+    "icao_empresa": ("carrier", "airline", "who", "companhia", "empresa"),
+    "icao_origem": ("airport", "origin", "aeroporto", "origem"),
+    "icao_destino": ("destination", "destino"),
+    "rota_icao": ("route", "rota"),
+    "escopo_voo": ("domestic", "international", "doméstico", "internacional", "internacionais"),
+}
+
+RANKINGS = (
+    Ranking(
+        "late_rate",
+        True,
+        ("late", "delay", "delayed", "critical", "worst", "avoid", "least punctual", "less punctual")
+        + ("atraso", "atrasa", "atrasam", "crítico", "pior", "piores", "menos pontual"),
+    ),
+    Ranking(
+        "on_time_rate",
+        True,
+        ("punctual", "on time", "best", "fewest delay", "least delayed", "least often late")
+        + ("pontual", "pontuais", "melhor", "melhores", "menos atraso", "menos atrasa"),
+    ),
+    Ranking(
+        "avg_dep_delay",
+        True,
+        ("longest delay", "average delay", "mean delay", "atraso médio", "maior atraso"),
+    ),
+    Ranking(
+        "avg_dep_delay",
+        False,
+        ("shortest delay", "lowest average delay", "menor atraso", "menor atraso médio"),
+    ),
+    Ranking(
+        "cancel_rate",
+        True,
+        ("cancel", "cancelled", "cancellation", "cancela", "cancelam", "cancelamento"),
+    ),
+    Ranking(
+        "cancel_rate",
+        False,
+        ("fewest cancellation", "lowest cancellation", "cancel least", "cancel the least")
+        + ("menos cancela", "menos cancelam", "menos cancelamento"),
+    ),
+    Ranking("legs", True, ("busiest", "most flight", "mais voo", "mais movimentado")),
+    Ranking("legs", False, ("quietest", "fewest flight", "menos voo", "menos movimentado")),
+)

@@ -235,12 +235,22 @@ FLIGHT_FACT = Table(
 AIRPORT_BOARD = Table(
     "gold", "painel_aeroporto_dia", "Departures, cancellations and delay per airport and day."
 )
+LATE_DEPARTURE_SCORES = Table(
+    "gold", "risco_atraso", "Each scored leg's modelled risk of a late departure, and the outcome."
+)
+CANCELLATION_SCORES = Table(
+    "gold", "risco_cancelamento", "Each scored leg's modelled risk of cancellation, and the outcome."
+)
+ARRIVAL_DELAY_SCORES = Table(
+    "gold", "previsao_chegada", "Each scored leg's arrival delay, as predicted and as it was."
+)
 
 REFUSED_FILES = Table(
     "audit", "refused_files", "Delivered files that were not loaded, with the headers they lack."
 )
 LOADED_FILES = Table("audit", "loaded_files", "Rows per flight file in the latest full load.")
 RULE_METRICS = Table("audit", "rule_metrics", "Rows passing and failing each rule, in every run.")
+MODEL_METRICS = Table("audit", "model_metrics", "How each saved model did on the legs it scored.")
 FILE_RULE_METRICS = Table(
     "audit", "file_rule_metrics", "Rows passing and failing each rule so far, per streamed file."
 )
