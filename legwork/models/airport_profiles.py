@@ -45,8 +45,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     K-means can settle in a poor optimum, so the best of a few seeded starts is taken.
     """
-    stored = materialize(profiles)
-    if stored.count <= 1:
+    profile = F.struct(*BANDS)
+    stored = materialize(profiles, varied=F.min(profile) != F.max(profile))
+    if not stored.metrics["varied"]:
         return stored.rows.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(BANDS), outputCol="features").transform(stored.rows)
     starts = [partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(_STARTS)]
