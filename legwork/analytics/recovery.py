@@ -1,6 +1,6 @@
 """What becomes of a delay: made up in the air, or passed on to the next leg."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.delays import ON_TIME_MINUTES, on_time
@@ -50,31 +50,32 @@ def delay_cascade(
     as-of join, done as one ordered sweep over arrivals and departures, so no pairs are formed.
     """
     turnaround = F.make_dt_interval(hours=F.lit(turnaround_hours))
-    at, departs, arrival = F.col("at"), F.col("departs"), F.col("arrival")
-
-    # A sweep covers one day of one flight at one airport, which splits even the busiest flight.
-    # Arrivals are repeated on the following day if they can still feed a departure there.
-    last_relevant = F.when(departs, at).otherwise(at + turnaround)
-    days = F.sequence(F.unix_date(at.cast("date")), F.unix_date(last_relevant.cast("date")))
-    earlier = (
-        Window.partitionBy(*_FLIGHT, "airport", "day")
-        .orderBy("at", "departs", "arrival.delay")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    at, departs = F.col("at"), F.col("departs")
+
+    # A sweep covers one week of one flight at one airport, which splits even the busiest flight.
+    # An arrival is repeated in the following week if it can still feed a departure there.
+    weeks = F.sequence(_week(at), _week(F.when(departs, at).otherwise(at + turnaround)))
+    group = (*_FLIGHT, "airport", "week")
+    # The leading hash only makes the sort cheap; the columns after it keep groups exact.
+    sweep = Window.partitionBy(F.xxhash64(*group), *group).orderBy("at", "departs", "arrival_delay")
+    arrivals = {
+        "latest": F.expr("lag(arrival, 1) IGNORE NULLS").over(sweep),
+        "runner_up": F.expr("lag(arrival, 2) IGNORE NULLS").over(sweep),
+    }
 
     # A leg that returns to its origin can be its own latest arrival; it then takes the next best.
-    latest = F.col("latest")
-    next_best = F.when(F.col("legs") > 1, arrival).otherwise(latest)
-    runner_up = F.last(F.when(~departs, next_best), ignorenulls=True).over(earlier)
+    only_itself = F.struct("arrives_at", "arrival_delay", F.lit(1).cast("bigint").alias("legs"))
+    inbound = F.when(F.col("latest") == only_itself, F.col("runner_up")).otherwise(F.col("latest"))
     matched = (
         _movements(legs, threshold)
-        .withColumn("day", F.explode(days))
-        .withColumn("latest", F.last(F.when(~departs, arrival), ignorenulls=True).over(earlier))
-        .withColumn("inbound", F.when(latest == arrival, runner_up).otherwise(latest))
-        .where(departs & (at <= F.col("inbound.at") + turnaround))
+        .withColumn("week", F.explode(weeks))
+        .withColumn("arrival", F.when(~departs, F.struct("arrives_at", "arrival_delay", "legs")))
+        .withColumns(arrivals)
+        .withColumn("inbound", inbound)
+        .where(departs & (at <= F.col("inbound.arrives_at") + turnaround))
     )
 
-    inbound_delay, total = F.col("inbound.delay"), F.sum("legs")
+    inbound_delay, total = F.col("inbound.arrival_delay"), F.sum("legs")
     return matched.groupBy(
         F.hour(at).alias("hora_partida_prevista"),
         (~on_time(inbound_delay, threshold)).alias("inbound_late"),
@@ -89,38 +90,33 @@ def delay_cascade(
 def _movements(legs: DataFrame, threshold: int) -> DataFrame:
     """Arrivals and departures of flown legs with both delays, like ones counted together.
 
-    `arrival` is the leg's scheduled arrival and its delay; a departure has it only if that is at
-    the same airport.
+    A departure has its leg's `arrives_at` and `arrival_delay` only if that is at the same airport.
     """
-    flown = nonblank_keys(legs.where("voo_realizado"), *_FLIGHT, *AIRPORTS)
-    origin, destination = map(F.col, AIRPORTS)
-    arrival = F.struct(
-        F.col("chegada_prevista").alias("at"), F.col("atraso_chegada_min").alias("delay")
-    )
-    delay = F.when(F.isnotnull("atraso_chegada_min"), F.col("atraso_partida_min"))
-    ends = [
-        {
-            "airport": destination,
-            "at": F.col("chegada_prevista"),
-            "departs": F.lit(False),
-            "arrival": arrival,
-            "delay": delay,
-        },
+    destination, arrival_delay = F.col("icao_destino"), F.col("atraso_chegada_min")
+    ends = [("icao_destino", "chegada_prevista", False), ("icao_origem", "partida_prevista", True)]
+    movements = one_row_each(
         {
-            "airport": origin,
-            "at": F.col("partida_prevista"),
-            "departs": F.lit(True),
-            "arrival": F.when(origin == destination, arrival),
-            "delay": delay,
-        },
-    ]
+            "airport": F.col(airport),
+            "at": F.col(time),
+            "departs": F.lit(departs),
+            "arrives_at": F.when(F.col(airport) == destination, F.col("chegada_prevista")),
+            "arrival_delay": F.when(F.col(airport) == destination, arrival_delay),
+            "delay": F.when(arrival_delay.isNotNull(), F.col("atraso_partida_min")),
+        }
+        for airport, time, departs in ends
+    )
     return (
-        flown.select(*_FLIGHT, one_row_each(ends))
+        nonblank_keys(legs.where("voo_realizado"), *_FLIGHT, *AIRPORTS)
+        .select(*_FLIGHT, movements)
         .where(F.isnotnull("delay"))
-        .groupBy(*_FLIGHT, "airport", "at", "departs", "arrival")
+        .groupBy(*_FLIGHT, "airport", "at", "departs", "arrives_at", "arrival_delay")
         .agg(
             F.count("*").alias("legs"),
             F.sum("delay").alias("minutes"),
             F.count_if(~on_time(F.col("delay"), threshold)).alias("late"),
         )
     )
+
+
+def _week(moment: Column) -> Column:
+    return F.floor(F.unix_date(moment.cast("date")) / 7)

@@ -25,12 +25,16 @@ def labelled_ends() -> list[Column]:
     return [source.alias("origem"), F.col(TARGET).alias("destino")]
 
 
-def recent_edges(log: DataFrame, prefix: str, as_of: date | None = None, days: int = 7) -> DataFrame:
-    """What fed the tables under `prefix` since `days` days before `as_of`, or the log's last day."""
-    # The day is fetched first so that the scan can skip older files by a literal filter.
-    as_of = as_of or log.agg(F.max("event_date")).first()[0]
-    since = F.date_sub(F.lit(as_of).cast("date"), days)
-    recent = log.where((F.col("event_date") >= since) & F.col(TARGET).startswith(prefix))
+def recent_edges(
+    log: DataFrame, prefix: str, as_of: date | None = None, days: int = 7
+) -> DataFrame:
+    """What fed the tables under `prefix` on `as_of` and in the `days` days before it.
+
+    The default is the log's last day. It is fetched first, so that the scan can skip other days.
+    """
+    last = F.lit(as_of or log.agg(F.max("event_date")).first()[0]).cast("date")
+    in_period = F.col("event_date").between(F.date_sub(last, days), last)
+    recent = log.where(in_period & F.col(TARGET).startswith(prefix))
     return recent.select(*labelled_ends()).distinct().orderBy("destino", "origem")
 
 

@@ -14,7 +14,7 @@ from legwork.plans import tables
 from legwork.plans.schema import FILE, INGESTED_AT
 from legwork.session import side_by_side
 from legwork.sources import folders
-from legwork.sources.catalog import Table
+from legwork.sources.catalog import Table, log_inventory
 from legwork.sources.datasets import SCHEMAS
 from legwork.sources.delimited import FileFormat, ParsedFiles, csv_preamble_scan, parse_lines
 from legwork.sources.frames import seed_table
@@ -181,9 +181,10 @@ def registry_steps(
     return {**steps, tables.BRONZE_CODES: partial(load_codes, warehouse, codes)}
 
 
-def load_registries(warehouse: Warehouse, folder: str, codes: DataFrame) -> list[Receipt]:
+def load_registries(warehouse: Warehouse, folder: str, codes: DataFrame) -> None:
     """Replace all four tables that explain the codes in legs."""
-    return side_by_side(warehouse.spark, registry_steps(warehouse, folder, codes).values())
+    side_by_side(warehouse.spark, registry_steps(warehouse, folder, codes).values())
+    log_inventory(warehouse.spark, "bronze")
 
 
 def report_refused(

@@ -10,6 +10,7 @@ from legwork.functions.text import names_where
 from legwork.operators.changes import compare_by_key
 from legwork.operators.columns import lookup_rows, null_sentinels
 from legwork.operators.dedupe import count_copies, distinct_keys, preferred_per_key
+from legwork.operators.joins import join_lookup
 from legwork.operators.profiling import cast_success, earliest_k, raw_profile
 from legwork.operators.quality import fails, fails_any
 from legwork.operators.sets import one_row_each, stack_summaries
@@ -27,6 +28,7 @@ from legwork.plans.schema import (
     TIMES,
 )
 from legwork.plans.silver import TypedTables, with_delays
+from legwork.sources.frames import materialize
 
 # What the source writes in place of a missing time and a missing justification.
 PLACEHOLDERS = ("null", "N/A")
@@ -60,8 +62,15 @@ def earliest_scheduled_legs(flights: DataFrame, k: int = 5) -> DataFrame:
 
 
 def duplicate_legs(flights: DataFrame) -> DataFrame:
-    """The legs that typed rows report more than once, with the earliest copy's file and stamp."""
-    per_file = flights.groupBy(*LEG_KEY, FILE).agg(
+    """The legs that typed rows report more than once, with the earliest copy's file and stamp.
+
+    Few legs repeat, so a first pass shuffles only a hash of each key. Rows whose hash recurs are
+    then grouped by the key itself, which keeps the result exact.
+    """
+    hashed = flights.withColumn("_hash", F.xxhash64(*LEG_KEY))
+    recurring = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects = join_lookup(hashed, recurring.rows, ["_hash"], "inner")
+    per_file = suspects.groupBy(*LEG_KEY, FILE).agg(
         F.count("*").alias("copies"), F.min(INGESTED_AT).alias(INGESTED_AT)
     )
     kept = F.min(F.struct(INGESTED_AT, FILE))

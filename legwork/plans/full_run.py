@@ -55,13 +55,10 @@ def run_all(
         return warehouse
 
     typed = silver.TypedTables.read(warehouse)
-
-    def publish_quarantine() -> Receipt:
-        flagged = quality.flag_flights(typed.flights, typed.airports, typed.carriers)
-        return quality.publish_quarantine(warehouse, flagged)
-
-    star = gold.star_steps(warehouse, typed, threshold)
-    run.build({**star, tables.QUARANTINE: publish_quarantine})
+    quarantine = partial(
+        quality.publish_quarantine, warehouse, typed.flights, typed.airports, typed.carriers
+    )
+    run.build({**gold.star_steps(warehouse, typed, threshold), tables.QUARANTINE: quarantine})
     run.build({tables.WIDE_TABLE: partial(gold.publish_wide_table, warehouse)})
     run.finish()
     return warehouse

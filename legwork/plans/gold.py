@@ -124,9 +124,14 @@ WIDE_COLUMNS = (
 )
 
 
+def leg_keys(raw: DataFrame) -> DataFrame:
+    """The key columns of raw rows, with the times parsed."""
+    return lenient_timestamps(raw.select(*LEG_KEY), TIMES)
+
+
 def distinct_legs(raw: DataFrame) -> DataFrame:
     """The key columns of each leg in raw rows, once."""
-    return dedupe_exact(lenient_timestamps(raw.select(*LEG_KEY), TIMES), LEG_KEY)
+    return dedupe_exact(leg_keys(raw), LEG_KEY)
 
 
 def judge_legs(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
@@ -162,9 +167,14 @@ def classify_legs(legs: DataFrame) -> DataFrame:
     )
 
 
+def apply_rules(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
+    """Add every column of the fact that follows from a leg's key alone."""
+    return classify_legs(judge_legs(legs, threshold))
+
+
 def measured_legs(raw: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
     """The fact without the names that come from registries, straight from raw rows."""
-    return classify_legs(judge_legs(distinct_legs(raw), threshold))
+    return apply_rules(distinct_legs(raw), threshold)
 
 
 def name_carriers(rows: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -220,7 +230,7 @@ def fact_rows(
     legs: DataFrame, carriers: DataFrame, codes: DataFrame, threshold: int = ON_TIME_MINUTES
 ) -> DataFrame:
     """Derive the fact's columns for legs that are already distinct; their other columns follow."""
-    measured = classify_legs(judge_legs(legs, threshold))
+    measured = apply_rules(legs, threshold)
     others = [name for name in legs.columns if name not in LEG_KEY]
     return name_operations(name_carriers(measured, carriers), codes).select(*FACT_COLUMNS, *others)
 

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from legwork.functions.delays import ON_TIME_MINUTES
 from legwork.functions.times import month_label
-from legwork.operators.changes import SIGN, compare_by_key, upsert
+from legwork.operators.changes import SIGN, compare_by_key, new_rows, upsert
 from legwork.operators.columns import audit_columns, lenient_timestamps
 from legwork.operators.sets import key_universe
 from legwork.plans import tables
 from legwork.plans.gold import AIRPORT_KEY, airport_dimension, fact_rows
 from legwork.plans.loads import Deliveries
 from legwork.plans.schema import AIRPORTS, COPIES, LEG_KEY, PROCESSED_AT, TIMES
+from legwork.sources.catalog import Table
 from legwork.sources.frames import materialize
 from legwork.sources.warehouse import Step, Warehouse
 
+_HASHES_BROADCAST = 1_000_000
 _MERGE_JOB = "merge_loads"
 _FACT_SOURCES = (tables.DELIVERED_LEGS, tables.SILVER_CARRIERS, tables.SILVER_CODES)
 
@@ -24,6 +26,27 @@ def month_partition(column: str = "partida_prevista") -> Column:
     return F.coalesce(month_label(F.col(column)), F.lit("unscheduled"))
 
 
+def unseen_legs(warehouse: Warehouse, table: Table, flights: DataFrame) -> DataFrame:
+    """The keys of those typed legs that a table, partitioned by month, does not hold yet.
+
+    A copy lies in the same month as its original, so only the months that the legs touch are read.
+    A small batch first narrows them further, without a shuffle, to the rows that hash like its own.
+    """
+    keys = flights.select(*LEG_KEY)
+    if not warehouse.current(table):
+        return keys.distinct()
+    key_hash = F.xxhash64(*LEG_KEY)
+    arrived = materialize(
+        keys.select(key_hash.alias("hash"), month_partition().alias("month")),
+        months=F.collect_set("month"),
+    )
+    stored = warehouse.read(table, partitions=arrived.metrics["months"]).select(*LEG_KEY)
+    if arrived.count <= _HASHES_BROADCAST:
+        hashes = F.broadcast(arrived.rows.select("hash"))
+        stored = stored.join(hashes, key_hash == F.col("hash"), "semi")
+    return new_rows(keys, stored)
+
+
 def merge_loads_into_fact(
     warehouse: Warehouse,
     deliveries: Deliveries,

@@ -1,6 +1,7 @@
 """The nine quality rules for legs. They measure and explain; they never remove a row."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -18,7 +19,8 @@ from legwork.operators.quality import (
 )
 from legwork.plans import tables
 from legwork.plans.schema import CANCELLED, PERFORMED, QUARANTINED_AT
-from legwork.sources.frames import observe, seed_table
+from legwork.session import side_by_side
+from legwork.sources.frames import seed_table
 from legwork.sources.warehouse import Receipt, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -79,14 +81,18 @@ def record_metrics(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
     return warehouse.read_draft(draft).drop("measured_at")
 
 
-def publish_quarantine(warehouse: Warehouse, flagged: DataFrame) -> Receipt:
-    """Measure all rules and replace the quarantine, in a single pass over the legs."""
-    audited, observation = observe(flagged, **failure_counts(leg_rules()))
-    draft = warehouse.write(tables.QUARANTINE, quarantined_flights(audited))
-    failures = dict(observation.get)
-    rows = failures.pop("rows")
-    logger.info("%d of %d legs fail a quality rule: %s", draft.rows, rows, failures)
-    metrics = [(rule, rows - failed, failed) for rule, failed in failures.items()]
+def publish_quarantine(
+    warehouse: Warehouse, flights: DataFrame, airports: DataFrame, carriers: DataFrame
+) -> Receipt:
+    """Flag the typed legs, replace the quarantine and record the metrics of every rule.
+
+    All failures end up in the quarantine, so they are counted while it is written.
+    """
+    failing = quarantined_flights(flag_flights(flights, airports, carriers))
+    write = partial(warehouse.write, tables.QUARANTINE, failing, **failure_counts(leg_rules()))
+    draft, rows = side_by_side(warehouse.spark, [write, flights.count])
+    logger.info("%d of %d legs fail a quality rule: %s", draft.rows, rows, draft.metrics)
+    metrics = [(rule, rows - failed, failed) for rule, failed in draft.metrics.items()]
     schema = "rule string, passed bigint, failed bigint"
     record_metrics(warehouse, seed_table(warehouse.spark, metrics, schema).coalesce(1))
     return warehouse.replace(draft, QUALITY_SOURCES)

@@ -33,7 +33,7 @@ from legwork.plans.schema import (
     TRANSFORMED_AT,
 )
 from legwork.session import side_by_side
-from legwork.sources.catalog import Table
+from legwork.sources.catalog import Table, log_inventory
 from legwork.sources.warehouse import Receipt, Warehouse
 
 # The airport registry's 'uf' holds a full name, and its coordinates are not decimal degrees.
@@ -128,6 +128,7 @@ def mirror_steps(warehouse: Warehouse, raw: RawTables) -> dict[Table, Callable[[
 def build_silver(warehouse: Warehouse, raw: RawTables) -> TypedTables:
     """Replace the four mirrors and return them as stored."""
     side_by_side(warehouse.spark, mirror_steps(warehouse, raw).values())
+    log_inventory(warehouse.spark, "silver")
     return TypedTables.read(warehouse)
 
 

@@ -235,6 +235,7 @@ FLIGHT_FACT = Table(
 AIRPORT_BOARD = Table(
     "gold", "painel_aeroporto_dia", "Departures, cancellations and delay per airport and day."
 )
+AIRPORT_BOARD_LEGS = Table("gold", "painel_etapas", "Keys of the legs that the board has counted.")
 LATE_DEPARTURE_SCORES = Table(
     "gold", "risco_atraso", "Each scored leg's modelled risk of a late departure, and the outcome."
 )

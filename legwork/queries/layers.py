@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.functions.delays import ON_TIME_MINUTES
 from legwork.functions.text import is_filled
 from legwork.governance.documentation import documentation_coverage, mark_inherited
+from legwork.governance.lineage import recent_edges
 from legwork.operators.profiling import key_coverage
+from legwork.operators.reconcile import reconcile_union
 from legwork.operators.sets import union_all
 from legwork.plans import bronze, full_run, gold, silver, tables
 from legwork.plans.schema import INGESTED_AT, PROCESSED_AT, TRANSFORMED_AT
 from legwork.queries.inputs import Inputs
 from legwork.session import side_by_side
-from legwork.sources.catalog import CatalogExport
+from legwork.sources.catalog import CatalogExport, table_scan
 from legwork.sources.warehouse import Warehouse
 
 
@@ -80,6 +82,16 @@ def silver_carriers_union(
     return warehouse.read(tables.SILVER_CARRIERS).drop(TRANSFORMED_AT)
 
 
+def carrier_union_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show that silver.empresas, as the catalog serves it, has all rows of both registries."""
+    national, foreign = Inputs(spark, data_dir).raw_carriers()
+    silver.publish_carriers(Warehouse(spark, output_dir), national, foreign)
+    registries = {"national_rows": national, "foreign_rows": foreign}
+    return reconcile_union(registries, table_scan(spark, tables.SILVER_CARRIERS))
+
+
 def silver_airports_mirror(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -176,10 +188,15 @@ def files_to_gold_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run everything from the delivered files to the wide table."""
-    inputs = Inputs(spark, data_dir)
-    with inputs.flight_files() as flights, inputs.registry_files() as registries:
-        warehouse = full_run.run_all(spark, flights, registries, output_dir, codes=inputs.codes())
-    return warehouse.read(tables.WIDE_TABLE).drop(PROCESSED_AT)
+    return _run_from_files(spark, data_dir, output_dir).read(tables.WIDE_TABLE).drop(PROCESSED_AT)
+
+
+def files_to_gold_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run everything, and list what each table was built from as the run itself recorded it."""
+    warehouse = _run_from_files(spark, data_dir, output_dir)
+    return recent_edges(warehouse.lineage_log(*tables.FULL_RUN_TABLES), prefix="")
 
 
 def files_to_gold_resume(
@@ -193,6 +210,12 @@ def files_to_gold_resume(
         return full_run.run_summary(run(stopped.root))
 
 
+def _run_from_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    inputs = Inputs(spark, data_dir)
+    with inputs.flight_files() as flights, inputs.registry_files() as registries:
+        return full_run.run_all(spark, flights, registries, output_dir, codes=inputs.codes())
+
+
 def _publish_and_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> CatalogExport:

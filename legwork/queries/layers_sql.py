@@ -35,6 +35,13 @@ SILVER_FLIGHTS_MIRROR = FLIGHTS
 
 SILVER_CARRIERS_UNION = CARRIERS
 
+CARRIER_UNION_RECONCILIATION = """
+    SELECT *, national_rows + foreign_rows AS source_rows, source_rows AS target_rows,
+        0::bigint AS difference
+    FROM (
+        SELECT (SELECT count(*) FROM carriers_national) AS national_rows,
+            (SELECT count(*) FROM carriers_foreign) AS foreign_rows)"""
+
 SILVER_AIRPORTS_MIRROR = """
     SELECT icao, ciad, nome, municipio, uf AS uf_nome, municipio_servido,
         uf_servido AS uf_servido_nome, latitude AS latitude_dms, longitude AS longitude_dms,

@@ -35,7 +35,7 @@ def quality_quarantine(
 ) -> DataFrame:
     """Publish a copy of every failing leg, with all its reasons, as silver.vra_quarentena."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    quality.publish_quarantine(warehouse, inputs.flagged(inputs.flights()))
+    quality.publish_quarantine(warehouse, inputs.flights(), inputs.airports(), inputs.carriers())
     return warehouse.read(tables.QUARANTINE).drop(QUARANTINED_AT)
 
 

@@ -1,16 +1,13 @@
 """Backfills: a whole input table streamed through a job, whose final table is returned."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.plans import tables
 from legwork.plans.schema import INGESTED_AT, LEG_KEY, PROCESSED_AT, TRANSFORMED_AT
 from legwork.queries.inputs import Inputs
-from legwork.sources.delimited import read_lines
 from legwork.sources.warehouse import Warehouse
 from legwork.streaming import jobs
-from legwork.streaming.inputs import replay
+from legwork.streaming.inputs import batch_size, replay
 
 BATCHES = 3
 
@@ -19,8 +16,8 @@ def stream_files_to_silver(spark: SparkSession, data_dir: str, batches: int = BA
     """Load and type the flight files as they land, each exactly once."""
     warehouse = Warehouse(spark)
     with Inputs(spark, data_dir).flight_files() as folder:
-        files = len(read_lines(spark, folder).inputFiles())
-        jobs.files_to_silver(warehouse, folder, math.ceil(files / batches)).awaitTermination()
+        query = jobs.files_to_silver(warehouse, folder, batch_size(spark, folder, batches))
+        query.awaitTermination()
     return warehouse.read(tables.SILVER_FLIGHTS).drop(INGESTED_AT, TRANSFORMED_AT)
 
 

@@ -38,7 +38,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Sp
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and spark.conf.isModifiable(key):
+        if inherited.get(key) == value:
+            continue
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
     for key, value in settings.items():
         if value is None:

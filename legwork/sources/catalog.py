@@ -6,6 +6,7 @@ that defines a table, so a refresh cannot lose them.
 
 import hashlib
 import json
+import logging
 import os.path
 import threading
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from legwork.sources.datasets import SCHEMAS
 from legwork.sources.frames import seed_table
 
+logger = logging.getLogger(__name__)
+
 _TAG_PREFIX = "tag."
 _DEFINITION = "legwork.definition"
 _catalog_lock = threading.Lock()
@@ -115,6 +118,12 @@ def table_inventory(spark: SparkSession, layer: str) -> DataFrame:
     )
 
 
+def log_inventory(spark: SparkSession, layer: str) -> None:
+    """List a layer's tables in the log, as a job does when it has built that layer."""
+    names = sorted(row.table_name for row in table_inventory(spark, layer).collect())
+    logger.info("The %s layer holds: %s", layer, ", ".join(names))
+
+
 class CatalogExport:
     """What the catalog holds on some tables, in the shapes that the governance reports read."""
 

@@ -16,6 +16,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files match a pattern such as `folder/*.json`."""
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

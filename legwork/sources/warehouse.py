@@ -95,7 +95,7 @@ class Journal:
         self.folder = folder
 
     def __len__(self) -> int:
-        return sum(name.endswith(".json") for name in folders.list_names(self._spark, self.folder))
+        return folders.count_matches(self._spark, f"{self.folder}/*.json")
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(folders.read_text(self._spark, self._path(number)))
@@ -232,7 +232,7 @@ class Warehouse:
 
     def history(self, *tables: Table) -> DataFrame:
         """One row per published version of the tables: when, how and from what it was written."""
-        paths = [self._receipts(table).folder for table in tables]
+        paths = [journal.folder for journal in map(self._receipts, tables) if len(journal)]
         return self.spark.read.schema(_RECEIPT_SCHEMA).json(paths).orderBy("table", "version")
 
     def lineage_log(self, *tables: Table) -> DataFrame:
@@ -249,6 +249,17 @@ class Warehouse:
             )
         )
 
+    def unused_folders(self, table: Table, keep_versions: int) -> list[str]:
+        """The writes, failed ones included, that none of the latest versions needs.
+
+        Deleting them is left to whoever owns the storage, at a time when no job is writing.
+        """
+        journal = self._receipts(table)
+        kept = range(len(journal))[-max(keep_versions, 1) :]
+        needed = {f.partition("/")[0] for version in kept for f in journal.read(version)["folders"]}
+        written = folders.list_names(self.spark, self._data(table, ""))
+        return [self._data(table, name) for name in written if name not in needed]
+
     def attach(self, table: Table) -> None:
         """Show the current version in the catalog, as a new session may need."""
         self._expose(table, self.receipt(table))

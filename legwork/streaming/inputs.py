@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from legwork.session import with_settings
 from legwork.sources.delimited import line_session, with_file_block
-from legwork.sources.folders import list_names, temporary_folder
+from legwork.sources.folders import temporary_folder
 
-_ROWS_PER_STATE_PARTITION = 5_000_000
+_SMALLEST_ROW_GROUP = 20_000
+_LARGEST_ROW_GROUP = 5_000_000
 
 
 def stream_parquet(
@@ -35,14 +35,27 @@ def replay(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
     It reads a temporary copy, so it has to be run to its end inside the block.
     """
     spark, count = rows.sparkSession, rows.count()
-    # A stream's shuffle partitions are fixed once it has state, so they are sized up front.
-    partitions = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_STATE_PARTITION)
-    session = with_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    batch_rows = math.ceil(count / batches)
+    # A row group is read by one task, so each batch gets enough of them to occupy all cores.
+    group_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _SMALLEST_ROW_GROUP)
+    layout = {
+        "maxRecordsPerFile": batch_rows,
+        "parquet.block.row.count.limit": min(group_rows, _LARGEST_ROW_GROUP),
+    }
     with temporary_folder(spark, "replay") as folder:
         inbox = f"{folder}/inbox"
-        rows.write.option("maxRecordsPerFile", math.ceil(count / batches)).parquet(inbox)
-        files = sum(name.endswith(".parquet") for name in list_names(spark, inbox))
-        yield stream_parquet(session, inbox, rows.schema, math.ceil(files / batches))
+        rows.write.options(**layout).parquet(inbox)
+        yield stream_parquet(spark, inbox, rows.schema, batch_size(spark, inbox, batches))
+
+
+def batch_size(spark: SparkSession, folder: str, batches: int) -> int:
+    """The files per batch that take in all those now below a folder in about that many batches."""
+    return max(round(count_files(spark, folder) / batches), 1)
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many data files Spark sees below a folder."""
+    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -14,14 +14,16 @@ from legwork.governance.lineage import TARGET, labelled_ends
 from legwork.operators.columns import audit_columns, nonblank_keys
 from legwork.operators.quality import contract_metrics
 from legwork.plans import bronze, gold, quality, tables
-from legwork.plans.incremental import month_partition
+from legwork.plans.incremental import month_partition, unseen_legs
 from legwork.plans.schema import CANCELLED, FILE, PERFORMED, PROCESSED_AT, TRANSFORMED_AT, VERSION
 from legwork.plans.silver import silver_flights
 from legwork.session import side_by_side
+from legwork.sources.datasets import SCHEMAS
 from legwork.sources.delimited import number_lines, parse_lines
+from legwork.sources.frames import seed_table
 from legwork.sources.warehouse import Step, Warehouse
-from legwork.streaming.inputs import stream_text
-from legwork.streaming.runner import STATE_ON_DISK, fold_into, start
+from legwork.streaming.inputs import count_files, stream_text
+from legwork.streaming.runner import fold_into, start
 
 
 def files_to_silver(
@@ -31,18 +33,25 @@ def files_to_silver(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each flight file that lands to the raw and the typed legs, or report its refusal."""
+    spark = warehouse.spark
 
-    def load(batch: DataFrame, step: Step) -> None:
-        lines = number_lines(batch, bronze.FLIGHT_FILES.encoding)
-        parsed = parse_lines(lines, bronze.FLIGHT_FILES)
-        bronze.report_refused(warehouse, tables.BRONZE_FLIGHTS, parsed, step)
-        raw = warehouse.write(tables.BRONZE_FLIGHTS, bronze.with_provenance(parsed))
+    def append(rows: DataFrame, step: Step | None = None) -> None:
+        raw = warehouse.write(tables.BRONZE_FLIGHTS, rows)
         mirror = audit_columns(silver_flights(warehouse.read_draft(raw)), TRANSFORMED_AT)
         typed = warehouse.write(tables.SILVER_FLIGHTS, mirror).expect_rows(raw.rows)
         warehouse.append(raw, step=step)
         warehouse.append(typed, [tables.BRONZE_FLIGHTS], step)
 
-    files = stream_text(warehouse.spark, landing_dir, files_per_batch)
+    def load(batch: DataFrame, step: Step) -> None:
+        lines = number_lines(batch, bronze.FLIGHT_FILES.encoding)
+        parsed = parse_lines(lines, bronze.FLIGHT_FILES)
+        bronze.report_refused(warehouse, tables.BRONZE_FLIGHTS, parsed, step)
+        append(bronze.with_provenance(parsed), step)
+
+    # While no file has landed there is no batch, yet readers should find the tables.
+    if not warehouse.current(tables.SILVER_FLIGHTS) and not count_files(spark, landing_dir):
+        append(seed_table(spark, [], SCHEMAS["flight_legs"]))
+    files = stream_text(spark, landing_dir, files_per_batch)
     return start(files, warehouse, "files_to_silver", load, every)
 
 
@@ -82,18 +91,20 @@ def flight_fact(
     threshold: int = ON_TIME_MINUTES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append to the fact each leg that the stream has not reported before.
+    """Append to the fact each leg that it does not hold yet.
 
-    A copy may come any time later, so the key of every leg is remembered. That state is on disk
-    and read by key: a batch costs as much as its own rows, however large the fact has grown.
+    A copy may come any time later, so streaming state would have to keep every leg for ever. The
+    stored fact serves as that memory instead, and the query itself has no state.
     """
+    table = tables.FLIGHT_FACT
+    sources = [tables.BRONZE_FLIGHTS, tables.SILVER_CARRIERS, tables.SILVER_CODES]
 
-    def append(unseen: DataFrame, step: Step) -> None:
-        rows = audit_columns(gold.fact_rows(unseen, carriers, codes, threshold), PROCESSED_AT)
-        sources = [tables.BRONZE_FLIGHTS, tables.SILVER_CARRIERS, tables.SILVER_CODES]
-        warehouse.append(warehouse.write(tables.FLIGHT_FACT, rows), sources, step)
+    def append(batch: DataFrame, step: Step) -> None:
+        rows = gold.fact_rows(unseen_legs(warehouse, table, batch), carriers, codes, threshold)
+        draft = warehouse.write(table, audit_columns(rows, PROCESSED_AT), month_partition())
+        warehouse.append(draft, sources, step)
 
-    return start(gold.distinct_legs(raw), warehouse, "flight_fact", append, every, STATE_ON_DISK)
+    return start(gold.leg_keys(raw), warehouse, "flight_fact", append, every)
 
 
 def airport_board(
@@ -101,8 +112,8 @@ def airport_board(
 ) -> StreamingQuery:
     """Keep departures, cancellations and delay per airport and day.
 
-    Legs are counted once, as in `flight_fact`. A late report corrects its day, and only the months
-    that a batch touches are rewritten.
+    A second table keeps the keys of the legs counted so far, so that copies count once. A late
+    report corrects its day, and only the months that a batch touches are rewritten.
     """
     keys = ("icao_origem", "partida_prevista_data")
 
@@ -110,8 +121,11 @@ def airport_board(
         mean = F.try_divide("dep_minutes", "rated")
         return _sum_by(totals, *keys).withColumn("avg_dep_delay", mean)
 
-    def update(unseen: DataFrame, step: Step) -> None:
-        totals = tally(unseen, *keys).select(
+    def update(batch: DataFrame, step: Step) -> None:
+        counted = tables.AIRPORT_BOARD_LEGS
+        unseen = warehouse.write(counted, unseen_legs(warehouse, counted, batch), month_partition())
+        legs = gold.apply_rules(warehouse.read_draft(unseen), threshold)
+        totals = tally(legs, *keys).select(
             *keys,
             "legs",
             "cancelled",
@@ -121,10 +135,12 @@ def airport_board(
         )
         month = month_partition("partida_prevista_data")
         fold_into(warehouse, tables.AIRPORT_BOARD, totals, add_up, step, month)
+        # Last, so that a repeated batch still finds its legs unseen if the board lacks them.
+        warehouse.append(unseen, step=step)
 
-    legs = gold.measured_legs(nonblank_keys(raw, "icao_origem"), threshold)
-    scheduled = legs.where(F.isnotnull("partida_prevista"))
-    return start(scheduled, warehouse, "airport_board", update, every, STATE_ON_DISK)
+    departures = gold.leg_keys(nonblank_keys(raw, "icao_origem"))
+    scheduled = departures.where(F.isnotnull("partida_prevista"))
+    return start(scheduled, warehouse, "airport_board", update, every)
 
 
 def file_carrier_totals(

@@ -4,7 +4,7 @@ Spark's checkpoint makes it repeat the same batch after a stop. Each table's rec
 last batch that it has taken in, so a repeated batch is recognised and changes nothing.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,6 @@ from legwork.sources.catalog import Table
 from legwork.sources.frames import materialize
 from legwork.sources.warehouse import Step, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# State lives on the executors' disks, and only each batch's changes go to the checkpoint.
-STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start(
     stream: DataFrame,
@@ -32,30 +21,18 @@ def start(
     job: str,
     handle: Callable[[DataFrame, Step], None],
     every: str | None = None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start or resume `job`, whose checkpoint is kept beside the tables that it writes.
 
     The query takes in what is available and ends, unless `every` gives an interval such as
-    '1 minute'. `settings` apply to this query alone.
+    '1 minute'.
     """
-    writer = (
+    return (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, Step(job, number)))
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    conf = stream.sparkSession.conf
-    previous = {key: conf.get(key, None) for key in settings or {}}
-    try:
-        for key in previous:
-            conf.set(key, settings[key])
-        return writer.start()
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
 
 
 def fold_into(
@@ -70,14 +47,15 @@ def fold_into(
 
     With a `partition`, only the partitions that the batch touches are read and rewritten.
     """
+    if warehouse.has_applied(table, step):
+        return
     touched = None
     if partition is not None:
         batch = materialize(totals, touched=F.collect_set(partition))
         totals, touched = batch.rows, batch.metrics["touched"]
-    if warehouse.has_applied(table, step):
-        return
     if warehouse.current(table):
-        totals = totals.unionByName(warehouse.read(table, partitions=touched).select(*totals.columns))
+        stored = warehouse.read(table, partitions=touched)
+        totals = totals.unionByName(stored.select(*totals.columns))
     draft = warehouse.write(table, combine(totals), partition)
     if touched is None:
         warehouse.replace(draft, step=step)

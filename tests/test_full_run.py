@@ -2,6 +2,7 @@
 
 import pytest
 
+from legwork.cli import main
 from legwork.governance.lineage import LineageGraph
 from legwork.plans import bronze, gold, tables
 from legwork.plans.full_run import run_all, run_summary
@@ -60,6 +61,16 @@ def test_recorded_lineage_leads_from_the_wide_table_to_the_files(finished):
     assert rows_of(roots, "ancestor") == sorted((f"spark_catalog.{t}",) for t in tables.BRONZE_TABLES)
 
 
+def test_a_run_lists_what_fed_each_table(spark, odd_dir):
+    edges = rows_of(layers.files_to_gold_lineage(spark, odd_dir))
+    assert {target for _, target in edges} == {f"spark_catalog.{t}" for t in tables.FULL_RUN_TABLES}
+    assert [source for source, target in edges if target.endswith("fato_voos")] == [
+        "spark_catalog.silver.codigos_operacao",
+        "spark_catalog.silver.empresas",
+        "spark_catalog.silver.vra",
+    ]
+
+
 def test_a_crashed_run_resumes_and_a_finished_one_starts_afresh(
     spark, delivery, finished, tmp_path, monkeypatch
 ):
@@ -85,6 +96,21 @@ def test_a_crashed_run_resumes_and_a_finished_one_starts_afresh(
     assert rows_of(run_summary(run()), "built_in_run") == [(3,)] * 13
 
 
+def test_command_line(spark, delivery, small_dir, tmp_path, capsys):
+    flights, registries = delivery
+    output, saved = str(tmp_path / "output"), str(tmp_path / "saved")
+    assert main(["audit", flights]) == 1
+    assert main(["audit", f"{flights}/january.csv"]) == 0
+    assert main(["run", flights, registries, output]) == 0
+    assert "gold.obt_voos" in capsys.readouterr().out
+    assert main(["ask", output, "Which airport has the most delays?"]) == 0
+    assert "SBAA" in capsys.readouterr().out
+    assert main(["watch", flights, str(tmp_path / "streamed")]) == 0
+    assert spark.table("silver.vra").count() == 3
+    assert main(["query", "delay_by_hour", small_dir, "--save", saved]) == 0
+    assert spark.read.parquet(saved).count() == 25
+
+
 def test_reloading_one_registry_leaves_the_other_alone(spark, warehouse, delivery):
     national, foreign = bronze.CARRIER_REGISTRIES
     for registry in (national, foreign, national):

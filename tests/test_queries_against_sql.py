@@ -16,6 +16,7 @@ from legwork.queries import (
     streams,
     streams_sql,
 )
+from tests.builders import write_tables
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -25,6 +26,7 @@ CASES = [
     (layers.bronze_references_load, layers_sql.BRONZE_REFERENCES_LOAD),
     (layers.silver_flights_mirror, layers_sql.SILVER_FLIGHTS_MIRROR),
     (layers.silver_carriers_union, layers_sql.SILVER_CARRIERS_UNION),
+    (layers.carrier_union_reconciliation, layers_sql.CARRIER_UNION_RECONCILIATION),
     (layers.silver_airports_mirror, layers_sql.SILVER_AIRPORTS_MIRROR),
     (layers.silver_codes_mirror, layers_sql.SILVER_CODES_MIRROR),
     (layers.silver_layer_build, layers_sql.SILVER_LAYER_BUILD),
@@ -101,3 +103,19 @@ CASES = [
 def test_query_matches_sql(spark, request, query, sql, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        layers.files_to_gold_run,
+        loads.load_history,
+        loads.load_rollback,
+        loads.gold_fact_incremental_merge,
+        governance.lineage_recent_edges,
+        streams.stream_files_to_silver,
+        streams.stream_airport_daily_punctuality,
+    ],
+)
+def test_jobs_on_empty_tables_give_no_rows(spark, tmp_path, query):
+    assert query(spark, write_tables(tmp_path)).count() == 0

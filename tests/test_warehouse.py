@@ -55,6 +55,14 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, warehouse):
     assert _visible(warehouse) == [0, 1]
 
 
+def test_unused_folders_are_those_of_old_versions_and_unpublished_writes(spark, warehouse):
+    drafts = [warehouse.write(TABLE, spark.range(size)) for size in range(4)]
+    for draft in drafts[:3]:
+        warehouse.replace(draft)
+    unused = [Path(folder).name for folder in warehouse.unused_folders(TABLE, keep_versions=2)]
+    assert unused == sorted(drafts[0].folders + drafts[3].folders)
+
+
 def test_a_repeated_step_counts_once(spark, warehouse):
     for number in (0, 1, 1, 0):
         draft = warehouse.write(TABLE, spark.range(number, number + 1))
