@@ -6,7 +6,7 @@ and one origin. All questions are then answered by one aggregation. Every answer
 question was read, and a question without a known subject and ranking is not guessed at.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,7 @@ _NAMES = {
 }
 _SCOPE = ("subject", *_FILTERS)
 _READING = (*_SCOPE, "ranking")
+_ANSWER = ("place", "answer", "answer_name", "value", "based_on_legs")
 _ANY = "*"
 
 
@@ -43,23 +44,25 @@ def answer_questions(
     requests = readings.rows.select(*_READING).dropna().distinct()
     groups = _tally_groups(wide, requests, readings.metrics["subjects"] or ["escopo_voo"])
     answers = _rank(join_lookup(groups, requests, _SCOPE, "inner"), places, min_legs)
-
-    def by_key(values: dict, key: str) -> Column:
-        return F.coalesce(*[F.when(F.col(key) == known, v) for known, v in values.items()])
-
     meanings = {subject: WIDE_TABLE.column_comments[subject] for subject in SUBJECTS}
-    measures = {str(number): ranking.measure for number, ranking in enumerate(RANKINGS)}
+    measures = {name: ranking.measure for name, ranking in RANKINGS.items()}
     return join_lookup(readings.rows, materialize(answers).rows, _READING).select(
         "question",
         (F.isnotnull("subject") & F.isnotnull("ranking")).alias("understood"),
         "subject",
-        by_key(meanings, "subject").alias("subject_meaning"),
-        by_key(measures, "ranking").alias("measure"),
+        _pick(meanings, "subject").alias("subject_meaning"),
+        "ranking",
+        _pick(measures, "ranking").alias("measure"),
         *[F.nullif(name, F.lit(_ANY)).alias(name) for name in _FILTERS],
-        *("place", "answer", "answer_name", "value", "based_on_legs"),
+        *_ANSWER,
     )
 
 
+def _pick(choices: Mapping[str, Column | str], key: str) -> Column:
+    """The choice that the column `key` names."""
+    return F.coalesce(*[F.when(F.col(key) == name, choice) for name, choice in choices.items()])
+
+
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
@@ -73,8 +76,8 @@ def _plain(phrase: Column) -> Column:
 def _vocabulary(wide: DataFrame) -> DataFrame:
     """Each known `phrase`, with the `facet` of a question that it settles and to what `value`."""
     examples = [(text, "subject", name) for name, texts in SUBJECTS.items() for text in texts]
-    for number, ranking in enumerate(RANKINGS):
-        examples += [(text, "ranking", str(number)) for text in ranking.examples]
+    for name, ranking in RANKINGS.items():
+        examples += [(text, "ranking", name) for text in ranking.english + ranking.portuguese]
     curated = seed_table(wide.sparkSession, examples, "text string, facet string, value string")
     mentions = one_row_each(
         {"text": F.col(_NAMES[code]), "facet": F.lit(facet), "value": F.col(code)}
@@ -123,20 +126,21 @@ def _read_questions(questions: DataFrame, wide: DataFrame) -> DataFrame:
 
 def _tally_groups(wide: DataFrame, requests: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """Tallies per candidate `answer`, for each subject and narrowing that some question asks."""
+    no_name = F.lit(None).cast("string")
     candidates = one_row_each(
         {
             "subject": F.lit(subject),
             "answer": F.col(subject).cast("string"),
-            "answer_name": F.col(_NAMES[subject]) if subject in _NAMES else F.lit(None),
+            "answer_name": F.col(_NAMES[subject]) if subject in _NAMES else no_name,
         }
         for subject in sorted(subjects)
     )
     group = ("subject", "answer", "answer_name")
-    named = wide.select("*", candidates).withColumn("answer_name", F.expr("string(answer_name)"))
-    finest = tally(named.where("answer != ''"), *group, *_FILTERS.values())
+    finest = tally(wide.select("*", candidates).where("answer != ''"), *group, *_FILTERS.values())
+    # A tally counts for questions about its own carrier or any, and its own origin or any.
+    own_or_any = [(F.nullif(code, F.lit(_ANY)), F.lit(_ANY)) for code in _FILTERS.values()]
     narrowings = one_row_each(
-        dict(zip(_FILTERS, choice, strict=True))
-        for choice in product(*[(F.nullif(c, F.lit(_ANY)), F.lit(_ANY)) for c in _FILTERS.values()])
+        dict(zip(_FILTERS, choice, strict=True)) for choice in product(*own_or_any)
     )
     asked = join_lookup(
         finest.select(*group, *TALLIES, narrowings), requests.select(*_SCOPE), _SCOPE, "semi"
@@ -153,21 +157,20 @@ def _rank(groups: DataFrame, places: int, min_legs: int) -> DataFrame:
         "cancel_rate": (F.try_divide("cancelled", legs), legs),
         "legs": (legs.cast("double"), legs),
     }
-    scores = []
-    for number, ranking in enumerate(RANKINGS):
+    scores = {}
+    for name, ranking in RANKINGS.items():
         value, support = measures[ranking.measure]
-        score = F.struct(
+        scores[name] = F.struct(
             ((support < min_legs) & F.lit(ranking.measure != "legs")).alias("thin"),
             (-value if ranking.highest_first else value).alias("order"),
             value.alias("value"),
             support.alias("based_on_legs"),
         )
-        scores.append(F.when(F.col("ranking") == str(number), score))
     best_first = Window.partitionBy(*_READING).orderBy(
         "thin", "order", F.desc("based_on_legs"), "answer"
     )
     return (
-        groups.withColumn("score", F.coalesce(*scores))
+        groups.withColumn("score", _pick(scores, "ranking"))
         .select(*_READING, "answer", "answer_name", "score.*")
         .where(F.isnotnull("value"))
         .withColumn("place", F.row_number().over(best_first))

@@ -12,7 +12,8 @@ class Ranking:
 
     measure: str
     highest_first: bool
-    examples: tuple[str, ...]
+    english: tuple[str, ...]
+    portuguese: tuple[str, ...]
 
 
 # The columns of the wide table that a question can compare.
@@ -28,40 +29,53 @@ SUBJECTS = {
     "escopo_voo": ("domestic", "international", "doméstico", "internacional", "internacionais"),
 }
 
-RANKINGS = (
-    Ranking(
+RANKINGS = {
+    "least punctual": Ranking(
         "late_rate",
-        True,
-        ("late", "delay", "delayed", "critical", "worst", "avoid", "least punctual", "less punctual")
-        + ("atraso", "atrasa", "atrasam", "crítico", "pior", "piores", "menos pontual"),
+        highest_first=True,
+        english=("late", "delay", "delayed", "critical", "worst", "avoid", "least punctual"),
+        portuguese=("atraso", "atrasa", "atrasam", "crítico", "pior", "piores", "menos pontual"),
     ),
-    Ranking(
+    "most punctual": Ranking(
         "on_time_rate",
-        True,
-        ("punctual", "on time", "best", "fewest delay", "least delayed", "least often late")
-        + ("pontual", "pontuais", "melhor", "melhores", "menos atraso", "menos atrasa"),
+        highest_first=True,
+        english=("punctual", "on time", "best", "fewest delays", "least delayed", "least late"),
+        portuguese=("pontual", "pontuais", "melhor", "melhores", "menos atrasos", "menos atrasa"),
     ),
-    Ranking(
+    "longest delay": Ranking(
         "avg_dep_delay",
-        True,
-        ("longest delay", "average delay", "mean delay", "atraso médio", "maior atraso"),
+        highest_first=True,
+        english=("longest delay", "average delay", "mean delay"),
+        portuguese=("atraso médio", "maior atraso"),
     ),
-    Ranking(
+    "shortest delay": Ranking(
         "avg_dep_delay",
-        False,
-        ("shortest delay", "lowest average delay", "menor atraso", "menor atraso médio"),
+        highest_first=False,
+        english=("shortest delay", "lowest average delay"),
+        portuguese=("menor atraso", "menor atraso médio"),
     ),
-    Ranking(
+    "most cancelled": Ranking(
         "cancel_rate",
-        True,
-        ("cancel", "cancelled", "cancellation", "cancela", "cancelam", "cancelamento"),
+        highest_first=True,
+        english=("cancel", "cancelled", "cancellation"),
+        portuguese=("cancela", "cancelam", "cancelamento"),
     ),
-    Ranking(
+    "least cancelled": Ranking(
         "cancel_rate",
-        False,
-        ("fewest cancellation", "lowest cancellation", "cancel least", "cancel the least")
-        + ("menos cancela", "menos cancelam", "menos cancelamento"),
+        highest_first=False,
+        english=("fewest cancellations", "lowest cancellation", "cancel least", "cancel the least"),
+        portuguese=("menos cancela", "menos cancelam", "menos cancelamentos"),
     ),
-    Ranking("legs", True, ("busiest", "most flight", "mais voo", "mais movimentado")),
-    Ranking("legs", False, ("quietest", "fewest flight", "menos voo", "menos movimentado")),
-)
+    "busiest": Ranking(
+        "legs",
+        highest_first=True,
+        english=("busiest", "most flights"),
+        portuguese=("mais voos", "mais movimentado"),
+    ),
+    "quietest": Ranking(
+        "legs",
+        highest_first=False,
+        english=("quietest", "fewest flights"),
+        portuguese=("menos voos", "menos movimentado"),
+    ),
+}

@@ -13,7 +13,7 @@ _FLIGHT = ("icao_empresa", "numero_voo")
 
 
 def recovery_outcomes(legs: DataFrame) -> DataFrame:
-    """Of the legs that made up time, how many arrived on schedule, late, and over 15 minutes late."""
+    """Of the legs that made up time: those arriving on schedule, late, and over 15 minutes late."""
     arrival = F.when(F.col("minutos_recuperados") > 0, F.col("atraso_chegada_min"))
     return legs.agg(
         F.count(arrival).alias("recuperou_algum_minuto"),
@@ -26,7 +26,8 @@ def recovery_outcomes(legs: DataFrame) -> DataFrame:
 def recovery_by_flight_length(legs: DataFrame) -> DataFrame:
     """By scheduled whole hours: what late departures recover, and how many arrive on time."""
     departure, arrival = F.col("partida_prevista"), F.col("chegada_prevista")
-    recovered = F.when(~F.col("partida_pontual") & (arrival > departure), F.col("minutos_recuperados"))
+    left_late = ~F.col("partida_pontual")
+    recovered = F.when(left_late & (arrival > departure), F.col("minutos_recuperados"))
     return (
         legs.where("voo_realizado")
         .groupBy(elapsed(departure, arrival, "hour").cast("int").alias("scheduled_hours"))

@@ -53,6 +53,14 @@ def documentation_coverage(
     )
 
 
+def require_documented(columns: DataFrame, layers: Sequence[str] = GOVERNED_LAYERS) -> DataFrame:
+    """Pass the export on, unless a column of the layers has no comment."""
+    gap = lookup_rows(columns, "table_schema", layers).where(~is_filled("comment")).first()
+    if gap:
+        raise ValueError(f"{gap.table_schema}.{gap.table_name}.{gap.column_name} has no comment.")
+    return columns
+
+
 def tag_report(tags: DataFrame, catalog: str, layers: Sequence[str] = GOVERNED_LAYERS) -> DataFrame:
     """The tags on the tables of some layers of one catalog, in order."""
     order = ("schema_name", "table_name", "tag_name")

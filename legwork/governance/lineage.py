@@ -58,9 +58,12 @@ class LineageGraph:
         return nonblank_keys(ends, "source", "target").where("source != target")
 
     def downstream_impact(self, table: str) -> DataFrame:
-        """Every table built from `table`, however indirectly: in how many `hops`, and `via` which."""
-        start = seed_table(self._pairs.sparkSession, [(table,)], "start string")
-        return reach(self.edges, start).selectExpr("node AS table_full_name", "hops", "via")
+        """Every table built from `table`, at any depth: in how many `hops`, and `via` which."""
+        return _reach_from(self.edges, table)
+
+    def upstream_of(self, table: str) -> DataFrame:
+        """Every table that `table` is built from, at any depth, in the same form."""
+        return _reach_from(reversed_edges(self.edges), table)
 
     def upstream_provenance(self, layer: str = "gold") -> DataFrame:
         """Each table of a layer with all its ancestors, and how and when those were written."""
@@ -84,3 +87,8 @@ class LineageGraph:
         nodes = key_universe(self._pairs, ["source", "target"], "node")
         waves = topological_waves(self.edges, nodes)
         return waves.selectExpr("node AS table_full_name", "wave", "wave IS NULL AS blocked")
+
+
+def _reach_from(edges: DataFrame, table: str) -> DataFrame:
+    start = seed_table(edges.sparkSession, [(table,)], "start string")
+    return reach(edges, start).selectExpr("node AS table_full_name", "hops", "via")

@@ -45,12 +45,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     K-means can settle in a poor optimum, so the best of a few seeded starts is taken.
     """
-    profile = F.struct(*BANDS)
-    stored = materialize(profiles, varied=F.min(profile) != F.max(profile))
-    if not stored.metrics["varied"]:
+    stored = materialize(profiles)
+    if stored.count == 0:
         return stored.rows.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(BANDS), outputCol="features").transform(stored.rows)
-    starts = [partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(_STARTS)]
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    solvers = [KMeans(k=clusters, seed=seed, solver="row") for seed in range(_STARTS)]
+    starts = [partial(solver.fit, points) for solver in solvers]
     best = min(side_by_side(points.sparkSession, starts), key=lambda m: m.summary.trainingCost)
     lateness = [centre.sum() for centre in best.clusterCenters()]
     in_order = sorted(range(len(lateness)), key=lateness.__getitem__)

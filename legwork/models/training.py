@@ -57,8 +57,8 @@ def fit(
     )
     prior = seed_table(spark, [(value, 1) for value in prior_labels], "label double, weight bigint")
     training = cells.rows.unionByName(prior.coalesce(1), allowMissingColumns=True)
-    total_weight = (cells.metrics["legs"] or 0) + len(prior_labels)
-    estimator.setParams(weightCol="weight", regParam=shrinkage / total_weight, standardization=False)
+    penalty = shrinkage / ((cells.metrics["legs"] or 0) + len(prior_labels))
+    estimator.setParams(weightCol="weight", regParam=penalty, standardization=False)
     return PipelineModel([derive, hasher, estimator.fit(hasher.transform(training))])
 
 

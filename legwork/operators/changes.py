@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.sets import one_row_each
@@ -53,7 +53,7 @@ def compare_loads(loads: Mapping[str, DataFrame], stamp: str) -> DataFrame:
         )
     )
 
-    def side(name: str, own: str, other: str):
+    def side(name: str, own: str, other: str) -> dict[str, Column]:
         surplus = F.greatest(F.col(own) - F.col(other), F.lit(0))
         return {
             "load": F.lit(name),

@@ -13,6 +13,9 @@ from legwork.operators.joins import estimated_bytes, join_lookup
 from legwork.operators.sets import union_all
 from legwork.sources.frames import materialize
 
+# Every step looks up all earlier levels, so a deep walk merges them whenever it has this many.
+_LEVELS_KEPT_APART = 12
+
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("target AS source", "source AS target")
@@ -39,6 +42,8 @@ def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
         levels.append(level.rows)
         if level.count == 0:
             return union_all(levels)
+        if len(levels) == _LEVELS_KEPT_APART:
+            levels = [materialize(union_all(levels).hint("rebalance")).rows]
         frontier = level.rows.select("start", "node")
 
 

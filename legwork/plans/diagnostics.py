@@ -120,7 +120,7 @@ def carrier_scorecard(flagged: DataFrame) -> DataFrame:
 
 
 def decision_summary(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
-    """For each category of fault: what gold does with it, and its rows in silver and in the fact."""
+    """Per category of fault: what gold does with it, and its rows in silver and in the fact."""
     legs = flag_flights(with_delays(count_copies(flights, LEG_KEY, COPIES)), airports, carriers)
     registered_route = F.col("origem_no_cadastro") & F.col("destino_no_cadastro")
     faults = [
@@ -151,7 +151,7 @@ def decision_summary(flights: DataFrame, airports: DataFrame, carriers: DataFram
 def unregistered_codes(typed: TypedTables) -> DataFrame:
     """Every code that legs use and no registry explains, with its rows and first and last file."""
     registries = _registries(typed.airports, typed.carriers)
-    known = {column: distinct_keys(rows, "icao").toDF("code") for column, rows in registries.items()}
+    known = {name: distinct_keys(rows, "icao").toDF("code") for name, rows in registries.items()}
     for domain in ("codigo_di", "codigo_tipo_linha"):
         listed = lookup_rows(typed.codes, "dominio", [domain])
         known[domain] = distinct_keys(listed, "codigo").toDF("code")
@@ -169,7 +169,7 @@ def unregistered_codes(typed: TypedTables) -> DataFrame:
 
 def fanout_risk(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Repeated registry codes, with the extra rows that a plain join with the legs would make."""
-    codes = {column: rows.select("icao") for column, rows in _registries(airports, carriers).items()}
+    codes = {name: rows.select("icao") for name, rows in _registries(airports, carriers).items()}
     keys = ["leg_column", "icao"]
     listings = count_copies(stack_summaries(codes, "leg_column"), keys, "registry_rows")
     usage = _code_usage(flights, codes).withColumnRenamed("code", "icao")

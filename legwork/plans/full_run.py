@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.delays import ON_TIME_MINUTES
+from legwork.governance.documentation import require_documented
 from legwork.operators.profiling import row_count
 from legwork.operators.sets import stack_summaries
 from legwork.plans import bronze, gold, quality, silver, tables
 from legwork.session import side_by_side
-from legwork.sources.catalog import Table
+from legwork.sources.catalog import CatalogExport, Table
 from legwork.sources.warehouse import Journal, Receipt, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,6 +61,7 @@ def run_all(
     )
     run.build({**gold.star_steps(warehouse, typed, threshold), tables.QUARANTINE: quarantine})
     run.build({tables.WIDE_TABLE: partial(gold.publish_wide_table, warehouse)})
+    require_documented(CatalogExport(spark, tables.FULL_RUN_TABLES).columns())
     run.finish()
     return warehouse
 

@@ -134,10 +134,9 @@ def distinct_legs(raw: DataFrame) -> DataFrame:
     return dedupe_exact(leg_keys(raw), LEG_KEY)
 
 
-def judge_legs(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
-    """Add delays, punctuality and status flags. One implausible delay masks all the metrics."""
+def judge_delays(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
+    """Add delays and punctuality. One implausible delay masks all three minute metrics."""
     departure, arrival = map(F.col, DELAYS)
-    status = F.col("situacao_voo")
     flagged = with_delays(legs).withColumn(
         "atraso_fora_de_faixa", out_of_range([departure, arrival])
     )
@@ -145,33 +144,38 @@ def judge_legs(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
         {
             "partida_pontual": on_time(departure, threshold),
             "chegada_pontual": on_time(arrival, threshold),
-            "voo_cancelado": status == CANCELLED,
-            "voo_realizado": status == PERFORMED,
         }
     )
 
 
-def classify_legs(legs: DataFrame) -> DataFrame:
-    """Add scope, route and the calendar of the scheduled departure."""
-    departure = F.col("partida_prevista")
-    return legs.withColumns(
+def calendar_attributes(departure: Column) -> dict[str, Column]:
+    """Day, clock time, hour, weekday and month of the scheduled departure; NULL without one."""
+    return {
+        "partida_prevista_data": departure.cast("date"),
+        "partida_prevista_hora": clock_time(departure),
+        "hora_partida_prevista": F.hour(departure),
+        "dia_semana": weekday_name(departure, WEEKDAYS),
+        "mes_referencia": month_start(departure),
+    }
+
+
+def status_flags(status: Column) -> dict[str, Column]:
+    """Cancelled and performed. Another status gives two falses, and NULL gives two NULLs."""
+    return {"voo_cancelado": status == CANCELLED, "voo_realizado": status == PERFORMED}
+
+
+def apply_rules(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
+    """Add every column of the fact that follows from a leg's key alone."""
+    return judge_delays(legs, threshold).withColumns(
         {
             "escopo_voo": classify_codes(F.col("codigo_tipo_linha"), SCOPES, UNCLASSIFIED_SCOPE),
             "rota": route_label(*AIRPORTS),
-            "partida_prevista_data": departure.cast("date"),
-            "partida_prevista_hora": clock_time(departure),
-            "hora_partida_prevista": F.hour(departure),
-            "dia_semana": weekday_name(departure, WEEKDAYS),
-            "mes_referencia": month_start(departure),
+            **calendar_attributes(F.col("partida_prevista")),
+            **status_flags(F.col("situacao_voo")),
         }
     )
 
 
-def apply_rules(legs: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
-    """Add every column of the fact that follows from a leg's key alone."""
-    return classify_legs(judge_legs(legs, threshold))
-
-
 def measured_legs(raw: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
     """The fact without the names that come from registries, straight from raw rows."""
     return apply_rules(distinct_legs(raw), threshold)

@@ -1,5 +1,8 @@
 """Updating stored gold tables without rebuilding them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +10,13 @@ from legwork.functions.delays import ON_TIME_MINUTES
 from legwork.functions.times import month_label
 from legwork.operators.changes import SIGN, compare_by_key, new_rows, upsert
 from legwork.operators.columns import audit_columns, lenient_timestamps
-from legwork.operators.sets import key_universe
+from legwork.operators.sets import key_universe, union_all
 from legwork.plans import tables
 from legwork.plans.gold import AIRPORT_KEY, airport_dimension, fact_rows
 from legwork.plans.loads import Deliveries
 from legwork.plans.schema import AIRPORTS, COPIES, LEG_KEY, PROCESSED_AT, TIMES
 from legwork.sources.catalog import Table
-from legwork.sources.frames import materialize
+from legwork.sources.frames import Materialized, materialize
 from legwork.sources.warehouse import Step, Warehouse
 
 _HASHES_BROADCAST = 1_000_000
@@ -30,21 +33,15 @@ def unseen_legs(warehouse: Warehouse, table: Table, flights: DataFrame) -> DataF
     """The keys of those typed legs that a table, partitioned by month, does not hold yet.
 
     A copy lies in the same month as its original, so only the months that the legs touch are read.
-    A small batch first narrows them further, without a shuffle, to the rows that hash like its own.
     """
     keys = flights.select(*LEG_KEY)
     if not warehouse.current(table):
         return keys.distinct()
-    key_hash = F.xxhash64(*LEG_KEY)
     arrived = materialize(
-        keys.select(key_hash.alias("hash"), month_partition().alias("month")),
-        months=F.collect_set("month"),
+        keys.select(_key_hash(), month_partition().alias("month")), months=F.collect_set("month")
     )
-    stored = warehouse.read(table, partitions=arrived.metrics["months"]).select(*LEG_KEY)
-    if arrived.count <= _HASHES_BROADCAST:
-        hashes = F.broadcast(arrived.rows.select("hash"))
-        stored = stored.join(hashes, key_hash == F.col("hash"), "semi")
-    return new_rows(keys, stored)
+    candidates, _ = _read_touched(warehouse, table, arrived)
+    return new_rows(keys, candidates.select(*LEG_KEY))
 
 
 def merge_loads_into_fact(
@@ -60,21 +57,15 @@ def merge_loads_into_fact(
     and a leg leaves with its last one, whichever files held them. Only months with a net change
     are rewritten. Loads already merged are skipped, so this can be repeated after a stop.
     """
-    merged = warehouse.last_step(tables.FLIGHT_FACT, _MERGE_JOB)
+    table = tables.FLIGHT_FACT
+    derive = partial(fact_rows, carriers=carriers, codes=codes, threshold=threshold)
     for version in deliveries.versions or [0]:
-        if merged is not None and version <= merged:
-            continue
-        step = Step(_MERGE_JOB, version)
-        legs, months = _net_change(deliveries.changes(merged, version)), None
-        if merged is not None:
-            legs, months = _add_to_stored(warehouse, legs)
-        fact = fact_rows(legs, carriers, codes, threshold)
-        draft = warehouse.write(tables.FLIGHT_FACT, fact, month_partition())
-        if months is None:
-            warehouse.replace(draft, _FACT_SOURCES, step)
-        else:
-            warehouse.replace_partitions(draft, months, _FACT_SOURCES, step)
-        merged = version
+        step, merged = Step(_MERGE_JOB, version), warehouse.last_step(table, _MERGE_JOB)
+        if merged is None:
+            fact = derive(_net_change(deliveries.changes(None, version)))
+            warehouse.replace(warehouse.write(table, fact, month_partition()), _FACT_SOURCES, step)
+        elif version > merged:
+            _merge(warehouse, _net_change(deliveries.changes(merged, version)), derive, step)
 
 
 def upsert_airport_dimension(
@@ -106,15 +97,39 @@ def _net_change(changes: DataFrame) -> DataFrame:
     return audit_columns(net, PROCESSED_AT)
 
 
-def _add_to_stored(warehouse: Warehouse, change: DataFrame) -> tuple[DataFrame, list[str]]:
-    """All surviving legs of the months that a change touches, and those months."""
-    stored_change = materialize(change, months=F.collect_set(month_partition()))
-    months = stored_change.metrics["months"]
-    legs = (
-        warehouse.read(tables.FLIGHT_FACT, partitions=months)
-        .select(*change.columns)
-        .unionByName(stored_change.rows)
-        .groupBy(*LEG_KEY)
-        .agg(F.sum(COPIES).alias(COPIES), F.min(PROCESSED_AT).alias(PROCESSED_AT))
-    )
-    return legs.where(F.col(COPIES) > 0), months
+def _merge(
+    warehouse: Warehouse, change: DataFrame, derive: Callable[[DataFrame], DataFrame], step: Step
+) -> None:
+    """Add a net change to the stored legs, and rewrite the months that it touches."""
+    table = tables.FLIGHT_FACT
+    changed = materialize(change.select("*", _key_hash()), months=F.collect_set(month_partition()))
+    candidates, rows = _read_touched(warehouse, table, changed)
+    if changed.count:
+        survivors = (
+            union_all(part.select(*change.columns) for part in (candidates, changed.rows))
+            .groupBy(*LEG_KEY)
+            .agg(F.sum(COPIES).alias(COPIES), F.min(PROCESSED_AT).alias(PROCESSED_AT))
+            .where(F.col(COPIES) > 0)
+        )
+        rows = rows.unionByName(derive(survivors))
+    draft = warehouse.write(table, rows, month_partition())
+    warehouse.replace_partitions(draft, changed.metrics["months"], _FACT_SOURCES, step)
+
+
+def _key_hash() -> Column:
+    return F.xxhash64(*LEG_KEY).alias("_hash")
+
+
+def _read_touched(
+    warehouse: Warehouse, table: Table, incoming: Materialized
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the incoming legs' months: those that may be such a leg, and the rest.
+
+    While the incoming legs are few, their hashes are broadcast, so the rest is never shuffled.
+    Beyond that, every row of those months counts as a candidate.
+    """
+    stored = warehouse.read(table, partitions=incoming.metrics["months"])
+    if incoming.count > _HASHES_BROADCAST:
+        return stored, stored.where(F.lit(False))
+    hashes, same = F.broadcast(incoming.rows.select("_hash")), _key_hash() == F.col("_hash")
+    return stored.join(hashes, same, "semi"), stored.join(hashes, same, "anti")

@@ -5,7 +5,7 @@ rows of all loads, each with its load's number in `versao`. The table as of a lo
 the rows of that file's highest version up to it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.changes import SIGN, row_differences
@@ -43,12 +43,12 @@ class Deliveries:
             F.max(F.when(version <= F.lit(before), version)).alias("old"),
             F.max(F.when(version <= after, version)).alias("new"),
         )
-        replaced = in_force.where("old IS DISTINCT FROM new")
         sides = [{VERSION: F.col("old"), SIGN: F.lit(-1)}, {VERSION: F.col("new"), SIGN: F.lit(1)}]
+        moved = in_force.where("old IS DISTINCT FROM new").select(FILE, one_row_each(sides))
         rows = self.rows.where(version <= after)
         if before is not None:
             rows = self._narrow_to_files_delivered(rows, before, after)
-        return join_lookup(rows, replaced.select(FILE, one_row_each(sides)), [FILE, VERSION], "inner")
+        return join_lookup(rows, moved, [FILE, VERSION], "inner")
 
     def row_diff(self, before: int, after: int) -> DataFrame:
         """The raw rows, stamps aside, whose number of copies differs between two versions."""
@@ -104,7 +104,7 @@ class VersionedLegs:
         """One row per load or rollback, in order: what it delivered and what the table held."""
         is_load = F.col("operation") != "restore"
 
-        def received(metric: str):
+        def received(metric: str) -> Column:
             return F.when(is_load, F.col("metrics")[metric].cast("bigint")).otherwise(0)
 
         loaded_at = F.when(is_load, F.col("metrics.loaded_at").cast("timestamp_ntz"))

@@ -23,7 +23,7 @@ _LEG = {
     "partida_real": "Actual departure on the origin's clock; normally null for a cancelled leg.",
     "chegada_prevista": "Scheduled arrival on the destination's clock; null if none was readable.",
     "chegada_real": "Actual arrival on the destination's clock; normally null for a cancelled leg.",
-    "situacao_voo": "Reported outcome: REALIZADO if flown, CANCELADO if not. Other text is a fault.",
+    "situacao_voo": "REALIZADO if the leg was flown, CANCELADO if not. Other text is a fault.",
 }
 
 _PROVENANCE = {
@@ -43,10 +43,10 @@ BRONZE_AIRPORTS = Table(
     "bronze", "aerodromos", "Registry of domestic airports as delivered. It lists no foreign ones."
 )
 BRONZE_NATIONAL_CARRIERS = Table(
-    "bronze", "empresas_nacionais", "Registry of national carriers as delivered; reloadable alone."
+    "bronze", "empresas_nacionais", "Registry of national carriers as delivered."
 )
 BRONZE_FOREIGN_CARRIERS = Table(
-    "bronze", "empresas_estrangeiras", "Registry of foreign carriers as delivered; reloadable alone."
+    "bronze", "empresas_estrangeiras", "Registry of foreign carriers as delivered."
 )
 BRONZE_CODES = Table(
     "bronze", "codigos_operacao", "Hand-kept list that explains authorisation and line codes."
@@ -237,10 +237,10 @@ AIRPORT_BOARD = Table(
 )
 AIRPORT_BOARD_LEGS = Table("gold", "painel_etapas", "Keys of the legs that the board has counted.")
 LATE_DEPARTURE_SCORES = Table(
-    "gold", "risco_atraso", "Each scored leg's modelled risk of a late departure, and the outcome."
+    "gold", "risco_atraso", "Each scored leg's risk of a late departure, and the outcome."
 )
 CANCELLATION_SCORES = Table(
-    "gold", "risco_cancelamento", "Each scored leg's modelled risk of cancellation, and the outcome."
+    "gold", "risco_cancelamento", "Each scored leg's risk of cancellation, and the outcome."
 )
 ARRIVAL_DELAY_SCORES = Table(
     "gold", "previsao_chegada", "Each scored leg's arrival delay, as predicted and as it was."

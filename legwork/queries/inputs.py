@@ -1,15 +1,16 @@
 """The tables of a data folder, in the forms that the queries start from."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.plans import gold, loads, quality, silver
 from legwork.plans.bronze import RawTables
-from legwork.sources.datasets import read_dataset
+from legwork.sources.datasets import dataset_path, read_dataset
 from legwork.sources.folders import temporary_folder
 from legwork.sources.line_archive import restore_files
+from legwork.streaming.inputs import replay
 
 
 class Inputs:
@@ -62,6 +63,11 @@ class Inputs:
         """The distinct legs with the business rules applied."""
         return gold.measured_legs(self.raw_flights())
 
+    def stream(self, name: str, batches: int, *columns: str) -> AbstractContextManager[DataFrame]:
+        """All rows of a table, or some of their columns, as a stream of several batches."""
+        schema = self.table(name).select(*(columns or ["*"])).schema
+        return replay(self._spark, dataset_path(self._data_dir, name), schema, batches)
+
     @contextmanager
     def flight_files(self) -> Iterator[str]:
         """A temporary folder with the archived flight files restored."""

@@ -13,7 +13,8 @@ def _time(column: str) -> str:
 
 
 def _with_date_and_clock(column: str) -> str:
-    return f"{column}, {column}::date AS {column}_data, strftime({column}, '%H:%M') AS {column}_hora"
+    clock = f"strftime({column}, '%H:%M')"
+    return f"{column}, {column}::date AS {column}_data, {clock} AS {column}_hora"
 
 
 def typed_flights(raw: str) -> str:
@@ -173,7 +174,8 @@ DELIVERED_FLIGHTS = file_rows(
 # In ISO-8859-1 each byte is the code point of its character.
 DELIVERED_AIRPORTS = file_rows(
     """SELECT file_name, line_no, array_to_string(list_transform(
-        regexp_extract_all(hex(line_bytes), '..'), lambda byte: chr(('0x' || byte)::int)), '') AS line
+        regexp_extract_all(hex(line_bytes), '..'),
+        lambda byte: chr(('0x' || byte)::int)), '') AS line
     FROM registry_file_lines WHERE file_name = 'aerodromos.csv'""",
     "string_split(line, ';')",
     {

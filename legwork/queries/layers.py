@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.functions.delays import ON_TIME_MINUTES
 from legwork.functions.text import is_filled
-from legwork.governance.documentation import documentation_coverage, mark_inherited
+from legwork.governance.documentation import (
+    documentation_coverage,
+    mark_inherited,
+    require_documented,
+)
 from legwork.governance.lineage import recent_edges
 from legwork.operators.profiling import key_coverage
 from legwork.operators.reconcile import reconcile_union
@@ -49,7 +53,8 @@ def bronze_carriers_load(
     warehouse = Warehouse(spark, output_dir)
     registries = bronze.CARRIER_REGISTRIES
     with Inputs(spark, data_dir).registry_files() as folder:
-        side_by_side(spark, [partial(bronze.load_registry, warehouse, folder, r) for r in registries])
+        loads = [partial(bronze.load_registry, warehouse, folder, each) for each in registries]
+        side_by_side(spark, loads)
     return union_all(warehouse.read(registry.table) for registry in registries).drop(INGESTED_AT)
 
 
@@ -139,7 +144,8 @@ def gold_flight_fact(
 ) -> DataFrame:
     """Build gold.fato_voos: one row per distinct leg, on time up to `threshold` minutes."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    gold.publish_fact(warehouse, inputs.timed_flights(), inputs.carriers(), inputs.codes(), threshold)
+    flights = gold.leg_keys(inputs.raw_flights())
+    gold.publish_fact(warehouse, flights, inputs.carriers(), inputs.codes(), threshold)
     return warehouse.read(tables.FLIGHT_FACT).drop(PROCESSED_AT)
 
 
@@ -170,7 +176,7 @@ def publish_column_comments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The comment of every silver and gold column, as the catalog shows it after a refresh."""
-    columns = _publish_and_refresh(spark, data_dir, output_dir).columns()
+    columns = require_documented(_publish_and_refresh(spark, data_dir, output_dir).columns())
     marked = mark_inherited(columns, heir=tables.FLIGHT_FACT, donor=tables.WIDE_TABLE)
     return marked.select("table_schema", "table_name", "column_name", "comment", "inherited")
 

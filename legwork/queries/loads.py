@@ -82,9 +82,9 @@ def airport_dimension_upsert(
     if not warehouse.current(tables.AIRPORT_DIMENSION):
         gold.publish_dimension(warehouse, inputs.raw_flights(), inputs.airports())
     with inputs.flight_files() as flights, inputs.registry_files() as registries:
+        bronze.load_registry(warehouse, registries, bronze.AIRPORT_REGISTRY)
+        airports = silver.silver_airports(warehouse.read(tables.BRONZE_AIRPORTS))
         new_flights = csv_preamble_scan(spark, flights, bronze.FLIGHT_FILES).rows
-        new_registry = bronze.scan_registry(spark, registries, bronze.AIRPORT_REGISTRY).rows
-        airports = silver.silver_airports(new_registry)
         upserted = incremental.upsert_airport_dimension(warehouse, new_flights, airports)
     return upserted.drop(PROCESSED_AT)
 

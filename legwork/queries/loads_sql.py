@@ -33,7 +33,8 @@ LOAD_ROLLBACK = f"""
 
 LOAD_ROW_DIFF = f"""
     SELECT _arquivo_origem, {LEG_KEY}, codigo_justificativa,
-        count(*) FILTER (NOT is_latest) AS linhas_antes, count(*) FILTER (is_latest) AS linhas_depois
+        count(*) FILTER (NOT is_latest) AS linhas_antes,
+        count(*) FILTER (is_latest) AS linhas_depois
     FROM (
         SELECT *, false AS is_latest FROM ({legs_as_of(0)})
         UNION ALL SELECT *, true FROM ({legs_as_of()}))

@@ -110,8 +110,8 @@ AIRPORT_PERFORMANCE = f"""
 
 CRITICAL_HOURS_BY_AIRPORT = f"""
     SELECT icao_origem,
-        (row_number() OVER (PARTITION BY icao_origem ORDER BY late DESC, hora_partida_prevista))::int
-            AS hour_rank,
+        (row_number() OVER (
+            PARTITION BY icao_origem ORDER BY late DESC, hora_partida_prevista))::int AS hour_rank,
         hora_partida_prevista, rated, late, late / rated AS late_rate, avg_dep_delay
     FROM (
         SELECT icao_origem, hora_partida_prevista, count(*) AS rated,
@@ -147,7 +147,8 @@ RECOVERY_BY_FLIGHT_LENGTH = f"""
         count(*) FILTER (dep > arr) AS recovered_some,
         count(*) FILTER (arr <= 15) AS arrived_on_time
     FROM ({LEGS})
-    WHERE flown AND dep > 15 AND arr IS NOT NULL AND chegada_prevista > partida_prevista GROUP BY 1"""
+    WHERE flown AND dep > 15 AND arr IS NOT NULL AND chegada_prevista > partida_prevista
+    GROUP BY 1"""
 
 DELAY_CASCADE_BETWEEN_LEGS = f"""
     WITH usable AS MATERIALIZED (

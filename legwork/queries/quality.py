@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import profiling
 from legwork.operators.quality import contract_metrics
-from legwork.plans import bronze, diagnostics, quality, tables
+from legwork.plans import bronze, diagnostics, gold, quality, tables
 from legwork.plans.schema import FILE, INGESTED_AT, QUARANTINED_AT, SOURCE_COLUMNS
 from legwork.queries.inputs import Inputs
 from legwork.sources.delimited import audit_layout
@@ -42,7 +42,8 @@ def quality_quarantine(
 def quarantine_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each category of fault, beside what the gold layer does with them."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.decision_summary(inputs.timed_flights(), inputs.airports(), inputs.carriers())
+    flights = gold.leg_keys(inputs.raw_flights())
+    return diagnostics.decision_summary(flights, inputs.airports(), inputs.carriers())
 
 
 def quarantine_reason_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from legwork.plans.schema import INGESTED_AT, LEG_KEY, PROCESSED_AT, TRANSFORMED
 from legwork.queries.inputs import Inputs
 from legwork.sources.warehouse import Warehouse
 from legwork.streaming import jobs
-from legwork.streaming.inputs import batch_size, replay
+from legwork.streaming.inputs import batch_size
 
 BATCHES = 3
 
@@ -26,7 +26,7 @@ def stream_quality_quarantine(
 ) -> DataFrame:
     """Quarantine failing legs as they arrive, and keep the rule metrics of each file."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with replay(inputs.raw_flights(), batches) as raw:
+    with inputs.stream("flight_legs", batches) as raw:
         query = jobs.quality_quarantine(raw, warehouse, inputs.airports(), inputs.carriers())
         query.awaitTermination()
     return warehouse.read(tables.FILE_RULE_METRICS)
@@ -35,7 +35,7 @@ def stream_quality_quarantine(
 def stream_gold_fact(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the fact current from arriving raw legs, dropping copies however late they come."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with replay(inputs.raw_flights().select(*LEG_KEY), batches) as raw:
+    with inputs.stream("flight_legs", batches, *LEG_KEY) as raw:
         jobs.flight_fact(raw, warehouse, inputs.carriers(), inputs.codes()).awaitTermination()
     return warehouse.read(tables.FLIGHT_FACT).drop(PROCESSED_AT)
 
@@ -45,7 +45,7 @@ def stream_airport_daily_punctuality(
 ) -> DataFrame:
     """Keep a board of departures per airport and day, corrected when late reports arrive."""
     warehouse = Warehouse(spark)
-    with replay(Inputs(spark, data_dir).raw_flights().select(*LEG_KEY), batches) as raw:
+    with Inputs(spark, data_dir).stream("flight_legs", batches, *LEG_KEY) as raw:
         jobs.airport_board(raw, warehouse).awaitTermination()
     return warehouse.read(tables.AIRPORT_BOARD).drop("dep_minutes")
 
@@ -55,7 +55,7 @@ def stream_republished_files(
 ) -> DataFrame:
     """Keep carrier totals per file right while republished files withdraw earlier ones."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with replay(inputs.table("leg_reloads"), batches) as reloads:
+    with inputs.stream("leg_reloads", batches, *jobs.TOTALLED_COLUMNS) as reloads:
         jobs.file_carrier_totals(reloads, warehouse, inputs.raw_flights()).awaitTermination()
     return warehouse.read(tables.FILE_CARRIER_TOTALS)
 
@@ -63,6 +63,6 @@ def stream_republished_files(
 def stream_lineage_edges(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the table of lineage edges, with first and last sighting, from the event log."""
     warehouse = Warehouse(spark)
-    with replay(Inputs(spark, data_dir).table("lineage_log"), batches) as log:
+    with Inputs(spark, data_dir).stream("lineage_log", batches) as log:
         jobs.lineage_edges(log, warehouse).awaitTermination()
     return warehouse.read(tables.LINEAGE_EDGES)

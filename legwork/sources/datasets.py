@@ -36,6 +36,10 @@ SCHEMAS = {
 }
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))

@@ -12,7 +12,6 @@ from legwork.sources.delimited import line_session, with_file_block
 from legwork.sources.folders import temporary_folder
 
 _SMALLEST_ROW_GROUP = 20_000
-_LARGEST_ROW_GROUP = 5_000_000
 
 
 def stream_parquet(
@@ -29,23 +28,19 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 @contextmanager
-def replay(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """A stream of all the rows of a table in about that many batches, for a backfill.
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int) -> Iterator[DataFrame]:
+    """A stream of a whole Parquet table in about that many batches, for a backfill.
 
-    It reads a temporary copy, so it has to be run to its end inside the block.
+    A table with enough files is read in place. Any other is first split into a temporary copy, so
+    the stream has to be run to its end inside the block.
     """
-    spark, count = rows.sparkSession, rows.count()
-    batch_rows = math.ceil(count / batches)
-    # A row group is read by one task, so each batch gets enough of them to occupy all cores.
-    group_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _SMALLEST_ROW_GROUP)
-    layout = {
-        "maxRecordsPerFile": batch_rows,
-        "parquet.block.row.count.limit": min(group_rows, _LARGEST_ROW_GROUP),
-    }
+    if count_files(spark, path) >= max(batches, 2):
+        yield stream_parquet(spark, path, schema, batch_size(spark, path, batches))
+        return
     with temporary_folder(spark, "replay") as folder:
         inbox = f"{folder}/inbox"
-        rows.write.options(**layout).parquet(inbox)
-        yield stream_parquet(spark, inbox, rows.schema, batch_size(spark, inbox, batches))
+        _split(spark.read.schema(schema).parquet(path), inbox, batches)
+        yield stream_parquet(spark, inbox, schema, batch_size(spark, inbox, batches))
 
 
 def batch_size(spark: SparkSession, folder: str, batches: int) -> int:
@@ -58,6 +53,17 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
 
 
+def _split(rows: DataFrame, folder: str, parts: int) -> None:
+    """Write at least `parts` files, each with enough row groups to occupy all cores."""
+    part_rows = math.ceil(rows.count() / parts)
+    group_rows = part_rows // rows.sparkSession.sparkContext.defaultParallelism
+    layout = {
+        "maxRecordsPerFile": part_rows,
+        "parquet.block.row.count.limit": max(group_rows, _SMALLEST_ROW_GROUP),
+    }
+    rows.write.options(**layout).parquet(folder)
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that was modified a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -25,6 +25,9 @@ from legwork.sources.warehouse import Step, Warehouse
 from legwork.streaming.inputs import count_files, stream_text
 from legwork.streaming.runner import fold_into, start
 
+# All that `file_carrier_totals` reads of a republished row.
+TOTALLED_COLUMNS = (FILE, "icao_empresa", VERSION, "situacao_voo")
+
 
 def files_to_silver(
     warehouse: Warehouse,
@@ -170,12 +173,11 @@ def file_carrier_totals(
 
     if not warehouse.current(table):
         warehouse.full_refresh(table, totals(first_load.withColumn(VERSION, F.lit(0))))
-    narrow = reloads.select(*keys, "situacao_voo")
-    return start(narrow, warehouse, "file_carrier_totals", update, every)
+    return start(reloads.select(*TOTALLED_COLUMNS), warehouse, "file_carrier_totals", update, every)
 
 
 def lineage_edges(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep every pair of source and target with its number of events and first and last sighting."""
+    """Keep every pair of source and target with its events and its first and last sighting."""
 
     def summarise(edges: DataFrame) -> DataFrame:
         return edges.groupBy("origem", "destino").agg(

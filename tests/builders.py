@@ -27,7 +27,7 @@ _ARROW_TYPES = {
 
 
 def leg(at="2026-01-05 10:00:00", minutes=60, dep=0, arr=0, **columns) -> dict:
-    """A valid raw leg scheduled `at`, `minutes` long, with delays `dep` and `arr` (None: no time)."""
+    """A valid raw leg, `minutes` long, with delays `dep` and `arr`; None is a missing time."""
     start = datetime.fromisoformat(at)
 
     def time(*offsets):

@@ -95,7 +95,7 @@ def _legs(chance: random.Random, count: int, files: list[str]) -> list[dict]:
             row[pick(["partida_prevista", "partida_real", "chegada_prevista"])] = pick(_UNREADABLE)
         rows.append(row)
     respelled = [
-        {**row, "_arquivo_origem": pick(files), "chegada_prevista": f"{row['chegada_prevista']}.000"}
+        row | {"_arquivo_origem": pick(files), "chegada_prevista": f"{row['chegada_prevista']}.000"}
         for row in rows[::9]
     ]
     return rows + rows[::11] + respelled
@@ -110,8 +110,9 @@ def _flight_files(chance: random.Random) -> dict[str, list[str]]:
 
     backwards = list(FLIGHT_FILES.headers.items())[::-1]
     wordy = [leg(codigo_justificativa=' a;"b" \\ ✈ ', icao_origem="SWNW"), *_legs(chance, 30, [""])]
+    stray = ["", "  ", "QGL;7", ";", FLIGHT_HEADER, BANNER]
     return {
-        "plain.csv": [BANNER, FLIGHT_HEADER, *plain(60), "", "  ", "QGL;7", ";", FLIGHT_HEADER, BANNER],
+        "plain.csv": [BANNER, FLIGHT_HEADER, *plain(60), *stray],
         "_odd name+%41=é/x:.csv": [
             BANNER,
             quoted(["Extra;1", *[header for header, _ in backwards]]),
@@ -127,7 +128,7 @@ def _flight_files(chance: random.Random) -> dict[str, list[str]]:
 
 
 def _registry_files() -> dict[str, list[bytes]]:
-    carriers = ";".join(f'"{header}"' for header in CARRIER_FILES.headers)
+    top = [BANNER, ";".join(f'"{header}"' for header in CARRIER_FILES.headers)]
     airports = [
         "Atualizado em: 2026-02-01",
         ";".join(AIRPORT_FILES.headers),
@@ -136,8 +137,8 @@ def _registry_files() -> dict[str, list[bytes]]:
         "",
         ";3;Sem código",
     ]
-    national = [BANNER, carriers, '"QGL";"";"Mesma";"";"";"";"ATIVA"', '"NEW";"";"A \\"B\\"; C"', ""]
-    foreign = [BANNER, carriers, '"BBB";"";"Outra";"";"";"";"ATIVA"', '"";"";"Sem código"']
+    national = [*top, '"QGL";"";"Mesma";"";"";"";"ATIVA"', '"NEW";"";"A \\"B\\"; C"', ""]
+    foreign = [*top, '"BBB";"";"Outra";"";"";"";"ATIVA"', '"";"";"Sem código"']
     return {
         "aerodromos.csv": [line.encode("latin-1") for line in airports],
         "empresas_nacionais.csv": [line.encode() for line in national],

@@ -104,28 +104,36 @@ def test_copies_may_differ_in_file_justification_and_spelling(spark):
     assert gold.distinct_legs(frame(spark, "flight_legs", copies + others)).count() == 4
 
 
-def _inbound(arrives: str, arr: int, **columns) -> dict:
-    """A leg that is due at SBAA at `arrives`."""
-    return leg(arrives, minutes=0, arr=arr, icao_origem="SBXX", icao_destino="SBAA", **columns)
+def _inbound(time: str, arr: int, day: str = "2026-01-05", **columns) -> dict:
+    """A leg that is due at SBAA at that time."""
+    route = {"icao_origem": "SBXX", "icao_destino": "SBAA"}
+    return leg(f"{day} {time}", minutes=0, arr=arr, **route, **columns)
 
 
 _OUTBOUND = leg("2026-01-05 02:00:00", dep=20)
 _RETURNING = leg("2026-01-05 02:00:00", minutes=0, dep=20, arr=9, icao_destino="SBAA")
+_EVERY_NIGHT = [
+    each
+    for day in range(10, 18)
+    for each in (_inbound("23:00", 5, f"2026-01-{day}"), leg(f"2026-01-{day + 1} 02:00"))
+]
 
 
 @pytest.mark.parametrize(
     ("legs", "expected"),
     [
-        ([_OUTBOUND, _inbound("2026-01-04 20:00:00", 7)], [(1, 7)]),
-        ([_OUTBOUND, _inbound("2026-01-04 19:59:59", 7)], []),
-        ([_OUTBOUND, _inbound("2026-01-05 02:00:00", 7), _inbound("2026-01-05 02:00:01", 8)], [(1, 7)]),
-        ([_OUTBOUND, _inbound("2026-01-05 01:00:00", 3), _inbound("2026-01-05 01:00:00", 4)], [(1, 4)]),
-        ([_OUTBOUND, _inbound("2026-01-05 01:00:00", 3, numero_voo="1")], []),
+        (_EVERY_NIGHT, [(8, 5)]),
+        ([_OUTBOUND, _inbound("20:00", 7, "2026-01-04")], [(1, 7)]),
+        ([_OUTBOUND, _inbound("19:59:59", 7, "2026-01-04")], []),
+        ([_OUTBOUND, _inbound("02:00", 7), _inbound("02:00:01", 8)], [(1, 7)]),
+        ([_OUTBOUND, _inbound("01:00", 3), _inbound("01:00", 4)], [(1, 4)]),
+        ([_OUTBOUND, _inbound("01:00", 3, numero_voo="1")], []),
         ([_RETURNING], []),
-        ([_RETURNING, _inbound("2026-01-05 01:00:00", 3)], [(1, 3)]),
+        ([_RETURNING, _inbound("01:00", 3)], [(1, 3)]),
         ([_RETURNING, {**_RETURNING, "codigo_di": "2"}], [(2, 9)]),
     ],
     ids=[
+        "across_weeks",
         "six_hours_over_midnight",
         "too_early",
         "same_moment",

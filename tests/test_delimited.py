@@ -1,6 +1,9 @@
 """Reading delivered files. Their contents, including the malformed lines, are made up."""
 
+import csv
+import io
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -33,6 +36,18 @@ def test_fields_are_neither_trimmed_nor_typed(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path, quoting):
+    pieces = ["a", " ", ";", '"', "\\", "é", "\t", "#"]
+    values = ["".join(each) for size in range(5) for each in product(pieces, repeat=size)]
+    records = list(zip(values, reversed(values), strict=True))
+    text = io.StringIO()
+    csv.writer(text, delimiter=";", quoting=quoting).writerows(records)
+    path = write_file(tmp_path / "f.csv", BANNER, HEADER, *text.getvalue().splitlines())
+    read = csv_preamble_scan(spark, path, FORMAT).rows.fillna("")
+    assert rows_of(read, "code", "name") == sorted(records)
+
+
 def test_broken_quoting_costs_no_row(spark, tmp_path):
     path = write_file(tmp_path / "f.csv", BANNER, HEADER, '"open;x', '1;"a"b"', "2;fine")
     rows = rows_of(csv_preamble_scan(spark, path, FORMAT).rows, "code", "name")
@@ -47,7 +62,10 @@ def test_columns_bind_by_the_header_of_each_file(spark, tmp_path):
     write_file(tmp_path / "bannerless.csv", HEADER, "4;four", "5;five")
     parsed = csv_preamble_scan(spark, str(tmp_path), FORMAT)
     assert rows_of(parsed.rows) == [("1", "one", "a b+c%.csv"), ("2", "two", "swapped.csv")]
-    assert rows_of(parsed.refused) == [("bannerless.csv", "Código | Nome"), ("narrow.csv", "Código")]
+    assert rows_of(parsed.refused) == [
+        ("bannerless.csv", "Código | Nome"),
+        ("narrow.csv", "Código"),
+    ]
 
 
 def test_lines_equal_to_the_banner_or_header_are_data(spark, tmp_path):
@@ -58,12 +76,13 @@ def test_lines_equal_to_the_banner_or_header_are_data(spark, tmp_path):
 
 def test_a_file_read_in_many_blocks_loses_no_row_and_is_not_shuffled(spark, tmp_path):
     session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"})
-    for name in ("a.csv", "b.csv"):
+    names = ("a.csv", "b.csv")
+    for name in names:
         write_file(tmp_path / name, BANNER, HEADER, *[f"{n:04d};ação" for n in range(400)])
     rows = csv_preamble_scan(session, str(tmp_path), FORMAT).rows
     assert rows.rdd.getNumPartitions() >= 16
     assert "hashpartitioning" not in plan_of(rows)
-    assert rows_of(rows) == [(f"{n:04d}", "ação", f) for n in range(400) for f in ("a.csv", "b.csv")]
+    assert rows_of(rows) == [(f"{n:04d}", "ação", name) for n in range(400) for name in names]
 
 
 def test_latin_1_without_quoting(spark, tmp_path):

@@ -9,7 +9,7 @@ from legwork.plans.full_run import run_all, run_summary
 from legwork.queries import layers
 from legwork.sources.frames import seed_table
 from legwork.sources.warehouse import PublishError, Warehouse
-from tests.builders import BANNER, leg, rows_of, write_file, write_flight_file
+from tests.builders import BANNER, FLIGHT_HEADER, leg, rows_of, write_file, write_flight_file
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,7 @@ def delivery(tmp_path_factory):
     flights, registries = tmp_path_factory.mktemp("flights"), tmp_path_factory.mktemp("registries")
     write_flight_file(flights / "january.csv", leg(dep=20), leg(numero_voo="2", icao_origem="KXYZ"))
     write_flight_file(flights / "february.csv", leg(dep=20))
-    write_file(flights / "refused.csv", BANNER, ";".join(list(bronze.FLIGHT_FILES.headers)[1:]), "x")
+    write_file(flights / "refused.csv", BANNER, FLIGHT_HEADER.partition(";")[2], "x")
     airports = ["banner", ";".join(bronze.AIRPORT_FILES.headers), "SBAA;;Campo;São João", "SBBB"]
     write_file(registries / "aerodromos.csv", *airports, encoding="latin-1")
     header = ";".join(bronze.CARRIER_FILES.headers)
@@ -56,9 +56,12 @@ def test_metrics_agree_with_the_quarantine(finished):
 
 
 def test_recorded_lineage_leads_from_the_wide_table_to_the_files(finished):
-    provenance = LineageGraph(finished.lineage_log(*tables.FULL_RUN_TABLES)).upstream_provenance()
-    roots = provenance.where("gold_table LIKE '%obt_voos' AND from_file")
-    assert rows_of(roots, "ancestor") == sorted((f"spark_catalog.{t}",) for t in tables.BRONZE_TABLES)
+    graph = LineageGraph(finished.lineage_log(*tables.FULL_RUN_TABLES))
+    typed, raw = "spark_catalog.silver.vra", "spark_catalog.bronze.vra"
+    assert rows_of(graph.upstream_of(typed)) == [(raw, 1, typed)]
+    roots = graph.upstream_provenance().where("gold_table LIKE '%obt_voos' AND from_file")
+    expected = sorted((f"spark_catalog.{table}",) for table in tables.BRONZE_TABLES)
+    assert rows_of(roots, "ancestor") == expected
 
 
 def test_a_run_lists_what_fed_each_table(spark, odd_dir):

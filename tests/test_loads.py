@@ -65,13 +65,15 @@ def test_rollback_is_recorded_and_undone_loads_stay_undone(spark, warehouse, del
 
     legs.apply(deliveries.union(frame(spark, "leg_reloads", [_delivered(4, "b", "later")])))
     assert _files(legs.current()) == [("a", 0, 2), ("b", 4, 1)]
-    history = legs.load_history().select("versao", "operacao", "linhas_recebidas", "linhas_na_tabela")
+    history = legs.load_history().drop("carregado_em", "arquivos_recebidos")
     assert history.collect()[-2:] == [(0, "ROLLBACK", 0, 4), (4, "REPLACE FILES", 1, 3)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_fact_merge_resumes_and_rewrites_only_changed_months(
-    spark, warehouse, deliveries, monkeypatch
+    spark, warehouse, deliveries, monkeypatch, broadcast_limit
 ):
+    monkeypatch.setattr(incremental, "_HASHES_BROADCAST", broadcast_limit)
     registry = frame(spark, "carriers_national", [carrier("AAA")])
     lookups = silver.silver_carriers(registry, registry), bronze.official_codes(spark)
 
@@ -90,7 +92,8 @@ def test_fact_merge_resumes_and_rewrites_only_changed_months(
     merge()
     merge()
     fact = warehouse.read(tables.FLIGHT_FACT)
-    assert rows_of(fact, "numero_voo", "_copias") == [("added", 3), ("in both", 1), ("untouched", 1)]
+    copies = rows_of(fact, "numero_voo", "_copias")
+    assert copies == [("added", 3), ("in both", 1), ("untouched", 1)]
     assert first_files and march() == first_files
     assert ("in both", first_stamps["in both"]) in rows_of(fact, "numero_voo", "_processado_em")
 

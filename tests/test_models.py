@@ -98,8 +98,11 @@ def test_clusters_explain_the_profiles(spark, medium_dir):
     assert by_cluster.mean().sum(axis=1).is_monotonic_increasing
 
 
-@pytest.mark.parametrize("airports", [0, 1, 3])
-def test_equal_profiles_share_a_cluster_however_few(spark, airports):
+@pytest.mark.parametrize(
+    ("rates", "expected"),
+    [([], []), ([0.1], [0]), ([0.1] * 3, [0] * 3), ([0.1, 0.1, 0.5, 0.9], [0, 0, 1, 2])],
+)
+def test_equal_profiles_share_a_cluster_however_few(spark, rates, expected):
     schema = ", ".join(f"{band} double" for band in airport_profiles.BANDS)
-    profiles = seed_table(spark, [(0.1, 0.2, 0.3, 0.4)] * airports, schema)
-    assert rows_of(airport_profiles.cluster_profiles(profiles), "cluster_id") == [(0,)] * airports
+    profiles = seed_table(spark, [(rate, 0.2, 0.3, 0.4) for rate in rates], schema)
+    assert [row[-1] for row in rows_of(airport_profiles.cluster_profiles(profiles))] == expected

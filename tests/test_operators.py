@@ -37,11 +37,13 @@ def test_audit_stamp_reads_as_given(spark):
 def test_dedupe_keeps_the_least_row_and_treats_nulls_as_equal(spark):
     rows = [(None, 2, "late"), (None, 1, "b"), (None, 1, "a"), ("k", None, "z"), ("k", 0, "y")]
     table = seed_table(spark, rows, "key string, at int, file string")
-    assert rows_of(dedupe.dedupe_exact(table, ["key"], ["at"])) == [(None, 1, "a"), ("k", None, "z")]
+    survivors = dedupe.dedupe_exact(table, ["key"], ["at"])
+    assert rows_of(survivors) == [(None, 1, "a"), ("k", None, "z")]
 
 
 def test_preferred_row_wins_and_blank_keys_go(spark):
-    rows = [("k", None, "a"), ("k", "on", "Á"), ("k", "on", "Z"), ("", "on", "x"), (None, "on", "x")]
+    rows = [("k", None, "a"), ("k", "on", "Á"), ("k", "on", "Z")]
+    rows += [("", "on", "x"), (None, "on", "x")]
     table = seed_table(spark, rows, "key string, status string, name string")
     best = dedupe.preferred_per_key(table, "key", F.col("status") == "on", ["name"])
     assert rows_of(best) == [("k", "on", "Z")]
@@ -84,7 +86,10 @@ def test_key_universe(spark):
 
 def test_null_fails_a_rule_in_metrics_reasons_and_quarantine(spark):
     rows = seed_table(spark, [("ok", 1), (None, 1), ("bad", 9), ("ok", None)], "s string, n int")
-    rules = {"known": quality.expect_one_of("s", ["ok"]), "small": quality.expect_between("n", 0, 5)}
+    rules = {
+        "known": quality.expect_one_of("s", ["ok"]),
+        "small": quality.expect_between("n", 0, 5),
+    }
     assert rows_of(quality.contract_metrics(rows, rules)) == [("known", 2, 2), ("small", 3, 1)]
     assert rows_of(quality.quarantine(rows, rules, "why")) == [
         (None, 1, "known"),

@@ -17,7 +17,10 @@ REPORTS = [query for _, query in inspect.getmembers(punctuality, inspect.isfunct
 @pytest.fixture(scope="module")
 def verbose(spark):
     """A session whose plans show their filters and columns in full."""
-    limits = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}
+    limits = {
+        "spark.sql.maxMetadataStringLength": "5000",
+        "spark.sql.debug.maxToStringFields": "500",
+    }
     return with_settings(spark, limits)
 
 

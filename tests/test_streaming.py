@@ -113,7 +113,14 @@ def test_lineage_edges(warehouse, odd_dir, backwards, run_interrupted):
     assert_matches_sql(edges, streams_sql.STREAM_LINEAGE_EDGES, odd_dir)
 
 
-def test_replay_takes_several_batches(warehouse, inputs):
-    with replay(inputs.table("lineage_log"), batches=3) as log:
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_whole_in_several_batches(
+    spark, warehouse, inputs, odd_dir, tmp_path, files
+):
+    table, path = inputs.table("lineage_log"), str(tmp_path / "log")
+    table.repartition(files).write.parquet(path)
+    with replay(spark, path, table.schema, batches=3) as log:
         jobs.lineage_edges(log, warehouse).awaitTermination()
     assert len(warehouse.receipts(tables.LINEAGE_EDGES)) == 3
+    edges = warehouse.read(tables.LINEAGE_EDGES)
+    assert_matches_sql(edges, streams_sql.STREAM_LINEAGE_EDGES, odd_dir)

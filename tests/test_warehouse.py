@@ -3,8 +3,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from legwork.governance.documentation import require_documented
 from legwork.session import side_by_side, with_settings
 from legwork.sources import catalog, folders
 from legwork.sources.catalog import CatalogExport, Table
@@ -55,6 +57,30 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, warehouse):
     assert _visible(warehouse) == [0, 1]
 
 
+def test_retried_tasks_neither_repeat_nor_miscount_rows(spark, warehouse):
+    def die_midway_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    flaky = spark.range(0, 100, 1, 4).mapInArrow(die_midway_at_first, "id bigint")
+    draft = warehouse.write(TABLE, flaky, total=F.sum("id"))
+    warehouse.replace(draft.expect_rows(100))
+    assert draft.metrics == {"total": 4950}
+    assert _visible(warehouse) == list(range(100))
+
+
+@pytest.mark.parametrize("earlier", [Warehouse.replace, Warehouse.append])
+@pytest.mark.parametrize("later", [Warehouse.replace, Warehouse.append])
+def test_a_name_whose_files_are_gone_can_be_published_again(spark, warehouse, earlier, later):
+    with folders.temporary_folder(spark, "trial") as folder:
+        gone = Warehouse(spark, folder)
+        earlier(gone, gone.write(TABLE, spark.range(1)))
+        assert _visible(gone) == [0]
+    later(warehouse, warehouse.write(TABLE, spark.range(2)))
+    assert _visible(warehouse) == [0, 1]
+
+
 def test_unused_folders_are_those_of_old_versions_and_unpublished_writes(spark, warehouse):
     drafts = [warehouse.write(TABLE, spark.range(size)) for size in range(4)]
     for draft in drafts[:3]:
@@ -104,6 +130,12 @@ def test_changed_documentation_reaches_the_catalog(spark, warehouse):
     assert rows_of(CatalogExport(spark, [TABLE]).tags(), "tag_name") == [("new",)]
 
 
+def test_the_audit_names_a_column_without_a_comment(spark, warehouse):
+    warehouse.full_refresh(TABLE, spark.range(1).withColumn("bare", F.lit(1)))
+    with pytest.raises(ValueError, match="trial.numbers.bare"):
+        require_documented(CatalogExport(spark, [TABLE]).columns(), ["trial"])
+
+
 def test_tables_outlive_the_catalog(spark, warehouse):
     warehouse.full_refresh(TABLE, spark.range(2))
     spark.sql(f"DROP TABLE {TABLE}")
