@@ -3,7 +3,7 @@
 A question is read by looking up its phrases among the curated examples and among the codes and
 names in the table. That gives a column to compare, a measure to rank by, and optionally one carrier
 and one origin. All questions are then answered by one aggregation. Every answer shows how its
-question was read, and a question without a known subject and ranking is not guessed at.
+question was read, and a question without a known subject and measure is not guessed at.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.analytics.measures import TALLIES, late_departures, summed_tallies, tally
-from legwork.analytics.question_examples import RANKINGS, SUBJECTS
+from legwork.analytics.question_examples import BETTER_WHEN_HIGH, DIRECTIONS, MEASURES, SUBJECTS
 from legwork.operators.joins import join_lookup
 from legwork.operators.sets import one_row_each
 from legwork.plans.tables import WIDE_TABLE
@@ -28,7 +28,7 @@ _NAMES = {
     "rota_icao": "rota_municipios",
 }
 _SCOPE = ("subject", *_FILTERS)
-_READING = (*_SCOPE, "ranking")
+_READING = (*_SCOPE, "measure", "highest_first")
 _ANSWER = ("place", "answer", "answer_name", "value", "based_on_legs")
 _ANY = "*"
 
@@ -45,14 +45,13 @@ def answer_questions(
     groups = _tally_groups(wide, requests, readings.metrics["subjects"] or ["escopo_voo"])
     answers = _rank(join_lookup(groups, requests, _SCOPE, "inner"), places, min_legs)
     meanings = {subject: WIDE_TABLE.column_comments[subject] for subject in SUBJECTS}
-    measures = {name: ranking.measure for name, ranking in RANKINGS.items()}
     return join_lookup(readings.rows, materialize(answers).rows, _READING).select(
         "question",
-        (F.isnotnull("subject") & F.isnotnull("ranking")).alias("understood"),
+        (F.isnotnull("subject") & F.isnotnull("measure")).alias("understood"),
         "subject",
         _pick(meanings, "subject").alias("subject_meaning"),
-        "ranking",
-        _pick(measures, "ranking").alias("measure"),
+        "measure",
+        "highest_first",
         *[F.nullif(name, F.lit(_ANY)).alias(name) for name in _FILTERS],
         *_ANSWER,
     )
@@ -75,9 +74,13 @@ def _plain(phrase: Column) -> Column:
 
 def _vocabulary(wide: DataFrame) -> DataFrame:
     """Each known `phrase`, with the `facet` of a question that it settles and to what `value`."""
-    examples = [(text, "subject", name) for name, texts in SUBJECTS.items() for text in texts]
-    for name, ranking in RANKINGS.items():
-        examples += [(text, "ranking", name) for text in ranking.english + ranking.portuguese]
+    facets = {"subject": SUBJECTS, "measure": MEASURES, "direction": DIRECTIONS}
+    examples = [
+        (text, facet, value)
+        for facet, values in facets.items()
+        for value, texts in values.items()
+        for text in texts
+    ]
     curated = seed_table(wide.sparkSession, examples, "text string, facet string, value string")
     mentions = one_row_each(
         {"text": F.col(_NAMES[code]), "facet": F.lit(facet), "value": F.col(code)}
@@ -110,18 +113,28 @@ def _read_questions(questions: DataFrame, wide: DataFrame) -> DataFrame:
     def mentions_of(facet: str) -> Column:
         return F.when(F.col("facet") == facet, mention)
 
+    facets = (*_FILTERS, "measure", "direction")
     found = (
         join_lookup(phrases, vocabulary.rows, ["phrase"])
         .groupBy("question")
         .agg(
             F.sort_array(F.collect_set(mentions_of("subject")))["value"].alias("subjects"),
-            *[F.min(mentions_of(facet))["value"].alias(facet) for facet in (*_FILTERS, "ranking")],
+            *[F.min(mentions_of(facet))["value"].alias(facet) for facet in facets],
         )
     )
     # In "the hours at airport X" the airport narrows the question; it is not what is compared.
     narrowed = F.array(*[F.when(F.isnotnull(facet), code) for facet, code in _FILTERS.items()])
-    subject = F.get(F.array_except("subjects", narrowed), 0)
-    return found.withColumn("subject", subject).fillna(_ANY, list(_FILTERS)).drop("subjects")
+    direction = F.col("direction")
+    judges = direction.isin("best", "worst")
+    measure = F.coalesce("measure", F.when(judges, "late_rate"))
+    wants_high = F.when(judges, (direction == "best") == measure.isin(*BETTER_WHEN_HIGH))
+    return found.select(
+        "question",
+        F.get(F.array_except("subjects", narrowed), 0).alias("subject"),
+        *[F.coalesce(facet, F.lit(_ANY)).alias(facet) for facet in _FILTERS],
+        measure.alias("measure"),
+        wants_high.when(measure.isNotNull(), direction.isNull()).alias("highest_first"),
+    )
 
 
 def _tally_groups(wide: DataFrame, requests: DataFrame, subjects: Sequence[str]) -> DataFrame:
@@ -149,29 +162,29 @@ def _tally_groups(wide: DataFrame, requests: DataFrame, subjects: Sequence[str])
 
 
 def _rank(groups: DataFrame, places: int, min_legs: int) -> DataFrame:
-    legs, rated = F.col("legs"), F.col("dep_rated")
-    measures = {
-        "late_rate": (F.try_divide(late_departures(), rated), rated),
-        "on_time_rate": (F.try_divide("dep_on_time", rated), rated),
-        "avg_dep_delay": (F.try_divide("dep_minutes", rated), rated),
-        "cancel_rate": (F.try_divide("cancelled", legs), legs),
-        "legs": (legs.cast("double"), legs),
+    values = {
+        "late_rate": F.try_divide(late_departures(), "dep_rated"),
+        "on_time_rate": F.try_divide("dep_on_time", "dep_rated"),
+        "avg_dep_delay": F.try_divide("dep_minutes", "dep_rated"),
+        "cancel_rate": F.try_divide("cancelled", "legs"),
+        "legs": F.col("legs").cast("double"),
     }
-    scores = {}
-    for name, ranking in RANKINGS.items():
-        value, support = measures[ranking.measure]
-        scores[name] = F.struct(
-            ((support < min_legs) & F.lit(ranking.measure != "legs")).alias("thin"),
-            (-value if ranking.highest_first else value).alias("order"),
-            value.alias("value"),
-            support.alias("based_on_legs"),
-        )
+    measure, value, support = F.col("measure"), F.col("value"), F.col("based_on_legs")
+    base = F.when(measure.isin("cancel_rate", "legs"), F.col("legs")).otherwise(F.col("dep_rated"))
     best_first = Window.partitionBy(*_READING).orderBy(
-        "thin", "order", F.desc("based_on_legs"), "answer"
+        (support < min_legs) & (measure != "legs"),
+        F.when(F.col("highest_first"), -value).otherwise(value),
+        support.desc(),
+        "answer",
     )
     return (
-        groups.withColumn("score", _pick(scores, "ranking"))
-        .select(*_READING, "answer", "answer_name", "score.*")
+        groups.select(
+            *_READING,
+            "answer",
+            "answer_name",
+            _pick(values, "measure").alias("value"),
+            base.alias("based_on_legs"),
+        )
         .where(F.isnotnull("value"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)

@@ -3,19 +3,6 @@
 To teach the assistant a new wording, add it here. Case, accents and a final 's' do not matter.
 """
 
-from dataclasses import dataclass
-
-
-@dataclass(frozen=True)
-class Ranking:
-    """What a question asks to be sorted by, and examples of asking for it."""
-
-    measure: str
-    highest_first: bool
-    english: tuple[str, ...]
-    portuguese: tuple[str, ...]
-
-
 # The columns of the wide table that a question can compare.
 SUBJECTS = {
     "hora_partida_prevista": ("hour", "time of day", "what time", "when", "hora", "horário"),
@@ -29,53 +16,36 @@ SUBJECTS = {
     "escopo_voo": ("domestic", "international", "doméstico", "internacional", "internacionais"),
 }
 
-RANKINGS = {
-    "least punctual": Ranking(
-        "late_rate",
-        highest_first=True,
-        english=("late", "delay", "delayed", "critical", "worst", "avoid", "least punctual"),
-        portuguese=("atraso", "atrasa", "atrasam", "crítico", "pior", "piores", "menos pontual"),
-    ),
-    "most punctual": Ranking(
-        "on_time_rate",
-        highest_first=True,
-        english=("punctual", "on time", "best", "fewest delays", "least delayed", "least late"),
-        portuguese=("pontual", "pontuais", "melhor", "melhores", "menos atrasos", "menos atrasa"),
-    ),
-    "longest delay": Ranking(
-        "avg_dep_delay",
-        highest_first=True,
-        english=("longest delay", "average delay", "mean delay"),
-        portuguese=("atraso médio", "maior atraso"),
-    ),
-    "shortest delay": Ranking(
-        "avg_dep_delay",
-        highest_first=False,
-        english=("shortest delay", "lowest average delay"),
-        portuguese=("menor atraso", "menor atraso médio"),
-    ),
-    "most cancelled": Ranking(
-        "cancel_rate",
-        highest_first=True,
-        english=("cancel", "cancelled", "cancellation"),
-        portuguese=("cancela", "cancelam", "cancelamento"),
-    ),
-    "least cancelled": Ranking(
-        "cancel_rate",
-        highest_first=False,
-        english=("fewest cancellations", "lowest cancellation", "cancel least", "cancel the least"),
-        portuguese=("menos cancela", "menos cancelam", "menos cancelamentos"),
-    ),
-    "busiest": Ranking(
-        "legs",
-        highest_first=True,
-        english=("busiest", "most flights"),
-        portuguese=("mais voos", "mais movimentado"),
-    ),
-    "quietest": Ranking(
-        "legs",
-        highest_first=False,
-        english=("quietest", "fewest flights"),
-        portuguese=("menos voos", "menos movimentado"),
+# What they can be ranked by.
+MEASURES = {
+    "late_rate": ("late", "delay", "delayed", "atraso", "atrasa", "atrasam", "atrasado"),
+    "on_time_rate": ("punctual", "punctuality", "on time", "pontual", "pontuais", "pontualidade"),
+    "avg_dep_delay": (
+        "average delay",
+        "mean delay",
+        "longest delay",
+        "shortest delay",
+        "atraso médio",
+        "maior atraso",
+        "menor atraso",
+    ),
+    "cancel_rate": ("cancel", "cancelled", "cancellation", "cancela", "cancelam", "cancelamento"),
+    "legs": (
+        "busiest",
+        "busy",
+        "quietest",
+        "traffic",
+        "number of flights",
+        "movimentado",
+        "número de voos",
     ),
 }
+BETTER_WHEN_HIGH = ("on_time_rate", "legs")
+
+# Which end of the ranking is wanted; 'most' unless one of these occurs. A question that asks for
+# the best or the worst without naming a measure is about late departures.
+DIRECTIONS = {
+    "least": ("least", "fewest", "lowest", "shortest", "quietest", "rarely", "menos", "menor"),
+    "best": ("best", "better", "reliable", "melhor", "melhores"),
+    "worst": ("worst", "worse", "least reliable", "critical", "avoid", "pior", "piores", "crítico"),
+}

@@ -15,7 +15,7 @@ from legwork.plans.bronze import FLIGHT_FILES
 from legwork.plans.full_run import run_all, run_summary
 from legwork.queries import governance, layers, loads, models, punctuality, quality, streams
 from legwork.session import build_session
-from legwork.sources.delimited import audit_layout, delivered_name, read_lines
+from legwork.sources.delimited import audit_layout, read_lines
 from legwork.sources.frames import materialize, seed_table
 from legwork.sources.warehouse import Warehouse
 from legwork.streaming.jobs import files_to_silver
@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 def _audit(options: argparse.Namespace) -> int:
     """Check the layout of flight files; exit with 1 if any would be refused."""
     lines = read_lines(build_session(), options.flights, FLIGHT_FILES.encoding)
-    named = lines.withColumn("file_name", delivered_name(F.col("file_path")))
+    named = lines.withColumnRenamed("file_path", "file_name")
     audit = materialize(audit_layout(named, FLIGHT_FILES), refused=F.count_if(~F.col("accepted")))
     _show(audit.rows.orderBy("accepted", "file_name"))
     return int(audit.metrics["refused"] > 0)

@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.delays import out_of_range
 from legwork.functions.text import names_where
+from legwork.functions.times import lenient_timestamp
 from legwork.operators.changes import compare_by_key
 from legwork.operators.columns import lookup_rows, null_sentinels
 from legwork.operators.dedupe import count_copies, distinct_keys, preferred_per_key
@@ -49,11 +50,44 @@ def raw_time_profile(raw: DataFrame) -> DataFrame:
 def cast_success_counts(flights: DataFrame) -> DataFrame:
     """Count the times and delay metrics of typed rows that came out non-NULL."""
     counts = {name: f"{name}_ok" for name in TIMES}
-    counts |= {"atraso_partida_min": "atraso_partida_ok"}
-    counts |= {"minutos_recuperados": "minutos_recuperados_ok"}
+    counts["atraso_partida_min"] = "atraso_partida_ok"
+    counts["minutos_recuperados"] = "minutos_recuperados_ok"
     return cast_success(flights, counts)
 
 
+def unreadable_times(raw: DataFrame) -> DataFrame:
+    """The raw times that typing turns into NULL, per column and `shape`, in which digits are 9s.
+
+    A new spelling from the source shows here as a new shape, with an `example` and its first file.
+    """
+    text = F.col("text")
+    return (
+        raw.unpivot([FILE], list(TIMES), "time_column", "text")
+        .where(lenient_timestamp(text).isNull())
+        .groupBy("time_column", F.regexp_replace(text, "[0-9]", "9").alias("shape"))
+        .agg(
+            F.count("*").alias("leg_rows"),
+            F.min(text).alias("example"),
+            F.min(FILE).alias("first_file"),
+        )
+    )
+
+
+def reporting_lag(flights: DataFrame) -> DataFrame:
+    """Per file, its scheduled rows by calendar months from their departure to their loading.
+
+    This tells how long a month's figures keep changing, and how far back a new file reaches.
+    """
+    loaded, scheduled = (F.year(c) * 12 + F.month(c) for c in (INGESTED_AT, "partida_prevista"))
+    rows = F.col("leg_rows")
+    return (
+        flights.groupBy(FILE, (loaded - scheduled).alias("months_later"))
+        .agg(F.count("partida_prevista").alias("leg_rows"))
+        .where(rows > 0)
+        .withColumn("share_of_file", rows / F.sum(rows).over(Window.partitionBy(FILE)))
+    )
+
+
 def earliest_scheduled_legs(flights: DataFrame, k: int = 5) -> DataFrame:
     """A preview of the typed rows: the first by scheduled departure, unscheduled ones first."""
     schedule = ("partida_prevista", "partida_prevista_data", "partida_prevista_hora")

@@ -40,8 +40,9 @@ def unseen_legs(warehouse: Warehouse, table: Table, flights: DataFrame) -> DataF
     arrived = materialize(
         keys.select(_key_hash(), month_partition().alias("month")), months=F.collect_set("month")
     )
-    candidates, _ = _read_touched(warehouse, table, arrived)
-    return new_rows(keys, candidates.select(*LEG_KEY))
+    stored = warehouse.read(table, partitions=arrived.metrics["months"]).select(*LEG_KEY)
+    candidates, _ = _split_by_hash(stored, arrived)
+    return new_rows(keys, candidates)
 
 
 def merge_loads_into_fact(
@@ -54,8 +55,9 @@ def merge_loads_into_fact(
     """Bring the stored fact up to the latest load, one load at a time, as a rebuild would.
 
     The fact counts the raw rows behind each leg in `_copias`. A load adds and withdraws copies,
-    and a leg leaves with its last one, whichever files held them. Only months with a net change
-    are rewritten. Loads already merged are skipped, so this can be repeated after a stop.
+    and a leg leaves with its last one, whichever files held them. New legs are appended; a month is
+    rewritten only if one of its stored legs changes. Loads already merged are skipped, so this can
+    be repeated after a stop.
     """
     table = tables.FLIGHT_FACT
     derive = partial(fact_rows, carriers=carriers, codes=codes, threshold=threshold)
@@ -100,10 +102,11 @@ def _net_change(changes: DataFrame) -> DataFrame:
 def _merge(
     warehouse: Warehouse, change: DataFrame, derive: Callable[[DataFrame], DataFrame], step: Step
 ) -> None:
-    """Add a net change to the stored legs, and rewrite the months that it touches."""
+    """Add a net change to the stored legs."""
     table = tables.FLIGHT_FACT
     changed = materialize(change.select("*", _key_hash()), months=F.collect_set(month_partition()))
-    candidates, rows = _read_touched(warehouse, table, changed)
+    rewritten = _months_holding(warehouse, table, changed)
+    candidates, rows = _split_by_hash(warehouse.read(table, partitions=rewritten), changed)
     if changed.count:
         survivors = (
             union_all(part.select(*change.columns) for part in (candidates, changed.rows))
@@ -113,22 +116,29 @@ def _merge(
         )
         rows = rows.unionByName(derive(survivors))
     draft = warehouse.write(table, rows, month_partition())
-    warehouse.replace_partitions(draft, changed.metrics["months"], _FACT_SOURCES, step)
+    warehouse.replace_partitions(draft, rewritten, _FACT_SOURCES, step)
 
 
 def _key_hash() -> Column:
     return F.xxhash64(*LEG_KEY).alias("_hash")
 
 
-def _read_touched(
-    warehouse: Warehouse, table: Table, incoming: Materialized
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the incoming legs' months: those that may be such a leg, and the rest.
+def _months_holding(warehouse: Warehouse, table: Table, incoming: Materialized) -> list[str]:
+    """The months in which the table may already hold one of the incoming legs."""
+    if not incoming.count:
+        return []
+    stored = warehouse.read(table, partitions=incoming.metrics["months"])
+    hashes = stored.select(_key_hash(), month_partition().alias("month"))
+    months = hashes.join(incoming.rows, "_hash", "semi").agg(F.collect_set("month"))
+    return months.first()[0]
+
+
+def _split_by_hash(stored: DataFrame, incoming: Materialized) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may be one of the incoming legs, and those that cannot.
 
     While the incoming legs are few, their hashes are broadcast, so the rest is never shuffled.
-    Beyond that, every row of those months counts as a candidate.
+    Beyond that, every stored row counts as a candidate.
     """
-    stored = warehouse.read(table, partitions=incoming.metrics["months"])
     if incoming.count > _HASHES_BROADCAST:
         return stored, stored.where(F.lit(False))
     hashes, same = F.broadcast(incoming.rows.select("_hash")), _key_hash() == F.col("_hash")

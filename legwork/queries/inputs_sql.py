@@ -4,14 +4,18 @@ LEG_KEY = """icao_empresa, numero_voo, codigo_di, codigo_tipo_linha, icao_origem
     partida_prevista, partida_real, chegada_prevista, chegada_real, situacao_voo"""
 
 
-def _time(column: str) -> str:
+def parsed_time(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
     return (
-        f"CASE WHEN regexp_full_match({column}, '{shape}')"
-        f" THEN try_cast(left({column}, 26) AS timestamp) END AS {column}"
+        f"CASE WHEN regexp_full_match({text}, '{shape}')"
+        f" THEN try_cast(left({text}, 26) AS timestamp) END"
     )
 
 
+def _time(column: str) -> str:
+    return f"{parsed_time(column)} AS {column}"
+
+
 def _with_date_and_clock(column: str) -> str:
     clock = f"strftime({column}, '%H:%M')"
     return f"{column}, {column}::date AS {column}_data, {clock} AS {column}_hora"

@@ -100,6 +100,16 @@ def cast_success_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.cast_success_counts(Inputs(spark, data_dir).timed_flights())
 
 
+def unreadable_time_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of the times that typing could not read, to spot a new source format."""
+    return diagnostics.unreadable_times(Inputs(spark, data_dir).raw_flights())
+
+
+def reporting_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their scheduled departure each file's legs were loaded."""
+    return diagnostics.reporting_lag(Inputs(spark, data_dir).timed_flights())
+
+
 def earliest_scheduled_legs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """A preview of the typed legs: the first `k` by scheduled departure."""
     return diagnostics.earliest_scheduled_legs(Inputs(spark, data_dir).flights(), k)

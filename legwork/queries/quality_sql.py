@@ -6,6 +6,7 @@ from legwork.queries.inputs_sql import (
     FLIGHTS,
     LEG_KEY,
     LEGS,
+    parsed_time,
     quoted_fields,
     typed_flights,
 )
@@ -162,6 +163,19 @@ CAST_SUCCESS_COUNTS = f"""
         count(minutos_recuperados) AS minutos_recuperados_ok
     FROM ({FLIGHTS})"""
 
+UNREADABLE_TIME_SHAPES = f"""
+    SELECT time_column, regexp_replace(written, '[0-9]', '9', 'g') AS shape, count(*) AS leg_rows,
+        min(written) AS example, min(_arquivo_origem) AS first_file
+    FROM flight_legs UNPIVOT INCLUDE NULLS (written FOR time_column IN (
+        partida_prevista, partida_real, chegada_prevista, chegada_real))
+    WHERE {parsed_time("written")} IS NULL GROUP BY 1, 2"""
+
+REPORTING_LAG_BY_FILE = f"""
+    SELECT _arquivo_origem, date_diff('month', partida_prevista, _ingerido_em)::int AS months_later,
+        count(*) AS leg_rows,
+        count(*) / sum(count(*)) OVER (PARTITION BY _arquivo_origem) AS share_of_file
+    FROM ({FLIGHTS}) WHERE partida_prevista IS NOT NULL GROUP BY 1, 2"""
+
 EARLIEST_SCHEDULED_LEGS = f"""
     SELECT icao_empresa, numero_voo, icao_origem, icao_destino, partida_prevista,
         partida_prevista_data, partida_prevista_hora, atraso_partida_min, atraso_chegada_min,

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Legs compress to under 20 bytes, so the default smallest split of 4 MB leaves cores idle.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -166,7 +166,7 @@ class Warehouse:
         sources: Sequence[Table] = (),
         step: Step | None = None,
     ) -> Receipt:
-        """Publish the draft in place of some partitions, all at once, and keep the others."""
+        """Publish the draft and drop what those partitions held before, all at once."""
 
         def untouched(folder: str) -> bool:
             return _partition_of(folder) not in partitions
@@ -185,6 +185,15 @@ class Warehouse:
         """Replace a table whole with the result of a query."""
         return self.replace(self.write(table, rows), sources)
 
+    def compact(self, table: Table, partition: Column | None = None) -> Receipt:
+        """Rewrite a table that many appends have left in small files. Jobs keep their progress."""
+        rows = self.read(table)
+        if partition is None:
+            rows = rows.hint("rebalance")
+        else:
+            rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        return self.replace(self.write(table, rows.drop(_PARTITION), partition), [table])
+
     def read(
         self, table: Table, version: int | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
@@ -278,6 +287,7 @@ class Warehouse:
             progress = dict(previous.progress) if previous else {}
             if step:
                 if step.job in progress and progress[step.job] >= step.number:
+                    self._expose(table, previous)
                     return previous
                 progress[step.job] = step.number
             kept = [folder for folder in previous.folders if keep(folder)] if previous else []

@@ -16,8 +16,11 @@ ANSWERS = {
     "Quando há mais atrasos, por hora, no Campo São João?": ("18", 0.5),
     "What time is the airline THE most punctual?": ("20", 0.0),
     "Which is the most punctual airline?": ("AAA", 0.75),
-    "Which airlines are the least punctual?": ("THE", 1.0),
+    "Which airlines are the least punctual?": ("THE", 0.0),
     "Who cancels most?": ("THE", 0.5),
+    "Which carrier is least often late?": ("AAA", 0.25),
+    "Which carrier has the best record on cancellations?": ("AAA", 0.0),
+    "Which carrier has the worst punctuality?": ("THE", 0.0),
     "Which route has the longest delays?": ("SBCC - SBBB", 60.0),
     "What is the busiest airport for Aérea Azulada?": ("SBAA", 4.0),
     "Which hours are critical for THE at SBAA?": (None, None),

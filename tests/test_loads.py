@@ -22,6 +22,7 @@ def deliveries(spark):
         _delivered(1, "a", "added"),
         _delivered(1, "a", "added"),
         _delivered(3, "c", "added"),
+        _delivered(3, "c", "late report", "2026-03-06 10:00:00"),
     ]
     return frame(spark, "leg_reloads", rows)
 
@@ -51,7 +52,7 @@ def test_loads_resume_and_repeat_without_effect(warehouse, deliveries, monkeypat
 
     for _ in range(2):
         legs.apply(deliveries)
-    assert _files(legs.current()) == [("a", 1, 2), ("b", 0, 2), ("c", 3, 1)]
+    assert _files(legs.current()) == [("a", 1, 2), ("b", 0, 2), ("c", 3, 2)]
     assert _files(legs.snapshot_as_of(2)) == [("a", 1, 2), ("b", 0, 2)]
     assert _files(legs.snapshot_as_of(-1)) == []
     assert legs.load_history().count() == 3
@@ -93,8 +94,8 @@ def test_fact_merge_resumes_and_rewrites_only_changed_months(
     merge()
     fact = warehouse.read(tables.FLIGHT_FACT)
     copies = rows_of(fact, "numero_voo", "_copias")
-    assert copies == [("added", 3), ("in both", 1), ("untouched", 1)]
-    assert first_files and march() == first_files
+    assert copies == [("added", 3), ("in both", 1), ("late report", 1), ("untouched", 1)]
+    assert first_files and set(first_files) < set(march())
     assert ("in both", first_stamps["in both"]) in rows_of(fact, "numero_voo", "_processado_em")
 
 

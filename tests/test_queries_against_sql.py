@@ -49,6 +49,8 @@ CASES = [
     (quality.rows_per_source_file, quality_sql.ROWS_PER_SOURCE_FILE),
     (quality.raw_time_profile, quality_sql.RAW_TIME_PROFILE),
     (quality.cast_success_counts, quality_sql.CAST_SUCCESS_COUNTS),
+    (quality.unreadable_time_shapes, quality_sql.UNREADABLE_TIME_SHAPES),
+    (quality.reporting_lag_by_file, quality_sql.REPORTING_LAG_BY_FILE),
     (quality.earliest_scheduled_legs, quality_sql.EARLIEST_SCHEDULED_LEGS),
     (quality.registry_key_coverage, quality_sql.REGISTRY_KEY_COVERAGE),
     (quality.registry_lookup, quality_sql.REGISTRY_LOOKUP),

@@ -97,6 +97,17 @@ def test_a_repeated_step_counts_once(spark, warehouse):
     assert _visible(warehouse) == [0, 1, 9]
 
 
+def test_compaction_keeps_rows_partitions_and_progress(spark, warehouse):
+    parity = F.col("id") % 2
+    for number in range(3):
+        draft = warehouse.write(TABLE, spark.range(4 * number, 4 * number + 4), parity)
+        warehouse.append(draft, step=Step("job", number))
+    assert warehouse.compact(TABLE, parity).partitions == {"0", "1"}
+    assert len(warehouse.read(TABLE).inputFiles()) == 2
+    assert _visible(warehouse) == list(range(12))
+    assert warehouse.has_applied(TABLE, Step("job", 2))
+
+
 def test_appending_other_columns_is_refused(spark, warehouse):
     warehouse.full_refresh(TABLE, spark.range(2))
     with pytest.raises(PublishError, match="other columns"):
