@@ -24,14 +24,23 @@ from legwork.sources.warehouse import Draft, Warehouse
 logger = logging.getLogger(__name__)
 
 # What is known of a leg as soon as it is scheduled. Text values are categories.
-_SCHEDULE_FEATURES = {
+_CODE_FEATURES = {
     "f_carrier": "icao_empresa",
     "f_line": "codigo_tipo_linha",
     "f_origin": "icao_origem",
+}
+_LATENESS_FEATURES = {
+    **_CODE_FEATURES,
     "f_origin_quarter": "concat(icao_origem, '/', hour(partida_prevista) div 6)",
     "f_hour": "string(hour(partida_prevista))",
     "f_weekday": "string(dayofweek(partida_prevista))",
 }
+# Cancellations are too rare to tell single hours apart, and depend mostly on the carrier.
+_CANCELLATION_FEATURES = {
+    **_CODE_FEATURES,
+    "f_carrier_line": "concat(icao_empresa, '/', codigo_tipo_linha)",
+    "f_quarter": "string(hour(partida_prevista) div 6)",
+}
 
 # What is known once it has left. The scheduled length is a number of hours, in quarters.
 _DEPARTURE_FEATURES = {
@@ -54,6 +63,7 @@ class Risk:
 
     outcome: str
     happened: str
+    features: Mapping[str, str]
     probability: str
     table: Table
 
@@ -61,12 +71,14 @@ class Risk:
 LATE_DEPARTURE = Risk(
     "late",
     "CASE WHEN voo_realizado THEN NOT partida_pontual END",
+    _LATENESS_FEATURES,
     "late_probability",
     tables.LATE_DEPARTURE_SCORES,
 )
 CANCELLATION = Risk(
     "cancelled",
     "CASE WHEN voo_realizado OR voo_cancelado THEN voo_cancelado END",
+    _CANCELLATION_FEATURES,
     "cancel_probability",
     tables.CANCELLATION_SCORES,
 )
@@ -76,7 +88,7 @@ def fit_risk(legs: DataFrame, risk: Risk) -> PipelineModel:
     """A logistic regression that sees only codes and the scheduled departure."""
     estimator = LogisticRegression(family="binomial", maxIter=_ITERATIONS)
     happened = F.expr(risk.happened)
-    return fit(legs, _SCHEDULE_FEATURES, happened, estimator, shrinkage=10, prior_labels=(0, 1))
+    return fit(legs, risk.features, happened, estimator, shrinkage=10, prior_labels=(0, 1))
 
 
 def score_risk(model: PipelineModel, legs: DataFrame, risk: Risk) -> DataFrame:

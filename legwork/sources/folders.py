@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
@@ -77,7 +80,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one that is removed when the application ends."""
+    """A new folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    if scope := _scratch_scope.get():
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
     folder = new_folder(spark, purpose)
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
@@ -97,6 +102,17 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block after it, so that they do not pile up."""
+    with temporary_folder(spark, "scratch") as folder:
+        token = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(token)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.sources.catalog import Table
+from legwork.sources.folders import scratch_scope
 from legwork.sources.frames import materialize
 from legwork.sources.warehouse import Step, Warehouse
 
@@ -27,8 +28,13 @@ def start(
     The query takes in what is available and ends, unless `every` gives an interval such as
     '1 minute'.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, Step(job, number))
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, Step(job, number)))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -48,6 +54,7 @@ def fold_into(
     With a `partition`, only the partitions that the batch touches are read and rewritten.
     """
     if warehouse.has_applied(table, step):
+        warehouse.attach(table)
         return
     touched = None
     if partition is not None:

@@ -73,6 +73,21 @@ def test_files_are_loaded_once_however_old(warehouse, tmp_path, run_interrupted)
     assert rows_of(warehouse.read(tables.REFUSED_FILES), "file_name") == [("refused.csv",)]
 
 
+def test_a_running_job_picks_up_new_files(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = jobs.files_to_silver(warehouse, str(landing), every="1 second")
+    try:
+        assert warehouse.read(tables.SILVER_FLIGHTS).count() == 0
+        Path(write_flight_file(tmp_path / "upload.csv", leg())).rename(landing / "a.csv")
+        # A trigger that listed the folder just before the file landed may end the first wait.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.read(tables.SILVER_FLIGHTS).count() == 1
+
+
 def test_quarantine_and_metrics(warehouse, inputs, odd_dir, backwards, run_interrupted):
     raw, registries = backwards("flight_legs"), (inputs.airports(), inputs.carriers())
     run_interrupted(lambda: jobs.quality_quarantine(raw, warehouse, *registries))

@@ -192,6 +192,15 @@ def test_a_temporary_folder_removes_only_itself(spark):
     assert Path(folder).parent.is_dir()
 
 
+def test_a_scope_clears_the_scratch_folders_of_its_threads(spark):
+    outside = materialize(spark.range(3)).rows
+    with folders.scratch_scope(spark):
+        (inside,) = side_by_side(spark, [lambda: materialize(spark.range(3)).rows.inputFiles()[0]])
+        assert folders.exists(spark, inside)
+    assert not folders.exists(spark, inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
