@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Legs compress to under 20 bytes, so the default smallest split of 4 MB leaves cores idle.
     "spark.sql.files.openCostInBytes": "512k",
+    # A full run generates more than the default 100 classes, which would be compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

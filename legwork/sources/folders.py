@@ -30,6 +30,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and absolute path, so that it means the same everywhere."""
     file_system, path = _locate(spark, location)

@@ -150,14 +150,17 @@ class Warehouse:
     def replace(
         self, draft: Draft, sources: Sequence[Table] = (), step: Step | None = None
     ) -> Receipt:
-        """Publish the draft in place of the table's rows and schema."""
-        return self._publish(draft, "replace", lambda folder: False, sources, step)
+        """Publish the draft in place of the table's rows and schema.
+
+        Unless this is itself a step, incremental jobs lose their progress along with their rows.
+        """
+        return self._publish(draft, "replace", sources, step, progress=None if step else {})
 
     def append(
         self, draft: Draft, sources: Sequence[Table] = (), step: Step | None = None
     ) -> Receipt:
         """Publish the draft beside the table's rows."""
-        return self._publish(draft, "append", lambda folder: True, sources, step)
+        return self._publish(draft, "append", sources, step, keep=lambda folder: True)
 
     def replace_partitions(
         self,
@@ -171,15 +174,15 @@ class Warehouse:
         def untouched(folder: str) -> bool:
             return _partition_of(folder) not in partitions
 
-        return self._publish(draft, "merge", untouched, sources, step)
+        return self._publish(draft, "merge", sources, step, keep=untouched)
 
     def restore(self, table: Table, version: int) -> Receipt:
-        """Make an earlier version current again, as a new version. No rows are copied."""
+        """Make an earlier version current again, with the progress it had. No rows are copied."""
         earlier = self.receipt(table, version)
         draft = Draft(
             table, StructType.fromJson(earlier.schema), earlier.folders, 0, earlier.metrics
         )
-        return self._publish(draft, "restore", lambda folder: False, [table], None)
+        return self._publish(draft, "restore", [table], progress=earlier.progress)
 
     def full_refresh(self, table: Table, rows: DataFrame, sources: Sequence[Table] = ()) -> Receipt:
         """Replace a table whole with the result of a query."""
@@ -192,7 +195,8 @@ class Warehouse:
             rows = rows.hint("rebalance")
         else:
             rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        return self.replace(self.write(table, rows.drop(_PARTITION), partition), [table])
+        draft = self.write(table, rows.drop(_PARTITION), partition)
+        return self._publish(draft, "compact", [table])
 
     def read(
         self, table: Table, version: int | None = None, partitions: Collection[str] | None = None
@@ -277,19 +281,22 @@ class Warehouse:
         self,
         draft: Draft,
         operation: str,
-        keep: Callable[[str], bool],
         sources: Sequence[Table],
-        step: Step | None,
+        step: Step | None = None,
+        keep: Callable[[str], bool] = lambda folder: False,
+        progress: Mapping[str, int] | None = None,
     ) -> Receipt:
+        """Add the receipt: the earlier folders to `keep`, and by default the earlier progress."""
         table = draft.table
         with self._publishing:
             previous = self.current(table)
-            progress = dict(previous.progress) if previous else {}
+            if progress is None:
+                progress = previous.progress if previous else {}
             if step:
                 if step.job in progress and progress[step.job] >= step.number:
                     self._expose(table, previous)
                     return previous
-                progress[step.job] = step.number
+                progress = {**progress, step.job: step.number}
             kept = [folder for folder in previous.folders if keep(folder)] if previous else []
             columns = draft.schema.simpleString()
             if kept and StructType.fromJson(previous.schema).simpleString() != columns:
@@ -303,7 +310,7 @@ class Warehouse:
                 sources=[str(source) for source in sources],
                 rows_written=draft.rows,
                 metrics=draft.metrics,
-                progress=progress,
+                progress=dict(progress),
                 schema=draft.schema.jsonValue(),
                 folders=kept + draft.folders,
             )

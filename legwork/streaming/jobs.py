@@ -36,7 +36,9 @@ def files_to_silver(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each flight file that lands to the raw and the typed legs, or report its refusal."""
-    spark = warehouse.spark
+    spark, loaded = warehouse.spark, warehouse.current(tables.BRONZE_FLIGHTS)
+    if loaded and loaded.operation == "replace":
+        raise ValueError(f"{warehouse.root} holds a full load, whose files would be loaded again.")
 
     def append(rows: DataFrame, step: Step | None = None) -> None:
         raw = warehouse.write(tables.BRONZE_FLIGHTS, rows)

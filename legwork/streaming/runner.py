@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from legwork.sources import folders
 from legwork.sources.catalog import Table
-from legwork.sources.folders import scratch_scope
 from legwork.sources.frames import materialize
 from legwork.sources.warehouse import Step, Warehouse
 
@@ -30,12 +30,13 @@ def start(
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(batch.sparkSession):
+        with folders.scratch_scope(batch.sparkSession):
             handle(batch, Step(job, number))
 
+    checkpoint = _checkpoint(warehouse, job)
     return (
         stream.writeStream.foreachBatch(run_batch)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -68,3 +69,18 @@ def fold_into(
         warehouse.replace(draft, step=step)
     else:
         warehouse.replace_partitions(draft, touched, step=step)
+
+
+def _checkpoint(warehouse: Warehouse, job: str) -> str:
+    """The job's checkpoint folder, which must still be there if the job has run before.
+
+    Without it Spark would number batches from 0 again, and the tables would skip them as repeats.
+    """
+    spark, checkpoint = warehouse.spark, f"{warehouse.root}/checkpoints/{job}"
+    marker = f"{warehouse.root}/streams/{job}"
+    if not folders.exists(spark, marker):
+        folders.make_folder(spark, checkpoint)
+        folders.create_text(spark, marker, checkpoint)
+    elif not folders.exists(spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone. Restore it, or stream into a new folder.")
+    return checkpoint

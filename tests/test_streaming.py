@@ -1,13 +1,14 @@
 """Each job is stopped just after it has published part of a batch, and then started again."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from legwork.plans import tables
+from legwork.plans import bronze, tables
 from legwork.queries import quality_sql, streams_sql
 from legwork.queries.inputs import Inputs
 from legwork.sources.datasets import SCHEMAS
@@ -88,6 +89,21 @@ def test_a_running_job_picks_up_new_files(warehouse, tmp_path):
     assert warehouse.read(tables.SILVER_FLIGHTS).count() == 1
 
 
+def test_files_are_not_streamed_on_top_of_a_full_load(warehouse, tmp_path):
+    path = write_flight_file(tmp_path / "landing" / "a.csv", leg())
+    bronze.load_flights(warehouse, path)
+    with pytest.raises(ValueError, match="full load"):
+        jobs.files_to_silver(warehouse, str(tmp_path / "landing"))
+
+
+def test_a_lost_checkpoint_stops_the_job(warehouse, backwards, tmp_path):
+    log = backwards("lineage_log")
+    jobs.lineage_edges(log, warehouse).awaitTermination()
+    shutil.rmtree(tmp_path / "warehouse" / "checkpoints")
+    with pytest.raises(FileNotFoundError, match="lineage_edges"):
+        jobs.lineage_edges(log, warehouse)
+
+
 def test_quarantine_and_metrics(warehouse, inputs, odd_dir, backwards, run_interrupted):
     raw, registries = backwards("flight_legs"), (inputs.airports(), inputs.carriers())
     run_interrupted(lambda: jobs.quality_quarantine(raw, warehouse, *registries))

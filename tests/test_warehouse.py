@@ -97,6 +97,15 @@ def test_a_repeated_step_counts_once(spark, warehouse):
     assert _visible(warehouse) == [0, 1, 9]
 
 
+def test_progress_follows_the_rows_through_a_restore_and_a_refresh(spark, warehouse):
+    for number in range(2):
+        warehouse.append(warehouse.write(TABLE, spark.range(1)), step=Step("job", number))
+    warehouse.restore(TABLE, 0)
+    assert warehouse.last_step(TABLE, "job") == 0
+    warehouse.full_refresh(TABLE, spark.range(1))
+    assert warehouse.last_step(TABLE, "job") is None
+
+
 def test_compaction_keeps_rows_partitions_and_progress(spark, warehouse):
     parity = F.col("id") % 2
     for number in range(3):
