@@ -13,6 +13,7 @@ from legwork.functions.delays import ON_TIME_MINUTES
 from legwork.plans import tables
 from legwork.plans.bronze import FLIGHT_FILES
 from legwork.plans.full_run import run_all, run_summary
+from legwork.plans.sql_access import open_for_sql
 from legwork.queries import governance, layers, loads, models, punctuality, quality, streams
 from legwork.session import build_session
 from legwork.sources.delimited import audit_layout, read_lines
@@ -52,11 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep watching at an interval such as '5 minutes'")
 
     add("ask", _ask, output=output).add_argument("questions", nargs="+")
+    add("sql", _sql, output=output, statement="a query such as 'SELECT * FROM gold.obt_voos'")
     add("list", _list)
 
     query = add("query", _query)
     query.add_argument("name", choices=_queries(), metavar="name", help="see the command 'list'")
-    query.add_argument("data", help="folder of Parquet input tables")
+    query.add_argument("data", help="folder of Parquet input tables, or the output of 'run'")
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
 
@@ -93,6 +95,13 @@ def _ask(options: argparse.Namespace) -> None:
     _show(answers.drop("subject_meaning").orderBy("question", "place"))
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL over the published tables, their documentation, history and lineage."""
+    spark = build_session()
+    open_for_sql(Warehouse(spark, options.output))
+    _show(spark.sql(options.statement))
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in _queries().items():
@@ -100,7 +109,7 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query."""
     result = _queries()[options.name](build_session(), options.data)
     if options.save:
         result.write.parquet(options.save)

@@ -267,3 +267,4 @@ BRONZE_TABLES = (BRONZE_FLIGHTS, *REGISTRY_TABLES)
 SILVER_TABLES = (SILVER_FLIGHTS, SILVER_CARRIERS, SILVER_AIRPORTS, SILVER_CODES)
 GOLD_TABLES = (AIRPORT_DIMENSION, FLIGHT_FACT, WIDE_TABLE)
 FULL_RUN_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, QUARANTINE, *GOLD_TABLES)
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

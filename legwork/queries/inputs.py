@@ -5,22 +5,37 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.plans import gold, loads, quality, silver
+from legwork.plans import gold, loads, quality, silver, tables
 from legwork.plans.bronze import RawTables
 from legwork.sources.datasets import dataset_path, read_dataset
-from legwork.sources.folders import temporary_folder
+from legwork.sources.folders import exists, temporary_folder
 from legwork.sources.line_archive import restore_files
+from legwork.sources.warehouse import Warehouse
 from legwork.streaming.inputs import replay
 
+# The input tables that a full run publishes.
+_PUBLISHED = {
+    "flight_legs": tables.BRONZE_FLIGHTS,
+    "airports": tables.BRONZE_AIRPORTS,
+    "carriers_national": tables.BRONZE_NATIONAL_CARRIERS,
+    "carriers_foreign": tables.BRONZE_FOREIGN_CARRIERS,
+    "operation_codes": tables.BRONZE_CODES,
+}
+
 
 class Inputs:
-    """Lazy views of the Parquet tables in `data_dir`."""
+    """Lazy views of `data_dir`: a folder of Parquet input tables, or the output of a full run."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
+        has_inputs = exists(spark, dataset_path(data_dir, "flight_legs"))
+        is_output = not has_inputs and exists(spark, f"{data_dir}/{tables.FLIGHT_FACT.layer}")
+        self._warehouse = Warehouse(spark, data_dir) if is_output else None
 
     def table(self, name: str) -> DataFrame:
+        if self._warehouse and name in _PUBLISHED:
+            return self._warehouse.read(_PUBLISHED[name])
         return read_dataset(self._spark, self._data_dir, name)
 
     def raw_flights(self) -> DataFrame:
@@ -60,7 +75,9 @@ class Inputs:
         return quality.flag_flights(flights, self.airports(), self.carriers())
 
     def legs(self) -> DataFrame:
-        """The distinct legs with the business rules applied."""
+        """The distinct legs with the business rules applied. A stored fact saves the shuffle."""
+        if self._warehouse:
+            return self._warehouse.read(tables.FLIGHT_FACT)
         return gold.measured_legs(self.raw_flights())
 
     def stream(self, name: str, batches: int, *columns: str) -> AbstractContextManager[DataFrame]:

@@ -59,6 +59,10 @@ class Draft:
     rows: int
     metrics: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def partitions(self) -> set[str]:
+        return {_partition_of(folder) for folder in self.folders}
+
     def expect_rows(self, expected: int) -> "Draft":
         """Refuse to go on unless exactly that many rows were written."""
         if self.rows != expected:

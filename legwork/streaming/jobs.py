@@ -139,7 +139,7 @@ def airport_board(
             "dep_minutes",
         )
         month = month_partition("partida_prevista_data")
-        fold_into(warehouse, tables.AIRPORT_BOARD, totals, add_up, step, month)
+        fold_into(warehouse, tables.AIRPORT_BOARD, totals, add_up, step, month, unseen.partitions)
         # Last, so that a repeated batch still finds its legs unseen if the board lacks them.
         warehouse.append(unseen, step=step)
 

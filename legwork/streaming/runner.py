@@ -4,15 +4,13 @@ Spark's checkpoint makes it repeat the same batch after a stop. Each table's rec
 last batch that it has taken in, so a repeated batch is recognised and changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.sources import folders
 from legwork.sources.catalog import Table
-from legwork.sources.frames import materialize
 from legwork.sources.warehouse import Step, Warehouse
 
 
@@ -49,18 +47,15 @@ def fold_into(
     combine: Callable[[DataFrame], DataFrame],
     step: Step,
     partition: Column | None = None,
+    touched: Collection[str] | None = None,
 ) -> None:
     """Merge a batch's totals into the stored ones; `combine` reduces both together.
 
-    With a `partition`, only the partitions that the batch touches are read and rewritten.
+    Of a table with a `partition`, only the `touched` ones are read and rewritten.
     """
     if warehouse.has_applied(table, step):
         warehouse.attach(table)
         return
-    touched = None
-    if partition is not None:
-        batch = materialize(totals, touched=F.collect_set(partition))
-        totals, touched = batch.rows, batch.metrics["touched"]
     if warehouse.current(table):
         stored = warehouse.read(table, partitions=touched)
         totals = totals.unionByName(stored.select(*totals.columns))

@@ -6,7 +6,8 @@ from legwork.cli import main
 from legwork.governance.lineage import LineageGraph
 from legwork.plans import bronze, gold, tables
 from legwork.plans.full_run import run_all, run_summary
-from legwork.queries import layers
+from legwork.plans.sql_access import open_for_sql
+from legwork.queries import layers, punctuality, quality
 from legwork.sources.frames import seed_table
 from legwork.sources.warehouse import PublishError, Warehouse
 from tests.builders import BANNER, FLIGHT_HEADER, leg, rows_of, write_file, write_flight_file
@@ -64,6 +65,25 @@ def test_recorded_lineage_leads_from_the_wide_table_to_the_files(finished):
     assert rows_of(roots, "ancestor") == expected
 
 
+def test_reports_on_a_finished_run_read_the_stored_fact(spark, finished):
+    report = punctuality.carrier_performance(spark, finished.root)
+    assert rows_of(report, "nome_companhia", "legs", "avg_dep_delay") == [("Aérea", 2, 10)]
+    assert any("fato_voos" in path for path in report.inputFiles())
+    assert rows_of(quality.duplicate_legs_report(spark, finished.root), "files") == [(2,)]
+
+
+def test_sql_reaches_tables_documentation_and_history(spark, finished):
+    assert set(tables.FULL_RUN_TABLES) < set(open_for_sql(finished))
+    counts = {
+        "gold.obt_voos": 2,
+        "catalog_columns WHERE table_name = 'obt_voos' AND comment != ''": 39,
+        "catalog_tags WHERE schema_name = 'gold'": 15,
+        "table_history WHERE `table` = 'bronze.vra' AND rows_written = 3": 1,
+        "lineage_log WHERE target_table_full_name LIKE '%obt_voos'": 2,
+    }
+    assert {rows: spark.sql(f"SELECT * FROM {rows}").count() for rows in counts} == counts
+
+
 def test_a_run_lists_what_fed_each_table(spark, odd_dir):
     edges = rows_of(layers.files_to_gold_lineage(spark, odd_dir))
     assert {target for _, target in edges} == {f"spark_catalog.{t}" for t in tables.FULL_RUN_TABLES}
@@ -108,6 +128,8 @@ def test_command_line(spark, delivery, small_dir, tmp_path, capsys):
     assert "gold.obt_voos" in capsys.readouterr().out
     assert main(["ask", output, "Which airport has the most delays?"]) == 0
     assert "SBAA" in capsys.readouterr().out
+    assert main(["sql", output, "SELECT rota_icao FROM gold.obt_voos"]) == 0
+    assert "KXYZ - SBBB" in capsys.readouterr().out
     assert main(["watch", flights, str(tmp_path / "streamed")]) == 0
     assert spark.table("silver.vra").count() == 3
     assert main(["query", "delay_by_hour", small_dir, "--save", saved]) == 0
