@@ -25,6 +25,9 @@ HEADER_LINE = 2
 
 # `monotonically_increasing_id` keeps a row's position within its task in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
+# A layout takes some 300 bytes per file. Broadcasting this many is far cheaper than a shuffle of
+# the lines of that many files, whatever the session's threshold for ordinary lookups.
+_LAYOUTS_BROADCAST = 1_000_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -125,6 +128,10 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> ParsedFiles:
     )
     accepted = layouts.rows.where("missing_headers = ''").drop("missing_headers")
     body = lines.where((F.col("line_no") > HEADER_LINE) & ~_is_blank("line_text"))
+    if layouts.count <= _LAYOUTS_BROADCAST:
+        placed = body.join(F.broadcast(accepted), "file_path")
+    else:
+        placed = join_lookup(body, accepted, ["file_path"], "inner")
 
     slots = [f"_{index}" for index in range(layouts.metrics["width"] or 1)]
     options = {"sep": file_format.separator, "quote": file_format.quote}
@@ -136,12 +143,8 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> ParsedFiles:
         F.element_at("fields", F.col("positions")[index]).alias(name)
         for index, name in enumerate(file_format.headers.values())
     ]
-    rows = (
-        join_lookup(body, accepted, ["file_path"], "inner")
-        .withColumn("record", record)
-        .withColumn("fields", fields)
-        .select(*columns, "file_name")
-    )
+    parsed = placed.withColumn("record", record).withColumn("fields", fields)
+    rows = parsed.select(*columns, "file_name")
     refused = layouts.rows.where("missing_headers != ''").select("file_name", "missing_headers")
     return ParsedFiles(rows, refused.distinct(), layouts.metrics["refused"])
 

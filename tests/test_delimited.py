@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 
 from legwork.session import with_settings
+from legwork.sources import delimited
 from legwork.sources.delimited import FileFormat, audit_layout, csv_preamble_scan
 from legwork.sources.frames import seed_table
 from legwork.sources.line_archive import restore_files
@@ -55,7 +56,10 @@ def test_broken_quoting_costs_no_row(spark, tmp_path):
     assert ("2", "fine") in rows
 
 
-def test_columns_bind_by_the_header_of_each_file(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_columns_bind_by_the_header_of_each_file(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(delimited, "_LAYOUTS_BROADCAST", broadcast_limit)
+    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     write_file(tmp_path / "a b+c%.csv", BANNER, HEADER, "1;one")
     write_file(tmp_path / "deeper" / "swapped.csv", BANNER, '"x;y";"Nome";"Código"', "0;two;2")
     write_file(tmp_path / "narrow.csv", BANNER, "código;Nome", "3;three")
