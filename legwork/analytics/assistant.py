@@ -3,7 +3,7 @@
 A question is read by looking up its phrases among the curated examples and among the codes and
 names in the table. That gives a column to compare, a measure to rank by, and optionally one carrier
 and one origin. All questions are then answered by one aggregation. Every answer shows how its
-question was read, and a question without a known subject and measure is not guessed at.
+question was read. One that lacks a subject or measure, or names an unknown code, is not guessed at.
 """
 
 from collections.abc import Mapping, Sequence
@@ -98,15 +98,16 @@ def _read_questions(questions: DataFrame, wide: DataFrame) -> DataFrame:
     """Per question, the value of each facet: that of its longest, then earliest, known phrase."""
     length = F.size(F.split("phrase", " "))
     vocabulary = materialize(_vocabulary(wide), lengths=F.collect_set(length))
-    written = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
+    written = F.array_join("words", " ")
     phrases = (
         questions.select("question", _words("question").alias("words"))
         .distinct()
         .select("*", F.posexplode_outer("words").alias("start", "word"))
         .withColumn("length", F.explode(F.lit(vocabulary.metrics["lengths"])))
         .where("start IS NULL OR start + length <= size(words)")
+        .withColumn("words", F.slice("words", F.col("start") + 1, "length"))
         .withColumn("phrase", F.explode(F.array_distinct(F.array(written, _plain(written)))))
-        .drop("words", "word")
+        .drop("word")
     )
     mention = F.struct(-F.col("length"), -F.char_length("phrase"), "start", "value")
 
@@ -120,17 +121,27 @@ def _read_questions(questions: DataFrame, wide: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_set(mentions_of("subject")))["value"].alias("subjects"),
             *[F.min(mentions_of(facet))["value"].alias(facet) for facet in facets],
+            F.flatten(F.collect_set(F.when(F.isnotnull("facet"), F.col("words")))).alias("known"),
         )
     )
+    return _interpret(found)
+
+
+def _interpret(found: DataFrame) -> DataFrame:
+    """Settle subject, measure and direction from what a question mentions."""
     # In "the hours at airport X" the airport narrows the question; it is not what is compared.
     narrowed = F.array(*[F.when(F.isnotnull(facet), code) for facet, code in _FILTERS.items()])
+    subject = F.get(F.array_except("subjects", narrowed), 0)
+    # Passing over a code that the table lacks would answer a wider question than was asked.
+    unknown = F.array_except(_words("question"), "known")
+    names_unknown_code = F.exists(unknown, lambda word: word.rlike("^[A-Z][A-Z0-9]{2,3}$"))
     direction = F.col("direction")
-    judges = direction.isin("best", "worst")
-    measure = F.coalesce("measure", F.when(judges, "late_rate"))
-    wants_high = F.when(judges, (direction == "best") == measure.isin(*BETTER_WHEN_HIGH))
+    by_merit = direction.isin("best", "worst")
+    measure = F.coalesce("measure", F.when(by_merit, "late_rate"))
+    wants_high = F.when(by_merit, (direction == "best") == measure.isin(*BETTER_WHEN_HIGH))
     return found.select(
         "question",
-        F.get(F.array_except("subjects", narrowed), 0).alias("subject"),
+        F.when(~names_unknown_code, subject).alias("subject"),
         *[F.coalesce(facet, F.lit(_ANY)).alias(facet) for facet in _FILTERS],
         measure.alias("measure"),
         wants_high.when(measure.isNotNull(), direction.isNull()).alias("highest_first"),

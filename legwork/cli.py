@@ -25,12 +25,23 @@ _ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("legwork").setLevel(logging.INFO)
     return options.command(options) or 0
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (layers, quality, loads, punctuality, governance, streams, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="legwork")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -57,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
 
     query = add("query", _query)
-    query.add_argument("name", choices=_queries(), metavar="name", help="see the command 'list'")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data", help="folder of Parquet input tables, or the output of 'run'")
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
@@ -104,27 +115,18 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in _queries().items():
+    for name, query in all_queries().items():
         print(f"{name:34}{query.__doc__.splitlines()[0]}")
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = _queries()[options.name](build_session(), options.data)
+    result = all_queries()[options.name](build_session(), options.data)
     if options.save:
         result.write.parquet(options.save)
     else:
         _show(result)
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in (layers, quality, loads, punctuality, governance, streams, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _show(result: DataFrame) -> None:
     result.show(_ROWS_SHOWN, truncate=False)

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def quoted(name: str) -> str:
+    """A column or table name that may hold spaces, dots or backticks, as expressions need it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_filled(text: Column | str) -> Column:
     """True if the text is neither NULL nor empty. Never NULL."""
     text = F.col(text) if isinstance(text, str) else text

@@ -45,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     K-means can settle in a poor optimum, so the best of a few seeded starts is taken.
     """
-    stored = materialize(profiles)
+    stored = materialize(profiles.sortWithinPartitions(*BANDS))
     if stored.count == 0:
         return stored.rows.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(BANDS), outputCol="features").transform(stored.rows)

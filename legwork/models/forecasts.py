@@ -1,4 +1,4 @@
-"""Forecasts for single legs: learn from earlier months, then score and judge on later ones."""
+"""Forecasts for single legs: learn from earlier months, then score and evaluate later ones."""
 
 import logging
 from collections.abc import Mapping

@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.text import is_filled
+from legwork.functions.text import is_filled, quoted
 from legwork.functions.times import clock_time, lenient_timestamp, utc_now, wall_clock
-from legwork.sources.catalog import quoted
 
 
 class MissingColumnsError(ValueError):

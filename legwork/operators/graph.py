@@ -18,6 +18,7 @@ _LEVELS_KEPT_APART = 12
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
+    """The same graph with every edge turned, for walking upstream."""
     return edges.selectExpr("target AS source", "source AS target")
 
 

@@ -47,6 +47,7 @@ def fails(rule: Column) -> Column:
 
 
 def fails_any(rules: Iterable[Column]) -> Column:
+    """Whether a row fails at least one of the rules. Never NULL."""
     return reduce(or_, map(fails, rules))
 
 

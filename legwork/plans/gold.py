@@ -253,6 +253,7 @@ def flight_wide_table(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def publish_dimension(warehouse: Warehouse, flights: DataFrame, airports: DataFrame) -> Receipt:
+    """Replace the airport dimension."""
     dimension = audit_columns(airport_dimension(flights, airports), PROCESSED_AT)
     sources = [tables.SILVER_FLIGHTS, tables.SILVER_AIRPORTS]
     return warehouse.full_refresh(tables.AIRPORT_DIMENSION, dimension, sources)

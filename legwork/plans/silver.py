@@ -95,22 +95,26 @@ def silver_airports(raw: DataFrame) -> DataFrame:
 
 
 def publish_flights(warehouse: Warehouse, raw: DataFrame) -> Receipt:
+    """Replace the typed legs."""
     sources = [tables.BRONZE_FLIGHTS]
     return _publish(warehouse, tables.SILVER_FLIGHTS, silver_flights(raw), raw, sources)
 
 
 def publish_carriers(warehouse: Warehouse, national: DataFrame, foreign: DataFrame) -> Receipt:
+    """Replace the united carrier registry."""
     sources = [tables.BRONZE_NATIONAL_CARRIERS, tables.BRONZE_FOREIGN_CARRIERS]
     mirror, raw = silver_carriers(national, foreign), national.unionByName(foreign)
     return _publish(warehouse, tables.SILVER_CARRIERS, mirror, raw, sources)
 
 
 def publish_airports(warehouse: Warehouse, raw: DataFrame) -> Receipt:
+    """Replace the mirror of the airport registry."""
     sources = [tables.BRONZE_AIRPORTS]
     return _publish(warehouse, tables.SILVER_AIRPORTS, silver_airports(raw), raw, sources)
 
 
 def publish_codes(warehouse: Warehouse, raw: DataFrame) -> Receipt:
+    """Replace the mirror of the code list, which needs no typing."""
     return _publish(warehouse, tables.SILVER_CODES, raw, raw, [tables.BRONZE_CODES])
 
 

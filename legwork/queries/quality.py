@@ -129,12 +129,11 @@ def registry_lookup(
     carrier_codes: Sequence[str] = ("QGL", "YIE", "XKB", "QHQ"),
 ) -> DataFrame:
     """Spot-check the raw registries by fetching all rows for some codes."""
-    raw = Inputs(spark, data_dir).raw_tables()
-    carriers = {
-        tables.BRONZE_NATIONAL_CARRIERS.name: raw.national_carriers,
-        tables.BRONZE_FOREIGN_CARRIERS.name: raw.foreign_carriers,
-    }
-    return diagnostics.registry_lookup(raw.airports, carriers, airport_codes, carrier_codes)
+    inputs = Inputs(spark, data_dir)
+    names = (tables.BRONZE_NATIONAL_CARRIERS.name, tables.BRONZE_FOREIGN_CARRIERS.name)
+    carriers = dict(zip(names, inputs.raw_carriers(), strict=True))
+    airports = inputs.table("airports")
+    return diagnostics.registry_lookup(airports, carriers, airport_codes, carrier_codes)
 
 
 def registry_fanout_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from legwork.functions.text import quoted
 from legwork.sources.datasets import SCHEMAS
 from legwork.sources.frames import seed_table
 
@@ -45,11 +46,6 @@ class Table:
         return f"{quoted(self.layer)}.{quoted(self.name)}"
 
 
-def quoted(name: str) -> str:
-    """A column or table name that may hold spaces, dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def expose_folder(spark: SparkSession, table: Table, schema: StructType, folder: str) -> None:
     """Point an external table at a Parquet folder.
 

@@ -42,4 +42,5 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table. Its schema is declared, so no job is spent on inferring it."""
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))

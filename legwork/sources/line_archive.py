@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from legwork.sources.delimited import HEADER_LINE
 
-LINES_PER_PART = 250_000
+# The largest part is about one file block of flight lines.
+_FEWEST_LINES, _MOST_LINES = 10_000, 750_000
+_PARTS_PER_CORE = 4
 
 
 def restore_files(
-    lines: DataFrame, content: str, folder: str, lines_per_part: int = LINES_PER_PART
+    lines: DataFrame, content: str, folder: str, lines_per_part: int | None = None
 ) -> str:
     """Write each archived file, byte for byte, to `<folder>/file_name=<name>`; return the folder.
 
     `lines` has `file_name`, `line_no` and the text or binary column `content`. A long file is cut
     into parts that each repeat its banner and header, so that no task has to write all of it.
     """
+    if lines_per_part is None:
+        parts_wanted = _PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(lines.count() // parts_wanted, _FEWEST_LINES), _MOST_LINES)
     number = F.col("line_no")
     lines = lines.select("file_name", number, F.col(content).cast("string").alias("value"))
     part = F.floor(F.greatest(number - HEADER_LINE - 1, F.lit(0)) / lines_per_part)

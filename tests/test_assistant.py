@@ -25,7 +25,7 @@ ANSWERS = {
     "What is the busiest airport for Aérea Azulada?": ("SBAA", 4.0),
     "Which hours are critical for THE at SBAA?": (None, None),
 }
-NOT_UNDERSTOOD = ["How much is a ticket?", "Which hours?", "???", "", None]
+NOT_UNDERSTOOD = ["How much is a ticket?", "Which hours?", "Worst hours at SBZZ?", "???", "", None]
 
 
 @pytest.fixture(scope="module")
