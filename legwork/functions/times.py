@@ -49,11 +49,7 @@ def month_label(moment: Column) -> Column:
 
 def weekday_name(moment: Column, names: Sequence[str]) -> Column:
     """The day's name out of seven that start with Sunday. NULL without a time."""
-    day = F.dayofweek(moment)
-    name = F.when(day == 1, names[0])
-    for number, later in enumerate(names[1:], start=2):
-        name = name.when(day == number, later)
-    return name
+    return F.elt(F.dayofweek(moment), *map(F.lit, names))
 
 
 def elapsed(start: Column, end: Column, unit: str) -> Column:

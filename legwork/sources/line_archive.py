@@ -18,18 +18,21 @@ def restore_files(
     `lines` has `file_name`, `line_no` and the text or binary column `content`. A long file is cut
     into parts that each repeat its banner and header, so that no task has to write all of it.
     """
+    number = F.col("line_no")
+    total, longest = lines.agg(F.count("*"), F.max(number)).first()
     if lines_per_part is None:
         parts_wanted = _PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_part = min(max(lines.count() // parts_wanted, _FEWEST_LINES), _MOST_LINES)
-    number = F.col("line_no")
-    lines = lines.select("file_name", number, F.col(content).cast("string").alias("value"))
+        lines_per_part = min(max(total // parts_wanted, _FEWEST_LINES), _MOST_LINES)
     part = F.floor(F.greatest(number - HEADER_LINE - 1, F.lit(0)) / lines_per_part)
-    parts = lines.withColumn("part", part)
-    later_parts = parts.where(number > HEADER_LINE + lines_per_part).select("file_name", "part")
-    repeated = later_parts.distinct().join(lines.where(number <= HEADER_LINE), "file_name")
+    text = F.col(content).cast("string")
+    parts = lines.select("file_name", part.alias("part"), number, text.alias("value"))
+    first_part_ends = HEADER_LINE + lines_per_part
+    if total and longest > first_part_ends:
+        later = parts.where(number > first_part_ends).select("file_name", "part").distinct()
+        preambles = parts.where(number <= HEADER_LINE).drop("part")
+        parts = parts.unionByName(later.join(preambles, "file_name"))
     (
-        parts.unionByName(repeated)
-        .repartition("file_name", "part")
+        parts.repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file_name", "part")
