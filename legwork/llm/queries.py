@@ -5,14 +5,34 @@ from pyspark.sql import functions as F
 
 from legwork.llm import byte_bpe
 from legwork.llm.decontamination import contamination_report
-from legwork.llm.frames import text_or_empty
+from legwork.llm.frames import filter_by_ids, text_or_empty
+from legwork.llm.importance import fit_log_ratios, gumbel_top_k, with_log_weights
+from legwork.llm.jaccard_join import near_duplicate_groups
+from legwork.llm.license_notices import UNKNOWN, labelled_paragraphs, notice_templates
+from legwork.llm.license_scan import licenses_by_document, train_license_model
 from legwork.llm.phrase_index import build_index
-from legwork.llm.tables import read_table
+from legwork.llm.secret_examples import starter_findings
+from legwork.llm.secret_scan import scan_secrets, train_secret_model
+from legwork.llm.tables import held_out, read_table, training_labels
 from legwork.llm.token_counts import count_tokens
 from legwork.llm.top_k import finite, top_k_search
+from legwork.llm.toxicity import score_toxicity, train_toxicity
 from legwork.llm.vocabulary import load_vocabulary
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are at least 90 % alike."""
+    return near_duplicate_groups(_texts(spark, data_dir), width=3, threshold=0.9)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret with the forest's verdict, and a digest in place of its value."""
+    model = train_secret_model(starter_findings(spark))
+    findings = scan_secrets(read_table(spark, data_dir, "documents"), model, path="source")
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return findings.select("doc_id", "start", "end", digest, "score", "is_secret")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +47,33 @@ def bpe_round_trip(
     )
 
 
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample the corpus towards the documents labelled good, keeping as large a share as they."""
+    docs = _texts(spark, data_dir)
+    labels = training_labels(spark, data_dir)
+    log_ratios = fit_log_ratios(docs, filter_by_ids(docs, labels.where("quality = 1"), "semi"))
+    share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    drawn = gumbel_top_k(with_log_weights(docs, log_ratios), k=round(share * docs.count()))
+    return drawn.withColumn("held_out", held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labels."""
+    docs = _texts(spark, data_dir)
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)), "score")
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document's notices name, comma-separated, or `unknown`."""
+    model = train_license_model(labelled_paragraphs(spark), notice_templates(spark))
+    names = F.when(F.size("families") > 0, F.array_join("families", ",")).otherwise(UNKNOWN)
+    return licenses_by_document(_texts(spark, data_dir), model).select(
+        "doc_id", names.alias("licenses"), F.size("families").alias("n_licenses"), "unconfirmed"
+    )
+
+
 def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest quantized inner product."""
     quantized = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))

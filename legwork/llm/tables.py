@@ -1,6 +1,7 @@
 """The Parquet tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from legwork.sources.datasets import dataset_path
 
@@ -8,3 +9,12 @@ from legwork.sources.datasets import dataset_path
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark`, `conversations` or `embeddings`, or some columns."""
     return spark.read.parquet(dataset_path(data_dir, name)).select(*columns or "*")
+
+
+def held_out() -> Column:
+    """The third of all documents whose labels no model learns from, so that it can be judged."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out())
