@@ -102,14 +102,20 @@ def propose_comments(columns: DataFrame, edges: DataFrame) -> DataFrame:
     gaps = named.where(~documented).selectExpr("table AS target", "column_name")
     donors = named.where(documented).withColumnRenamed("table", "source")
     candidates = join_lookup(gaps, edges, ["target"], "inner")
-    return (
-        join_lookup(candidates, donors, ["source", "column_name"], "inner")
-        .groupBy(F.col("target").alias("table_full_name"), "column_name")
-        .agg(
-            F.count("*").alias("donors"),
-            F.min("source").alias("donor_table"),
-            F.min_by("comment", "source").alias("proposed_comment"),
-        )
+    key = ["source", "column_name"]
+    # Comments are long and compress far too well for their size to be estimated. So donors are
+    # chosen by name, and the texts are joined on last and never broadcast.
+    chosen = (
+        join_lookup(candidates, donors.select(*key), key, "inner")
+        .groupBy("target", "column_name")
+        .agg(F.count("*").alias("donors"), F.min("source").alias("source"))
+    )
+    return chosen.join(donors.hint("merge"), key).selectExpr(
+        "target AS table_full_name",
+        "column_name",
+        "donors",
+        "source AS donor_table",
+        "comment AS proposed_comment",
     )
 
 

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.operators.joins import estimated_bytes, join_lookup
+from legwork.operators.joins import join_lookup
 from legwork.operators.sets import union_all
 from legwork.sources.frames import materialize
 
@@ -32,7 +32,7 @@ def reach(edges: DataFrame, starts: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     for hops in count(1):
         found = (
-            _follow(frontier, edges)
+            join_lookup(edges, frontier.withColumnRenamed("node", "source"), ["source"], "inner")
             .where("target != start")
             .groupBy("start", F.col("target").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
@@ -65,10 +65,3 @@ def topological_waves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             return union_all(marks).groupBy("node").agg(last.alias("wave"))
         waited = waiting.count
         incoming = join_lookup(edges, waiting.rows.selectExpr("node AS source"), ["source"], "semi")
-
-
-def _follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """Extend the frontier along all edges. A hub can be frequent on either side of this join."""
-    sides = [frontier.withColumnRenamed("node", "source"), edges]
-    smaller, larger = sorted(sides, key=estimated_bytes)
-    return join_lookup(larger, smaller, ["source"], "inner")

@@ -9,17 +9,6 @@ from legwork.functions.text import fallback_label
 from legwork.operators.columns import rename_checked
 from legwork.operators.dedupe import distinct_keys
 from legwork.operators.sets import key_universe
-from legwork.sources.frames import materialize
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a result's size, from the sizes of the files behind it. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a result is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_lookup(
@@ -27,12 +16,13 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join (inner, left, semi or anti) in which no key of `rows` can overload a task.
 
-    A lookup within the broadcast limit is broadcast, and `rows` is not shuffled at all. Beyond the
-    limit both sides are shuffled, with the frequent keys of `rows` spread over several tasks.
+    No broadcast is forced: Spark chooses one if the lookup is within the session's threshold.
+    Otherwise both sides are shuffled, and adaptive execution splits up frequent keys.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, on, how)
+    # It can only split a join that reads two shuffles. A lookup that was just grouped by the key
+    # would be joined in place, unless it is first made to forget its partitioning.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(lookup.coalesce(partitions), list(on), how)
 
 
 def enrich_lookup(
@@ -93,30 +83,3 @@ def role_playing_join(
     for foreign_key, attributes in roles.items():
         fact = enrich_lookup(fact, dimension, (foreign_key, key), attributes)
     return fact
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that gives each key as many tasks as its share of `rows` calls for."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = F.xxhash64(*on).alias("_key")
-    counts = rows.groupBy(fingerprint).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    # Fewer than `tasks` keys can each hold more than one task's share, which bounds the broadcast.
-    hot = materialize(
-        counts.select("_key", F.ceil(share * tasks).cast("int").alias("_salts")).where("_salts > 1")
-    )
-    if hot.count == 0:
-        return rows.join(lookup, list(on), how)
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", fingerprint).join(F.broadcast(hot.rows), "_key", "left")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number spreads even identical rows, and is the same when a task is retried.
-    spread = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return (
-        spread.drop("_key", "_salts")
-        .join(repeated.drop("_key", "_salts"), [*on, "_salt"], how)
-        .drop("_salt")
-    )

@@ -1,6 +1,8 @@
 import random
 from datetime import datetime
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,11 +55,10 @@ def test_small_lookup_is_broadcast_without_shuffling_the_rows(spark):
     plan = plan_of(joins.join_lookup(spark.range(10**9), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
-    assert not joins.fits_broadcast(spark.range(10**9))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_join(shuffling, how):
+def test_a_shuffled_lookup_equals_a_plain_join(shuffling, how):
     keys = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 4 = 0 THEN NULL ELSE id % 50 END AS key"
     rows = shuffling.range(0, 600, 1, 8).selectExpr(keys, "id")
     lookup = shuffling.range(60).selectExpr("nullif(id % 40, 7) AS key", "id AS value")
@@ -65,10 +66,16 @@ def test_salted_join_equals_a_plain_join(shuffling, how):
     assert rows_of(joins.join_lookup(rows, lookup, ["key"], how)) == expected
 
 
-def test_salted_join_spreads_identical_rows_over_tasks(shuffling):
-    rows = shuffling.range(0, 8000, 1, 16).selectExpr("if(id % 10 = 0, id, 1) AS key")
-    joined = joins.join_lookup(rows, shuffling.range(9000).selectExpr("id AS key", "id"), ["key"])
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("id")).collect()
+def test_a_frequent_key_is_spread_over_tasks_even_against_a_grouped_lookup(shuffling):
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    spark = with_settings(shuffling, tiny)
+    rows = spark.range(0, 8000, 1, 16).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
+    lookup = spark.range(9000).groupBy((F.col("id") % 8999).alias("key")).count()
+    joined = joins.join_lookup(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in joined.collect()).items()
     assert max(count for _, count in per_task) < 0.6 * 8000
 
 
