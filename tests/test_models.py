@@ -55,6 +55,16 @@ def test_arrival_delay_beats_the_departure_delay(spark, medium_dir, warehouse):
     )
 
 
+def test_models_do_better_with_over_a_hundred_thousand_legs(spark, large_dir):
+    def last_columns(query, count):
+        return [column.to_pandas() for column in query(spark, large_dir).toArrow().columns[-count:]]
+
+    assert _area_under_roc(*last_columns(models.late_departure_model, 2)) >= 0.62
+    assert _area_under_roc(*last_columns(models.cancellation_risk_model, 2)) >= 0.63
+    departure, arrival, predicted = last_columns(models.arrival_delay_model, 3)
+    assert (predicted - arrival).abs().mean() <= 0.92 * (departure - arrival).abs().mean()
+
+
 @pytest.mark.parametrize(
     ("query", "other_outcome"),
     [
