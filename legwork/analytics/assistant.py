@@ -1,202 +1,183 @@
 """Answering batches of free-form questions from the wide table.
 
-A question is read by looking up its phrases among the curated examples and among the codes and
-names in the table. That gives a column to compare, a measure to rank by, and optionally one carrier
-and one origin. All questions are then answered by one aggregation. Every answer shows how its
-question was read. One that lacks a subject or measure, or names an unknown code, is not guessed at.
+Questions are read by `readings`, and all are then answered by one aggregation of the legs. Every
+answer shows how its question was read, and one that cannot be read in full gets none.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import product
+from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.analytics.measures import TALLIES, late_departures, summed_tallies, tally
-from legwork.analytics.question_examples import BETTER_WHEN_HIGH, DIRECTIONS, MEASURES, SUBJECTS
+from legwork.analytics.readings import COLUMN_FILTERS, READING, read_questions
 from legwork.operators.joins import join_lookup
-from legwork.operators.sets import one_row_each
+from legwork.operators.sets import one_row_each, union_all
+from legwork.plans.gold import WEEKDAYS
+from legwork.plans.schema import MONTH
 from legwork.plans.tables import WIDE_TABLE
-from legwork.sources.frames import materialize, seed_table
-
-# What a question can be narrowed to, and the column that holds its code.
-_FILTERS = {"carrier": "icao_empresa", "origin": "icao_origem"}
+from legwork.sources.frames import materialize
+
+_SUBJECTS = (
+    *COLUMN_FILTERS,
+    "rota_icao",
+    "uf_origem",
+    "hora_partida_prevista",
+    MONTH,
+    "partida_prevista_data",
+)
 _NAMES = {
     "icao_empresa": "nome_companhia",
     "icao_origem": "nome_aeroporto_origem",
     "icao_destino": "nome_aeroporto_destino",
     "rota_icao": "rota_municipios",
 }
-_SCOPE = ("subject", *_FILTERS)
-_READING = (*_SCOPE, "measure", "highest_first")
-_ANSWER = ("place", "answer", "answer_name", "value", "based_on_legs")
-_ANY = "*"
+# What a leg contributes to each measure, or NULL if it has no say. Counts add these, rates average.
+_COUNTS = {
+    "legs": "1",
+    "performed": "int(voo_realizado IS TRUE)",
+    "cancelled": "int(voo_cancelado IS TRUE)",
+    "late": "if(voo_realizado, int(NOT partida_pontual), NULL)",
+}
+_RATES = {
+    "cancel_rate": _COUNTS["cancelled"],
+    "avg_dep_delay": "if(voo_realizado, atraso_partida_min, NULL)",
+    "avg_arr_delay": "if(voo_realizado, atraso_chegada_min, NULL)",
+    "dep_on_time_rate": "if(voo_realizado, int(partida_pontual), NULL)",
+    "arr_on_time_rate": "if(voo_realizado, int(chegada_pontual), NULL)",
+    "avg_recovered": "if(voo_realizado, minutos_recuperados, NULL)",
+}
+_MEASURES = _COUNTS | _RATES
 
 
 def answer_questions(
-    questions: DataFrame, wide: DataFrame, places: int = 3, min_legs: int = 20
+    questions: DataFrame,
+    wide: DataFrame,
+    examples: DataFrame | None = None,
+    registered: DataFrame | None = None,
+    min_legs: int = 20,
 ) -> DataFrame:
-    """The leading `places` for each distinct `question`, or one row without an answer.
+    """Each row of `questions` with its reading and its whole ranking or series, a row per `place`.
 
-    A rate that rests on fewer than `min_legs` legs is ranked after all better founded ones.
+    A place has an `answer` (NULL for one overall figure), its `answer_name`, the measure's `value`
+    and the legs it is based on; a rate of fewer than `min_legs` is marked `thin`. Ties go by the
+    answer. A question that is not understood, or selects no leg, gets one row without a place.
+    `registered` adds the `kind`, `code` and `name` of carriers and airports that may have no legs.
     """
-    readings = materialize(_read_questions(questions, wide), subjects=F.collect_set("subject"))
-    requests = readings.rows.select(*_READING).dropna().distinct()
-    groups = _tally_groups(wide, requests, readings.metrics["subjects"] or ["escopo_voo"])
-    answers = _rank(join_lookup(groups, requests, _SCOPE, "inner"), places, min_legs)
-    meanings = {subject: WIDE_TABLE.column_comments[subject] for subject in SUBJECTS}
-    return join_lookup(readings.rows, materialize(answers).rows, _READING).select(
-        "question",
-        (F.isnotnull("subject") & F.isnotnull("measure")).alias("understood"),
-        "subject",
-        _pick(meanings, "subject").alias("subject_meaning"),
-        "measure",
-        "highest_first",
-        *[F.nullif(name, F.lit(_ANY)).alias(name) for name in _FILTERS],
-        *_ANSWER,
+    names, first_month = _names_and_year(wide)
+    if registered is not None:
+        names = names.unionByName(registered.withColumn("preference", F.lit(0)))
+    read = read_questions(questions, names, first_month, examples)
+    readings = materialize(read.withColumn("_request", _digest(*READING))).rows
+    requests = readings.where("understood").select("_request", *READING).distinct()
+    meanings = _lookup({name: F.lit(WIDE_TABLE.column_comments[name]) for name in _SUBJECTS})
+    return (
+        readings.withColumn("subject_meaning", meanings[F.col("subject")])
+        .join(_ranked(_figures(requests, wide), min_legs), "_request", "left")
+        .drop("_request")
     )
 
 
-def _pick(choices: Mapping[str, Column | str], key: str) -> Column:
-    """The choice that the column `key` names."""
-    return F.coalesce(*[F.when(F.col(key) == name, choice) for name, choice in choices.items()])
-
-
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _plain(phrase: Column) -> Column:
-    """Words without case, accents or a final 's'."""
-    unaccented = F.translate(F.lower(phrase), "áàâãéêíóôõúüç", "aaaaeeiooouuc")
-    return F.regexp_replace(unaccented, r"(?<=\w{3})s\b", "")
+def registered_names(carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """The registries' entries, as `answer_questions` takes them."""
+    return union_all(
+        [
+            carriers.selectExpr("'carrier' AS kind", "icao AS code", "razao_social AS name"),
+            airports.selectExpr("'airport' AS kind", "icao AS code", "nome AS name"),
+        ]
+    )
 
 
-def _vocabulary(wide: DataFrame) -> DataFrame:
-    """Each known `phrase`, with the `facet` of a question that it settles and to what `value`."""
-    facets = {"subject": SUBJECTS, "measure": MEASURES, "direction": DIRECTIONS}
-    examples = [
-        (text, facet, value)
-        for facet, values in facets.items()
-        for value, texts in values.items()
-        for text in texts
-    ]
-    curated = seed_table(wide.sparkSession, examples, "text string, facet string, value string")
-    mentions = one_row_each(
-        {"text": F.col(_NAMES[code]), "facet": F.lit(facet), "value": F.col(code)}
-        for facet, code in _FILTERS.items()
+def _names_and_year(wide: DataFrame) -> tuple[DataFrame, date]:
+    """The codes and names in use, and the start of the twelve months that hold the most legs."""
+    kinds = {"icao_empresa": "carrier", "icao_origem": "airport", "icao_destino": "airport"}
+    entries = one_row_each(
+        {"kind": F.lit(kind), "code": F.col(code), "name": F.col(_NAMES[code])}
+        for code, kind in kinds.items()
     )
-    named = wide.select(mentions).distinct().where(F.col("value").rlike("^[A-Z][A-Z0-9]*$"))
-    # Codes stay in capitals, so that they are not mistaken for short words.
-    code = F.when(F.col("facet").isin(*_FILTERS), F.col("value"))
-    phrases = F.array(_plain(F.array_join(_words("text"), " ")), code)
-    vocabulary = curated.unionByName(named).select(F.explode(phrases).alias("phrase"), "*")
-    return vocabulary.where("phrase != ''").drop("text")
-
-
-def _read_questions(questions: DataFrame, wide: DataFrame) -> DataFrame:
-    """Per question, the value of each facet: that of its longest, then earliest, known phrase."""
-    length = F.size(F.split("phrase", " "))
-    vocabulary = materialize(_vocabulary(wide), lengths=F.collect_set(length))
-    written = F.array_join("words", " ")
-    phrases = (
-        questions.select("question", _words("question").alias("words"))
-        .distinct()
-        .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .withColumn("length", F.explode(F.lit(vocabulary.metrics["lengths"])))
-        .where("start IS NULL OR start + length <= size(words)")
-        .withColumn("words", F.slice("words", F.col("start") + 1, "length"))
-        .withColumn("phrase", F.explode(F.array_distinct(F.array(written, _plain(written)))))
-        .drop("word")
+    month = F.year(MONTH) * 12 + F.month(MONTH) - 1
+    legs = dict(wide.where(month.isNotNull()).groupBy(month).count().collect())
+    first = max(
+        sorted(legs), key=lambda at: sum(legs.get(at + n, 0) for n in range(12)), default=12
     )
-    mention = F.struct(-F.col("length"), -F.char_length("phrase"), "start", "value")
+    names = wide.select(entries).distinct().withColumn("preference", F.lit(1))
+    return names, date(first // 12, first % 12 + 1, 1)
 
-    def mentions_of(facet: str) -> Column:
-        return F.when(F.col("facet") == facet, mention)
 
-    facets = (*_FILTERS, "measure", "direction")
-    found = (
-        join_lookup(phrases, vocabulary.rows, ["phrase"])
-        .groupBy("question")
+def _figures(requests: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per request and `answer`, the `total` of its measure and the legs that have a say in it.
+
+    Requests that differ only in measure, order or period share a scope. A leg finds its scopes by
+    an equi-join, once for each combination of filter columns that some question uses.
+    """
+    used = [F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(COLUMN_FILTERS)]
+    dated = F.coalesce("date_from", "date_to").isNotNull()
+    scoped = materialize(
+        requests.withColumns({"used": sum(used), "dated": dated}).withColumn(
+            "scope", _digest("subject", "dated", *COLUMN_FILTERS)
+        ),
+        combinations=F.collect_set("used"),
+    )
+    wanted = {
+        f"wanted_{at}": F.when(F.bit_get("used", F.lit(at)) == 1, F.col(name)).otherwise("")
+        for at, name in enumerate(COLUMN_FILTERS)
+    }
+    scopes = scoped.rows.withColumns(wanted).select("scope", "subject", "dated", "used", *wanted)
+    combinations = F.explode(F.lit(scoped.metrics["combinations"] or [0]))
+    legs = wide.withColumn("used", combinations).withColumns(wanted)
+    groups = (
+        join_lookup(legs, scopes.distinct(), ["used", *wanted], "inner")
+        .groupBy(
+            "scope",
+            _of_subject({name: name for name in _SUBJECTS}).alias("answer"),
+            _of_subject(_NAMES).alias("answer_name"),
+            F.when(F.col("dated"), F.col("partida_prevista_data")).alias("day"),
+        )
         .agg(
-            F.sort_array(F.collect_set(mentions_of("subject")))["value"].alias("subjects"),
-            *[F.min(mentions_of(facet))["value"].alias(facet) for facet in facets],
-            F.flatten(F.collect_set(F.when(F.isnotnull("facet"), F.col("words")))).alias("known"),
+            *[
+                F.expr(f"struct(sum({share}) AS total, count({share}) AS legs) AS {name}")
+                for name, share in _MEASURES.items()
+            ]
         )
     )
-    return _interpret(found)
-
-
-def _interpret(found: DataFrame) -> DataFrame:
-    """Settle subject, measure and direction from what a question mentions."""
-    # In "the hours at airport X" the airport narrows the question; it is not what is compared.
-    narrowed = F.array(*[F.when(F.isnotnull(facet), code) for facet, code in _FILTERS.items()])
-    subject = F.get(F.array_except("subjects", narrowed), 0)
-    # Passing over a code that the table lacks would answer a wider question than was asked.
-    unknown = F.array_except(_words("question"), "known")
-    names_unknown_code = F.exists(unknown, lambda word: word.rlike("^[A-Z][A-Z0-9]{2,3}$"))
-    direction = F.col("direction")
-    by_merit = direction.isin("best", "worst")
-    measure = F.coalesce("measure", F.when(by_merit, "late_rate"))
-    wants_high = F.when(by_merit, (direction == "best") == measure.isin(*BETTER_WHEN_HIGH))
-    return found.select(
-        "question",
-        F.when(~names_unknown_code, subject).alias("subject"),
-        *[F.coalesce(facet, F.lit(_ANY)).alias(facet) for facet in _FILTERS],
-        measure.alias("measure"),
-        wants_high.when(measure.isNotNull(), direction.isNull()).alias("highest_first"),
+    chosen = _lookup({name: F.col(name) for name in _MEASURES})[F.col("measure")]
+    return (
+        join_lookup(groups, scoped.rows, ["scope"], "inner")
+        .where("subject IS NULL OR answer != ''")
+        .where("(date_from IS NULL OR day >= date_from) AND (date_to IS NULL OR day <= date_to)")
+        .groupBy("_request", "subject", "measure", "direction", "answer", "answer_name")
+        .agg(F.sum(chosen.total).alias("total"), F.sum(chosen.legs).alias("based_on_legs"))
     )
 
 
-def _tally_groups(wide: DataFrame, requests: DataFrame, subjects: Sequence[str]) -> DataFrame:
-    """Tallies per candidate `answer`, for each subject and narrowing that some question asks."""
-    no_name = F.lit(None).cast("string")
-    candidates = one_row_each(
-        {
-            "subject": F.lit(subject),
-            "answer": F.col(subject).cast("string"),
-            "answer_name": F.col(_NAMES[subject]) if subject in _NAMES else no_name,
-        }
-        for subject in sorted(subjects)
-    )
-    group = ("subject", "answer", "answer_name")
-    finest = tally(wide.select("*", candidates).where("answer != ''"), *group, *_FILTERS.values())
-    # A tally counts for questions about its own carrier or any, and its own origin or any.
-    own_or_any = [(F.nullif(code, F.lit(_ANY)), F.lit(_ANY)) for code in _FILTERS.values()]
-    narrowings = one_row_each(
-        dict(zip(_FILTERS, choice, strict=True)) for choice in product(*own_or_any)
+def _ranked(figures: DataFrame, min_legs: int) -> DataFrame:
+    is_rate, subject = F.col("measure").isin(*_RATES), F.col("subject")
+    value = F.when(is_rate, F.try_divide("total", "based_on_legs")).otherwise(F.zeroifnull("total"))
+    order = Window.partitionBy("_request").orderBy(
+        _lookup({"highest": -value, "lowest": value})[F.col("direction")].asc_nulls_last(),
+        F.when(subject == "hora_partida_prevista", F.col("answer").try_cast("int")),
+        F.when(subject == "dia_semana", F.array_position(F.lit(list(WEEKDAYS)), F.col("answer"))),
+        "answer",
     )
-    asked = join_lookup(
-        finest.select(*group, *TALLIES, narrowings), requests.select(*_SCOPE), _SCOPE, "semi"
+    return figures.select(
+        "_request",
+        F.row_number().over(order).alias("place"),
+        "answer",
+        "answer_name",
+        value.alias("value"),
+        "based_on_legs",
+        (is_rate & (F.col("based_on_legs") < min_legs)).alias("thin"),
     )
-    return asked.groupBy(*group, *_FILTERS).agg(*summed_tallies())
 
 
-def _rank(groups: DataFrame, places: int, min_legs: int) -> DataFrame:
-    values = {
-        "late_rate": F.try_divide(late_departures(), "dep_rated"),
-        "on_time_rate": F.try_divide("dep_on_time", "dep_rated"),
-        "avg_dep_delay": F.try_divide("dep_minutes", "dep_rated"),
-        "cancel_rate": F.try_divide("cancelled", "legs"),
-        "legs": F.col("legs").cast("double"),
-    }
-    measure, value, support = F.col("measure"), F.col("value"), F.col("based_on_legs")
-    base = F.when(measure.isin("cancel_rate", "legs"), F.col("legs")).otherwise(F.col("dep_rated"))
-    best_first = Window.partitionBy(*_READING).orderBy(
-        (support < min_legs) & (measure != "legs"),
-        F.when(F.col("highest_first"), -value).otherwise(value),
-        support.desc(),
-        "answer",
-    )
-    return (
-        groups.select(
-            *_READING,
-            "answer",
-            "answer_name",
-            _pick(values, "measure").alias("value"),
-            base.alias("based_on_legs"),
-        )
-        .where(F.isnotnull("value"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-    )
+def _of_subject(columns: dict[str, str]) -> Column:
+    subject = F.col("subject")
+    return F.coalesce(*[F.when(subject == k, F.col(v).cast("string")) for k, v in columns.items()])
+
+
+def _lookup(values: dict[str, Column]) -> Column:
+    return F.create_map(*chain(*((F.lit(key), value) for key, value in values.items())))
+
+
+def _digest(*columns: str) -> Column:
+    return F.xxhash64(F.to_json(F.struct(*columns)))

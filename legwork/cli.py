@@ -14,7 +14,16 @@ from legwork.plans import tables
 from legwork.plans.bronze import FLIGHT_FILES
 from legwork.plans.full_run import run_all, run_summary
 from legwork.plans.sql_access import open_for_sql
-from legwork.queries import governance, layers, loads, models, punctuality, quality, streams
+from legwork.queries import (
+    governance,
+    layers,
+    loads,
+    models,
+    punctuality,
+    quality,
+    questions,
+    streams,
+)
 from legwork.session import build_session
 from legwork.sources.delimited import audit_layout, read_lines
 from legwork.sources.frames import materialize, seed_table
@@ -36,7 +45,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (layers, quality, loads, punctuality, governance, streams, models)
+        for module in (layers, quality, loads, punctuality, governance, streams, models, questions)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -54,23 +63,31 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     flights, output = "folder of flight CSV files", "folder that holds the published tables"
-    add("audit", _audit, flights=flights)
+    audit = add("audit", _audit, flights=flights)
 
     run = add("run", _run, flights=flights, registries="folder of registry files", output=output)
     run.add_argument("--threshold", type=int, default=ON_TIME_MINUTES, help="minutes still on time")
+    run.add_argument(
+        "--registry-files",
+        nargs=3,
+        metavar=("AIRPORTS", "NATIONAL", "FOREIGN"),
+        help="the names of the registry files, if not the usual ones",
+    )
     run.add_argument("--fresh", action="store_true", help="do not continue an unfinished run")
 
     watch = add("watch", _watch, flights=flights, output=output)
     watch.add_argument("--every", help="keep watching at an interval such as '5 minutes'")
 
-    add("ask", _ask, output=output).add_argument("questions", nargs="+")
-    add("sql", _sql, output=output, statement="a query such as 'SELECT * FROM gold.obt_voos'")
+    ask = add("ask", _ask, output=output)
+    ask.add_argument("questions", nargs="+")
+    sql = add("sql", _sql, output=output, statement="such as 'SELECT * FROM gold.obt_voos'")
     add("list", _list)
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data", help="folder of Parquet input tables, or the output of 'run'")
-    query.add_argument("--save", help="write the whole result to this new Parquet folder")
+    for command in (audit, ask, sql, query):
+        command.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
 
 
@@ -79,7 +96,7 @@ def _audit(options: argparse.Namespace) -> int:
     lines = read_lines(build_session(), options.flights, FLIGHT_FILES.encoding)
     named = lines.withColumnRenamed("file_path", "file_name")
     audit = materialize(audit_layout(named, FLIGHT_FILES), refused=F.count_if(~F.col("accepted")))
-    _show(audit.rows.orderBy("accepted", "file_name"))
+    _show(audit.rows.orderBy("accepted", "file_name"), options.save)
     return int(audit.metrics["refused"] > 0)
 
 
@@ -87,7 +104,11 @@ def _run(options: argparse.Namespace) -> None:
     """Build all layers from delivered files, continuing an unfinished run."""
     folders = (options.flights, options.registries, options.output)
     warehouse = run_all(
-        build_session(), *folders, threshold=options.threshold, resume=not options.fresh
+        build_session(),
+        *folders,
+        registry_files=options.registry_files,
+        threshold=options.threshold,
+        resume=not options.fresh,
     )
     _show(run_summary(warehouse))
 
@@ -103,14 +124,14 @@ def _ask(options: argparse.Namespace) -> None:
     spark = build_session()
     questions = seed_table(spark, [(text,) for text in options.questions], "question string")
     answers = answer_questions(questions, Warehouse(spark, options.output).read(tables.WIDE_TABLE))
-    _show(answers.drop("subject_meaning").orderBy("question", "place"))
+    _show(answers.drop("subject_meaning").orderBy("question", "place"), options.save)
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL over the published tables, their documentation, history and lineage."""
     spark = build_session()
     open_for_sql(Warehouse(spark, options.output))
-    _show(spark.sql(options.statement))
+    _show(spark.sql(options.statement), options.save)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -121,12 +142,12 @@ def _list(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = all_queries()[options.name](build_session(), options.data)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _show(result)
+    _show(all_queries()[options.name](build_session(), options.data), options.save)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(_ROWS_SHOWN, truncate=False)
+def _show(result: DataFrame, save: str | None = None) -> None:
+    """Write the whole result to the folder `save`, or else print its first rows."""
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(_ROWS_SHOWN, truncate=False)

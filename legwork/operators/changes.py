@@ -26,15 +26,6 @@ def row_differences(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows that are not among the known ones.
-
-    Unlike `subtract`, this takes one shuffle and reduces copies before it.
-    """
-    grouped = signed(known, rows).groupBy(*rows.columns).agg(F.min(SIGN).alias(SIGN))
-    return grouped.where(F.col(SIGN) > 0).drop(SIGN)
-
-
 def compare_loads(loads: Mapping[str, DataFrame], stamp: str) -> DataFrame:
     """For two named loads: `load`, `rows`, `earliest` stamp, and rows `unmatched` in the other.
 

@@ -1,9 +1,10 @@
 """Bronze: delivered files become all-text tables, one per source, with no row dropped."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,15 @@ from legwork.session import side_by_side
 from legwork.sources import folders
 from legwork.sources.catalog import Table, log_inventory
 from legwork.sources.datasets import SCHEMAS
-from legwork.sources.delimited import FileFormat, ParsedFiles, csv_preamble_scan, parse_lines
+from legwork.sources.delimited import (
+    FileFormat,
+    ParsedFiles,
+    csv_preamble_scan,
+    parse_lines,
+    read_lines,
+)
 from legwork.sources.frames import seed_table
-from legwork.sources.warehouse import Receipt, Step, Warehouse
+from legwork.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -101,6 +108,10 @@ class Registry:
     table: Table
     keeps_file_name: bool = True
 
+    def raw_rows(self, parsed: ParsedFiles) -> DataFrame:
+        rows = with_provenance(parsed)
+        return rows if self.keeps_file_name else rows.drop(FILE)
+
 
 AIRPORT_REGISTRY = Registry(
     "aerodromos.csv", AIRPORT_FILES, tables.BRONZE_AIRPORTS, keeps_file_name=False
@@ -126,6 +137,19 @@ class RawTables:
     def read(cls, warehouse: Warehouse) -> "RawTables":
         return cls(*map(warehouse.read, tables.BRONZE_TABLES))
 
+    def publish(self, warehouse: Warehouse) -> None:
+        """Replace the bronze layer with rows that were loaded elsewhere."""
+        contents = zip(tables.BRONZE_TABLES, vars(self).values(), strict=True)
+        side_by_side(warehouse.spark, [partial(warehouse.full_refresh, *each) for each in contents])
+
+
+def named_registries(file_names: Sequence[str] | None) -> tuple[Registry, ...]:
+    """The registries as the files of airports, national and foreign carriers with these names."""
+    if file_names is None:
+        return REGISTRIES
+    named = zip(REGISTRIES, file_names, strict=True)
+    return tuple(replace(registry, file_name=name) for registry, name in named)
+
 
 def official_codes(spark: SparkSession) -> DataFrame:
     """The code list to use when the caller keeps none of their own."""
@@ -137,69 +161,80 @@ def with_provenance(parsed: ParsedFiles) -> DataFrame:
     return audit_columns(parsed.rows.withColumnRenamed("file_name", FILE), INGESTED_AT)
 
 
+def require_folder(spark: SparkSession, folder: str) -> None:
+    """A mistyped folder must not pass for one in which every file is absent."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no registry folder {folder}.")
+
+
+def registry_lines(spark: SparkSession, folder: str, registry: Registry) -> DataFrame:
+    """The numbered lines of a registry's file. An absent one has a single empty line."""
+    require_folder(spark, folder)
+    for name in (registry.file_name, f"file_name={registry.file_name}"):
+        if folders.exists(spark, path := f"{folder}/{name}"):
+            return read_lines(spark, folders.escaped(path), registry.file_format.encoding)
+    schema = "file_path string, line_no bigint, line_text string"
+    return seed_table(spark, [(quote(registry.file_name), 1, "")], schema)
+
+
 def scan_registry(spark: SparkSession, folder: str, registry: Registry) -> ParsedFiles:
     """Parse a registry's file. An absent one is refused, as lacking every header."""
-    for name in (registry.file_name, f"file_name={registry.file_name}"):
-        if folders.exists(spark, f"{folder}/{name}"):
-            return csv_preamble_scan(spark, f"{folder}/{name}", registry.file_format)
-    no_header = seed_table(
-        spark, [(registry.file_name, 1, "")], "file_path string, line_no bigint, line_text string"
-    )
-    return parse_lines(no_header, registry.file_format)
+    lines = registry_lines(spark, folder, registry)
+    return parse_lines(lines, lines, registry.file_format)
 
 
-def load_flights(warehouse: Warehouse, path: str) -> Receipt:
-    """Replace the raw legs with the flight files at `path`, and report what each file gave."""
-    parsed = csv_preamble_scan(warehouse.spark, path, FLIGHT_FILES)
-    receipt = _load(warehouse, tables.BRONZE_FLIGHTS, parsed, with_provenance(parsed))
-    per_file = rows_per_file(warehouse.read(tables.BRONZE_FLIGHTS), FILE, INGESTED_AT)
-    warehouse.full_refresh(tables.LOADED_FILES, per_file, [tables.BRONZE_FLIGHTS])
-    return receipt
+def load_flights(warehouse: Warehouse, path: str) -> None:
+    """Replace the raw legs with the flight files at `path`, and report what each file gave.
+
+    The reports come first, so that a run which finds the legs published can rely on them.
+    """
+    table, parsed = tables.BRONZE_FLIGHTS, csv_preamble_scan(warehouse.spark, path, FLIGHT_FILES)
+    write = partial(warehouse.write, table, with_provenance(parsed))
+    report = partial(report_refused, warehouse, table, parsed)
+    draft, _ = side_by_side(warehouse.spark, [write, report])
+    per_file = rows_per_file(warehouse.read_draft(draft), FILE, INGESTED_AT)
+    warehouse.full_refresh(tables.LOADED_FILES, per_file, [table])
+    warehouse.replace(draft)
 
 
-def load_registry(warehouse: Warehouse, folder: str, registry: Registry) -> Receipt:
+def load_registry(warehouse: Warehouse, folder: str, registry: Registry) -> None:
     """Replace one registry's table with its file in `folder`; other tables are not touched."""
     parsed = scan_registry(warehouse.spark, folder, registry)
-    rows = with_provenance(parsed)
-    if not registry.keeps_file_name:
-        rows = rows.drop(FILE)
-    return _load(warehouse, registry.table, parsed, rows)
+    report_refused(warehouse, registry.table, parsed)
+    warehouse.full_refresh(registry.table, registry.raw_rows(parsed))
 
 
-def load_codes(warehouse: Warehouse, codes: DataFrame) -> Receipt:
+def load_codes(warehouse: Warehouse, codes: DataFrame) -> None:
     """Replace the code list. One that repeats a code, and so would multiply legs, is refused."""
     text = [F.col(name).cast("string") for name in ("dominio", "codigo", "descricao")]
     draft = warehouse.write(tables.BRONZE_CODES, codes.select(*text))
-    return warehouse.replace(draft.expect_rows(codes.select(*text[:2]).distinct().count()))
+    warehouse.replace(draft.expect_rows(codes.select(*text[:2]).distinct().count()))
 
 
 def registry_steps(
-    warehouse: Warehouse, folder: str, codes: DataFrame
-) -> dict[Table, Callable[[], Receipt]]:
+    warehouse: Warehouse, folder: str, codes: DataFrame, registries: Sequence[Registry] = REGISTRIES
+) -> dict[Table, Callable[[], None]]:
     """The independent loads of the three registry files and of the code list."""
-    steps = {each.table: partial(load_registry, warehouse, folder, each) for each in REGISTRIES}
+    require_folder(warehouse.spark, folder)
+    steps = {each.table: partial(load_registry, warehouse, folder, each) for each in registries}
     return {**steps, tables.BRONZE_CODES: partial(load_codes, warehouse, codes)}
 
 
-def load_registries(warehouse: Warehouse, folder: str, codes: DataFrame) -> None:
+def load_registries(
+    warehouse: Warehouse, folder: str, codes: DataFrame, registries: Sequence[Registry] = REGISTRIES
+) -> None:
     """Replace all four tables that explain the codes in legs."""
-    side_by_side(warehouse.spark, registry_steps(warehouse, folder, codes).values())
+    side_by_side(warehouse.spark, registry_steps(warehouse, folder, codes, registries).values())
     log_inventory(warehouse.spark, "bronze")
 
 
 def report_refused(
-    warehouse: Warehouse, table: Table, parsed: ParsedFiles, step: Step | None = None
+    warehouse: Warehouse, table: Table, parsed: ParsedFiles, batch: str | None = None
 ) -> None:
     """Record every refused file with its missing headers, and name the first ones in the log."""
     if not parsed.refused_count:
         return
     refused = audit_columns(parsed.refused.withColumn("table", F.lit(str(table))), "refused_at")
-    warehouse.append(warehouse.write(tables.REFUSED_FILES, refused), step=step)
+    warehouse.append(warehouse.write(tables.REFUSED_FILES, refused), batch=batch)
     for file_name, missing in parsed.refused.take(_REFUSALS_LOGGED):
         logger.warning("%s: refused %s, which lacks %s", table, file_name, missing)
-
-
-def _load(warehouse: Warehouse, table: Table, parsed: ParsedFiles, rows: DataFrame) -> Receipt:
-    refresh = partial(warehouse.full_refresh, table, rows)
-    report = partial(report_refused, warehouse, table, parsed)
-    return side_by_side(warehouse.spark, [refresh, report])[0]

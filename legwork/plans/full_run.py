@@ -1,7 +1,7 @@
 """The whole path from delivered files to the wide table, resumable after a stop."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Literal
 
@@ -15,7 +15,7 @@ from legwork.operators.sets import stack_summaries
 from legwork.plans import bronze, gold, quality, silver, tables
 from legwork.session import side_by_side
 from legwork.sources.catalog import CatalogExport, Table
-from legwork.sources.warehouse import Journal, Receipt, Warehouse
+from legwork.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,7 @@ def run_all(
     registries_dir: str,
     output_dir: str | None = None,
     *,
+    registry_files: Sequence[str] | None = None,
     codes: DataFrame | None = None,
     threshold: int = ON_TIME_MINUTES,
     stop_after: Literal["bronze", "silver"] | None = None,
@@ -33,11 +34,14 @@ def run_all(
 ) -> Warehouse:
     """Load the files and replace every bronze, silver, quarantine and gold table.
 
-    Each table is checked against its source's row count before it is published, and its receipt
-    records what it was built from. If the previous run on `output_dir` had the same arguments and
-    did not finish, its finished tables are kept; pass `resume=False` if the files changed since.
+    `registry_files` names the files of airports, national and foreign carriers. Each table is
+    checked against its source's row count before it is published, and the history records what it
+    was built from. If the previous run on `output_dir` had the same arguments and did not finish,
+    its finished tables are kept; pass `resume=False` if the files changed since.
     """
-    arguments = {"flights": flights_dir, "registries": registries_dir, "threshold": threshold}
+    registries = bronze.named_registries(registry_files)
+    bronze.require_folder(spark, registries_dir)
+    arguments = [flights_dir, registries_dir, str(threshold), *(r.file_name for r in registries)]
     run = _Run(Warehouse(spark, output_dir), arguments, resume)
     warehouse = run.warehouse
     codes = bronze.official_codes(spark) if codes is None else codes
@@ -45,7 +49,7 @@ def run_all(
     run.build(
         {
             tables.BRONZE_FLIGHTS: partial(bronze.load_flights, warehouse, flights_dir),
-            **bronze.registry_steps(warehouse, registries_dir, codes),
+            **bronze.registry_steps(warehouse, registries_dir, codes, registries),
         }
     )
     if stop_after == "bronze":
@@ -68,41 +72,62 @@ def run_all(
 
 def run_summary(warehouse: Warehouse) -> DataFrame:
     """Per `tabela` of a finished run: its stored rows (`linhas`) and the run that wrote it."""
+    runs = _last_runs(warehouse)
 
     def summary(table: Table) -> DataFrame:
-        run = F.lit(warehouse.receipt(table).run).cast("int")
+        run = F.lit(runs.get(str(table))).cast("int")
         return row_count(warehouse.read(table)).withColumn("built_in_run", run)
 
     return stack_summaries({str(each): summary(each) for each in tables.FULL_RUN_TABLES}, "tabela")
 
 
+def run_lineage(warehouse: Warehouse) -> DataFrame:
+    """What fed each table of the last run, with the rows at both ends: where rows came or went."""
+    latest = _last_publications(warehouse)
+    sizes = latest.selectExpr("table AS origem", "rows_written AS linhas_origem")
+    edges = latest.selectExpr(
+        "explode_outer(sources) AS origem", "table AS destino", "rows_written AS linhas_destino"
+    )
+    return edges.join(sizes, "origem", "left").select(
+        "origem", "destino", "linhas_origem", "linhas_destino"
+    )
+
+
+def _last_publications(warehouse: Warehouse) -> DataFrame:
+    last = F.max_by(F.struct("run", "rows_written", "sources"), "written_at").alias("last")
+    history = warehouse.history(*tables.FULL_RUN_TABLES)
+    return history.groupBy("table").agg(last).select("table", "last.*")
+
+
+def _last_runs(warehouse: Warehouse) -> dict[str, int | None]:
+    return dict(_last_publications(warehouse).select("table", "run").collect())
+
+
 class _Run:
-    """One start of `run_all`. Starts are numbered from 1 in a journal beside the tables."""
-
-    def __init__(self, location: Warehouse, arguments: Mapping[str, object], resume: bool):
-        self._journal = Journal(location.spark, f"{location.root}/runs")
-        last = self._journal.last()
-        number = last["run"] + 1 if last else 1
-        continues = resume and last and not last["finished"] and last["arguments"] == arguments
-        self._first_attempt = last["first_attempt"] if continues else number
-        self._entry = {"run": number, "first_attempt": self._first_attempt, "arguments": arguments}
-        self._record(finished=False)
+    """One start of `run_all`. Starts are numbered from 1 in the audit table `runs`."""
+
+    def __init__(self, location: Warehouse, arguments: list[str], resume: bool):
+        schema = "run int, first_attempt int, arguments array<string>, finished boolean"
+        last = location.records("runs", schema).orderBy(F.desc("run"), F.desc("finished")).first()
+        number = last.run + 1 if last else 1
+        continues = resume and last and not last.finished and last.arguments == arguments
+        first_attempt = last.first_attempt if continues else number
+        runs = _last_runs(location) if continues else {}
+        self._finished = {table for table, run in runs.items() if (run or 0) >= first_attempt}
+        self._entry = {"run": number, "first_attempt": first_attempt, "arguments": arguments}
         self.warehouse = Warehouse(location.spark, location.root, run=number)
+        self.warehouse.record("runs", **self._entry, finished=False)
 
-    def build(self, steps: Mapping[Table, Callable[[], Receipt]]) -> None:
+    def build(self, steps: Mapping[Table, Callable[[], None]]) -> None:
         """Run the steps side by side, except those that an earlier attempt finished."""
         pending = []
         for table, step in steps.items():
-            receipt = self.warehouse.current(table)
-            if receipt and (receipt.run or 0) >= self._first_attempt:
-                logger.info("%s: kept from run %d", table, receipt.run)
+            if str(table) in self._finished:
+                logger.info("%s: kept from an earlier attempt", table)
                 self.warehouse.attach(table)
             else:
                 pending.append(step)
         side_by_side(self.warehouse.spark, pending)
 
     def finish(self) -> None:
-        self._record(finished=True)
-
-    def _record(self, finished: bool) -> None:
-        self._journal.add(len(self._journal), {**self._entry, "finished": finished})
+        self.warehouse.record("runs", **self._entry, finished=True)

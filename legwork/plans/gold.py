@@ -5,8 +5,9 @@ and removes nothing but exact copies. Removing them is the only shuffle of the l
 eleven key columns alone, and everything else is derived afterwards.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ from legwork.plans.silver import TypedTables, with_delays
 from legwork.session import side_by_side
 from legwork.sources.catalog import Table
 from legwork.sources.frames import observe
-from legwork.sources.warehouse import Receipt, Warehouse
+from legwork.sources.warehouse import Warehouse
 
 # Scope of a leg by its kind of line.
 SCOPES = {"Domestico": ("N", "C"), "Internacional": ("I", "G")}
@@ -124,6 +125,30 @@ WIDE_COLUMNS = (
 )
 
 
+class WideSources(NamedTuple):
+    """A state of the fact and the dimension. Each batch of the wide table is named after one."""
+
+    fact_edition: int
+    fact_batches: int
+    dimension_edition: int
+
+    @classmethod
+    def now(cls, warehouse: Warehouse) -> "WideSources":
+        fact, dimension = tables.FLIGHT_FACT, tables.AIRPORT_DIMENSION
+        batches = len(warehouse.batches(fact))
+        return cls(warehouse.edition(fact), batches, warehouse.edition(dimension))
+
+    @classmethod
+    def used(cls, warehouse: Warehouse) -> "WideSources | None":
+        """The state that the stored wide table shows."""
+        batches = warehouse.batches(tables.WIDE_TABLE)
+        return cls(*map(int, batches[-1].split(".")[1:])) if batches else None
+
+    @property
+    def batch(self) -> str:
+        return ".".join(["from", *map(str, self)])
+
+
 def leg_keys(raw: DataFrame) -> DataFrame:
     """The key columns of raw rows, with the times parsed."""
     return lenient_timestamps(raw.select(*LEG_KEY), TIMES)
@@ -252,11 +277,11 @@ def flight_wide_table(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return _label_routes(resolved).select(*WIDE_COLUMNS, PROCESSED_AT)
 
 
-def publish_dimension(warehouse: Warehouse, flights: DataFrame, airports: DataFrame) -> Receipt:
+def publish_dimension(warehouse: Warehouse, flights: DataFrame, airports: DataFrame) -> None:
     """Replace the airport dimension."""
     dimension = audit_columns(airport_dimension(flights, airports), PROCESSED_AT)
     sources = [tables.SILVER_FLIGHTS, tables.SILVER_AIRPORTS]
-    return warehouse.full_refresh(tables.AIRPORT_DIMENSION, dimension, sources)
+    warehouse.full_refresh(tables.AIRPORT_DIMENSION, dimension, sources)
 
 
 def publish_fact(
@@ -265,7 +290,7 @@ def publish_fact(
     carriers: DataFrame,
     codes: DataFrame,
     threshold: int = ON_TIME_MINUTES,
-) -> Receipt:
+) -> None:
     """Replace the fact, provided that it has the input's rows less the duplicates."""
     fact, observation = observe(
         flight_fact(flights, carriers, codes, threshold), duplicates=F.sum(F.col(COPIES) - 1)
@@ -275,21 +300,36 @@ def publish_fact(
     draft, input_rows = side_by_side(warehouse.spark, [write, flights.count])
     draft.expect_rows(input_rows - (observation.get["duplicates"] or 0))
     sources = [tables.SILVER_FLIGHTS, tables.SILVER_CARRIERS, tables.SILVER_CODES]
-    return warehouse.replace(draft, sources)
+    warehouse.replace(draft, sources)
+
+
+def publish_wide_table(warehouse: Warehouse, months: Collection[str] | None = None) -> None:
+    """Replace the wide table, or some months of it, from the stored fact and dimension.
+
+    Nothing is published unless the whole table then has as many rows as the fact.
+    """
+    table, sources = tables.WIDE_TABLE, [tables.FLIGHT_FACT, tables.AIRPORT_DIMENSION]
+    batch = WideSources.now(warehouse).batch
+    fact = warehouse.read(tables.FLIGHT_FACT, partitions=months)
+    rows = flight_wide_table(fact, warehouse.read(tables.AIRPORT_DIMENSION))
 
+    def rows_needed() -> int:
+        if months is None:
+            return fact.count()
+        kept = warehouse.read(table, partitions=warehouse.partitions(table) - set(months))
+        return warehouse.read(tables.FLIGHT_FACT).count() - kept.count()
 
-def publish_wide_table(warehouse: Warehouse) -> Receipt:
-    """Replace the wide table from the stored fact and dimension, provided that no row changes."""
-    sources = [tables.FLIGHT_FACT, tables.AIRPORT_DIMENSION]
-    fact, dimension = map(warehouse.read, sources)
-    write = partial(warehouse.write, tables.WIDE_TABLE, flight_wide_table(fact, dimension))
-    draft, fact_count = side_by_side(warehouse.spark, [write, fact.count])
-    return warehouse.replace(draft.expect_rows(fact_count), sources)
+    write = partial(warehouse.write, table, rows)
+    draft, needed = side_by_side(warehouse.spark, [write, rows_needed])
+    if months is None:
+        warehouse.replace(draft.expect_rows(needed), sources, batch)
+    else:
+        warehouse.append(draft.expect_rows(needed), sources, batch, rewriting=months)
 
 
 def star_steps(
     warehouse: Warehouse, typed: TypedTables, threshold: int = ON_TIME_MINUTES
-) -> dict[Table, Callable[[], Receipt]]:
+) -> dict[Table, Callable[[], None]]:
     """The independent builds of the dimension and the fact."""
     return {
         tables.AIRPORT_DIMENSION: partial(

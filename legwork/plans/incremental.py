@@ -1,73 +1,168 @@
-"""Updating stored gold tables without rebuilding them."""
+"""Updating the stored fact, dimension and wide table without rebuilding them.
 
-from collections.abc import Callable
+The fact and the wide table are stored by month. A leg's month follows from its key, so all work on
+some legs reads and writes their months only.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.delays import ON_TIME_MINUTES
-from legwork.functions.times import month_label
-from legwork.operators.changes import SIGN, compare_by_key, new_rows, upsert
+from legwork.functions.delays import ON_TIME_MINUTES, on_time
+from legwork.functions.times import month_start
+from legwork.operators.changes import SIGN, compare_by_key, upsert
 from legwork.operators.columns import audit_columns, lenient_timestamps
-from legwork.operators.sets import key_universe, union_all
-from legwork.plans import tables
-from legwork.plans.gold import AIRPORT_KEY, airport_dimension, fact_rows
+from legwork.operators.joins import join_lookup
+from legwork.operators.sets import key_universe
+from legwork.plans import gold, tables
+from legwork.plans.gold import AIRPORT_KEY, WideSources
 from legwork.plans.loads import Deliveries
-from legwork.plans.schema import AIRPORTS, COPIES, LEG_KEY, PROCESSED_AT, TIMES
+from legwork.plans.schema import AIRPORTS, COPIES, LEG_KEY, MONTH, PROCESSED_AT, TIMES, VERSION
+from legwork.plans.tables import (
+    AIRPORT_DIMENSION,
+    FLIGHT_FACT,
+    LEG_COPIES,
+    MERGED_LOADS,
+    WIDE_TABLE,
+)
+from legwork.session import side_by_side
 from legwork.sources.catalog import Table
 from legwork.sources.frames import Materialized, materialize
-from legwork.sources.warehouse import Step, Warehouse
+from legwork.sources.warehouse import Warehouse, partition_label
+
+LEG_ID = ["_id_1", "_id_2"]
 
-_HASHES_BROADCAST = 1_000_000
-_MERGE_JOB = "merge_loads"
 _FACT_SOURCES = (tables.DELIVERED_LEGS, tables.SILVER_CARRIERS, tables.SILVER_CODES)
+_NAMES = ("nome_companhia", "cadastro_companhia", "descricao_di", "descricao_tipo_linha")
 
 
-def month_partition(column: str = "partida_prevista") -> Column:
-    """The partition of a leg. It follows from the leg's key, so all its copies share it."""
-    return F.coalesce(month_label(F.col(column)), F.lit("unscheduled"))
+@dataclass(frozen=True)
+class FactLabels:
+    """All that a fact row depends on besides its leg's key."""
 
+    carriers: DataFrame
+    codes: DataFrame
+    threshold: int = ON_TIME_MINUTES
 
-def unseen_legs(warehouse: Warehouse, table: Table, flights: DataFrame) -> DataFrame:
-    """The keys of those typed legs that a table, partitioned by month, does not hold yet.
+    def fact_rows(self, legs: DataFrame) -> DataFrame:
+        """The stamped fact rows of distinct legs."""
+        rows = gold.fact_rows(legs.select(*LEG_KEY), self.carriers, self.codes, self.threshold)
+        return audit_columns(rows, PROCESSED_AT)
 
-    A copy lies in the same month as its original, so only the months that the legs touch are read.
-    """
-    keys = flights.select(*LEG_KEY)
-    if not warehouse.current(table):
-        return keys.distinct()
-    arrived = materialize(
-        keys.select(_key_hash(), month_partition().alias("month")), months=F.collect_set("month")
-    )
-    stored = warehouse.read(table, partitions=arrived.metrics["months"]).select(*LEG_KEY)
-    candidates, _ = _split_by_hash(stored, arrived)
-    return new_rows(keys, candidates)
+    def digest(self) -> str:
+        entries = [
+            self.carriers.select("icao", "razao_social", "situacao", "origem_cadastro"),
+            self.codes.select("dominio", "codigo", "descricao"),
+        ]
+        carriers, codes = (rows.select(F.to_json(F.struct("*")).alias("entry")) for rows in entries)
+        hashed = carriers.union(codes).agg(F.sum(F.xxhash64("entry").cast("decimal(20)")))
+        return f"{self.threshold}:{hashed.first()[0]}"
+
+
+def leg_id() -> list[Column]:
+    """A 128-bit hash of a leg's key, so that matching legs shuffles two numbers, not the key."""
+    # `xxhash64` passes over NULLs, so where they stand is hashed as well.
+    parts = [*LEG_KEY, *map(F.isnull, LEG_KEY)]
+    return [F.xxhash64(F.lit(name), *parts).alias(name) for name in LEG_ID]
 
 
-def merge_loads_into_fact(
+def leg_month() -> Column:
+    return month_start(F.col("partida_prevista")).alias(MONTH)
+
+
+def unseen_legs(warehouse: Warehouse, table: Table, flights: DataFrame) -> DataFrame:
+    """The distinct keys of those typed legs that a table, stored by month, does not hold yet."""
+    keys = flights.select(*LEG_KEY).distinct()
+    if not warehouse.has(table):
+        return keys
+    arrived = materialize(keys.select("*", *leg_id(), leg_month()), **_span(F.lit(True)))
+    return _not_stored(warehouse, table, arrived.rows, arrived).select(*LEG_KEY)
+
+
+def merge_loads(
     warehouse: Warehouse,
     deliveries: Deliveries,
-    carriers: DataFrame,
-    codes: DataFrame,
-    threshold: int = ON_TIME_MINUTES,
+    labels: FactLabels,
+    airports: DataFrame | None = None,
 ) -> None:
     """Bring the stored fact up to the latest load, one load at a time, as a rebuild would.
 
-    The fact counts the raw rows behind each leg in `_copias`. A load adds and withdraws copies,
-    and a leg leaves with its last one, whichever files held them. New legs are appended; a month is
-    rewritten only if one of its stored legs changes. Loads already merged are skipped, so this can
-    be repeated after a stop.
+    A narrow side table counts the raw rows behind each leg. A load adds and withdraws copies, and a
+    leg leaves with its last one, whichever files held them. New legs are appended; a month is
+    rewritten only if it loses one. Given `airports`, the dimension and the wide table follow at
+    every load. Loads already merged are skipped, so this can be repeated after a stop.
     """
-    table = tables.FLIGHT_FACT
-    derive = partial(fact_rows, carriers=carriers, codes=codes, threshold=threshold)
+    # A fact that was rebuilt by other means has lost what was merged into it.
+    done = warehouse.batches(MERGED_LOADS)
+    resumes = done and done[-1] in warehouse.batches(FLIGHT_FACT)
+    merged = int(done[-1].removeprefix("load.")) if resumes else None
+    if resumes:
+        relabel_fact(warehouse, labels)
+        if airports is not None:
+            follow_fact(warehouse, airports)
     for version in deliveries.versions or [0]:
-        step, merged = Step(_MERGE_JOB, version), warehouse.last_step(table, _MERGE_JOB)
-        if merged is None:
-            fact = derive(_net_change(deliveries.changes(None, version)))
-            warehouse.replace(warehouse.write(table, fact, month_partition()), _FACT_SOURCES, step)
-        elif version > merged:
-            _merge(warehouse, _net_change(deliveries.changes(merged, version)), derive, step)
+        if merged is not None and version <= merged:
+            continue
+        publish = warehouse.replace if merged is None else warehouse.append
+        apply = _first_load if merged is None else _later_load
+        effect = apply(warehouse, _net_change(deliveries.changes(merged, version)), labels, version)
+        if airports is not None:
+            follow_fact(warehouse, airports)
+        noted = warehouse.write(MERGED_LOADS, effect.withColumn(VERSION, F.lit(version)))
+        publish(noted, [FLIGHT_FACT], f"load.{version}")
+        merged = version
+
+
+def relabel_fact(warehouse: Warehouse, labels: FactLabels) -> None:
+    """Derive again the months in which a stored name or punctuality flag is out of date."""
+    recorded = warehouse.records("fact_labels", "edition int, digest string")
+    last = recorded.orderBy(F.desc("written_at")).first()
+    if last and (last.edition, last.digest) == (warehouse.edition(FLIGHT_FACT), labels.digest()):
+        return
+    judged = F.lit(True)
+    for end in ("partida", "chegada"):
+        flag = on_time(F.col(f"atraso_{end}_min"), labels.threshold)
+        judged &= flag.eqNullSafe(F.col(f"{end}_pontual"))
+    stored = warehouse.read(FLIGHT_FACT).select(
+        MONTH,
+        "icao_empresa",
+        "codigo_di",
+        "codigo_tipo_linha",
+        F.array(*_NAMES).alias("names"),
+        judged.alias("judged"),
+    )
+    named = gold.name_carriers(stored.distinct(), labels.carriers)
+    named = gold.name_operations(named, labels.codes)
+    stale = ~F.col("judged") | (F.col("names") != F.array(*_NAMES))
+    if months := named.agg(_months(stale)).first()[0]:
+        old = warehouse.read(FLIGHT_FACT, partitions=months)
+        draft = warehouse.write(FLIGHT_FACT, labels.fact_rows(old)).expect_rows(old.count())
+        warehouse.append(draft, [FLIGHT_FACT, *_FACT_SOURCES[1:]], rewriting=months)
+    _record_labels(warehouse, labels)
+
+
+def follow_fact(warehouse: Warehouse, airports: DataFrame) -> None:
+    """Bring the dimension and then the wide table in step with whatever happened to the fact."""
+    months = _months_behind(warehouse, WideSources.used(warehouse))
+    changed = warehouse.read(FLIGHT_FACT, partitions=months)
+    if months is None:
+        gold.publish_dimension(warehouse, changed, airports)
+        gold.publish_wide_table(warehouse)
+    else:
+        upsert_airport_dimension(warehouse, changed, airports)
+
+
+def refresh_wide_table(warehouse: Warehouse) -> None:
+    """Rewrite the months whose legs changed in the fact, or whose airports did in the dimension."""
+    used = WideSources.used(warehouse)
+    months = _months_behind(warehouse, used)
+    if months is not None and used.dimension_edition != warehouse.edition(AIRPORT_DIMENSION):
+        months |= _months_of_changed_airports(warehouse, used.dimension_edition)
+    if months is None or months:
+        gold.publish_wide_table(warehouse, months)
 
 
 def upsert_airport_dimension(
@@ -75,16 +170,18 @@ def upsert_airport_dimension(
 ) -> DataFrame:
     """Add the airports of new legs to the stored dimension and describe all by a new registry.
 
-    No row is deleted, and unchanged rows keep their stamp. Returns the stored dimension with a
-    `change_type`: 'inserted', 'updated' or 'unchanged'.
+    No row is deleted, and unchanged rows keep their stamp. A stored wide table follows. Returns the
+    stored dimension with a `change_type`: 'inserted', 'updated' or 'unchanged'.
     """
-    table = tables.AIRPORT_DIMENSION
+    table = AIRPORT_DIMENSION
     before = warehouse.read(table)
-    attributes = [name for name in before.columns if name not in (AIRPORT_KEY, PROCESSED_AT)]
+    attributes = _attributes(before)
     codes = key_universe(new_flights, AIRPORTS, AIRPORT_KEY).union(before.select(AIRPORT_KEY))
-    incoming = audit_columns(airport_dimension(codes, airports, (AIRPORT_KEY,)), PROCESSED_AT)
+    incoming = audit_columns(gold.airport_dimension(codes, airports, (AIRPORT_KEY,)), PROCESSED_AT)
     sources = [table, tables.SILVER_FLIGHTS, tables.SILVER_AIRPORTS]
     warehouse.full_refresh(table, upsert(before, incoming, AIRPORT_KEY, attributes), sources)
+    if warehouse.has(WIDE_TABLE):
+        refresh_wide_table(warehouse)
     return (
         compare_by_key(before, warehouse.read(table), AIRPORT_KEY, attributes)
         .select("new.*", "change_type")
@@ -92,54 +189,126 @@ def upsert_airport_dimension(
     )
 
 
+def with_last_change(warehouse: Warehouse, legs: DataFrame) -> DataFrame:
+    """Add `refreshed_in`: the last merged load that changed which legs the row's month has."""
+    last = warehouse.read(MERGED_LOADS).groupBy(_month_label().alias("_month"))
+    changes = last.agg(F.max(VERSION).alias("refreshed_in"))
+    labelled = legs.withColumn("_month", _month_label())
+    return join_lookup(labelled, changes, ["_month"]).drop("_month")
+
+
 def _net_change(changes: DataFrame) -> DataFrame:
-    """Stamped legs with the copies that they gain or lose; those sent again unchanged drop out."""
+    """Legs with the copies that they gain or lose; those sent again unchanged drop out."""
     typed = lenient_timestamps(changes.select(*LEG_KEY, SIGN), TIMES)
     net = typed.groupBy(*LEG_KEY).agg(F.sum(SIGN).alias(COPIES)).where(F.col(COPIES) != 0)
-    return audit_columns(net, PROCESSED_AT)
+    return net.select("*", *leg_id(), leg_month())
 
 
-def _merge(
-    warehouse: Warehouse, change: DataFrame, derive: Callable[[DataFrame], DataFrame], step: Step
-) -> None:
-    """Add a net change to the stored legs."""
-    table = tables.FLIGHT_FACT
-    changed = materialize(change.select("*", _key_hash()), months=F.collect_set(month_partition()))
-    rewritten = _months_holding(warehouse, table, changed)
-    candidates, rows = _split_by_hash(warehouse.read(table, partitions=rewritten), changed)
-    if changed.count:
-        survivors = (
-            union_all(part.select(*change.columns) for part in (candidates, changed.rows))
-            .groupBy(*LEG_KEY)
-            .agg(F.sum(COPIES).alias(COPIES), F.min(PROCESSED_AT).alias(PROCESSED_AT))
-            .where(F.col(COPIES) > 0)
-        )
-        rows = rows.unionByName(derive(survivors))
-    draft = warehouse.write(table, rows, month_partition())
-    warehouse.replace_partitions(draft, rewritten, _FACT_SOURCES, step)
-
-
-def _key_hash() -> Column:
-    return F.xxhash64(*LEG_KEY).alias("_hash")
-
-
-def _months_holding(warehouse: Warehouse, table: Table, incoming: Materialized) -> list[str]:
-    """The months in which the table may already hold one of the incoming legs."""
-    if not incoming.count:
-        return []
-    stored = warehouse.read(table, partitions=incoming.metrics["months"])
-    hashes = stored.select(_key_hash(), month_partition().alias("month"))
-    months = hashes.join(incoming.rows, "_hash", "semi").agg(F.collect_set("month"))
-    return months.first()[0]
-
-
-def _split_by_hash(stored: DataFrame, incoming: Materialized) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that may be one of the incoming legs, and those that cannot.
-
-    While the incoming legs are few, their hashes are broadcast, so the rest is never shuffled.
-    Beyond that, every stored row counts as a candidate.
-    """
-    if incoming.count > _HASHES_BROADCAST:
-        return stored, stored.where(F.lit(False))
-    hashes, same = F.broadcast(incoming.rows.select("_hash")), _key_hash() == F.col("_hash")
-    return stored.join(hashes, same, "semi"), stored.join(hashes, same, "anti")
+def _first_load(
+    warehouse: Warehouse, legs: DataFrame, labels: FactLabels, version: int
+) -> DataFrame:
+    legs = materialize(legs).rows
+    writes = {LEG_COPIES: _copy_counts(legs, version), FLIGHT_FACT: labels.fact_rows(legs)}
+    steps = [partial(warehouse.write, table, rows) for table, rows in writes.items()]
+    for draft in side_by_side(warehouse.spark, steps):
+        warehouse.replace(draft, _FACT_SOURCES, f"load.{version}")
+    _record_labels(warehouse, labels)
+    return _effect(legs)
+
+
+def _later_load(
+    warehouse: Warehouse, net: DataFrame, labels: FactLabels, version: int
+) -> DataFrame:
+    change = materialize(net, months=_months(F.lit(True)))
+    held = (
+        warehouse.read(LEG_COPIES, partitions=change.metrics["months"])
+        .where(F.col(VERSION) < version)
+        .groupBy(*LEG_ID)
+        .agg(F.sum(COPIES).alias("held"))
+    )
+    before, added = F.coalesce("held", F.lit(0)), F.col(COPIES) > 0
+    turned = materialize(
+        change.rows.join(held, LEG_ID, "left").where((before == 0) | (before == -F.col(COPIES))),
+        losing=_months(~added),
+        **_span(added),
+    )
+    losing = turned.metrics["losing"]
+    stored = warehouse.read(FLIGHT_FACT, partitions=losing)
+    gone = turned.rows.where(~added).select(*LEG_ID)
+    kept = stored.select("*", *leg_id()).join(gone, LEG_ID, "anti").drop(*LEG_ID)
+    new = _not_stored(warehouse, FLIGHT_FACT, turned.rows.where(added), turned)
+    counts, fact = side_by_side(
+        warehouse.spark,
+        [
+            partial(warehouse.write, LEG_COPIES, _copy_counts(change.rows, version)),
+            partial(warehouse.write, FLIGHT_FACT, kept.unionByName(labels.fact_rows(new))),
+        ],
+    )
+    warehouse.append(counts, _FACT_SOURCES[:1], f"load.{version}")
+    warehouse.append(fact, _FACT_SOURCES, f"load.{version}", rewriting=losing)
+    return _effect(turned.rows)
+
+
+def _copy_counts(change: DataFrame, version: int) -> DataFrame:
+    return change.select(*LEG_ID, COPIES, F.lit(version).alias(VERSION), MONTH)
+
+
+def _effect(turned: DataFrame) -> DataFrame:
+    added = F.col(COPIES) > 0
+    return turned.groupBy(MONTH).agg(
+        F.count_if(added).alias("legs_added"), F.count_if(~added).alias("legs_removed")
+    )
+
+
+def _record_labels(warehouse: Warehouse, labels: FactLabels) -> None:
+    warehouse.record("fact_labels", edition=warehouse.edition(FLIGHT_FACT), digest=labels.digest())
+
+
+def _month_label() -> Column:
+    return partition_label(F.col(MONTH).cast("date"))
+
+
+def _day() -> Column:
+    return F.unix_date(F.col("partida_prevista").cast("date"))
+
+
+def _months(which: Column) -> Column:
+    return F.collect_set(F.when(which, _month_label()))
+
+
+def _span(which: Column) -> dict[str, Column]:
+    """Aggregates for the months and days on which some legs are scheduled."""
+    return {"months": _months(which), "days": F.collect_set(F.when(which, _day()))}
+
+
+def _not_stored(
+    warehouse: Warehouse, table: Table, legs: DataFrame, span: Materialized
+) -> DataFrame:
+    """The legs that a table lacks. Only the ids of its legs on the same days reach the join."""
+    days = ", ".join(map(str, span.metrics["days"])) or "NULL"
+    stored = warehouse.read(table, partitions=span.metrics["months"]).withColumn("day", _day())
+    same_days = stored.where(f"day IS NULL OR day IN ({days})")
+    return legs.join(same_days.select(*leg_id()), LEG_ID, "anti")
+
+
+def _months_behind(warehouse: Warehouse, used: WideSources | None) -> set[str] | None:
+    """The fact's months written since the wide table was; None if all of it has to be built."""
+    if used is None or used.fact_edition != warehouse.edition(FLIGHT_FACT):
+        return None
+    return warehouse.partitions(FLIGHT_FACT, skip_batches=used.fact_batches)
+
+
+def _months_of_changed_airports(warehouse: Warehouse, edition: int) -> set[str]:
+    old, new = warehouse.read(AIRPORT_DIMENSION, edition), warehouse.read(AIRPORT_DIMENSION)
+    compared = compare_by_key(old, new, AIRPORT_KEY, _attributes(old))
+    changed = compared.where(F.col("change_type").isin("changed", "removed")).select(AIRPORT_KEY)
+    if changed.isEmpty():
+        return set()
+    airport = F.explode(F.array(*AIRPORTS)).alias(AIRPORT_KEY)
+    ends = warehouse.read(FLIGHT_FACT).select(MONTH, airport)
+    used = ends.distinct().join(changed, AIRPORT_KEY, "semi")
+    return set(used.agg(_months(F.lit(True))).first()[0])
+
+
+def _attributes(dimension: DataFrame) -> Collection[str]:
+    return [name for name in dimension.columns if name not in (AIRPORT_KEY, PROCESSED_AT)]

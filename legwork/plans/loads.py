@@ -5,21 +5,24 @@ rows of all loads, each with its load's number in `versao`. The table as of a lo
 the rows of that file's highest version up to it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions.times import utc_now, wall_clock
 from legwork.operators.changes import SIGN, row_differences
 from legwork.operators.dedupe import dedupe_exact
 from legwork.operators.joins import join_lookup
 from legwork.operators.sets import one_row_each
 from legwork.plans.schema import FILE, INGESTED_AT, SOURCE_COLUMNS, VERSION
-from legwork.plans.tables import CURRENT_LEGS, DELIVERED_LEGS, FILES_IN_FORCE
+from legwork.plans.tables import CURRENT_LEGS, DELIVERED_LEGS, FILES_IN_FORCE, LOAD_HISTORY
 from legwork.sources.catalog import expose_query
-from legwork.sources.frames import materialize
-from legwork.sources.warehouse import Receipt, Warehouse
+from legwork.sources.frames import materialize, seed_table
+from legwork.sources.warehouse import Warehouse
 
-# Up to this many file names are also handed to the scan, which then skips other files' row groups.
-_NAMES_PUSHED_DOWN = 200
+_LOAD, _ROLLBACK = "REPLACE FILES", "ROLLBACK"
+_HISTORY = """
+    versao int, carregado_em timestamp_ntz, operacao string, arquivos_recebidos bigint,
+    linhas_recebidas bigint, linhas_na_tabela bigint, edicao int"""
 
 
 def as_deliveries(first_load: DataFrame, reloads: DataFrame) -> DataFrame:
@@ -56,9 +59,9 @@ class Deliveries:
         return differences.withColumnsRenamed({"before": "linhas_antes", "after": "linhas_depois"})
 
     def _narrow_to_files_delivered(self, rows: DataFrame, before: int, after: int) -> DataFrame:
+        """The range of their names goes to the scan, which then skips other files' row groups."""
         delivered = self._index.where(F.col(VERSION).between(before + 1, after))
-        names = [row[FILE] for row in delivered.take(_NAMES_PUSHED_DOWN + 1)]
-        return rows.where(F.col(FILE).isin(names)) if len(names) <= _NAMES_PUSHED_DOWN else rows
+        return rows.where(F.col(FILE).between(*delivered.agg(F.min(FILE), F.max(FILE)).first()))
 
 
 class VersionedLegs:
@@ -66,7 +69,7 @@ class VersionedLegs:
 
     Delivered rows are stored once and never rewritten. Applying a load or rolling one back only
     replaces the small table that says which version of each file is in force, so readers see a
-    file's old rows or its new ones, never a mix.
+    file's old rows or its new ones, never a mix. The load history names each edition of it.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -78,53 +81,41 @@ class VersionedLegs:
         Loads already applied are skipped, so after a stop this can simply be called again.
         """
         stored = self._store(deliveries)
-        applied = {receipt.metrics[VERSION] for receipt in self._load_receipts()}
-        for version in sorted(stored - applied):
+        for version in sorted(stored - self._editions().keys()):
             self._put_in_force(version)
         if stored:
             self._expose_current(deliveries.columns)
 
     def current(self) -> DataFrame:
         """The rows in force now."""
-        return self._rows(self._warehouse.current(FILES_IN_FORCE))
+        return self._rows(self._warehouse.edition(FILES_IN_FORCE))
 
     def snapshot_as_of(self, version: int) -> DataFrame:
         """The rows that were in force after a load, whatever has happened since."""
-        return self._rows(self._receipt_as_of(version))
+        editions = self._editions()
+        return self._rows(editions.get(max((n for n in editions if n <= version), default=None)))
 
     def roll_back(self, version: int) -> None:
         """Make the state after a load current again. The history keeps the undone loads."""
-        receipt = self._receipt_as_of(version)
-        if receipt:
-            self._warehouse.restore(FILES_IN_FORCE, receipt.version)
-        elif self._load_receipts():
+        editions = self._editions()
+        if earlier := [load for load in editions if load <= version]:
+            files = self._warehouse.read(FILES_IN_FORCE, editions[max(earlier)])
+            self._switch_to(files, max(earlier), _ROLLBACK)
+        elif editions:
             raise LookupError(f"No load up to version {version} has been applied.")
 
     def load_history(self) -> DataFrame:
         """One row per load or rollback, in order: what it delivered and what the table held."""
-        is_load = F.col("operation") != "restore"
-
-        def received(metric: str) -> Column:
-            return F.when(is_load, F.col("metrics")[metric].cast("bigint")).otherwise(0)
-
-        loaded_at = F.when(is_load, F.col("metrics.loaded_at").cast("timestamp_ntz"))
-        return self._warehouse.history(FILES_IN_FORCE).select(
-            F.col("metrics")[VERSION].cast("int").alias(VERSION),
-            loaded_at.otherwise(F.col("written_at")).alias("carregado_em"),
-            F.when(is_load, "REPLACE FILES").otherwise("ROLLBACK").alias("operacao"),
-            received("files").alias("arquivos_recebidos"),
-            received("delivered_rows").alias("linhas_recebidas"),
-            F.col("metrics.table_rows").cast("bigint").alias("linhas_na_tabela"),
-        )
+        return self._history().orderBy("edicao").drop("edicao")
 
     def _store(self, deliveries: DataFrame) -> set[int]:
-        receipt = self._warehouse.current(DELIVERED_LEGS)
-        known = [int(version) for version in receipt.partitions] if receipt else []
-        new = deliveries.where(~F.col(VERSION).isin(known))
-        draft = self._warehouse.write(DELIVERED_LEGS, new, partition=F.col(VERSION))
-        if draft.rows or not receipt:
-            receipt = self._warehouse.append(draft)
-        return {int(version) for version in receipt.partitions}
+        warehouse = self._warehouse
+        known = warehouse.partitions(DELIVERED_LEGS) if warehouse.has(DELIVERED_LEGS) else ()
+        new = deliveries.where(~F.col(VERSION).isin(*map(int, known)))
+        draft = warehouse.write(DELIVERED_LEGS, new)
+        if draft.rows or not known:
+            warehouse.append(draft)
+        return set(map(int, warehouse.partitions(DELIVERED_LEGS)))
 
     def _put_in_force(self, version: int) -> None:
         warehouse = self._warehouse
@@ -133,21 +124,26 @@ class VersionedLegs:
             .groupBy(FILE, VERSION)
             .agg(F.count("*").alias("linhas"), F.min(INGESTED_AT).alias("carregado_em"))
         )
-        if warehouse.current(FILES_IN_FORCE):
+        if warehouse.has(FILES_IN_FORCE):
             both = files.unionByName(warehouse.read(FILES_IN_FORCE))
             files = dedupe_exact(both, [FILE], [-F.col(VERSION)])
-        delivered = F.col(VERSION) == version
-        draft = warehouse.write(
-            FILES_IN_FORCE,
-            files,
-            versao=F.lit(version),
-            loaded_at=F.min(F.when(delivered, F.col("carregado_em"))).cast("string"),
-            files=F.count_if(delivered),
-            delivered_rows=F.sum(F.when(delivered, F.col("linhas")).otherwise(0)),
-            table_rows=F.sum("linhas"),
-            versions_in_force=F.collect_set(VERSION),
+        self._switch_to(files, version, _LOAD)
+
+    def _switch_to(self, files: DataFrame, version: int, operation: str) -> None:
+        warehouse = self._warehouse
+        warehouse.full_refresh(FILES_IN_FORCE, files, [DELIVERED_LEGS])
+        delivered = (F.col(VERSION) == version) & F.lit(operation == _LOAD)
+        loaded_at = F.min(F.when(delivered, F.col("carregado_em")))
+        entry = warehouse.read(FILES_IN_FORCE).agg(
+            F.lit(version).alias(VERSION),
+            F.coalesce(loaded_at, wall_clock(utc_now())).alias("carregado_em"),
+            F.lit(operation).alias("operacao"),
+            F.count_if(delivered).alias("arquivos_recebidos"),
+            F.sum(F.when(delivered, F.col("linhas")).otherwise(0)).alias("linhas_recebidas"),
+            F.sum("linhas").alias("linhas_na_tabela"),
+            F.lit(warehouse.edition(FILES_IN_FORCE)).alias("edicao"),
         )
-        warehouse.replace(draft, [DELIVERED_LEGS])
+        warehouse.append(warehouse.write(LOAD_HISTORY, entry), [FILES_IN_FORCE])
 
     def _expose_current(self, columns: list[str]) -> None:
         for table in (DELIVERED_LEGS, FILES_IN_FORCE):
@@ -160,18 +156,20 @@ class VersionedLegs:
             f" LEFT SEMI JOIN {FILES_IN_FORCE.identifier} USING ({FILE}, {VERSION})",
         )
 
-    def _load_receipts(self) -> list[Receipt]:
-        receipts = self._warehouse.receipts(FILES_IN_FORCE)
-        return [receipt for receipt in receipts if receipt.operation != "restore"]
+    def _history(self) -> DataFrame:
+        if not self._warehouse.has(LOAD_HISTORY):
+            return seed_table(self._warehouse.spark, [], _HISTORY)
+        return self._warehouse.read(LOAD_HISTORY)
 
-    def _receipt_as_of(self, version: int) -> Receipt | None:
-        earlier = [each for each in self._load_receipts() if each.metrics[VERSION] <= version]
-        return max(earlier, key=lambda receipt: receipt.metrics[VERSION], default=None)
+    def _editions(self) -> dict[int, int]:
+        """For each applied load, the edition of the files in force that it made."""
+        loads = self._history().where(F.col("operacao") == _LOAD)
+        return dict(loads.select(VERSION, "edicao").collect())
 
-    def _rows(self, receipt: Receipt | None) -> DataFrame:
-        if receipt is None:
+    def _rows(self, edition: int | None) -> DataFrame:
+        if edition is None:
             return self._warehouse.read(DELIVERED_LEGS, partitions=[])
-        loads = [str(version) for version in receipt.metrics["versions_in_force"]]
+        files = self._warehouse.read(FILES_IN_FORCE, edition).select(FILE, VERSION)
+        loads = files.agg(F.collect_set(F.col(VERSION).cast("string"))).first()[0]
         delivered = self._warehouse.read(DELIVERED_LEGS, partitions=loads)
-        files = self._warehouse.read(FILES_IN_FORCE, receipt.version).select(FILE, VERSION)
         return join_lookup(delivered, files, [FILE, VERSION], "semi").select(*delivered.columns)

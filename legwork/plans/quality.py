@@ -1,6 +1,7 @@
 """The nine quality rules for legs. They measure and explain; they never remove a row."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from legwork.plans import tables
 from legwork.plans.schema import CANCELLED, PERFORMED, QUARANTINED_AT
 from legwork.session import side_by_side
 from legwork.sources.frames import seed_table
-from legwork.sources.warehouse import Receipt, Warehouse
+from legwork.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -74,16 +75,17 @@ def quarantined_flights(flagged: DataFrame) -> DataFrame:
     return audit_columns(quarantine(flagged, leg_rules(), REASONS), QUARANTINED_AT)
 
 
-def record_metrics(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
-    """Add one run's `rule`, `passed` and `failed` to the metrics table, and read them back."""
-    draft = warehouse.write(tables.RULE_METRICS, audit_columns(metrics, "measured_at"))
-    warehouse.append(draft, QUALITY_SOURCES)
-    return warehouse.read_draft(draft).drop("measured_at")
+def record_metrics(warehouse: Warehouse, metrics: Iterable[tuple[str, int, int]]) -> DataFrame:
+    """Add one run's `rule`, `passed` and `failed` to the metrics table, and return them."""
+    rows = seed_table(warehouse.spark, metrics, "rule string, passed bigint, failed bigint")
+    stamped = audit_columns(rows.coalesce(1), "measured_at")
+    warehouse.append(warehouse.write(tables.RULE_METRICS, stamped), QUALITY_SOURCES)
+    return rows
 
 
 def publish_quarantine(
     warehouse: Warehouse, flights: DataFrame, airports: DataFrame, carriers: DataFrame
-) -> Receipt:
+) -> None:
     """Flag the typed legs, replace the quarantine and record the metrics of every rule.
 
     All failures end up in the quarantine, so they are counted while it is written.
@@ -92,7 +94,5 @@ def publish_quarantine(
     write = partial(warehouse.write, tables.QUARANTINE, failing, **failure_counts(leg_rules()))
     draft, rows = side_by_side(warehouse.spark, [write, flights.count])
     logger.info("%d of %d legs fail a quality rule: %s", draft.rows, rows, draft.metrics)
-    metrics = [(rule, rows - failed, failed) for rule, failed in draft.metrics.items()]
-    schema = "rule string, passed bigint, failed bigint"
-    record_metrics(warehouse, seed_table(warehouse.spark, metrics, schema).coalesce(1))
-    return warehouse.replace(draft, QUALITY_SOURCES)
+    record_metrics(warehouse, [(rule, rows - n, n) for rule, n in draft.metrics.items()])
+    warehouse.replace(draft, QUALITY_SOURCES)

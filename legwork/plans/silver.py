@@ -34,7 +34,7 @@ from legwork.plans.schema import (
 )
 from legwork.session import side_by_side
 from legwork.sources.catalog import Table, log_inventory
-from legwork.sources.warehouse import Receipt, Warehouse
+from legwork.sources.warehouse import Warehouse
 
 # The airport registry's 'uf' holds a full name, and its coordinates are not decimal degrees.
 _AIRPORT_RENAMES = {
@@ -94,31 +94,31 @@ def silver_airports(raw: DataFrame) -> DataFrame:
     return numeric.withColumnsRenamed(_AIRPORT_RENAMES)
 
 
-def publish_flights(warehouse: Warehouse, raw: DataFrame) -> Receipt:
+def publish_flights(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the typed legs."""
     sources = [tables.BRONZE_FLIGHTS]
-    return _publish(warehouse, tables.SILVER_FLIGHTS, silver_flights(raw), raw, sources)
+    _publish(warehouse, tables.SILVER_FLIGHTS, silver_flights(raw), raw, sources)
 
 
-def publish_carriers(warehouse: Warehouse, national: DataFrame, foreign: DataFrame) -> Receipt:
+def publish_carriers(warehouse: Warehouse, national: DataFrame, foreign: DataFrame) -> None:
     """Replace the united carrier registry."""
     sources = [tables.BRONZE_NATIONAL_CARRIERS, tables.BRONZE_FOREIGN_CARRIERS]
     mirror, raw = silver_carriers(national, foreign), national.unionByName(foreign)
-    return _publish(warehouse, tables.SILVER_CARRIERS, mirror, raw, sources)
+    _publish(warehouse, tables.SILVER_CARRIERS, mirror, raw, sources)
 
 
-def publish_airports(warehouse: Warehouse, raw: DataFrame) -> Receipt:
+def publish_airports(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the mirror of the airport registry."""
     sources = [tables.BRONZE_AIRPORTS]
-    return _publish(warehouse, tables.SILVER_AIRPORTS, silver_airports(raw), raw, sources)
+    _publish(warehouse, tables.SILVER_AIRPORTS, silver_airports(raw), raw, sources)
 
 
-def publish_codes(warehouse: Warehouse, raw: DataFrame) -> Receipt:
+def publish_codes(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the mirror of the code list, which needs no typing."""
-    return _publish(warehouse, tables.SILVER_CODES, raw, raw, [tables.BRONZE_CODES])
+    _publish(warehouse, tables.SILVER_CODES, raw, raw, [tables.BRONZE_CODES])
 
 
-def mirror_steps(warehouse: Warehouse, raw: RawTables) -> dict[Table, Callable[[], Receipt]]:
+def mirror_steps(warehouse: Warehouse, raw: RawTables) -> dict[Table, Callable[[], None]]:
     """The independent builds of the four mirrors."""
     carriers = (raw.national_carriers, raw.foreign_carriers)
     return {
@@ -150,8 +150,8 @@ def reconcile_layer(raw: RawTables, typed: TypedTables) -> DataFrame:
 
 def _publish(
     warehouse: Warehouse, table: Table, mirror: DataFrame, raw: DataFrame, sources: Sequence[Table]
-) -> Receipt:
+) -> None:
     """Stamp and write a mirror, and publish it only if it has as many rows as its source."""
     write = partial(warehouse.write, table, audit_columns(mirror, TRANSFORMED_AT))
     draft, raw_rows = side_by_side(warehouse.spark, [write, raw.count])
-    return warehouse.replace(draft.expect_rows(raw_rows), sources)
+    warehouse.replace(draft.expect_rows(raw_rows), sources)

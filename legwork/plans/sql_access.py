@@ -12,7 +12,7 @@ def open_for_sql(warehouse: Warehouse) -> list[Table]:
     What is known about them is offered as the views `catalog_columns`, `catalog_tags`,
     `table_history` and `lineage_log`.
     """
-    published = [table for table in tables.ALL_TABLES if warehouse.current(table)]
+    published = [table for table in tables.ALL_TABLES if warehouse.has(table)]
     if not published:
         raise LookupError(f"No table has been published in {warehouse.root}.")
     for table in published:

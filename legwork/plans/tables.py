@@ -1,5 +1,6 @@
 """The data dictionary: every published table with its comments and tags."""
 
+from legwork.plans.schema import MONTH, VERSION
 from legwork.sources.catalog import Table
 
 
@@ -53,7 +54,10 @@ BRONZE_CODES = Table(
 )
 
 DELIVERED_LEGS = Table(
-    "bronze", "vra_cargas", "Every raw leg of every load, including those replaced since."
+    "bronze",
+    "vra_cargas",
+    "Every raw leg of every load, including those replaced since.",
+    partitioned_by=VERSION,
 )
 FILES_IN_FORCE = Table(
     "bronze", "vra_arquivos", "For each flight file, the load whose copy of it is in force."
@@ -215,6 +219,7 @@ WIDE_TABLE = Table(
         "voo_cancelado": "True for a cancelled leg. The cancellation rate is these over all legs.",
     },
     _tags("gold", consumo="genie", grao="etapa_de_voo", padrao="obt"),
+    partitioned_by=MONTH,
 )
 
 FLIGHT_FACT = Table(
@@ -227,15 +232,26 @@ FLIGHT_FACT = Table(
         "icao_destino": "Destination's ICAO code; joins to dim_aeroporto.icao_aeroporto.",
         "rota": "The two airport codes as 'origin - destination'.",
         "cadastro_companhia": "Registry that names the carrier; null if neither does.",
-        "_copias": "Raw rows that report the leg. It leaves the fact when the last is withdrawn.",
     },
     _tags("gold", consumo="bi", grao="etapa_de_voo", padrao="fato"),
+    partitioned_by=MONTH,
+)
+LEG_COPIES = Table(
+    "gold",
+    "copias_etapa",
+    "The raw rows that each load added to or withdrew from a leg, known by the hash of its key.",
+    partitioned_by=MONTH,
 )
 
 AIRPORT_BOARD = Table(
-    "gold", "painel_aeroporto_dia", "Departures, cancellations and delay per airport and day."
+    "gold",
+    "painel_aeroporto_dia",
+    "Departures, cancellations and delay per airport and day.",
+    partitioned_by=MONTH,
+)
+AIRPORT_BOARD_LEGS = Table(
+    "gold", "painel_etapas", "Keys of the legs that the board has counted.", partitioned_by=MONTH
 )
-AIRPORT_BOARD_LEGS = Table("gold", "painel_etapas", "Keys of the legs that the board has counted.")
 LATE_DEPARTURE_SCORES = Table(
     "gold", "risco_atraso", "Each scored leg's risk of a late departure, and the outcome."
 )
@@ -250,6 +266,8 @@ REFUSED_FILES = Table(
     "audit", "refused_files", "Delivered files that were not loaded, with the headers they lack."
 )
 LOADED_FILES = Table("audit", "loaded_files", "Rows per flight file in the latest full load.")
+LOAD_HISTORY = Table("audit", "load_history", "Every load and rollback of the raw legs.")
+MERGED_LOADS = Table("audit", "merged_loads", "Legs that each load added to or took from a month.")
 RULE_METRICS = Table("audit", "rule_metrics", "Rows passing and failing each rule, in every run.")
 MODEL_METRICS = Table("audit", "model_metrics", "How each saved model did on the legs it scored.")
 FILE_RULE_METRICS = Table(
@@ -259,7 +277,10 @@ FILE_CARRIER_TOTALS = Table(
     "audit", "file_carrier_totals", "Rows per carrier in the latest version of each flight file."
 )
 LINEAGE_EDGES = Table(
-    "audit", "lineage_edges", "Which table or file fed which table, how often, first and last."
+    "audit",
+    "lineage_edges",
+    "Which table or file fed which table, how often, first and last.",
+    partitioned_by="bucket",
 )
 
 REGISTRY_TABLES = (BRONZE_AIRPORTS, BRONZE_NATIONAL_CARRIERS, BRONZE_FOREIGN_CARRIERS, BRONZE_CODES)

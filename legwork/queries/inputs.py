@@ -1,17 +1,17 @@
 """The tables of a data folder, in the forms that the queries start from."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.plans import gold, loads, quality, silver, tables
 from legwork.plans.bronze import RawTables
+from legwork.plans.incremental import FactLabels
 from legwork.sources.datasets import dataset_path, read_dataset
 from legwork.sources.folders import exists, temporary_folder
 from legwork.sources.line_archive import restore_files
 from legwork.sources.warehouse import Warehouse
-from legwork.streaming.inputs import replay
 
 # The input tables that a full run publishes.
 _PUBLISHED = {
@@ -68,6 +68,9 @@ class Inputs:
     def codes(self) -> DataFrame:
         return self.table("operation_codes")
 
+    def fact_labels(self) -> FactLabels:
+        return FactLabels(self.carriers(), self.codes())
+
     def typed_tables(self) -> silver.TypedTables:
         return silver.TypedTables(self.flights(), self.carriers(), self.airports(), self.codes())
 
@@ -80,10 +83,11 @@ class Inputs:
             return self._warehouse.read(tables.FLIGHT_FACT)
         return gold.measured_legs(self.raw_flights())
 
-    def stream(self, name: str, batches: int, *columns: str) -> AbstractContextManager[DataFrame]:
-        """All rows of a table, or some of their columns, as a stream of several batches."""
-        schema = self.table(name).select(*(columns or ["*"])).schema
-        return replay(self._spark, dataset_path(self._data_dir, name), schema, batches)
+    def published_wide_table(self, output_dir: str | None) -> DataFrame:
+        """The wide table of a full run, or else one that is first built in `output_dir`."""
+        if self._warehouse:
+            return self._warehouse.read(tables.WIDE_TABLE)
+        return gold.build_gold(Warehouse(self._spark, output_dir), self.typed_tables())
 
     @contextmanager
     def flight_files(self) -> Iterator[str]:

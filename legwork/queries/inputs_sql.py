@@ -175,42 +175,54 @@ DELIVERED_FLIGHTS = file_rows(
     FLIGHT_HEADERS,
 )
 
+_AIRPORT_HEADERS = {
+    "icao": "Código OACI",
+    "ciad": "CIAD",
+    "nome": "Nome",
+    "municipio": "Município",
+    "uf": "UF",
+    "municipio_servido": "Município Servido",
+    "uf_servido": "UF Servido",
+    "latitude": "Latitude",
+    "longitude": "Longitude",
+    "altitude": "Altitude",
+    "situacao": "Situação",
+}
 # In ISO-8859-1 each byte is the code point of its character.
-DELIVERED_AIRPORTS = file_rows(
-    """SELECT file_name, line_no, array_to_string(list_transform(
+_AIRPORT_LINES = """
+    SELECT file_name, line_no, coalesce(array_to_string(list_transform(
         regexp_extract_all(hex(line_bytes), '..'),
-        lambda byte: chr(('0x' || byte)::int)), '') AS line
-    FROM registry_file_lines WHERE file_name = 'aerodromos.csv'""",
-    "string_split(line, ';')",
-    {
-        "icao": "Código OACI",
-        "ciad": "CIAD",
-        "nome": "Nome",
-        "municipio": "Município",
-        "uf": "UF",
-        "municipio_servido": "Município Servido",
-        "uf_servido": "UF Servido",
-        "latitude": "Latitude",
-        "longitude": "Longitude",
-        "altitude": "Altitude",
-        "situacao": "Situação",
-    },
-)
-
-DELIVERED_CARRIERS = file_rows(
-    """SELECT file_name, line_no, decode(line_bytes) AS line FROM registry_file_lines
-    WHERE file_name IN ('empresas_nacionais.csv', 'empresas_estrangeiras.csv')""",
-    quoted_fields("line", '\\"'),
-    {
-        "icao": "ICAO",
-        "sigla_iata": "Estrangeira",
-        "razao_social": "Razao",
-        "servico": "Servico",
-        "cidade": "Cidade",
-        "uf": "UF",
-        "situacao": "Ativa",
-    },
-)
+        lambda byte: chr(('0x' || byte)::int)), ''), '') AS line
+    FROM registry_file_lines WHERE file_name = 'aerodromos.csv'"""
+_AIRPORT_FIELDS = "string_split(line, ';')"
+DELIVERED_AIRPORTS = file_rows(_AIRPORT_LINES, _AIRPORT_FIELDS, _AIRPORT_HEADERS)
+
+_CARRIER_HEADERS = {
+    "icao": "ICAO",
+    "sigla_iata": "Estrangeira",
+    "razao_social": "Razao",
+    "servico": "Servico",
+    "cidade": "Cidade",
+    "uf": "UF",
+    "situacao": "Ativa",
+}
+_CARRIER_LINES = """
+    SELECT file_name, line_no, decode(line_bytes) AS line FROM registry_file_lines
+    WHERE file_name IN ('empresas_nacionais.csv', 'empresas_estrangeiras.csv')"""
+_CARRIER_FIELDS = quoted_fields("line", '\\"')
+DELIVERED_CARRIERS = file_rows(_CARRIER_LINES, _CARRIER_FIELDS, _CARRIER_HEADERS)
+
+# Each registry's `wanted` headers beside its split lines; an absent file has one row of NULLs.
+REGISTRY_LINES = f"""
+    FROM (VALUES
+        ('aerodromos.csv', {list(_AIRPORT_HEADERS.values())}),
+        ('empresas_nacionais.csv', {list(_CARRIER_HEADERS.values())}),
+        ('empresas_estrangeiras.csv', {list(_CARRIER_HEADERS.values())})
+    ) AS registries(file_name, wanted)
+    LEFT JOIN (
+        SELECT *, {_AIRPORT_FIELDS} AS fields FROM ({_AIRPORT_LINES})
+        UNION ALL SELECT *, {_CARRIER_FIELDS} FROM ({_CARRIER_LINES})
+    ) USING (file_name)"""
 
 FLIGHTS = typed_flights("flight_legs")
 LEGS = measured_legs("flight_legs")

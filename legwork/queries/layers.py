@@ -14,7 +14,6 @@ from legwork.governance.documentation import (
     mark_inherited,
     require_documented,
 )
-from legwork.governance.lineage import recent_edges
 from legwork.operators.profiling import key_coverage
 from legwork.operators.reconcile import reconcile_union
 from legwork.operators.sets import union_all
@@ -200,9 +199,8 @@ def files_to_gold_run(
 def files_to_gold_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run everything, and list what each table was built from as the run itself recorded it."""
-    warehouse = _run_from_files(spark, data_dir, output_dir)
-    return recent_edges(warehouse.lineage_log(*tables.FULL_RUN_TABLES), prefix="")
+    """Run everything, and trace the rows from each table to those built from it."""
+    return full_run.run_lineage(_run_from_files(spark, data_dir, output_dir))
 
 
 def files_to_gold_resume(
@@ -227,6 +225,6 @@ def _publish_and_refresh(
 ) -> CatalogExport:
     """Build silver and gold until each table has been refreshed, and export their metadata."""
     raw, warehouse = Inputs(spark, data_dir).raw_tables(), Warehouse(spark, output_dir)
-    for _ in range(1 if warehouse.current(tables.WIDE_TABLE) else 2):
+    for _ in range(1 if warehouse.has(tables.WIDE_TABLE) else 2):
         gold.build_gold(warehouse, silver.build_silver(warehouse, raw))
     return CatalogExport(spark, tables.SILVER_TABLES + tables.GOLD_TABLES)

@@ -1,14 +1,19 @@
 """Versions of the raw legs, and updates after files or registries are republished."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators.changes import compare_loads
 from legwork.operators.profiling import rows_per_file
 from legwork.operators.sets import union_all
-from legwork.plans import bronze, diagnostics, gold, incremental, silver, tables
+from legwork.plans import bronze, diagnostics, gold, incremental, registries, silver, tables
 from legwork.plans.loads import Deliveries, VersionedLegs
+from legwork.plans.quality import publish_quarantine
 from legwork.plans.schema import FILE, INGESTED_AT, PROCESSED_AT, VERSION
 from legwork.queries.inputs import Inputs
+from legwork.session import side_by_side
 from legwork.sources.delimited import csv_preamble_scan
 from legwork.sources.frames import materialize
 from legwork.sources.warehouse import Warehouse
@@ -54,7 +59,8 @@ def load_compare_first_current(
     """Load the same files twice and compare both versions, to show that a refresh is idempotent."""
     warehouse = Warehouse(spark, output_dir)
     with Inputs(spark, data_dir).flight_files() as folder:
-        first = bronze.load_flights(warehouse, folder).version
+        bronze.load_flights(warehouse, folder)
+        first = warehouse.edition(tables.BRONZE_FLIGHTS)
         bronze.load_flights(warehouse, folder)
     loads = {
         f"versao {first} (1a carga)": warehouse.read(tables.BRONZE_FLIGHTS, first),
@@ -70,8 +76,41 @@ def gold_fact_incremental_merge(
     """Build the fact from the first load and merge each later one into it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     deliveries = Deliveries(inputs.deliveries())
-    incremental.merge_loads_into_fact(warehouse, deliveries, inputs.carriers(), inputs.codes())
-    return warehouse.read(tables.FLIGHT_FACT).select(*gold.FACT_COLUMNS)
+    airports = inputs.airports() if warehouse.has(tables.WIDE_TABLE) else None
+    incremental.merge_loads(warehouse, deliveries, inputs.fact_labels(), airports)
+    return warehouse.read(tables.FLIGHT_FACT).drop(PROCESSED_AT)
+
+
+def gold_wide_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the wide table in step with each merged load, rewriting only the months that change."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    deliveries = Deliveries(inputs.deliveries())
+    incremental.merge_loads(warehouse, deliveries, inputs.fact_labels(), inputs.airports())
+    wide = warehouse.read(tables.WIDE_TABLE).drop(PROCESSED_AT)
+    return incremental.with_last_change(warehouse, wide)
+
+
+def registry_reload_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_files: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish all layers, reload the delivered registries, and mark the legs that were renamed."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    inputs.raw_tables().publish(warehouse)
+    typed = silver.build_silver(warehouse, bronze.RawTables.read(warehouse))
+    steps = [
+        partial(gold.build_gold, warehouse, typed),
+        partial(publish_quarantine, warehouse, typed.flights, typed.airports, typed.carriers),
+    ]
+    first, _ = side_by_side(spark, steps)
+    with inputs.registry_files() as folder:
+        for registry in bronze.named_registries(registry_files):
+            registries.reload_registry(warehouse, folder, registry)
+    return registries.mark_relabelled(first, warehouse.read(tables.WIDE_TABLE))
 
 
 def airport_dimension_upsert(
@@ -79,7 +118,7 @@ def airport_dimension_upsert(
 ) -> DataFrame:
     """Build the airport dimension, then upsert the delivered legs and airport registry into it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    if not warehouse.current(tables.AIRPORT_DIMENSION):
+    if not warehouse.has(tables.AIRPORT_DIMENSION):
         gold.publish_dimension(warehouse, inputs.raw_flights(), inputs.airports())
     with inputs.flight_files() as flights, inputs.registry_files() as registries:
         bronze.load_registry(warehouse, registries, bronze.AIRPORT_REGISTRY)

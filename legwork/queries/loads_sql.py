@@ -8,9 +8,12 @@ from legwork.queries.inputs_sql import (
     DELIVERIES,
     DIMENSION,
     LEG_KEY,
+    REGISTRY_LINES,
     airport_dimension,
     flight_fact,
     legs_as_of,
+    typed_flights,
+    wide_table,
 )
 
 REPUBLISHED_FILE_REPLACE = legs_as_of()
@@ -42,6 +45,55 @@ LOAD_ROW_DIFF = f"""
 
 GOLD_FACT_INCREMENTAL_MERGE = flight_fact(f"({legs_as_of()})", CARRIERS)
 
+GOLD_WIDE_INCREMENTAL_REFRESH = f"""
+    WITH spans AS (
+        SELECT _arquivo_origem, versao, versao AS _from,
+            lead(versao) OVER (PARTITION BY _arquivo_origem ORDER BY versao) AS _until
+        FROM ({DELIVERIES}) GROUP BY 1, 2),
+    loads AS (SELECT DISTINCT versao FROM spans),
+    turned AS (
+        SELECT versao, {LEG_KEY}
+        FROM ({typed_flights(f"(FROM ({DELIVERIES}) JOIN spans USING (_arquivo_origem, versao))")})
+        JOIN loads ON versao BETWEEN _from AND coalesce(_until, versao)
+        GROUP BY ALL HAVING bool_or(_from < versao) <> bool_or(_until IS DISTINCT FROM versao))
+    SELECT wide.*, refreshed_in
+    FROM ({wide_table(f"({legs_as_of()})", "airports", CARRIERS)}) wide
+    JOIN (
+        SELECT date_trunc('month', partida_prevista) AS month, max(versao) AS refreshed_in
+        FROM turned GROUP BY 1
+    ) ON month IS NOT DISTINCT FROM mes_referencia"""
+
+
+def _reloaded(file_name: str, table: str, delivered: str, columns: str) -> str:
+    accepted = f"""EXISTS (FROM ({REGISTRY_LINES})
+        WHERE file_name = '{file_name}' AND line_no = 2 AND list_has_all(fields, wanted))"""
+    return f"""
+    SELECT {columns} FROM ({delivered}) WHERE _arquivo_origem = '{file_name}'
+    UNION ALL SELECT {columns} FROM {table} WHERE NOT {accepted}"""
+
+
+_RELOADED_AIRPORTS = _reloaded(
+    "aerodromos.csv", "airports", DELIVERED_AIRPORTS, "icao, nome, municipio, uf"
+)
+_RELOADED_CARRIERS = " UNION ALL ".join(
+    _reloaded(
+        name,
+        table,
+        DELIVERED_CARRIERS,
+        f"icao, razao_social, situacao, '{kind}' AS origem_cadastro",
+    )
+    for name, table, kind in [
+        ("empresas_nacionais.csv", "carriers_national", "nacional"),
+        ("empresas_estrangeiras.csv", "carriers_foreign", "estrangeira"),
+    ]
+)
+
+REGISTRY_RELOAD_TO_GOLD = f"""
+    WITH earlier AS ({wide_table("flight_legs", "airports", CARRIERS)}),
+    later AS ({wide_table("flight_legs", f"({_RELOADED_AIRPORTS})", _RELOADED_CARRIERS)})
+    SELECT *, true AS relabelled FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL SELECT *, false FROM (FROM later INTERSECT FROM earlier)"""
+
 _OLD_AND_NEW_ROUTES = f"""(
     SELECT icao_origem, icao_destino FROM flight_legs
     UNION ALL SELECT icao_origem, icao_destino FROM ({DELIVERED_FLIGHTS}))"""

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.governance import claims
 from legwork.operators import profiling
 from legwork.operators.quality import contract_metrics
-from legwork.plans import bronze, diagnostics, gold, quality, tables
+from legwork.plans import bronze, diagnostics, gold, quality, registries, tables
 from legwork.plans.schema import FILE, INGESTED_AT, QUARANTINED_AT, SOURCE_COLUMNS
 from legwork.queries.inputs import Inputs
 from legwork.sources.delimited import audit_layout
@@ -27,7 +28,7 @@ def quality_contract_metrics(
     inputs = Inputs(spark, data_dir)
     audited = staging_view(inputs.flagged(inputs.flights()), "vra_auditado")
     metrics = contract_metrics(audited, quality.leg_rules())
-    return quality.record_metrics(Warehouse(spark, output_dir), metrics)
+    return quality.record_metrics(Warehouse(spark, output_dir), metrics.collect())
 
 
 def quality_quarantine(
@@ -79,6 +80,27 @@ def file_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_layout(Inputs(spark, data_dir).table("leg_file_lines"), bronze.FLIGHT_FILES)
 
 
+def registry_file_audit(
+    spark: SparkSession, data_dir: str, registry_files: Sequence[str] | None = None
+) -> DataFrame:
+    """Check the delivered registry files for headers, line widths and repeats before loading."""
+    with Inputs(spark, data_dir).registry_files() as folder:
+        return registries.audit_registries(spark, folder, bronze.named_registries(registry_files))
+
+
+def description_claim_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the legs that contradict what the wide table's descriptions lead one to expect."""
+    wide = Inputs(spark, data_dir).published_wide_table(output_dir)
+    return claims.audit_claims(wide, claims.wide_table_claims())
+
+
+def reported_figure_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each carrier's monthly figures back to the files that delivered their legs."""
+    return claims.figure_provenance(Inputs(spark, data_dir).raw_flights())
+
+
 def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and latest load stamp per file, to confirm that every month was loaded."""
     return profiling.rows_per_file(Inputs(spark, data_dir).raw_flights(), FILE, INGESTED_AT)

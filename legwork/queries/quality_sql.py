@@ -2,13 +2,17 @@
 
 from legwork.queries.inputs_sql import (
     CARRIERS,
+    DELIVERED_AIRPORTS,
+    DELIVERED_CARRIERS,
     FLIGHT_HEADERS,
     FLIGHTS,
     LEG_KEY,
     LEGS,
+    REGISTRY_LINES,
     parsed_time,
     quoted_fields,
     typed_flights,
+    wide_table,
 )
 
 _FAILURES = {
@@ -137,6 +141,93 @@ FILE_LAYOUT_AUDIT = f"""
         count(*) FILTER (line_no > 2 AND len(fields) > len(header)) AS long_lines
     FROM headed GROUP BY file_name, header"""
 
+REGISTRY_FILE_AUDIT = f"""
+    WITH lines AS (
+        SELECT *, line_no > 2 AND trim(line, ' ') <> '' AS is_data,
+            coalesce(any_value(fields) FILTER (line_no = 2 AND trim(line, ' ') <> '')
+                OVER (PARTITION BY file_name), []) AS header
+        FROM ({REGISTRY_LINES})),
+    codes AS (
+        SELECT _arquivo_origem AS file_name, icao, count(*) AS n, max(copies) AS most
+        FROM (
+            SELECT *, count(*) AS copies FROM ({DELIVERED_AIRPORTS}) GROUP BY ALL
+            UNION ALL BY NAME SELECT *, count(*) AS copies FROM ({DELIVERED_CARRIERS}) GROUP BY ALL)
+        GROUP BY 1, 2)
+    SELECT layout.*, coalesce(sum(n), 0)::bigint AS distinct_rows,
+        coalesce(max(most), 0) AS max_copies, count(icao) FILTER (n > 1) AS conflicting_codes
+    FROM (
+        SELECT file_name,
+            count(*) FILTER (line_no = 1 AND regexp_matches(line, '^\\x{{FEFF}}?Atualizado em: '))
+                > 0 AS has_banner,
+            list_has_all(header, wanted) AS accepted,
+            coalesce(array_to_string(
+                list_filter(wanted, lambda name: name NOT IN header), ' | '), '')
+                AS missing_headers,
+            count(*) FILTER (is_data) AS data_lines,
+            count(*) FILTER (line_no > 2 AND NOT is_data) AS blank_lines,
+            count(*) FILTER (is_data AND len(fields) < len(header)) AS short_lines,
+            count(*) FILTER (is_data AND len(fields) > len(header)) AS long_lines
+        FROM lines GROUP BY file_name, header, wanted
+    ) layout LEFT JOIN codes USING (file_name) GROUP BY ALL"""
+
+_CLAIMS = {
+    "every_leg_has_month": ("true", "mes_referencia IS NOT NULL"),
+    "every_code_has_name": (
+        "true",
+        "'' NOT IN (nome_companhia, descricao_di, descricao_tipo_linha, nome_aeroporto_origem,"
+        " nome_aeroporto_destino)",
+    ),
+    "cancelled_has_no_actual_times": (
+        "voo_cancelado",
+        "coalesce(partida_real, chegada_real) IS NULL",
+    ),
+    "out_of_range_has_no_metrics": (
+        "atraso_fora_de_faixa",
+        "coalesce(atraso_partida_min, atraso_chegada_min, minutos_recuperados) IS NULL",
+    ),
+    "null_delay_is_explained": (
+        "atraso_partida_min IS NULL",
+        "voo_cancelado OR atraso_fora_de_faixa OR partida_prevista IS NULL",
+    ),
+    "only_foreign_airports_lack_town": (
+        "'Brasil' IN (pais_origem, pais_destino)",
+        "if(pais_origem = 'Brasil', municipio_origem <> '', true)"
+        " AND if(pais_destino = 'Brasil', municipio_destino <> '', true)",
+    ),
+    "scope_matches_countries": (
+        "escopo_voo IN ('Domestico', 'Internacional') AND pais_origem || pais_destino IS NOT NULL",
+        "(escopo_voo = 'Domestico') = (pais_origem = 'Brasil' AND pais_destino = 'Brasil')",
+    ),
+}
+
+DESCRIPTION_CLAIM_AUDIT = f"WITH wide AS ({wide_table('flight_legs', 'airports', CARRIERS)})" + (
+    " UNION ALL ".join(
+        f"""SELECT '{name}' AS claim, count(*) AS covered,
+            count(*) FILTER (({requires}) IS NOT TRUE) AS counterexamples,
+            counterexamples = 0 AS holds
+        FROM wide WHERE {covers}"""
+        for name, (covers, requires) in _CLAIMS.items()
+    )
+)
+
+REPORTED_FIGURE_PROVENANCE = f"""
+    SELECT date_trunc('month', partida_prevista)::timestamp AS mes_referencia, icao_empresa,
+        _arquivo_origem, max(_ingerido_em) AS ingerido_em, count(*) AS raw_rows,
+        count(*) FILTER (NOT credited) AS duplicates_removed, count(*) FILTER (credited) AS legs,
+        count(*) FILTER (credited AND situacao_voo = 'CANCELADO') AS cancelled,
+        count(*) FILTER (credited AND implausible) AS masked, count(delay) AS rated,
+        count(*) FILTER (delay <= 15) AS on_time, coalesce(sum(delay), 0)::bigint AS delay_minutes
+    FROM (
+        SELECT *,
+            row_number() OVER (PARTITION BY {LEG_KEY} ORDER BY _ingerido_em, _arquivo_origem) = 1
+                AS credited,
+            (atraso_partida_min NOT BETWEEN -120 AND 1440
+                OR atraso_chegada_min NOT BETWEEN -120 AND 1440) IS TRUE AS implausible,
+            if(credited AND situacao_voo = 'REALIZADO' AND NOT implausible,
+                atraso_partida_min, NULL) AS delay
+        FROM ({FLIGHTS}))
+    GROUP BY 1, 2, 3"""
+
 ROWS_PER_SOURCE_FILE = """
     SELECT _arquivo_origem, count(*) AS linhas, max(_ingerido_em) AS ingerido_em
     FROM flight_legs GROUP BY 1"""

@@ -1,68 +1,87 @@
-"""Backfills: a whole input table streamed through a job, whose final table is returned."""
+"""Backfills: a whole input table streamed through a job, whose final table is returned.
+
+The stream's source and checkpoint lie under `output_dir`, so calling a query again with the same
+one continues where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.plans import tables
 from legwork.plans.schema import INGESTED_AT, LEG_KEY, PROCESSED_AT, TRANSFORMED_AT
 from legwork.queries.inputs import Inputs
+from legwork.sources.folders import fill_once
+from legwork.sources.line_archive import restore_files
 from legwork.sources.warehouse import Warehouse
 from legwork.streaming import jobs
-from legwork.streaming.inputs import batch_size
+from legwork.streaming.inputs import batch_size, replay
 
 BATCHES = 3
 
 
-def stream_files_to_silver(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_files_to_silver(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Load and type the flight files as they land, each exactly once."""
-    warehouse = Warehouse(spark)
-    with Inputs(spark, data_dir).flight_files() as folder:
-        query = jobs.files_to_silver(warehouse, folder, batch_size(spark, folder, batches))
-        query.awaitTermination()
+    lines, warehouse = Inputs(spark, data_dir).table("leg_file_lines"), Warehouse(spark, output_dir)
+    landing = _inbox(warehouse, "files_to_silver")
+    fill_once(spark, landing, lambda folder: restore_files(lines, "line_text", folder))
+    files = batch_size(spark, landing, "*/*/*.txt", batches)
+    jobs.files_to_silver(warehouse, landing, files).awaitTermination()
     return warehouse.read(tables.SILVER_FLIGHTS).drop(INGESTED_AT, TRANSFORMED_AT)
 
 
 def stream_quality_quarantine(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Quarantine failing legs as they arrive, and keep the rule metrics of each file."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with inputs.stream("flight_legs", batches) as raw:
-        query = jobs.quality_quarantine(raw, warehouse, inputs.airports(), inputs.carriers())
-        query.awaitTermination()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    raw = replay(inputs.raw_flights(), _inbox(warehouse, "quality_quarantine"), batches)
+    jobs.quality_quarantine(raw, warehouse, inputs.airports(), inputs.carriers()).awaitTermination()
     return warehouse.read(tables.FILE_RULE_METRICS)
 
 
-def stream_gold_fact(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_gold_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the fact current from arriving raw legs, dropping copies however late they come."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with inputs.stream("flight_legs", batches, *LEG_KEY) as raw:
-        jobs.flight_fact(raw, warehouse, inputs.carriers(), inputs.codes()).awaitTermination()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    raw = replay(inputs.raw_flights().select(*LEG_KEY), _inbox(warehouse, "flight_fact"), batches)
+    airports = inputs.airports() if warehouse.has(tables.WIDE_TABLE) else None
+    jobs.flight_fact(raw, warehouse, inputs.fact_labels(), airports).awaitTermination()
     return warehouse.read(tables.FLIGHT_FACT).drop(PROCESSED_AT)
 
 
 def stream_airport_daily_punctuality(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a board of departures per airport and day, corrected when late reports arrive."""
-    warehouse = Warehouse(spark)
-    with Inputs(spark, data_dir).stream("flight_legs", batches, *LEG_KEY) as raw:
-        jobs.airport_board(raw, warehouse).awaitTermination()
-    return warehouse.read(tables.AIRPORT_BOARD).drop("dep_minutes")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    raw = replay(inputs.raw_flights().select(*LEG_KEY), _inbox(warehouse, "airport_board"), batches)
+    jobs.airport_board(raw, warehouse).awaitTermination()
+    board = tables.AIRPORT_BOARD
+    return warehouse.read(board).drop("dep_minutes", board.partitioned_by)
 
 
 def stream_republished_files(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep carrier totals per file right while republished files withdraw earlier ones."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with inputs.stream("leg_reloads", batches, *jobs.TOTALLED_COLUMNS) as reloads:
-        jobs.file_carrier_totals(reloads, warehouse, inputs.raw_flights()).awaitTermination()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    rows = inputs.table("leg_reloads").select(*jobs.TOTALLED_COLUMNS)
+    reloads = replay(rows, _inbox(warehouse, "file_carrier_totals"), batches)
+    jobs.file_carrier_totals(reloads, warehouse, inputs.raw_flights()).awaitTermination()
     return warehouse.read(tables.FILE_CARRIER_TOTALS)
 
 
-def stream_lineage_edges(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_lineage_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the table of lineage edges, with first and last sighting, from the event log."""
-    warehouse = Warehouse(spark)
-    with Inputs(spark, data_dir).stream("lineage_log", batches) as log:
-        jobs.lineage_edges(log, warehouse).awaitTermination()
-    return warehouse.read(tables.LINEAGE_EDGES)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    log = replay(inputs.table("lineage_log"), _inbox(warehouse, "lineage_edges"), batches)
+    jobs.lineage_edges(log, warehouse).awaitTermination()
+    return warehouse.read(tables.LINEAGE_EDGES).drop(tables.LINEAGE_EDGES.partitioned_by)
+
+
+def _inbox(warehouse: Warehouse, job: str) -> str:
+    return f"{warehouse.root}/inbox/{job}"

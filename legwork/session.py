@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A full run generates more than the default 100 classes, which would be compiled repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tables stored by month are then written without sorting each task's rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

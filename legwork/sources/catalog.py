@@ -7,7 +7,6 @@ that defines a table, so a refresh cannot lose them.
 import hashlib
 import json
 import logging
-import os.path
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +21,9 @@ from legwork.sources.frames import seed_table
 
 logger = logging.getLogger(__name__)
 
+BATCH = "_batch"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _TAG_PREFIX = "tag."
 _DEFINITION = "legwork.definition"
 _catalog_lock = threading.Lock()
@@ -29,13 +31,17 @@ _catalog_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Table:
-    """The name of a table and what its readers are told about it."""
+    """The name of a table, what its readers are told about it, and the column it is stored by.
+
+    That column holds integers, dates or midnights.
+    """
 
     layer: str
     name: str
     comment: str = field(default="", compare=False)
     column_comments: Mapping[str, str] = field(default_factory=dict, compare=False)
     tags: Mapping[str, str] = field(default_factory=dict, compare=False)
+    partitioned_by: str | None = field(default=None, compare=False)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -47,7 +53,7 @@ class Table:
 
 
 def expose_folder(spark: SparkSession, table: Table, schema: StructType, folder: str) -> None:
-    """Point an external table at a Parquet folder.
+    """Point an external table at all Parquet files below a folder.
 
     Unless columns or documentation changed, this is a single change of location, so readers get
     either the old rows or the new ones.
@@ -65,26 +71,37 @@ def expose_folder(spark: SparkSession, table: Table, schema: StructType, folder:
         _make_room(spark, table, existing)
         spark.sql(
             f"CREATE TABLE {table.identifier} ({columns}) USING parquet"
+            " OPTIONS (recursiveFileLookup true)"
             f" LOCATION {_literal(folder)}{_documentation(table, {_DEFINITION: digest})}"
         )
 
 
-def expose_folders(
-    spark: SparkSession, table: Table, schema: StructType, folders: Sequence[str]
+def expose_batches(
+    spark: SparkSession,
+    table: Table,
+    schema: StructType,
+    folder: str,
+    since: Mapping[str, str],
+    last: str | None,
 ) -> None:
-    """Name any number of Parquet folders as one view, which switches to all of them at once."""
-    if folders:
-        parent = os.path.commonprefix(list(folders)).rpartition("/")[0]
-        choices = ",".join(folder[len(parent) + 1 :] for folder in folders)
-        columns = ", ".join(quoted(name) for name in schema.names)
-        query = f"SELECT {columns} FROM parquet.{quoted(parent + '/{' + choices + '}')}"
-    else:
-        nulls = ", ".join(
-            f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for column in schema
-        )
-        query = f"SELECT {nulls} WHERE false"
-    expose_query(spark, table, schema.names, query)
+    """Name a folder that is partitioned by batch and by the table's column as a view.
+
+    It shows each partition from the batch in `since`, if any, up to the `last` one; without a last
+    one, no rows. All partitions switch at once, and a filter on the column prunes folders.
+    """
+    columns = ", ".join(
+        f"CAST({quoted(column.name) if last else 'NULL'} AS {column.dataType.simpleString()})"
+        f" AS {quoted(column.name)}"
+        for column in schema
+    )
+    source = "WHERE false"
+    if last:
+        source = f"FROM parquet.{quoted(folder)} WHERE {BATCH} <= {_literal(last)}"
+    if last and since:
+        label = f"coalesce(string({quoted(table.partitioned_by)}), '{NULL_PARTITION}')"
+        cases = " ".join(f"WHEN {_literal(k)} THEN {_literal(v)}" for k, v in since.items())
+        source += f" AND {BATCH} >= CASE {label} {cases} ELSE '' END"
+    expose_query(spark, table, schema.names, f"SELECT {columns} {source}")
 
 
 def expose_query(spark: SparkSession, table: Table, columns: Sequence[str], query: str) -> None:

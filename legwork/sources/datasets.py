@@ -33,6 +33,11 @@ SCHEMAS = {
     "lineage_log": """
         event_id bigint, source_table_full_name string, target_table_full_name string,
         event_time timestamp_ntz, event_date date""",
+    "assistant_questions": "question_id bigint, question string",
+    "assistant_examples": """
+        example_id bigint, question string, understood boolean, subject string, measure string,
+        direction string, icao_empresa string, icao_origem string, icao_destino string,
+        escopo_voo string, dia_semana string, date_from string, date_to string""",
 }
 
 

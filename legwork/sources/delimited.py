@@ -1,16 +1,17 @@
 """Reading CSV files whose first line is a banner and whose second is the header.
 
 Spark's CSV source can neither skip a banner nor bind columns by each file's own header. Files are
-therefore scanned as text, in parallel blocks. One pass takes the header of every file; a second
-parses the other lines with Spark's CSV parser and picks fields at that file's positions.
+therefore scanned as text, in parallel blocks. First the head of every file is read for its header;
+then the other lines are parsed with Spark's CSV parser, and fields picked at that file's positions.
 
-A delivery too large to write as one file may come as a folder `file_name=<name>` of parts, each
-with the banner and header. Its rows are credited to `<name>`.
+A delivery too large to write as one file may come as a folder `file_name=<name>` with one file in
+each of `part=0`, `part=1` and so on, all with the banner and header. Its rows are `<name>`'s.
 """
 
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from legwork.functions.text import names_where
 from legwork.operators.joins import join_lookup
 from legwork.session import with_settings
+from legwork.sources.catalog import NULL_PARTITION
 from legwork.sources.frames import materialize
 
 BANNER_LINE = 1
@@ -25,11 +27,8 @@ HEADER_LINE = 2
 
 # `monotonically_increasing_id` keeps a row's position within its task in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
-# A layout takes some 300 bytes per file. Broadcasting this many is far cheaper than a shuffle of
-# the lines of that many files, whatever the session's threshold for ordinary lookups.
-_LAYOUTS_BROADCAST = 1_000_000
+_WHOLE_FILE = "1t"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -53,40 +52,41 @@ class ParsedFiles:
     refused_count: int
 
 
-def line_session(spark: SparkSession) -> SparkSession:
-    """A session that scans one file block per task, which `number_lines` depends on."""
-    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    return with_settings(
-        spark, {"spark.sql.files.openCostInBytes": block, "spark.sql.files.maxPartitionNum": None}
-    )
-
-
-def with_file_block(text: DataFrame) -> DataFrame:
-    """Make a text scan's hidden file and block columns visible, for `number_lines`."""
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
-
-
-def number_lines(blocks: DataFrame, encoding: str) -> DataFrame:
-    """Decode scanned lines into `file_path`, `line_no` and `line_text`, without a shuffle.
+def read_lines(
+    spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8", block: str | None = None
+) -> DataFrame:
+    """`file_path`, `line_no` and `line_text` of files, patterns or folders, without a shuffle.
 
-    `line_no` is exact in a file's first block, which holds banner and header. In later blocks it
-    continues from the block's byte offset, so it keeps increasing but leaves gaps.
+    A line ends at a line feed, with or without a carriage return before it. `line_no` is exact in a
+    file's first `block`, which holds banner and header. In later blocks it continues from the
+    block's byte offset, so it keeps increasing but leaves gaps.
     """
+    block = block or spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # With these, each task scans exactly one block, so its rows count that block's lines.
+    one_block_each = {
+        "spark.sql.files.maxPartitionBytes": block,
+        "spark.sql.files.openCostInBytes": block,
+        "spark.sql.files.maxPartitionNum": None,
+    }
+    reader = with_settings(spark, one_block_each).read
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    return blocks.select(
-        "file_path",
-        (F.col("file_block_start") + position + 1).alias("line_no"),
-        text.alias("line_text"),
+    without_return = F.left(text, F.length(text) - 1)
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        (F.col("_metadata.file_block_start") + position + 1).alias("line_no"),
+        F.when(text.endswith("\r"), without_return).otherwise(text).alias("line_text"),
     )
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The numbered lines of a file, of a pattern, or of all files below a folder."""
-    text = line_session(spark).read.text(path, recursiveFileLookup=True)
-    return number_lines(with_file_block(text), encoding)
+def read_heads(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Like `read_lines`, but each file is read only as far as its header."""
+    lines = read_lines(spark, paths, encoding, _WHOLE_FILE)
+    # A DataFrame has no limit per task, and a filter would still read every line.
+    heads = lines.rdd.mapPartitions(lambda rows: islice(rows, HEADER_LINE))
+    return spark.createDataFrame(heads, lines.schema, verifySchema=False)
 
 
 def delivered_name(file_path: Column) -> Column:
@@ -99,25 +99,28 @@ def delivered_name(file_path: Column) -> Column:
     folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
     return (
         F.when(folder == "", F.substring_index(path, "/", -1))
-        .when(folder == _UNNAMED_FOLDER, "")
+        .when(folder == NULL_PARTITION, "")
         .otherwise(unescape(folder))
     )
 
 
-def csv_preamble_scan(spark: SparkSession, path: str, file_format: FileFormat) -> ParsedFiles:
+def csv_preamble_scan(
+    spark: SparkSession, paths: str | list[str], file_format: FileFormat
+) -> ParsedFiles:
     """Read banner-and-header CSV files as text columns; see `parse_lines`."""
-    return parse_lines(read_lines(spark, path, file_format.encoding), file_format)
+    heads, lines = (read(spark, paths, file_format.encoding) for read in (read_heads, read_lines))
+    return parse_lines(heads, lines, file_format)
 
 
-def parse_lines(lines: DataFrame, file_format: FileFormat) -> ParsedFiles:
-    """Turn numbered lines into rows, binding columns by the header of each file.
+def parse_lines(heads: DataFrame, lines: DataFrame, file_format: FileFormat) -> ParsedFiles:
+    """Turn numbered lines into rows, binding columns by each file's header among the `heads`.
 
     A file that lacks a wanted header is refused and gives no rows. Every non-blank line after the
     header gives one: empty and absent fields are NULL, surplus ones are dropped, none is trimmed.
     """
     positions = F.array(*[F.array_position("header", name) for name in file_format.headers])
     layouts = materialize(
-        _preambles(lines, "file_path", file_format).select(
+        _preambles(heads, "file_path", file_format).select(
             "file_path",
             delivered_name(F.col("file_path")).alias("file_name"),
             positions.cast("array<int>").alias("positions"),
@@ -128,10 +131,7 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> ParsedFiles:
     )
     accepted = layouts.rows.where("missing_headers = ''").drop("missing_headers")
     body = lines.where((F.col("line_no") > HEADER_LINE) & ~_is_blank("line_text"))
-    if layouts.count <= _LAYOUTS_BROADCAST:
-        placed = body.join(F.broadcast(accepted), "file_path")
-    else:
-        placed = join_lookup(body, accepted, ["file_path"], "inner")
+    placed = join_lookup(body, accepted, ["file_path"], "inner")
 
     slots = [f"_{index}" for index in range(layouts.metrics["width"] or 1)]
     options = {"sep": file_format.separator, "quote": file_format.quote}

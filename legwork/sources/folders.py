@@ -1,8 +1,9 @@
 """Folders and small metadata files on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,18 +12,20 @@ from pyspark.sql import SparkSession
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def escaped(location: str) -> str:
+    """The location as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a pattern such as `*/*.json`."""
+    depth = pattern.rstrip("/").count("/") + 1
+    paths = [status.getPath().toString() for status in _glob(spark, folder, pattern) or ()]
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files match a pattern such as `folder/*.json`."""
-    file_system, path = _locate(spark, pattern)
-    return len(file_system.globStatus(path) or ())
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(_glob(spark, folder, pattern) or ())
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -59,8 +62,22 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(location)
+    rename(spark, draft.toString(), location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a place that must be free."""
+    file_system, path = _locate(spark, target)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise FileExistsError(target)
+
+
+def fill_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    """Have `write` fill a folder that appears whole or not at all, unless it is already there."""
+    if not exists(spark, folder):
+        draft = f"{folder}-draft-{uuid.uuid4().hex}"
+        write(draft)
+        rename(spark, draft, folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -118,6 +135,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch_scope.reset(token)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _locate(spark, f"{escaped(folder)}/{pattern}")
+    return file_system.globStatus(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

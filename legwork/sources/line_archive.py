@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from legwork.sources.delimited import HEADER_LINE
 
-# The largest part is about one file block of flight lines.
-_FEWEST_LINES, _MOST_LINES = 10_000, 750_000
-_PARTS_PER_CORE = 4
+# About one file block of flight lines.
+LINES_PER_PART = 750_000
 
 
 def restore_files(
-    lines: DataFrame, content: str, folder: str, lines_per_part: int | None = None
+    lines: DataFrame, content: str, folder: str, lines_per_part: int = LINES_PER_PART
 ) -> str:
     """Write each archived file, byte for byte, to `<folder>/file_name=<name>`; return the folder.
 
@@ -19,20 +18,14 @@ def restore_files(
     into parts that each repeat its banner and header, so that no task has to write all of it.
     """
     number = F.col("line_no")
-    total, longest = lines.agg(F.count("*"), F.max(number)).first()
-    if lines_per_part is None:
-        parts_wanted = _PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_part = min(max(total // parts_wanted, _FEWEST_LINES), _MOST_LINES)
     part = F.floor(F.greatest(number - HEADER_LINE - 1, F.lit(0)) / lines_per_part)
     text = F.col(content).cast("string")
     parts = lines.select("file_name", part.alias("part"), number, text.alias("value"))
-    first_part_ends = HEADER_LINE + lines_per_part
-    if total and longest > first_part_ends:
-        later = parts.where(number > first_part_ends).select("file_name", "part").distinct()
-        preambles = parts.where(number <= HEADER_LINE).drop("part")
-        parts = parts.unionByName(later.join(preambles, "file_name"))
+    later = parts.where(number > HEADER_LINE + lines_per_part).select("file_name", "part")
+    preambles = parts.where(number <= HEADER_LINE).drop("part")
     (
-        parts.repartition("file_name", "part")
+        parts.unionByName(later.distinct().join(preambles, "file_name"))
+        .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file_name", "part")

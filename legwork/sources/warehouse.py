@@ -1,67 +1,57 @@
-"""Write, audit, publish: safe table updates on plain Parquet.
+"""Write, check, publish: replacing and extending Parquet tables without showing half a write.
 
-Spark's own overwrite deletes the old files first, so a failed job destroys the table. Here every
-write goes to a new folder. Only once it has finished and passed its check is a small receipt added
-that lists the table's folders, and the catalog pointed at them. Nothing is overwritten or deleted:
-a failed write is invisible, and earlier versions stay readable.
+Spark's own overwrite deletes the old files first, so a failed job destroys the table. Here rows are
+written to a draft folder, checked, and then renamed into place. Nothing is overwritten or deleted.
 
-    <root>/<layer>/<table>/data/<write id>/      Parquet files
-    <root>/<layer>/<table>/receipts/<n>.json     one receipt per version
+    <root>/<layer>/<table>/edition-<n>/_batch=<n>-<name>/[<partition column>=<value>/]
 
-A table takes one writing application at a time.
+A full replacement is a new edition, and the highest one is the table. Whatever is added later is a
+batch folder in it, so a job that names its batches can repeat one without effect. A table takes one
+writing application at a time.
 """
 
 import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from legwork.functions.text import quoted
 from legwork.functions.times import utc_now
 from legwork.sources import catalog, folders
-from legwork.sources.catalog import Table
+from legwork.sources.catalog import BATCH, NULL_PARTITION, Table
 from legwork.sources.frames import observe, seed_table
 
 logger = logging.getLogger(__name__)
 
-_PARTITION = "slice"
-_RECEIPT_SCHEMA = """
-    version int, written_at timestamp_ntz, operation string, rows_written bigint, run int,
-    table string, sources array<string>, metrics map<string, string>"""
+FULL_LOAD = "full"
 
+# Marks a partition's folder as standing in for that partition in all earlier batches.
+_REWRITTEN = "_rewritten"
+_HISTORY = """
+    table string, edition int, batch string, operation string, rewritten array<string>,
+    rows_written bigint, run int, sources array<string>"""
 
-class PublishError(RuntimeError):
-    """Written rows failed their check, so the earlier version of the table still stands."""
-
-
-@dataclass(frozen=True)
-class Step:
-    """A numbered unit of an incremental job, such as a micro-batch, that must count only once."""
 
-    job: str
-    number: int
+class PublishError(RuntimeError):
+    """Written rows failed their check, so the table stays as it was."""
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible. Folders are relative to the table's own."""
+    """Rows that are written but not yet visible, with what was measured on the way."""
 
     table: Table
     schema: StructType
-    folders: list[str]
+    folder: str
     rows: int
-    metrics: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders}
+    metrics: dict[str, Any]
 
     def expect_rows(self, expected: int) -> "Draft":
         """Refuse to go on unless exactly that many rows were written."""
@@ -70,187 +60,145 @@ class Draft:
         return self
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """One published version of a table. `progress` is the last step applied by each job."""
-
-    table: str
-    version: int
-    operation: str
-    written_at: str
-    run: int | None
-    sources: list[str]
-    rows_written: int
-    metrics: dict[str, Any]
-    progress: dict[str, int]
-    schema: dict[str, Any]
-    folders: list[str]
-
-    @property
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders}
-
-
-class Journal:
-    """A folder of numbered JSON entries that only grows."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self.folder = folder
-
-    def __len__(self) -> int:
-        return folders.count_matches(self._spark, f"{self.folder}/*.json")
-
-    def read(self, number: int) -> dict[str, Any]:
-        return json.loads(folders.read_text(self._spark, self._path(number)))
-
-    def last(self) -> dict[str, Any] | None:
-        entries = len(self)
-        return self.read(entries - 1) if entries else None
-
-    def add(self, number: int, entry: Mapping[str, Any]) -> None:
-        """Add entry `number`; this fails if another writer has added it meanwhile."""
-        text = json.dumps(entry, default=datetime.isoformat)
-        folders.create_text(self._spark, self._path(number), text)
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:010d}.json"
+def partition_label(value: Column) -> Column:
+    """The name of the partition of a number or a date, as `read` and `append` take it."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
 
 class Warehouse:
-    """The tables stored under `root`, which defaults to a new folder inside the shared one.
+    """The tables stored under `root`; by default a scratch folder that ends with the application.
 
-    `run` is recorded on every receipt, to tell later which run wrote what.
+    `run` goes into the history, to tell later which run wrote what.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, run: int | None = None):
         self.spark = spark
-        self.root = folders.qualified(spark, root or folders.new_folder(spark, "warehouse"))
+        self.root = folders.qualified(spark, root or folders.scratch_folder(spark, "warehouse"))
         self.run = run
-        self._publishing = threading.Lock()
+        self._publishing = threading.RLock()
 
-    def write(
-        self, table: Table, rows: DataFrame, partition: Column | None = None, **metrics: Column
-    ) -> Draft:
-        """Write rows for a later `replace`, `append` or `replace_partitions`.
-
-        `partition` labels each row with a few letters, digits or dashes; partitions can be read
-        and replaced alone. Aggregate `metrics` are evaluated in the same pass.
-        """
-        name = uuid.uuid4().hex[:16]
-        location = self._data(table, name)
+    def write(self, table: Table, rows: DataFrame, **metrics: Column) -> Draft:
+        """Write rows for a later `replace` or `append`, measuring aggregate `metrics` too."""
+        folder = f"{self._home(table)}/draft-{uuid.uuid4().hex}"
         observed, observation = observe(rows, **metrics)
-        if partition is None:
-            observed.write.parquet(location)
-            written = [name]
-        else:
-            labelled = observed.withColumn(_PARTITION, partition)
-            labelled.write.partitionBy(_PARTITION).parquet(location)
-            children = folders.list_names(self.spark, location)
-            written = [f"{name}/{child}" for child in children if child.startswith(_PARTITION)]
+        by = [table.partitioned_by] if table.partitioned_by else []
+        if by and rows.schema[by[0]].dataType == TimestampNTZType():
+            observed = observed.withColumn(by[0], F.col(by[0]).cast("date"))
+        observed.write.partitionBy(by).parquet(folder)
         measured = dict(observation.get)
-        return Draft(table, rows.schema, written, measured.pop("rows"), measured)
+        return Draft(table, rows.schema, folder, measured.pop("rows"), measured)
 
-    def replace(
-        self, draft: Draft, sources: Sequence[Table] = (), step: Step | None = None
-    ) -> Receipt:
-        """Publish the draft in place of the table's rows and schema.
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, to check them or build on them before it is published."""
+        return self.spark.read.schema(draft.schema).parquet(draft.folder)
+
+    def replace(self, draft: Draft, sources: Sequence[Table] = (), batch: str = FULL_LOAD) -> None:
+        """Publish the draft in place of the table's rows and schema."""
+        spark, table, staged = self.spark, draft.table, f"{draft.folder}-edition"
+        folders.create_text(spark, f"{staged}/_schema.json", draft.schema.json())
+        folders.rename(spark, draft.folder, f"{staged}/{_batch_folder(0, batch)}")
+        with self._publishing:
+            edition = self.edition(table) + 1 if self.has(table) else 0
+            folders.rename(spark, staged, f"{self._home(table)}/edition-{edition:08d}")
+            self._announce(draft, "replace", sources, batch)
 
-        Unless this is itself a step, incremental jobs lose their progress along with their rows.
-        """
-        return self._publish(draft, "replace", sources, step, progress=None if step else {})
+    def full_refresh(self, table: Table, rows: DataFrame, sources: Sequence[Table] = ()) -> None:
+        """Replace a table whole with the result of a query."""
+        self.replace(self.write(table, rows), sources)
 
     def append(
-        self, draft: Draft, sources: Sequence[Table] = (), step: Step | None = None
-    ) -> Receipt:
-        """Publish the draft beside the table's rows."""
-        return self._publish(draft, "append", sources, step, keep=lambda folder: True)
-
-    def replace_partitions(
         self,
         draft: Draft,
-        partitions: Collection[str],
         sources: Sequence[Table] = (),
-        step: Step | None = None,
-    ) -> Receipt:
-        """Publish the draft and drop what those partitions held before, all at once."""
-
-        def untouched(folder: str) -> bool:
-            return _partition_of(folder) not in partitions
-
-        return self._publish(draft, "merge", sources, step, keep=untouched)
+        batch: str | None = None,
+        rewriting: Collection[str] = (),
+    ) -> None:
+        """Publish the draft beside the table's rows, unless a `batch` of that name is there.
 
-    def restore(self, table: Table, version: int) -> Receipt:
-        """Make an earlier version current again, with the progress it had. No rows are copied."""
-        earlier = self.receipt(table, version)
-        draft = Draft(
-            table, StructType.fromJson(earlier.schema), earlier.folders, 0, earlier.metrics
-        )
-        return self._publish(draft, "restore", [table], progress=earlier.progress)
-
-    def full_refresh(self, table: Table, rows: DataFrame, sources: Sequence[Table] = ()) -> Receipt:
-        """Replace a table whole with the result of a query."""
-        return self.replace(self.write(table, rows), sources)
-
-    def compact(self, table: Table, partition: Column | None = None) -> Receipt:
-        """Rewrite a table that many appends have left in small files. Jobs keep their progress."""
-        rows = self.read(table)
-        if partition is None:
-            rows = rows.hint("rebalance")
-        else:
-            rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        draft = self.write(table, rows.drop(_PARTITION), partition)
-        return self._publish(draft, "compact", [table])
+        The partitions in `rewriting` lose their earlier rows at the same moment.
+        """
+        table, batch = draft.table, batch or uuid.uuid4().hex
+        with self._publishing:
+            if not self.has(table):
+                return self.replace(draft, sources, batch)
+            earlier, edition = self.batches(table), self._edition_folder(table)
+            if batch in earlier:
+                return self.attach(table)
+            if self._schema(edition).simpleString() != draft.schema.simpleString():
+                raise PublishError(f"{table}: new rows have other columns than the stored ones.")
+            for label in rewriting:
+                marker = f"{draft.folder}/{table.partitioned_by}={label}/{_REWRITTEN}"
+                folders.create_text(self.spark, marker, "")
+            place = f"{edition}/{_batch_folder(len(earlier), batch)}"
+            folders.rename(self.spark, draft.folder, place)
+            self._announce(draft, "append", sources, batch, rewriting)
 
     def read(
-        self, table: Table, version: int | None = None, partitions: Collection[str] | None = None
+        self, table: Table, edition: int | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows of the current or an earlier version, optionally of some partitions only."""
-        receipt = self.receipt(table, version)
-        wanted = [
-            folder
-            for folder in receipt.folders
-            if partitions is None or _partition_of(folder) in partitions
+        """The rows of the current or an earlier edition, optionally of some partitions only."""
+        folder = self._edition_folder(table, edition)
+        schema = self._schema(folder)
+        reader = self.spark.read.schema(schema)
+        if not table.partitioned_by:
+            return reader.parquet(folder, recursiveFileLookup=True)
+        since = dict(self._partition_folders(folder, _REWRITTEN))
+        paths = [
+            folders.escaped(f"{folder}/{BATCH}={batch}/{table.partitioned_by}={label}")
+            for label, batch in self._partition_folders(folder)
+            if batch >= since.get(label, "") and (partitions is None or label in partitions)
         ]
-        return self._scan(table, StructType.fromJson(receipt.schema), wanted)
+        if not paths:
+            return seed_table(self.spark, [], schema)
+        return reader.option("basePath", folder).parquet(*paths).select(*map(quoted, schema.names))
 
-    def read_draft(self, draft: Draft) -> DataFrame:
-        """The rows of one write, to audit them or to build on them."""
-        return self._scan(draft.table, draft.schema, draft.folders)
-
-    def current(self, table: Table) -> Receipt | None:
-        """The latest receipt, or None if the table has never been published."""
-        entry = self._receipts(table).last()
-        return Receipt(**entry) if entry else None
-
-    def receipt(self, table: Table, version: int | None = None) -> Receipt:
-        """The receipt of a version that must exist; the latest by default."""
-        journal = self._receipts(table)
-        versions = len(journal)
-        wanted = versions - 1 if version is None else version
-        if not 0 <= wanted < versions:
-            which = "published version" if version is None else f"version {version}"
-            raise LookupError(f"{table} has no {which} in {self.root}.")
-        return Receipt(**journal.read(wanted))
-
-    def receipts(self, table: Table) -> list[Receipt]:
-        """All receipts of a table, oldest first."""
-        journal = self._receipts(table)
-        return [Receipt(**journal.read(version)) for version in range(len(journal))]
-
-    def last_step(self, table: Table, job: str) -> int | None:
-        """The number of the last step that `job` applied to the table."""
-        receipt = self.current(table)
-        return receipt.progress.get(job) if receipt else None
-
-    def has_applied(self, table: Table, step: Step) -> bool:
-        last = self.last_step(table, step.job)
-        return last is not None and last >= step.number
+    def edition(self, table: Table) -> int | None:
+        """The number of the table's current edition, or None if it was never published."""
+        found = folders.matches(self.spark, self._home(table), "edition-*")
+        return int(found[-1].removeprefix("edition-")) if found else None
+
+    def has(self, table: Table) -> bool:
+        return self.edition(table) is not None
+
+    def batches(self, table: Table) -> list[str]:
+        """The names of the current edition's batches, oldest first."""
+        if not self.has(table):
+            return []
+        found = folders.matches(self.spark, self._edition_folder(table), f"{BATCH}=*")
+        return [name.partition("-")[2] for name in found]
+
+    def partitions(self, table: Table, skip_batches: int = 0) -> set[str]:
+        """The partitions that the table's batches wrote, apart from its first `skip_batches`."""
+        written = self._partition_folders(self._edition_folder(table))
+        return {label for label, batch in written if int(batch.partition("-")[0]) >= skip_batches}
+
+    def attach(self, table: Table) -> None:
+        """Point the table's name in the catalog at what is now published."""
+        folder = self._edition_folder(table)
+        schema = self._schema(folder)
+        if not table.partitioned_by:
+            return catalog.expose_folder(self.spark, table, schema, folder)
+        has_rows = folders.count_matches(self.spark, folder, "*/*/*.parquet")
+        last = self._partition_folders(folder)[-1][1] if has_rows else None
+        since = dict(self._partition_folders(folder, _REWRITTEN))
+        catalog.expose_batches(self.spark, table, schema, folder, since, last)
+
+    def record(self, audit_table: str, **row: Any) -> None:
+        """Add a stamped row to an audit table. These are JSON, so that a row costs no Spark job."""
+        text = json.dumps({"written_at": utc_now().isoformat(), **row})
+        path = f"{self.root}/audit/{audit_table}/{uuid.uuid4().hex}.json"
+        folders.create_text(self.spark, path, text)
+
+    def records(self, audit_table: str, schema: str) -> DataFrame:
+        """All rows of an audit table, with their `written_at`."""
+        folder, schema = f"{self.root}/audit/{audit_table}", f"written_at timestamp_ntz, {schema}"
+        if not folders.exists(self.spark, folder):
+            return seed_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).json(folder)
 
     def history(self, *tables: Table) -> DataFrame:
-        """One row per published version of the tables: when, how and from what it was written."""
-        paths = [journal.folder for journal in map(self._receipts, tables) if len(journal)]
-        return self.spark.read.schema(_RECEIPT_SCHEMA).json(paths).orderBy("table", "version")
+        """One row per publication of the tables: when, how and from what it was written."""
+        return self.records("publications", _HISTORY).where(F.col("table").isin(*map(str, tables)))
 
     def lineage_log(self, *tables: Table) -> DataFrame:
         """What the tables were built from, as the lineage reports read it. Files have no name."""
@@ -266,85 +214,48 @@ class Warehouse:
             )
         )
 
-    def unused_folders(self, table: Table, keep_versions: int) -> list[str]:
-        """The writes, failed ones included, that none of the latest versions needs.
-
-        Deleting them is left to whoever owns the storage, at a time when no job is writing.
-        """
-        journal = self._receipts(table)
-        kept = range(len(journal))[-max(keep_versions, 1) :]
-        needed = {f.partition("/")[0] for version in kept for f in journal.read(version)["folders"]}
-        written = folders.list_names(self.spark, self._data(table, ""))
-        return [self._data(table, name) for name in written if name not in needed]
-
-    def attach(self, table: Table) -> None:
-        """Show the current version in the catalog, as a new session may need."""
-        self._expose(table, self.receipt(table))
-
-    def _publish(
+    def _announce(
         self,
         draft: Draft,
         operation: str,
         sources: Sequence[Table],
-        step: Step | None = None,
-        keep: Callable[[str], bool] = lambda folder: False,
-        progress: Mapping[str, int] | None = None,
-    ) -> Receipt:
-        """Add the receipt: the earlier folders to `keep`, and by default the earlier progress."""
-        table = draft.table
-        with self._publishing:
-            previous = self.current(table)
-            if progress is None:
-                progress = previous.progress if previous else {}
-            if step:
-                if step.job in progress and progress[step.job] >= step.number:
-                    self._expose(table, previous)
-                    return previous
-                progress = {**progress, step.job: step.number}
-            kept = [folder for folder in previous.folders if keep(folder)] if previous else []
-            columns = draft.schema.simpleString()
-            if kept and StructType.fromJson(previous.schema).simpleString() != columns:
-                raise PublishError(f"{table}: new rows have other columns than the stored ones.")
-            receipt = Receipt(
-                table=str(table),
-                version=previous.version + 1 if previous else 0,
-                operation=operation,
-                written_at=utc_now().isoformat(),
-                run=self.run,
-                sources=[str(source) for source in sources],
-                rows_written=draft.rows,
-                metrics=draft.metrics,
-                progress=dict(progress),
-                schema=draft.schema.jsonValue(),
-                folders=kept + draft.folders,
-            )
-            self._receipts(table).add(receipt.version, asdict(receipt))
-            self._expose(table, receipt)
-        logger.info("%s: version %d, %s, %d rows", table, receipt.version, operation, draft.rows)
-        return receipt
-
-    def _expose(self, table: Table, receipt: Receipt) -> None:
-        schema = StructType.fromJson(receipt.schema)
-        paths = [self._data(table, folder) for folder in receipt.folders]
-        if len(paths) == 1 and receipt.operation in ("replace", "restore"):
-            catalog.expose_folder(self.spark, table, schema, paths[0])
-        else:
-            catalog.expose_folders(self.spark, table, schema, paths)
-
-    def _scan(self, table: Table, schema: StructType, wanted: Sequence[str]) -> DataFrame:
-        if not wanted:
-            return seed_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[self._data(table, f) for f in wanted])
+        batch: str,
+        rewritten: Collection[str] = (),
+    ) -> None:
+        self.attach(draft.table)
+        self.record(
+            "publications",
+            table=str(draft.table),
+            edition=self.edition(draft.table),
+            batch=batch,
+            operation=operation,
+            rewritten=sorted(rewritten),
+            rows_written=draft.rows,
+            run=self.run,
+            sources=[str(source) for source in sources],
+        )
+        logger.info("%s: %s, %d rows", draft.table, operation, draft.rows)
+
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def _edition_folder(self, table: Table, edition: int | None = None) -> str:
+        wanted = (self.edition(table) or 0) if edition is None else edition
+        folder = f"{self._home(table)}/edition-{wanted:08d}"
+        if not folders.exists(self.spark, folder):
+            raise LookupError(f"{table} has no edition {wanted} in {self.root}.")
+        return folder
 
-    def _receipts(self, table: Table) -> Journal:
-        return Journal(self.spark, f"{self.root}/{table.layer}/{table.name}/receipts")
+    def _schema(self, edition_folder: str) -> StructType:
+        text = folders.read_text(self.spark, f"{edition_folder}/_schema.json")
+        return StructType.fromJson(json.loads(text))
 
-    def _data(self, table: Table, folder: str) -> str:
-        return f"{self.root}/{table.layer}/{table.name}/data/{folder}"
+    def _partition_folders(self, edition_folder: str, holding: str = "") -> list[tuple[str, str]]:
+        """Partition and batch of each such folder, oldest batch first."""
+        found = folders.matches(self.spark, edition_folder, f"{BATCH}=*/*=*/{holding}")
+        values = [[name.partition("=")[2] for name in path.split("/")] for path in found]
+        return [(value[1], value[0]) for value in values]
 
 
-def _partition_of(folder: str) -> str:
-    _, separator, label = folder.partition(f"/{_PARTITION}=")
-    if not separator:
-        raise ValueError("The table was written without partitions.")
-    return label
+def _batch_folder(number: int, name: str) -> str:
+    return f"{BATCH}={number:08d}-{name}"

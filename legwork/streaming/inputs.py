@@ -1,17 +1,16 @@
 """Folders and stored tables as streams."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from legwork.sources.delimited import line_session, with_file_block
-from legwork.sources.folders import temporary_folder
+from legwork.sources import folders
 
 _SMALLEST_ROW_GROUP = 20_000
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_parquet(
@@ -21,36 +20,32 @@ def stream_parquet(
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that land, whole, below a folder; see `delimited.number_lines`."""
-    reader = _reader(line_session(spark), files_per_batch)
-    return with_file_block(reader.text(folder, recursiveFileLookup=True))
+def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The `path` of each delivery that lands, whole, below a folder. No content is read.
 
-
-@contextmanager
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int) -> Iterator[DataFrame]:
-    """A stream of a whole Parquet table in about that many batches, for a backfill.
-
-    A table with enough files is read in place. Any other is first split into a temporary copy, so
-    the stream has to be run to its end inside the block.
+    A delivery in parts comes once, as its folder, in the batch that sees its first part.
     """
-    if count_files(spark, path) >= max(batches, 2):
-        yield stream_parquet(spark, path, schema, batch_size(spark, path, batches))
-        return
-    with temporary_folder(spark, "replay") as folder:
-        inbox = f"{folder}/inbox"
-        _split(spark.read.schema(schema).parquet(path), inbox, batches)
-        yield stream_parquet(spark, inbox, schema, batch_size(spark, inbox, batches))
+    files = _reader(spark, files_per_batch).format("binaryFile").schema(_FILE_LISTING)
+    return (
+        files.load(folder, recursiveFileLookup=True)
+        .where(~F.col("path").rlike("/file_name=[^/]+/part=(?!0/)"))
+        .select(F.regexp_replace("path", "(/file_name=[^/]+)/part=0/.*", "$1").alias("path"))
+    )
 
 
-def batch_size(spark: SparkSession, folder: str, batches: int) -> int:
-    """The files per batch that take in all those now below a folder in about that many batches."""
-    return max(round(count_files(spark, folder) / batches), 1)
+def replay(rows: DataFrame, inbox: str, batches: int) -> DataFrame:
+    """A stream of a whole table in about that many batches, for a backfill.
+
+    The rows are copied to `inbox` the first time only, so a stopped stream finds the same files.
+    """
+    spark = rows.sparkSession
+    folders.fill_once(spark, inbox, lambda folder: _split(rows, folder, batches))
+    return stream_parquet(spark, inbox, rows.schema, batch_size(spark, inbox, "*.parquet", batches))
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """How many data files Spark sees below a folder."""
-    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+def batch_size(spark: SparkSession, folder: str, pattern: str, batches: int) -> int:
+    """The files per batch that take in those now matching a pattern in about that many batches."""
+    return max(round(folders.count_matches(spark, folder, pattern) / batches), 1)
 
 
 def _split(rows: DataFrame, folder: str, parts: int) -> None:

@@ -14,50 +14,53 @@ from legwork.governance.lineage import TARGET, labelled_ends
 from legwork.operators.columns import audit_columns, nonblank_keys
 from legwork.operators.quality import contract_metrics
 from legwork.plans import bronze, gold, quality, tables
-from legwork.plans.incremental import month_partition, unseen_legs
-from legwork.plans.schema import CANCELLED, FILE, PERFORMED, PROCESSED_AT, TRANSFORMED_AT, VERSION
+from legwork.plans.incremental import FactLabels, follow_fact, leg_month, unseen_legs
+from legwork.plans.schema import CANCELLED, FILE, MONTH, PERFORMED, TRANSFORMED_AT, VERSION
 from legwork.plans.silver import silver_flights
 from legwork.session import side_by_side
 from legwork.sources.datasets import SCHEMAS
-from legwork.sources.delimited import number_lines, parse_lines
+from legwork.sources.delimited import csv_preamble_scan
+from legwork.sources.folders import escaped
 from legwork.sources.frames import seed_table
-from legwork.sources.warehouse import Step, Warehouse
-from legwork.streaming.inputs import count_files, stream_text
+from legwork.sources.warehouse import FULL_LOAD, Warehouse
+from legwork.streaming.inputs import stream_deliveries
 from legwork.streaming.runner import fold_into, start
 
 # All that `file_carrier_totals` reads of a republished row.
 TOTALLED_COLUMNS = (FILE, "icao_empresa", VERSION, "situacao_voo")
 
+_EDGE_BUCKETS = 16
+
 
 def files_to_silver(
     warehouse: Warehouse,
     landing_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 1000,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each flight file that lands to the raw and the typed legs, or report its refusal."""
-    spark, loaded = warehouse.spark, warehouse.current(tables.BRONZE_FLIGHTS)
-    if loaded and loaded.operation == "replace":
+    spark = warehouse.spark
+    if FULL_LOAD in warehouse.batches(tables.BRONZE_FLIGHTS):
         raise ValueError(f"{warehouse.root} holds a full load, whose files would be loaded again.")
 
-    def append(rows: DataFrame, step: Step | None = None) -> None:
+    def append(rows: DataFrame, name: str) -> None:
         raw = warehouse.write(tables.BRONZE_FLIGHTS, rows)
         mirror = audit_columns(silver_flights(warehouse.read_draft(raw)), TRANSFORMED_AT)
         typed = warehouse.write(tables.SILVER_FLIGHTS, mirror).expect_rows(raw.rows)
-        warehouse.append(raw, step=step)
-        warehouse.append(typed, [tables.BRONZE_FLIGHTS], step)
+        warehouse.append(raw, batch=name)
+        warehouse.append(typed, [tables.BRONZE_FLIGHTS], name)
 
-    def load(batch: DataFrame, step: Step) -> None:
-        lines = number_lines(batch, bronze.FLIGHT_FILES.encoding)
-        parsed = parse_lines(lines, bronze.FLIGHT_FILES)
-        bronze.report_refused(warehouse, tables.BRONZE_FLIGHTS, parsed, step)
-        append(bronze.with_provenance(parsed), step)
+    def load(batch: DataFrame, name: str) -> None:
+        if paths := [escaped(row.path) for row in batch.collect()]:
+            parsed = csv_preamble_scan(spark, paths, bronze.FLIGHT_FILES)
+            bronze.report_refused(warehouse, tables.BRONZE_FLIGHTS, parsed, name)
+            append(bronze.with_provenance(parsed), name)
 
     # While no file has landed there is no batch, yet readers should find the tables.
-    if not warehouse.current(tables.SILVER_FLIGHTS) and not count_files(spark, landing_dir):
-        append(seed_table(spark, [], SCHEMAS["flight_legs"]))
-    files = stream_text(spark, landing_dir, files_per_batch)
-    return start(files, warehouse, "files_to_silver", load, every)
+    if not warehouse.has(tables.SILVER_FLIGHTS):
+        append(seed_table(spark, [], SCHEMAS["flight_legs"]), "empty")
+    deliveries = stream_deliveries(spark, landing_dir, files_per_batch)
+    return start(deliveries, warehouse, "files_to_silver", load, every)
 
 
 def quality_quarantine(
@@ -72,16 +75,16 @@ def quality_quarantine(
     def add_up(metrics: DataFrame) -> DataFrame:
         return _sum_by(metrics, FILE, "rule")
 
-    def check(batch: DataFrame, step: Step) -> None:
+    def check(batch: DataFrame, name: str) -> None:
         flagged = quality.flag_flights(batch, airports, carriers)
 
         def quarantine() -> None:
             draft = warehouse.write(tables.QUARANTINE, quality.quarantined_flights(flagged))
-            warehouse.append(draft, quality.QUALITY_SOURCES, step)
+            warehouse.append(draft, quality.QUALITY_SOURCES, name)
 
         def measure() -> None:
             metrics = contract_metrics(flagged, quality.leg_rules(), by=[FILE])
-            fold_into(warehouse, tables.FILE_RULE_METRICS, metrics, add_up, step)
+            fold_into(warehouse, tables.FILE_RULE_METRICS, metrics, add_up, name)
 
         side_by_side(batch.sparkSession, [quarantine, measure])
 
@@ -91,23 +94,24 @@ def quality_quarantine(
 def flight_fact(
     raw: DataFrame,
     warehouse: Warehouse,
-    carriers: DataFrame,
-    codes: DataFrame,
-    threshold: int = ON_TIME_MINUTES,
+    labels: FactLabels,
+    airports: DataFrame | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to the fact each leg that it does not hold yet.
 
     A copy may come any time later, so streaming state would have to keep every leg for ever. The
-    stored fact serves as that memory instead, and the query itself has no state.
+    stored fact serves as that memory instead, and the query itself has no state. Given `airports`,
+    the dimension and the wide table follow after every batch.
     """
     table = tables.FLIGHT_FACT
     sources = [tables.BRONZE_FLIGHTS, tables.SILVER_CARRIERS, tables.SILVER_CODES]
 
-    def append(batch: DataFrame, step: Step) -> None:
-        rows = gold.fact_rows(unseen_legs(warehouse, table, batch), carriers, codes, threshold)
-        draft = warehouse.write(table, audit_columns(rows, PROCESSED_AT), month_partition())
-        warehouse.append(draft, sources, step)
+    def append(batch: DataFrame, name: str) -> None:
+        rows = labels.fact_rows(unseen_legs(warehouse, table, batch))
+        warehouse.append(warehouse.write(table, rows), sources, name)
+        if airports is not None:
+            follow_fact(warehouse, airports)
 
     return start(gold.leg_keys(raw), warehouse, "flight_fact", append, every)
 
@@ -120,17 +124,18 @@ def airport_board(
     A second table keeps the keys of the legs counted so far, so that copies count once. A late
     report corrects its day, and only the months that a batch touches are rewritten.
     """
-    keys = ("icao_origem", "partida_prevista_data")
+    keys = ("icao_origem", "partida_prevista_data", MONTH)
 
     def add_up(totals: DataFrame) -> DataFrame:
         mean = F.try_divide("dep_minutes", "rated")
         return _sum_by(totals, *keys).withColumn("avg_dep_delay", mean)
 
-    def update(batch: DataFrame, step: Step) -> None:
+    def update(batch: DataFrame, name: str) -> None:
         counted = tables.AIRPORT_BOARD_LEGS
-        unseen = warehouse.write(counted, unseen_legs(warehouse, counted, batch), month_partition())
+        arrived = unseen_legs(warehouse, counted, batch)
+        unseen = warehouse.write(counted, arrived.select("*", leg_month()))
         legs = gold.apply_rules(warehouse.read_draft(unseen), threshold)
-        totals = tally(legs, *keys).select(
+        totals = tally(legs.withColumn(MONTH, F.col(MONTH).cast("date")), *keys).select(
             *keys,
             "legs",
             "cancelled",
@@ -138,10 +143,9 @@ def airport_board(
             late_departures().alias("late"),
             "dep_minutes",
         )
-        month = month_partition("partida_prevista_data")
-        fold_into(warehouse, tables.AIRPORT_BOARD, totals, add_up, step, month, unseen.partitions)
+        fold_into(warehouse, tables.AIRPORT_BOARD, totals, add_up, name)
         # Last, so that a repeated batch still finds its legs unseen if the board lacks them.
-        warehouse.append(unseen, step=step)
+        warehouse.append(unseen, batch=name)
 
     departures = gold.leg_keys(nonblank_keys(raw, "icao_origem"))
     scheduled = departures.where(F.isnotnull("partida_prevista"))
@@ -170,10 +174,10 @@ def file_carrier_totals(
         is_latest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(FILE))
         return _sum_by(counts.withColumn("latest", is_latest).where("latest").drop("latest"), *keys)
 
-    def update(batch: DataFrame, step: Step) -> None:
-        fold_into(warehouse, table, totals(batch), latest_only, step)
+    def update(batch: DataFrame, name: str) -> None:
+        fold_into(warehouse, table, totals(batch), latest_only, name)
 
-    if not warehouse.current(table):
+    if not warehouse.has(table):
         warehouse.full_refresh(table, totals(first_load.withColumn(VERSION, F.lit(0))))
     return start(reloads.select(*TOTALLED_COLUMNS), warehouse, "file_carrier_totals", update, every)
 
@@ -182,14 +186,14 @@ def lineage_edges(log: DataFrame, warehouse: Warehouse, every: str | None = None
     """Keep every pair of source and target with its events and its first and last sighting."""
 
     def summarise(edges: DataFrame) -> DataFrame:
-        return edges.groupBy("origem", "destino").agg(
+        return edges.groupBy("origem", "destino", "bucket").agg(
             F.sum("n_events").alias("n_events"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
 
-    def update(batch: DataFrame, step: Step) -> None:
-        fold_into(warehouse, tables.LINEAGE_EDGES, batch, summarise, step)
+    def update(batch: DataFrame, name: str) -> None:
+        fold_into(warehouse, tables.LINEAGE_EDGES, summarise(batch), summarise, name)
 
     sightings = nonblank_keys(log, TARGET).select(
         *labelled_ends(),
@@ -197,7 +201,8 @@ def lineage_edges(log: DataFrame, warehouse: Warehouse, every: str | None = None
         F.col("event_time").alias("first_seen"),
         F.col("event_time").alias("last_seen"),
     )
-    return start(sightings, warehouse, "lineage_edges", update, every)
+    bucket = F.pmod(F.hash("origem", "destino"), F.lit(_EDGE_BUCKETS))
+    return start(sightings.withColumn("bucket", bucket), warehouse, "lineage_edges", update, every)
 
 
 def _sum_by(totals: DataFrame, *keys: str) -> DataFrame:

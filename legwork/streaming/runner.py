@@ -1,35 +1,37 @@
 """Running a stream into warehouse tables so that each batch counts exactly once.
 
-Spark's checkpoint makes it repeat the same batch after a stop. Each table's receipt records the
-last batch that it has taken in, so a repeated batch is recognised and changes nothing.
+Spark's checkpoint makes it repeat the same batch after a stop. A batch's rows are published as a
+folder that bears its name, so a repeated batch finds them there and changes nothing.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.sources import folders
 from legwork.sources.catalog import Table
-from legwork.sources.warehouse import Step, Warehouse
+from legwork.sources.frames import materialize
+from legwork.sources.warehouse import Warehouse, partition_label
 
 
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
-    handle: Callable[[DataFrame, Step], None],
+    handle: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start or resume `job`, whose checkpoint is kept beside the tables that it writes.
 
-    The query takes in what is available and ends, unless `every` gives an interval such as
-    '1 minute'.
+    `handle` gets each batch and its name. The query takes in what is available and ends, unless
+    `every` gives an interval such as '1 minute'.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
         with folders.scratch_scope(batch.sparkSession):
-            handle(batch, Step(job, number))
+            handle(batch, f"{job}.{number}")
 
     checkpoint = _checkpoint(warehouse, job)
     return (
@@ -45,25 +47,28 @@ def fold_into(
     table: Table,
     totals: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    step: Step,
-    partition: Column | None = None,
-    touched: Collection[str] | None = None,
+    batch: str,
 ) -> None:
     """Merge a batch's totals into the stored ones; `combine` reduces both together.
 
-    Of a table with a `partition`, only the `touched` ones are read and rewritten.
+    Of a partitioned table, only the partitions that the totals fall in are read and rewritten.
     """
-    if warehouse.has_applied(table, step):
+    if batch in warehouse.batches(table):
         warehouse.attach(table)
         return
-    if warehouse.current(table):
+    touched = None
+    if table.partitioned_by:
+        label = partition_label(F.col(table.partitioned_by))
+        arrived = materialize(totals, touched=F.collect_set(label))
+        totals, touched = arrived.rows, arrived.metrics["touched"]
+    if warehouse.has(table):
         stored = warehouse.read(table, partitions=touched)
         totals = totals.unionByName(stored.select(*totals.columns))
-    draft = warehouse.write(table, combine(totals), partition)
+    draft = warehouse.write(table, combine(totals))
     if touched is None:
-        warehouse.replace(draft, step=step)
+        warehouse.replace(draft, batch=batch)
     else:
-        warehouse.replace_partitions(draft, touched, step=step)
+        warehouse.append(draft, batch=batch, rewriting=touched)
 
 
 def _checkpoint(warehouse: Warehouse, job: str) -> str:

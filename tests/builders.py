@@ -19,6 +19,7 @@ FLIGHT_HEADER = ";".join(FLIGHT_FILES.headers)
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "date": pa.date32(),

@@ -1,43 +1,74 @@
 """The questions and flights here are made up for the test."""
 
+from collections import defaultdict
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
-from legwork.analytics.assistant import answer_questions
+from legwork.analytics.assistant import answer_questions, registered_names
+from legwork.analytics.readings import READING, read_questions
 from legwork.plans import bronze, gold, silver, tables
+from legwork.queries.inputs import Inputs
+from legwork.queries.questions import assistant_question_answers
 from legwork.sources.frames import seed_table
 from legwork.sources.warehouse import Warehouse
-from tests.builders import airport, carrier, frame, leg
+from tests.builders import airport, carrier, frame, leg, rows_of
 
-# Each question with its leading answer and that answer's value.
+# Each question with its whole answer.
 ANSWERS = {
-    "Which hours are critical?": ("20", 1.0),
-    "Quais os HORÁRIOS mais críticos?": ("20", 1.0),
-    "At airport SBAA, which hours should I avoid?": ("18", 0.5),
-    "Quando há mais atrasos, por hora, no Campo São João?": ("18", 0.5),
-    "What time is the airline THE most punctual?": ("20", 0.0),
-    "Which is the most punctual airline?": ("AAA", 0.75),
-    "Which airlines are the least punctual?": ("THE", 0.0),
-    "Who cancels most?": ("THE", 0.5),
-    "Which carrier is least often late?": ("AAA", 0.25),
-    "Which carrier has the best record on cancellations?": ("AAA", 0.0),
-    "Which carrier has the worst punctuality?": ("THE", 0.0),
-    "Which route has the longest delays?": ("SBCC - SBBB", 60.0),
-    "What is the busiest airport for Aérea Azulada?": ("SBAA", 4.0),
-    "Which hours are critical for THE at SBAA?": (None, None),
+    "Which hours are critical?": [("18", 1), ("20", 1), ("6", 0)],
+    "Quais os HORÁRIOS mais críticos em Campo Sao Joao?": [("18", 1), ("6", 0)],
+    "At airport sbaa, which hours should I avoid?": [("18", 1), ("6", 0)],
+    "Which is the most punctual airline?": [("AAA", 0.75), ("THE", 0.5)],
+    "Which airlines are not punctual?": [("THE", 0.5), ("AAA", 0.75)],
+    "Which carrier is least often late?": [("AAA", 0.75), ("THE", 0.5)],
+    "Which carrier has the worst punctuality?": [("THE", 0.5), ("AAA", 0.75)],
+    "Which airline is the most punctual in February?": [("THE", 1), ("AAA", 0)],
+    "Which airline has the worst arrival delay?": [("AAA", 25), ("THE", 0)],
+    "Which airline has the worst delays?": [("THE", 30), ("AAA", 10)],
+    "Which airline is most late flying to SBAA?": [("THE", 0.5)],
+    "Which airline is the most punctual on international flights?": [("THE", 0.5)],
+    "Who cancels most?": [("THE", 1 / 3), ("AAA", 0)],
+    "How does the average delay vary by hour?": [("6", 0), ("18", 20), ("20", 30)],
+    "Show the number of legs per weekday for THE": [("segunda", 1), ("terca", 1), ("sexta", 1)],
+    "What is the busiest airport for Aérea Azulada?": [("SBAA", 4)],
+    "How many flights left late between 2026-01-05 and 2026-02-06?": [(None, 2)],
+    "How many flights after 2026-01-05 before 2026-02-06 on Tuesdays?": [(None, 2)],
+    "What is the number of legs in the first quarter of 2026? Thanks!": [(None, 7)],
+    "What is the number of legs?": [(None, 8)],
+    "Who dawdles into SBBB?": [("AAA", -15)],
+    "Which hours are critical for THE at SBAA?": [(None, None)],
 }
-NOT_UNDERSTOOD = ["How much is a ticket?", "Which hours?", "Worst hours at SBZZ?", "???", "", None]
+NOT_UNDERSTOOD = [
+    "Which airlines are never late?",
+    "Which hours are critical at Heathrow?",
+    "Which hours are critical not from SBAA?",
+    "Which hours are critical at SBAA from SBCC?",
+    "Which hours are critical on 2026-02-30?",
+    "Show the average delay by airline by hour",
+    "What is the average number of flights?",
+    "How much is a ticket?",
+    "Which hours?",
+    "blah " * 2000,
+    "???",
+    "",
+    None,
+]
 
 
 @pytest.fixture(scope="module")
 def wide(spark):
-    elsewhere = {"icao_empresa": "THE", "icao_origem": "SBCC"}
+    other = {"icao_empresa": "THE", "icao_origem": "SBCC", "icao_destino": "SBAA"}
+    other["codigo_tipo_linha"] = "I"
     legs = [
         leg("2026-01-05 06:00:00"),
-        leg("2026-01-06 06:00:00"),
+        leg("2026-01-06 06:00:00", arr=100),
         leg("2026-01-05 18:00:00"),
-        leg("2026-01-06 18:00:00", dep=40),
-        leg("2026-01-05 20:00:00", dep=60, **elsewhere),
-        leg("2026-01-06 20:00:00", dep=None, arr=None, situacao_voo="CANCELADO", **elsewhere),
+        leg("2026-02-06 18:00:00", dep=40),
+        leg("2026-01-05 20:00:00", dep=60, **other),
+        leg("2026-02-06 20:00:00", **other),
+        leg("2026-01-06 20:00:00", dep=None, arr=None, situacao_voo="CANCELADO", **other),
         leg(partida_prevista="null", icao_empresa=None, icao_origem=""),
     ]
     carriers = frame(spark, "carriers_national", [carrier("AAA", "AÉREA AZULADA")])
@@ -50,31 +81,54 @@ def wide(spark):
     return gold.build_gold(Warehouse(spark), typed)
 
 
-def _ask(wide, questions, **options):
-    asked = seed_table(wide.sparkSession, [(text,) for text in questions], "question string")
-    return answer_questions(asked, wide, **options).orderBy("place").collect()
-
-
 @pytest.fixture(scope="module")
-def answers(wide):
-    rows = _ask(wide, [*ANSWERS, *ANSWERS, *NOT_UNDERSTOOD], places=1, min_legs=1)
-    assert len(rows) == len(ANSWERS) + len(NOT_UNDERSTOOD)
-    return {row.question: row for row in rows}
+def answers(spark, wide):
+    asked = seed_table(spark, [(text,) for text in [*ANSWERS, *NOT_UNDERSTOOD]], "question string")
+    example = {"question": "Who dawdles in May?", "understood": True, "subject": "icao_empresa"}
+    example |= {"measure": "avg_recovered", "direction": "lowest"}
+    examples = frame(spark, "assistant_examples", [example])
+    rows = defaultdict(list)
+    for row in answer_questions(asked, wide, examples, min_legs=3).orderBy("place").collect():
+        rows[row.question].append(row)
+    return rows
 
 
 @pytest.mark.parametrize("question", ANSWERS)
 def test_answer(answers, question):
-    row = answers[question]
-    assert row.understood
-    assert (row.answer, row.value) == ANSWERS[question]
-    assert row.subject_meaning == tables.WIDE_TABLE.column_comments[row.subject]
+    rows = answers[question]
+    assert rows[0].understood
+    assert [(row.answer, row.value) for row in rows] == ANSWERS[question]
+    assert rows[0].subject_meaning == tables.WIDE_TABLE.column_comments.get(rows[0].subject)
 
 
-@pytest.mark.parametrize("question", NOT_UNDERSTOOD)
+@pytest.mark.parametrize("question", NOT_UNDERSTOOD, ids=lambda text: str(text)[:50])
 def test_an_unknown_question_is_not_guessed_at(answers, question):
-    assert (answers[question].understood, answers[question].answer) == (False, None)
+    assert [(row.understood, row.measure, row.place) for row in answers[question]] == [
+        (False, None, None)
+    ]
+
+
+def test_thinly_founded_rates_keep_their_place_and_are_marked(answers):
+    rows = answers["Which airlines are not punctual?"]
+    assert [(row.based_on_legs, row.thin) for row in rows] == [(2, True), (4, False)]
+
+
+def test_curated_examples_are_read_as_curated_without_being_shown(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    examples = inputs.table("assistant_examples")
+    unregistered = examples.selectExpr(
+        "stack(3, 'carrier', icao_empresa, 'airport', icao_origem, 'airport', icao_destino)", "NULL"
+    )
+    names = registered_names(inputs.carriers(), inputs.airports()).union(unregistered)
+    names = names.withColumn("preference", F.lit(0))
+    read = read_questions(examples.select("question"), names, date(2025, 8, 1)).fillna("")
+    columns = ("question", "understood", *READING)
+    assert set(rows_of(read, *columns)) == set(rows_of(examples, *columns))
 
 
-def test_thinly_founded_rates_come_last(wide):
-    ranked = _ask(wide, ["Which hours are critical?"], min_legs=2)
-    assert [(row.answer, row.based_on_legs) for row in ranked] == [("18", 2), ("6", 2), ("20", 1)]
+def test_every_logged_question_gets_a_verdict_and_series_are_whole(spark, small_dir):
+    answers = assistant_question_answers(spark, small_dir)
+    places = answers.groupBy("question_id", "understood", "subject").agg(F.max("place")).collect()
+    assert len(places) == Inputs(spark, small_dir).table("assistant_questions").count()
+    assert 0.75 < sum(row.understood for row in places) / len(places) < 0.9
+    assert max(row[3] or 0 for row in places if row.subject == "hora_partida_prevista") == 24

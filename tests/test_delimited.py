@@ -1,15 +1,16 @@
 """Reading delivered files. Their contents, including the malformed lines, are made up."""
 
 import csv
+import gzip
 import io
+import random
 from dataclasses import replace
 from itertools import product
 
 import pytest
 
 from legwork.session import with_settings
-from legwork.sources import delimited
-from legwork.sources.delimited import FileFormat, audit_layout, csv_preamble_scan
+from legwork.sources.delimited import FileFormat, audit_layout, csv_preamble_scan, read_heads
 from legwork.sources.frames import seed_table
 from legwork.sources.line_archive import restore_files
 from tests.builders import BANNER, plan_of, rows_of, write_file
@@ -56,10 +57,9 @@ def test_broken_quoting_costs_no_row(spark, tmp_path):
     assert ("2", "fine") in rows
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_columns_bind_by_the_header_of_each_file(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(delimited, "_LAYOUTS_BROADCAST", broadcast_limit)
-    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_columns_bind_by_the_header_of_each_file(spark, tmp_path, broadcast_limit):
+    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     write_file(tmp_path / "a b+c%.csv", BANNER, HEADER, "1;one")
     write_file(tmp_path / "deeper" / "swapped.csv", BANNER, '"x;y";"Nome";"Código"', "0;two;2")
     write_file(tmp_path / "narrow.csv", BANNER, "código;Nome", "3;three")
@@ -72,6 +72,20 @@ def test_columns_bind_by_the_header_of_each_file(spark, tmp_path, monkeypatch, b
     ]
 
 
+def test_a_lone_carriage_return_does_not_end_a_line(spark, tmp_path):
+    path = write_file(tmp_path / "f.csv", BANNER, HEADER, '1;"a\rb"', "2;c\rd", line_end="\r\n")
+    rows = csv_preamble_scan(spark, path, FORMAT).rows
+    assert rows_of(rows, "code", "name") == [("1", "a\rb"), ("2", "c\rd")]
+
+
+def test_finding_the_header_does_not_read_to_the_end(spark, tmp_path):
+    # The archive is cut short on purpose: reading its end would fail.
+    body = "\n".join(random.Random(n).randbytes(500).hex() for n in range(40_000))
+    whole = gzip.compress(f"banner\n{HEADER}\n{body}".encode(), compresslevel=1)
+    (tmp_path / "f.csv.gz").write_bytes(whole[:-1000])
+    assert rows_of(read_heads(spark, str(tmp_path)), "line_no", "line_text")[1:] == [(2, HEADER)]
+
+
 def test_lines_equal_to_the_banner_or_header_are_data(spark, tmp_path):
     path = write_file(tmp_path / "f.csv", "1;one", HEADER, HEADER, "1;one")
     rows = csv_preamble_scan(spark, path, FORMAT).rows

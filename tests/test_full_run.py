@@ -5,7 +5,8 @@ import pytest
 from legwork.cli import main
 from legwork.governance.lineage import LineageGraph
 from legwork.plans import bronze, gold, tables
-from legwork.plans.full_run import run_all, run_summary
+from legwork.plans.full_run import run_all, run_lineage, run_summary
+from legwork.plans.registries import audit_registries, reload_registry
 from legwork.plans.sql_access import open_for_sql
 from legwork.queries import layers, punctuality, quality
 from legwork.sources.frames import seed_table
@@ -85,20 +86,73 @@ def test_sql_reaches_tables_documentation_and_history(spark, finished):
 
 
 def test_a_run_lists_what_fed_each_table(spark, odd_dir):
-    edges = rows_of(layers.files_to_gold_lineage(spark, odd_dir))
-    assert {target for _, target in edges} == {f"spark_catalog.{t}" for t in tables.FULL_RUN_TABLES}
-    assert [source for source, target in edges if target.endswith("fato_voos")] == [
-        "spark_catalog.silver.codigos_operacao",
-        "spark_catalog.silver.empresas",
-        "spark_catalog.silver.vra",
-    ]
+    edges = rows_of(layers.files_to_gold_lineage(spark, odd_dir), "origem", "destino")
+    assert {target for _, target in edges} == set(map(str, tables.FULL_RUN_TABLES))
+    feeding = [source for source, target in edges if target == "gold.fato_voos"]
+    assert feeding == ["silver.codigos_operacao", "silver.empresas", "silver.vra"]
+
+
+def test_lineage_shows_where_rows_went(finished):
+    assert set(rows_of(run_lineage(finished))) >= {
+        (None, "bronze.vra", None, 3),
+        ("silver.vra", "gold.fato_voos", 3, 2),
+        ("silver.vra", "silver.vra_quarentena", 3, 1),
+    }
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_stop_around_the_raw_legs_loses_no_report(
+    spark, delivery, tmp_path, monkeypatch, published
+):
+    replace = Warehouse.replace
+
+    def stopping(warehouse, draft, *more):
+        if published or draft.table != tables.BRONZE_FLIGHTS:
+            replace(warehouse, draft, *more)
+        if draft.table == tables.BRONZE_FLIGHTS:
+            raise RuntimeError("stopped midway")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="midway"):
+        patch.setattr(Warehouse, "replace", stopping)
+        run_all(spark, *delivery, str(tmp_path))
+    resumed = run_all(spark, *delivery, str(tmp_path), stop_after="bronze")
+    assert ("refused.csv",) in rows_of(resumed.read(tables.REFUSED_FILES), "file_name")
+    assert resumed.read(tables.LOADED_FILES).count() == 2
+
+
+def test_a_missing_registry_folder_fails_before_anything_is_replaced(
+    spark, delivery, finished, tmp_path
+):
+    mistyped = str(tmp_path / "mistyped")
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        run_all(spark, delivery[0], mistyped, finished.root)
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        reload_registry(finished, mistyped, bronze.AIRPORT_REGISTRY)
+    assert {finished.edition(table) for table in tables.FULL_RUN_TABLES} == {0}
+
+
+def test_a_registry_under_another_name_is_audited_and_reloaded_alone(spark, delivery, tmp_path):
+    folder, header = tmp_path / "new", ";".join(bronze.CARRIER_FILES.headers)
+    write_file(folder / "b [2].csv", "no banner", header, *["AAA;;Nova"] * 300, "AAA;;Outra", "")
+    absent, national, _ = named = bronze.named_registries(["a.csv", "b [2].csv", "c.csv"])
+    audit = rows_of(audit_registries(spark, str(folder), named).drop("missing_headers"))
+    assert audit[0] == ("a.csv", False, False, 0, 0, 0, 0, 0, 0, 0)
+    assert audit[1] == ("b [2].csv", False, True, 301, 1, 301, 0, 2, 300, 1)
+
+    warehouse = run_all(spark, *delivery, str(tmp_path / "output"))
+    assert not reload_registry(warehouse, str(folder), absent)
+    assert reload_registry(warehouse, str(folder), national)
+    wide = rows_of(spark.table("gold.obt_voos"), "nome_companhia", "municipio_origem")
+    assert wide == [("Nova", None), ("Nova", "São João")]
+    replaced = [table.name for table in tables.FULL_RUN_TABLES if warehouse.edition(table)]
+    assert replaced == ["empresas_nacionais", "empresas", "vra_quarentena"]
 
 
 def test_a_crashed_run_resumes_and_a_finished_one_starts_afresh(
     spark, delivery, finished, tmp_path, monkeypatch
 ):
     def crash(warehouse, *_):
-        warehouse.write(tables.FLIGHT_FACT, spark.range(1))
+        warehouse.write(tables.FLIGHT_FACT, finished.read(tables.FLIGHT_FACT))
         raise RuntimeError("stopped midway")
 
     def run():
@@ -107,7 +161,7 @@ def test_a_crashed_run_resumes_and_a_finished_one_starts_afresh(
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="midway"):
         patch.setattr(gold, "publish_fact", crash)
         run()
-    assert Warehouse(spark, str(tmp_path)).current(tables.FLIGHT_FACT) is None
+    assert Warehouse(spark, str(tmp_path)).edition(tables.FLIGHT_FACT) is None
 
     resumed = run()
     rebuilt = rows_of(run_summary(resumed).where("built_in_run = 2"), "tabela")
@@ -130,6 +184,8 @@ def test_command_line(spark, delivery, small_dir, tmp_path, capsys):
     assert "SBAA" in capsys.readouterr().out
     assert main(["sql", output, "SELECT rota_icao FROM gold.obt_voos"]) == 0
     assert "KXYZ - SBBB" in capsys.readouterr().out
+    assert main(["sql", output, "SELECT * FROM range(70)", "--save", f"{saved}-sql"]) == 0
+    assert spark.read.parquet(f"{saved}-sql").count() == 70
     assert main(["watch", flights, str(tmp_path / "streamed")]) == 0
     assert spark.table("silver.vra").count() == 3
     assert main(["query", "delay_by_hour", small_dir, "--save", saved]) == 0
@@ -140,7 +196,7 @@ def test_reloading_one_registry_leaves_the_other_alone(spark, warehouse, deliver
     national, foreign = bronze.CARRIER_REGISTRIES
     for registry in (national, foreign, national):
         bronze.load_registry(warehouse, delivery[1], registry)
-    assert [warehouse.current(each.table).version for each in (national, foreign)] == [1, 0]
+    assert [warehouse.edition(each.table) for each in (national, foreign)] == [1, 0]
 
 
 def test_a_missing_flight_folder_leaves_the_raw_legs_alone(finished, tmp_path):
@@ -153,7 +209,7 @@ def test_a_code_list_with_a_repeated_code_is_refused(spark, warehouse):
     rows = [("codigo_di", "0", "One"), ("codigo_di", "0", "Another")]
     with pytest.raises(PublishError):
         bronze.load_codes(warehouse, seed_table(spark, rows, bronze.official_codes(spark).schema))
-    assert warehouse.current(tables.BRONZE_CODES) is None
+    assert not warehouse.has(tables.BRONZE_CODES)
 
 
 def test_every_column_is_described_and_every_table_tagged(spark, small_dir, tmp_path):
@@ -179,10 +235,16 @@ def test_every_column_is_described_and_every_table_tagged(spark, small_dir, tmp_
     assert len(tags) == 31
     assert all(row.has_comment for row in tags)
     assert all(row.tag_value == row.schema_name for row in tags if row.tag_name == "camada")
-    assert {row.tag_name: row.tag_value for row in tags if row.table_name == "fato_voos"} == {
-        "camada": "gold",
-        "dominio": "aviacao",
-        "consumo": "bi",
-        "grao": "etapa_de_voo",
-        "padrao": "fato",
+    assert all(row.tag_value == "aviacao" for row in tags if row.tag_name == "dominio")
+    names = {"silver": ("fonte", "grao"), "gold": ("consumo", "grao", "padrao")}
+    values = {(row.table_name, row.tag_name): row.tag_value for row in tags}
+    own = {r.table_name: [values[r.table_name, n] for n in names[r.schema_name]] for r in tags}
+    assert own == {
+        "vra": ["ANAC-VRA", "etapa_de_voo"],
+        "empresas": ["ANAC-Operador-Aereo", "empresa"],
+        "aerodromos": ["ANAC-Aerodromos", "aerodromo"],
+        "codigos_operacao": ["ANAC-seed", "codigo"],
+        "obt_voos": ["genie", "etapa_de_voo", "obt"],
+        "fato_voos": ["bi", "etapa_de_voo", "fato"],
+        "dim_aeroporto": ["bi", "aeroporto", "dimensao"],
     }

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from legwork.plans import bronze, gold, incremental, silver, tables
+from legwork.plans.incremental import FactLabels, merge_loads
 from legwork.plans.loads import Deliveries, VersionedLegs
 from legwork.queries import layers_sql, loads
 from legwork.sources.warehouse import Warehouse
@@ -45,7 +47,7 @@ def _stop_on_call(monkeypatch, method: str, call: int) -> None:
 
 def test_loads_resume_and_repeat_without_effect(warehouse, deliveries, monkeypatch):
     legs = VersionedLegs(warehouse)
-    _stop_on_call(monkeypatch, "replace", 2)
+    _stop_on_call(monkeypatch, "full_refresh", 2)
     with pytest.raises(RuntimeError, match="midway"):
         legs.apply(deliveries)
     assert _files(legs.current()) == [("a", 0, 2), ("b", 0, 2)]
@@ -70,21 +72,28 @@ def test_rollback_is_recorded_and_undone_loads_stay_undone(spark, warehouse, del
     assert history.collect()[-2:] == [(0, "ROLLBACK", 0, 4), (4, "REPLACE FILES", 1, 3)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_fact_merge_resumes_and_rewrites_only_changed_months(
-    spark, warehouse, deliveries, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(incremental, "_HASHES_BROADCAST", broadcast_limit)
-    registry = frame(spark, "carriers_national", [carrier("AAA")])
-    lookups = silver.silver_carriers(registry, registry), bronze.official_codes(spark)
+def _labels(spark, name="Aérea", threshold=15):
+    registry = frame(spark, "carriers_national", [carrier("AAA", name)])
+    carriers = silver.silver_carriers(registry, registry)
+    return FactLabels(carriers, bronze.official_codes(spark), threshold)
+
+
+def _airports(spark, name="Campo"):
+    return silver.silver_airports(frame(spark, "airports", [airport("SBAA", name)]))
+
 
+# A load appends its copy counts, the fact, the wide table and its record, in that order.
+@pytest.mark.parametrize("stop_before_append", [2, 3, 4])
+def test_merge_resumes_and_rewrites_only_changed_months(
+    spark, warehouse, deliveries, monkeypatch, stop_before_append
+):
     def merge():
-        incremental.merge_loads_into_fact(warehouse, Deliveries(deliveries), *lookups)
+        merge_loads(warehouse, Deliveries(deliveries), _labels(spark), _airports(spark))
 
     def march():
-        return warehouse.read(tables.FLIGHT_FACT, partitions=["2026-03"]).inputFiles()
+        return warehouse.read(tables.FLIGHT_FACT, partitions=["2026-03-01"]).inputFiles()
 
-    _stop_on_call(monkeypatch, "replace_partitions", 1)
+    _stop_on_call(monkeypatch, "append", stop_before_append)
     with pytest.raises(RuntimeError, match="midway"):
         merge()
     first_files = march()
@@ -93,10 +102,29 @@ def test_fact_merge_resumes_and_rewrites_only_changed_months(
     merge()
     merge()
     fact = warehouse.read(tables.FLIGHT_FACT)
-    copies = rows_of(fact, "numero_voo", "_copias")
-    assert copies == [("added", 3), ("in both", 1), ("late report", 1), ("untouched", 1)]
+    assert fact.columns == [*gold.FACT_COLUMNS, "_processado_em"]
     assert first_files and set(first_files) < set(march())
     assert ("in both", first_stamps["in both"]) in rows_of(fact, "numero_voo", "_processado_em")
+    wide = incremental.with_last_change(warehouse, warehouse.read(tables.WIDE_TABLE))
+    refreshed = rows_of(wide, "numero_voo", "refreshed_in")
+    assert refreshed == [("added", 1), ("in both", 1), ("late report", 3), ("untouched", 3)]
+    rewritten = rows_of(warehouse.history(tables.WIDE_TABLE), "rewritten")
+    assert rewritten == [([],), (["2026-01-01", "2026-02-01"],), (["2026-03-01"],)]
+
+
+@pytest.mark.parametrize("change", [{"name": "Renamed"}, {"threshold": -1}])
+def test_merge_equals_a_rebuild_when_labels_change_between_loads(
+    spark, warehouse, deliveries, change
+):
+    first = Deliveries(deliveries.where(F.col("versao") <= 1))
+    merge_loads(warehouse, first, _labels(spark), _airports(spark))
+    rebuilt = Warehouse(spark)
+    labels, airports = _labels(spark, **change), _airports(spark, "Renamed")
+    for target in (warehouse, rebuilt):
+        merge_loads(target, Deliveries(deliveries), labels, airports)
+    for table in (tables.FLIGHT_FACT, tables.WIDE_TABLE):
+        columns = rebuilt.read(table).drop("_processado_em").columns
+        assert rows_of(warehouse.read(table), *columns) == rows_of(rebuilt.read(table), *columns)
 
 
 def test_dimension_upsert_keeps_stamps_and_can_be_repeated(spark, warehouse):

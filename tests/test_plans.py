@@ -6,7 +6,7 @@ import re
 import pytest
 
 from legwork.plans import gold, silver
-from legwork.queries import governance, punctuality, quality
+from legwork.queries import governance, layers, punctuality, quality
 from legwork.queries.inputs import Inputs
 from legwork.session import with_settings
 from tests.builders import plan_of
@@ -50,6 +50,28 @@ def test_fact_shuffles_the_legs_once_after_reducing_copies(inputs):
     assert plan.count("BroadcastHashJoin") == 3
 
 
+def test_without_broadcasts_the_fact_still_deduplicates_once(verbose, small_dir):
+    spark = with_settings(verbose, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs, tracker = Inputs(spark, small_dir), spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+    plan = plan_of(gold.flight_fact(inputs.flights(), inputs.carriers(), inputs.codes()))
+    assert _shuffles_of_legs(plan) == 1 and "Broadcast" not in plan
+    assert set(tracker.getJobIdsForGroup()) == jobs
+
+
+def test_a_month_is_pruned_through_the_catalog_names(verbose, small_dir):
+    layers.gold_flight_wide_table(verbose, small_dir)
+    for name in ("gold.fato_voos", "gold.obt_voos"):
+        month = verbose.table(name).where("mes_referencia = TIMESTAMP_NTZ '2026-01-01'")
+        assert re.search(r"PartitionFilters: \[[^\]]*mes_referencia", plan_of(month))
+        assert 0 < month.count() < verbose.table(name).count() / 6
+
+
+def test_comment_texts_are_not_broadcast(verbose, small_dir):
+    plan = plan_of(governance.column_comment_inheritance(verbose, small_dir))
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_stay_in_the_jvm_and_read_only_what_they_need(verbose, small_dir, report):
     plan = plan_of(report(verbose, small_dir))

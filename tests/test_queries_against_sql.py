@@ -46,6 +46,9 @@ CASES = [
     (quality.duplicate_legs_report, quality_sql.DUPLICATE_LEGS_REPORT),
     (quality.punctuality_nulls_by_status, quality_sql.PUNCTUALITY_NULLS_BY_STATUS),
     (quality.file_layout_audit, quality_sql.FILE_LAYOUT_AUDIT),
+    (quality.registry_file_audit, quality_sql.REGISTRY_FILE_AUDIT),
+    (quality.description_claim_audit, quality_sql.DESCRIPTION_CLAIM_AUDIT),
+    (quality.reported_figure_provenance, quality_sql.REPORTED_FIGURE_PROVENANCE),
     (quality.rows_per_source_file, quality_sql.ROWS_PER_SOURCE_FILE),
     (quality.raw_time_profile, quality_sql.RAW_TIME_PROFILE),
     (quality.cast_success_counts, quality_sql.CAST_SUCCESS_COUNTS),
@@ -61,6 +64,8 @@ CASES = [
     (loads.load_rollback, loads_sql.LOAD_ROLLBACK),
     (loads.load_row_diff, loads_sql.LOAD_ROW_DIFF),
     (loads.gold_fact_incremental_merge, loads_sql.GOLD_FACT_INCREMENTAL_MERGE),
+    (loads.gold_wide_incremental_refresh, loads_sql.GOLD_WIDE_INCREMENTAL_REFRESH),
+    (loads.registry_reload_to_gold, loads_sql.REGISTRY_RELOAD_TO_GOLD),
     (loads.airport_dimension_upsert, loads_sql.AIRPORT_DIMENSION_UPSERT),
     (loads.carrier_registry_changes, loads_sql.CARRIER_REGISTRY_CHANGES),
     (governance.catalog_table_inventory, governance_sql.CATALOG_TABLE_INVENTORY),

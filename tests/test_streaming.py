@@ -2,20 +2,33 @@
 
 import os
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from legwork.plans import bronze, tables
-from legwork.queries import quality_sql, streams_sql
+from legwork.plans import bronze, gold, tables
+from legwork.plans.incremental import merge_loads
+from legwork.plans.loads import Deliveries
+from legwork.queries import layers_sql, quality_sql, streams, streams_sql
 from legwork.queries.inputs import Inputs
 from legwork.sources.datasets import SCHEMAS
-from legwork.sources.warehouse import Journal
+from legwork.sources.line_archive import restore_files
+from legwork.sources.warehouse import Warehouse
 from legwork.streaming import jobs
 from legwork.streaming.inputs import replay, stream_parquet
-from tests.builders import BANNER, leg, rows_of, write_file, write_flight_file
+from tests.builders import (
+    BANNER,
+    FLIGHT_HEADER,
+    csv_line,
+    frame,
+    leg,
+    rows_of,
+    write_file,
+    write_flight_file,
+)
 from tests.oracle import assert_matches_sql
 
 
@@ -42,29 +55,71 @@ def backwards(spark, odd_dir, tmp_path):
 
 @pytest.fixture
 def run_interrupted(monkeypatch):
-    """Run a job until its second receipt is written but not checkpointed, then to its end."""
+    """Run a job until it has published for the third time but not checkpointed, then to its end."""
 
-    def run(start):
-        add, calls = Journal.add, iter(range(1, 1000))
+    def run(job):
+        record, calls = Warehouse.record, iter(range(1, 1000))
 
-        def add_then_stop(*arguments):
-            add(*arguments)
-            if next(calls) == 2:
+        def stop_or_record(*arguments, **row):
+            if next(calls) == 3:
                 raise RuntimeError("stopped midway")
+            record(*arguments, **row)
 
-        monkeypatch.setattr(Journal, "add", add_then_stop)
+        monkeypatch.setattr(Warehouse, "record", stop_or_record)
         with pytest.raises(StreamingQueryException, match="stopped midway"):
-            start().awaitTermination()
-        start().awaitTermination()
+            job()
+        return job()
 
     return run
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (streams.stream_files_to_silver, streams_sql.STREAM_FILES_TO_SILVER),
+        (streams.stream_quality_quarantine, streams_sql.STREAM_QUALITY_QUARANTINE),
+        (streams.stream_gold_fact, streams_sql.STREAM_GOLD_FACT),
+        (streams.stream_airport_daily_punctuality, streams_sql.STREAM_AIRPORT_DAILY_PUNCTUALITY),
+        (streams.stream_republished_files, streams_sql.STREAM_REPUBLISHED_FILES),
+        (streams.stream_lineage_edges, streams_sql.STREAM_LINEAGE_EDGES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_stopped_backfill_resumes(spark, odd_dir, tmp_path, run_interrupted, query, sql):
+    assert_matches_sql(run_interrupted(lambda: query(spark, odd_dir, str(tmp_path))), sql, odd_dir)
+    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]"))) >= 3
+
+
+def test_a_file_in_parts_enters_in_one_batch(spark, warehouse, tmp_path):
+    lines = [BANNER, FLIGHT_HEADER, *[csv_line(leg())] * 30_000]
+    rows = [{"file_name": "[a].csv", "line_no": n, "line_text": t} for n, t in enumerate(lines, 1)]
+    landing = str(tmp_path / "landing")
+    restore_files(frame(spark, "leg_file_lines", rows), "line_text", landing, lines_per_part=10_000)
+    jobs.files_to_silver(warehouse, landing, files_per_batch=1).awaitTermination()
+    assert rows_of(warehouse.history(tables.SILVER_FLIGHTS), "rows_written") == [(0,), (30_000,)]
+
+
+@pytest.mark.parametrize("merged", [False, True])
+def test_a_stream_extends_a_built_or_merged_fact_and_its_wide_table(
+    spark, warehouse, inputs, odd_dir, merged
+):
+    some = "hash(numero_voo, icao_origem) % 2 = 0"
+    if merged:
+        deliveries = Deliveries(inputs.deliveries().where(f"versao = 0 AND {some}"))
+        merge_loads(warehouse, deliveries, inputs.fact_labels(), inputs.airports())
+    else:
+        typed = inputs.typed_tables()
+        gold.build_gold(warehouse, replace(typed, flights=typed.flights.where(some)))
+    streams.stream_gold_fact(spark, odd_dir, warehouse.root, batches=2)
+    wide = spark.table(str(tables.WIDE_TABLE)).drop("_processado_em")
+    assert_matches_sql(wide, layers_sql.GOLD_FLIGHT_WIDE_TABLE, odd_dir)
+
+
 def test_files_are_loaded_once_however_old(warehouse, tmp_path, run_interrupted):
     landing = tmp_path / "landing"
     write_flight_file(landing / "a.csv", leg(), leg())
     write_file(landing / "refused.csv", BANNER, "Other;Header", "1;2")
-    run_interrupted(lambda: jobs.files_to_silver(warehouse, str(landing)))
+    run_interrupted(lambda: jobs.files_to_silver(warehouse, str(landing)).awaitTermination())
 
     os.utime(write_flight_file(landing / "old.csv", leg(dep=7)), (0, 1000))
     jobs.files_to_silver(warehouse, str(landing)).awaitTermination()
@@ -106,7 +161,7 @@ def test_a_lost_checkpoint_stops_the_job(warehouse, backwards, tmp_path):
 
 def test_quarantine_and_metrics(warehouse, inputs, odd_dir, backwards, run_interrupted):
     raw, registries = backwards("flight_legs"), (inputs.airports(), inputs.carriers())
-    run_interrupted(lambda: jobs.quality_quarantine(raw, warehouse, *registries))
+    run_interrupted(lambda: jobs.quality_quarantine(raw, warehouse, *registries).awaitTermination())
     quarantine = warehouse.read(tables.QUARANTINE).drop("_quarentenado_em")
     assert_matches_sql(quarantine, quality_sql.QUALITY_QUARANTINE, odd_dir)
     metrics = warehouse.read(tables.FILE_RULE_METRICS)
@@ -115,32 +170,34 @@ def test_quarantine_and_metrics(warehouse, inputs, odd_dir, backwards, run_inter
 
 def test_fact(warehouse, inputs, odd_dir, backwards, run_interrupted):
     raw = backwards("flight_legs")
-    run_interrupted(lambda: jobs.flight_fact(raw, warehouse, inputs.carriers(), inputs.codes()))
+    run_interrupted(
+        lambda: jobs.flight_fact(raw, warehouse, inputs.fact_labels()).awaitTermination()
+    )
     fact = warehouse.read(tables.FLIGHT_FACT).drop("_processado_em")
     assert_matches_sql(fact, streams_sql.STREAM_GOLD_FACT, odd_dir)
-    assert len(warehouse.receipts(tables.FLIGHT_FACT)) == 3
+    assert len(warehouse.batches(tables.FLIGHT_FACT)) == 3
 
 
 def test_airport_board(warehouse, odd_dir, backwards, run_interrupted):
     raw = backwards("flight_legs")
-    run_interrupted(lambda: jobs.airport_board(raw, warehouse))
-    board = warehouse.read(tables.AIRPORT_BOARD).drop("dep_minutes")
+    run_interrupted(lambda: jobs.airport_board(raw, warehouse).awaitTermination())
+    board = warehouse.read(tables.AIRPORT_BOARD).drop("dep_minutes", "mes_referencia")
     assert_matches_sql(board, streams_sql.STREAM_AIRPORT_DAILY_PUNCTUALITY, odd_dir)
 
 
 def test_file_totals_when_lower_versions_come_last(
     warehouse, inputs, odd_dir, backwards, run_interrupted
 ):
-    reloads = backwards("leg_reloads")
-    run_interrupted(lambda: jobs.file_carrier_totals(reloads, warehouse, inputs.raw_flights()))
+    reloads, first = backwards("leg_reloads"), inputs.raw_flights()
+    run_interrupted(lambda: jobs.file_carrier_totals(reloads, warehouse, first).awaitTermination())
     totals = warehouse.read(tables.FILE_CARRIER_TOTALS)
     assert_matches_sql(totals, streams_sql.STREAM_REPUBLISHED_FILES, odd_dir)
 
 
 def test_lineage_edges(warehouse, odd_dir, backwards, run_interrupted):
     log = backwards("lineage_log")
-    run_interrupted(lambda: jobs.lineage_edges(log, warehouse))
-    edges = warehouse.read(tables.LINEAGE_EDGES)
+    run_interrupted(lambda: jobs.lineage_edges(log, warehouse).awaitTermination())
+    edges = warehouse.read(tables.LINEAGE_EDGES).drop("bucket")
     assert_matches_sql(edges, streams_sql.STREAM_LINEAGE_EDGES, odd_dir)
 
 
@@ -150,8 +207,8 @@ def test_a_table_is_replayed_whole_in_several_batches(
 ):
     table, path = inputs.table("lineage_log"), str(tmp_path / "log")
     table.repartition(files).write.parquet(path)
-    with replay(spark, path, table.schema, batches=3) as log:
-        jobs.lineage_edges(log, warehouse).awaitTermination()
-    assert len(warehouse.receipts(tables.LINEAGE_EDGES)) == 3
-    edges = warehouse.read(tables.LINEAGE_EDGES)
+    log = replay(spark.read.parquet(path), str(tmp_path / "inbox"), batches=3)
+    jobs.lineage_edges(log, warehouse).awaitTermination()
+    assert len(warehouse.batches(tables.LINEAGE_EDGES)) == 3
+    edges = warehouse.read(tables.LINEAGE_EDGES).drop("bucket")
     assert_matches_sql(edges, streams_sql.STREAM_LINEAGE_EDGES, odd_dir)

@@ -11,40 +11,39 @@ from legwork.session import side_by_side, with_settings
 from legwork.sources import catalog, folders
 from legwork.sources.catalog import CatalogExport, Table
 from legwork.sources.frames import materialize
-from legwork.sources.warehouse import PublishError, Step, Warehouse
+from legwork.sources.warehouse import PublishError, Warehouse
 from tests.builders import rows_of
 
 AWKWARD_TEXT = "It's \"São Paulo\" \\ 100% ${spark.app.name}"
 TABLE = Table("trial", "numbers", AWKWARD_TEXT, {"id": AWKWARD_TEXT}, {"owner's": AWKWARD_TEXT})
+BY_PART = replace(TABLE, partitioned_by="part")
 
 
 def _ids(rows):
     return [row[0] for row in rows_of(rows, "id")]
 
 
-def _visible(warehouse):
+def _parts(warehouse, *ids):
+    rows = warehouse.spark.range(*ids).selectExpr("nullif(id % 3, 2) AS part", "id")
+    return warehouse.write(BY_PART, rows)
+
+
+def _visible(warehouse, table=TABLE):
     """The ids that readers get, which must be the same by folder and by catalog name."""
-    ids = _ids(warehouse.read(TABLE))
+    ids = _ids(warehouse.read(table))
     assert _ids(catalog.table_scan(warehouse.spark, TABLE, ["id"])) == ids
     return ids
 
 
-def test_refresh_replaces_rows_and_schema_and_keeps_earlier_versions(spark, warehouse):
+def test_refresh_replaces_rows_and_schema_and_keeps_earlier_editions(spark, warehouse):
     warehouse.full_refresh(TABLE, spark.range(2))
     assert _visible(warehouse) == [0, 1]
     warehouse.full_refresh(TABLE, spark.range(3, 4))
     assert _visible(warehouse) == [3]
     warehouse.full_refresh(TABLE, spark.range(5, 6).withColumn("extra", F.lit("x")))
     assert spark.table(str(TABLE)).columns == ["id", "extra"]
-    assert _ids(warehouse.read(TABLE, version=0)) == [0, 1]
-    warehouse.restore(TABLE, 0)
-    assert _visible(warehouse) == [0, 1]
-    assert rows_of(warehouse.history(TABLE), "version", "operation", "rows_written") == [
-        (0, "replace", 2),
-        (1, "replace", 1),
-        (2, "replace", 1),
-        (3, "restore", 0),
-    ]
+    assert _ids(warehouse.read(TABLE, edition=0)) == [0, 1]
+    assert rows_of(warehouse.history(TABLE), "edition", "rows_written") == [(0, 2), (1, 1), (2, 1)]
 
 
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, warehouse):
@@ -81,40 +80,25 @@ def test_a_name_whose_files_are_gone_can_be_published_again(spark, warehouse, ea
     assert _visible(warehouse) == [0, 1]
 
 
-def test_unused_folders_are_those_of_old_versions_and_unpublished_writes(spark, warehouse):
-    drafts = [warehouse.write(TABLE, spark.range(size)) for size in range(4)]
-    for draft in drafts[:3]:
-        warehouse.replace(draft)
-    unused = [Path(folder).name for folder in warehouse.unused_folders(TABLE, keep_versions=2)]
-    assert unused == sorted(drafts[0].folders + drafts[3].folders)
-
-
-def test_a_repeated_step_counts_once(spark, warehouse):
+def test_a_repeated_batch_counts_once(spark, warehouse):
     for number in (0, 1, 1, 0):
         draft = warehouse.write(TABLE, spark.range(number, number + 1))
-        warehouse.append(draft, step=Step("job", number))
-    warehouse.append(warehouse.write(TABLE, spark.range(9, 10)), step=Step("other job", 0))
+        warehouse.append(draft, batch=f"job.{number}")
+        assert _visible(warehouse)[0] == 0
+    warehouse.append(warehouse.write(TABLE, spark.range(9, 10)), batch="other.0")
     assert _visible(warehouse) == [0, 1, 9]
-
-
-def test_progress_follows_the_rows_through_a_restore_and_a_refresh(spark, warehouse):
-    for number in range(2):
-        warehouse.append(warehouse.write(TABLE, spark.range(1)), step=Step("job", number))
-    warehouse.restore(TABLE, 0)
-    assert warehouse.last_step(TABLE, "job") == 0
+    assert warehouse.batches(TABLE) == ["job.0", "job.1", "other.0"]
     warehouse.full_refresh(TABLE, spark.range(1))
-    assert warehouse.last_step(TABLE, "job") is None
+    assert "job.0" not in warehouse.batches(TABLE)
 
 
-def test_compaction_keeps_rows_partitions_and_progress(spark, warehouse):
-    parity = F.col("id") % 2
-    for number in range(3):
-        draft = warehouse.write(TABLE, spark.range(4 * number, 4 * number + 4), parity)
-        warehouse.append(draft, step=Step("job", number))
-    assert warehouse.compact(TABLE, parity).partitions == {"0", "1"}
-    assert len(warehouse.read(TABLE).inputFiles()) == 2
-    assert _visible(warehouse) == list(range(12))
-    assert warehouse.has_applied(TABLE, Step("job", 2))
+def test_no_record_grows_with_the_number_of_batches(spark, warehouse, tmp_path):
+    sizes = []
+    for _ in range(6):
+        warehouse.append(_parts(warehouse, 6), rewriting=["0"])
+        view = spark.sql(f"SHOW CREATE TABLE {TABLE}").first()[0]
+        sizes.append((len(view), max(path.stat().st_size for path in tmp_path.rglob("*.json"))))
+    assert sizes[1] == sizes[-1]
 
 
 def test_appending_other_columns_is_refused(spark, warehouse):
@@ -124,14 +108,26 @@ def test_appending_other_columns_is_refused(spark, warehouse):
 
 
 def test_replacing_partitions_leaves_other_files_alone(spark, warehouse):
-    remainder = F.col("id") % 3
-    warehouse.replace(warehouse.write(TABLE, spark.range(6), remainder))
-    untouched = warehouse.read(TABLE, partitions=["0"]).inputFiles()
-    warehouse.replace_partitions(warehouse.write(TABLE, spark.range(7, 8), remainder), ["1", "2"])
-    assert _visible(warehouse) == [0, 3, 7]
-    assert set(untouched) < set(warehouse.read(TABLE).inputFiles())
-    warehouse.replace_partitions(warehouse.write(TABLE, spark.range(0), remainder), ["0", "1"])
-    assert _visible(warehouse) == []
+    warehouse.replace(_parts(warehouse, 6))
+    untouched = warehouse.read(BY_PART, partitions=["0"]).inputFiles()
+    warehouse.append(_parts(warehouse, 6, 8), rewriting=["1", catalog.NULL_PARTITION])
+    assert _visible(warehouse, BY_PART) == [0, 3, 6, 7]
+    assert warehouse.read(BY_PART).columns == spark.table(str(TABLE)).columns == ["part", "id"]
+    assert set(untouched) < set(warehouse.read(BY_PART).inputFiles())
+    warehouse.append(_parts(warehouse, 0), rewriting=["0", "1"])
+    assert _visible(warehouse, BY_PART) == []
+
+
+def test_a_stop_before_the_catalog_switches_leaves_its_readers_the_old_rows(
+    spark, warehouse, monkeypatch
+):
+    warehouse.replace(_parts(warehouse, 3))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(catalog, "expose_batches", lambda *_: 1 / 0)
+        warehouse.append(_parts(warehouse, 3, 5), batch="job.1", rewriting=["0", "1"])
+    assert _ids(spark.table(str(TABLE))) == [0, 1, 2]
+    warehouse.append(_parts(warehouse, 3, 5), batch="job.1", rewriting=["0", "1"])
+    assert _visible(warehouse, BY_PART) == [2, 3, 4]
 
 
 @pytest.mark.parametrize("publish", [Warehouse.replace, Warehouse.append])
@@ -165,12 +161,12 @@ def test_tables_outlive_the_catalog(spark, warehouse):
     assert ("trial", "numbers") in rows_of(catalog.table_inventory(spark, "trial"))
 
 
-def test_an_unpublished_table_or_version_is_an_error(spark, warehouse):
+def test_an_unpublished_table_or_edition_is_an_error(spark, warehouse):
     with pytest.raises(LookupError):
         warehouse.read(TABLE)
     warehouse.full_refresh(TABLE, spark.range(1))
-    with pytest.raises(LookupError, match="version 1"):
-        warehouse.read(TABLE, version=1)
+    with pytest.raises(LookupError, match="edition 1"):
+        warehouse.read(TABLE, edition=1)
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
