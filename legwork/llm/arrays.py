@@ -3,6 +3,7 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -42,6 +43,21 @@ def bounded_slices(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(weights)])]
 
 
+def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binary values end to end, uncopied, and where each starts."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def pack_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value per sequence, holding the bytes of its elements."""
+    bounds = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finalizer."""
     values = values ^ (values >> 30)

@@ -1,8 +1,5 @@
 """Byte-level BPE encoding, decoding, and re-encoding after appends and edits. Nothing shuffles."""
 
-from array import array
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from legwork.llm.arrays import offsets_of
+from legwork.llm.arrays import bytes_and_offsets, offsets_of, pack_rows
 from legwork.llm.frames import text_or_empty, with_computed
-from legwork.llm.prefix_tokens import PIECE, PieceMemo, PrefixTokens
+from legwork.llm.pieces import PIECE, PIECE_SLICE_BYTES, PieceSplitter
+from legwork.llm.prefix_tokens import PrefixTokens
 from legwork.llm.vocabulary import Vocabulary
 
 # Places where a piece ends whatever stands further left or right: after a run of letters or of
@@ -31,18 +29,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     """
 
     def start():
-        prefixes = PrefixTokens(vocabulary)
-        ids_of = PieceMemo(lambda p: _pack(prefixes.read_tokens(prefixes.table(p.encode()))))
+        prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter()
+
+        def encode_pieces(pieces: pa.Array) -> pa.Array:
+            return pack_rows(*prefixes.read_tokens(*prefixes.tables(pieces)))
 
         def compute(texts: pa.Array):
-            ids = _by_piece(texts, ids_of)
-            counts = pa.array([len(value) // 4 for value in ids], pa.int64())
-            return pa.array(ids, pa.binary()) if packed else _unpack(ids), counts
+            ids = splitter.map(texts, encode_pieces)
+            lists = _unpack(ids)
+            return ids if packed else lists, lists.value_lengths().cast(pa.int64())
 
         return compute
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_computed(docs, [text_or_empty()], start, schema, drop=["text"])
+    return with_computed(
+        docs, [text_or_empty()], start, schema, drop=["text"], slice_bytes=PIECE_SLICE_BYTES
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -61,7 +63,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         tokens = pa.array([known.get(at) for at in range(unknown + 1)], pa.binary())
 
         def compute(values: pa.Array):
-            lists = _unpack(values.fill_null(b"").to_pylist()) if packed else values
+            lists = _unpack(values.fill_null(b"")) if packed else values
             flat = lists.flatten().fill_null(-1).to_numpy()
             pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
             offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
@@ -82,11 +84,16 @@ def with_last_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def start():
-        prefixes = PrefixTokens(vocabulary)
-        table_of = PieceMemo(lambda piece: _pack(prefixes.table(piece.encode())))
-        return lambda texts: [_unpack(_by_piece(texts, table_of))]
+        prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter()
+
+        def tabulate(pieces: pa.Array) -> pa.Array:
+            return pack_rows(*prefixes.tables(pieces))
 
-    return with_computed(docs, [text_or_empty()], start, "last_tokens array<int>")
+        return lambda texts: [_unpack(splitter.map(texts, tabulate))]
+
+    return with_computed(
+        docs, [text_or_empty()], start, "last_tokens array<int>", slice_bytes=PIECE_SLICE_BYTES // 4
+    )
 
 
 def edit(
@@ -105,12 +112,10 @@ def edit(
         def compute(*columns: pa.Array):
             edits = zip(*(column.to_pylist() for column in columns))
             texts, tables, computed = zip(*(_edited(prefixes, *change) for change in edits))
-            return (
-                pa.array(texts, pa.string()),
-                pa.array(tables, pa.list_(pa.int32())),
-                pa.array(map(prefixes.read_tokens, tables), pa.list_(pa.int32())),
-                pa.array(computed, pa.int64()),
-            )
+            tables = pa.array(tables, pa.list_(pa.int32()))
+            ids, offsets = prefixes.read_tokens(tables.values.to_numpy(), tables.offsets.to_numpy())
+            ids = pa.ListArray.from_arrays(offsets, ids)
+            return pa.array(texts, pa.string()), tables, ids, pa.array(computed, pa.int64())
 
         return compute
 
@@ -144,21 +149,13 @@ def _edited(
     known = old[len(table) : len(head[:shared].encode())]
     computed = 0
     for piece in map(str.encode, PIECE.findall(head[first:] + inserted + tail[:last])):
-        table += prefixes.table(piece, known[: len(piece)])
+        table += prefixes.extend(piece, known[: len(piece)])
         computed += max(len(piece) - len(known), 0)
         known = []
     table += old[len(old) - len(tail[last:].encode()) :]
     return head + inserted + tail, table, computed
 
 
-def _by_piece(texts: pa.Array, memo: PieceMemo) -> list[bytes]:
-    return [b"".join(map(memo.__getitem__, PIECE.findall(text))) for text in texts.to_pylist()]
-
-
-def _pack(ids: Sequence[int]) -> bytes:
-    return array("I", ids).tobytes()
-
-
-def _unpack(values: list[bytes]) -> pa.Array:
-    offsets = offsets_of([len(value) // 4 for value in values])
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(values), "<i4"))
+def _unpack(packed: pa.Array) -> pa.Array:
+    data, offsets = bytes_and_offsets(packed)
+    return pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from legwork.llm.arrays import offsets_of, ranges
+from legwork.llm.arrays import bytes_and_offsets, offsets_of, ranges
 from legwork.llm.frames import Batches, text_or_empty, text_slices, with_computed
 
 _ESCAPE = "\\"
@@ -161,7 +161,7 @@ def _assemble(lists: pa.Array, template: ChatTemplate, loss_roles: Sequence[str]
     buffer = pa.allocate_buffer(places[-1])
     output = np.frombuffer(buffer, np.uint8)
     for column, segment in enumerate(segments):
-        output[ranges(places[column:-1:width], sizes[:, column])] = _bytes_of(segment)
+        output[ranges(places[column:-1:width], sizes[:, column])] = bytes_and_offsets(segment)[0]
     bounds = pa.py_buffer(places[first_turns * width].astype(np.int32))
     texts = pa.Array.from_buffers(pa.string(), len(lists), [None, bounds, buffer])
 
@@ -172,10 +172,3 @@ def _assemble(lists: pa.Array, template: ChatTemplate, loss_roles: Sequence[str]
     spans = pa.StructArray.from_arrays(edges, ["start", "end"])
     masks = pa.ListArray.from_arrays(offsets_of(learned)[first_turns], spans)
     return texts, pa.array(n_turns), masks
-
-
-def _bytes_of(strings: pa.Array) -> np.ndarray:
-    strings = strings.cast(pa.large_string())
-    _, offsets, data = strings.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[strings.offset :]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[len(strings)]]

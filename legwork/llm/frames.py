@@ -47,12 +47,13 @@ def with_computed(
     schema: str,
     weight: Column | None = None,
     drop: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema` to `rows`, replacing any of the same name, without a shuffle.
 
     `start` is called once per task. The function that it returns gets slices of `inputs` as Arrow
-    arrays and returns the new columns. Slices are bounded by `weight`, by default the bytes of the
-    first input. Columns in `drop` are not carried back.
+    arrays and returns the new columns. A slice holds about `slice_bytes` of `weight`, by default
+    the bytes of the first input. Columns in `drop` are not carried back.
     """
     added = StructType.fromDDL(schema).fields
     gone = {name.lower() for name in [*drop, *(field.name for field in added)]}
@@ -68,7 +69,7 @@ def with_computed(
     def run(batches: Batches) -> Batches:
         compute = start()
         for batch in batches:
-            for part in bounded_slices(batch[len(kept)].to_numpy(), SLICE_BYTES):
+            for part in bounded_slices(batch[len(kept)].to_numpy(), slice_bytes):
                 columns = batch[part].columns
                 results = compute(*columns[len(kept) + 1 :])
                 yield pa.record_batch([*columns[: len(kept)], *results], returned.names)

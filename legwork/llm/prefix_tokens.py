@@ -6,88 +6,130 @@ token of the prefix before it. The table of these holds the encodings of all pre
 """
 
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
 
-import regex
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 
+from legwork.llm.arrays import bytes_and_offsets
 from legwork.llm.vocabulary import Vocabulary
 
-# The split pattern of the 50k byte-level vocabularies. Each match is encoded on its own.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-# A task remembers this many results of each kind, for pieces up to this length.
-REMEMBERED = 1 << 17
-SHORT_PIECE = 48
+# Below this many unfinished pieces, a step on arrays costs more than it saves.
+_FEW_PIECES = 200
 
 
 class PrefixTokens:
-    """Builds tables in which entry i is the last token of the first i + 1 bytes of a piece."""
+    """Builds tables in which entry i is the last token of the first i + 1 bytes of a piece.
+
+    `tables` advances many pieces together, a byte at a time. `extend` continues a single one.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.lengths = [len(token) for token in vocabulary.tokens]
-        self._ids = {token: at for at, token in enumerate(vocabulary.tokens)}
-        self._halves = vocabulary.halves
-        self._merged = {pair: at for at, pair in enumerate(vocabulary.halves) if pair}
-        self._may_follow = lru_cache(REMEMBERED)(self._stay_apart)
-        self._short_table = lru_cache(REMEMBERED)(self._from_shorter)
-
-    def table(self, piece: bytes, known: Sequence[int] = ()) -> Sequence[int]:
+        self._vocabulary = vocabulary
+        self.lengths = np.array([len(token) for token in vocabulary.tokens])
+        self._steps = pd.Index(vocabulary.steps)
+        self._merges = np.flatnonzero(self.lengths > 1)
+        self._merged = pd.Index(self._pair(*vocabulary.halves[:, self._merges]))
+        self._may_follow = lru_cache(1 << 17)(self._pair_stays_apart)
+
+    def tables(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tables of non-empty pieces, end to end, and where each starts."""
+        data, offsets = bytes_and_offsets(pieces)
+        last = np.zeros(len(data), np.int32)
+        at, ends = offsets[:-1], offsets[1:]
+        prefix = state = np.zeros(len(at), np.int64)
+        done = 0
+        while len(at) > _FEW_PIECES:
+            # Pieces that are still alike share their entry.
+            prefix, seen = pd.factorize(prefix << 8 | data[at])
+            chosen = np.empty(len(seen), np.int64)
+            chosen[prefix] = np.arange(len(at))
+            state = self._advance(state[chosen], data[at[chosen]])
+            done += 1
+            last[at] = self._valid_tokens(state, at[chosen], done, last)[prefix]
+            going = np.flatnonzero(at + 1 < ends)
+            at, ends, prefix = at[going] + 1, ends[going], prefix[going]
+            state = state[prefix]
+        for start, end in zip(at - done, ends):
+            known = last[start : start + done].tolist()
+            last[start:end] = self.extend(data[start:end].tobytes(), known)
+        return last, offsets
+
+    def extend(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The table of a piece, continuing from the `known` entries of a prefix of it."""
-        if not known and len(piece) <= SHORT_PIECE:
-            return self._short_table(piece)
-        table = list(known)
-        while len(table) < len(piece):
-            table.append(self._next_entry(piece, table))
+        table, ids = list(known), self._ids
+        for end in range(len(table) + 1, len(piece) + 1):
+            for start in reversed(range(end)):
+                token = ids.get(piece[start:end])
+                if token is not None and (not start or self._may_follow(table[start - 1], token)):
+                    table.append(token)
+                    break
+            else:
+                raise ValueError("The table does not belong to this text and vocabulary.")
         return table
 
-    def read_tokens(self, table: Sequence[int]) -> list[int]:
-        """Follow last tokens back from the end. The tables of several pieces may be joined."""
-        tokens, end = [], len(table)
-        while end:
-            tokens.append(table[end - 1])
-            end -= self.lengths[tokens[-1]]
-        return tokens[::-1]
-
-    def _from_shorter(self, piece: bytes) -> tuple[int, ...]:
-        table = self._short_table(piece[:-1]) if len(piece) > 1 else ()
-        return (*table, self._next_entry(piece, table))
-
-    def _next_entry(self, piece: bytes, table: Sequence[int]) -> int:
-        end = len(table) + 1
-        # Only one candidate is valid, so the likeliest goes first: the last token, one byte longer.
-        grown = self.lengths[table[-1]] + 1 if table else 1
-        for length in chain((grown,), range(1, end + 1)):
-            token = self._ids.get(piece[end - length : end])
-            if token is not None and (length == end or self._may_follow(table[-length], token)):
-                return token
-        raise ValueError("The table does not belong to this text and vocabulary.")
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def read_tokens(self, last: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow last tokens back from each table's end: the tokens, and where each table's start."""
+        used = np.zeros(len(last), bool)
+        starts, at = offsets[:-1], offsets[1:] - 1
+        while (going := at >= starts).any():
+            starts, at = starts[going], at[going]
+            used[at] = True
+            at = at - self.lengths[last[at]]
+        places = np.flatnonzero(used)
+        return last[places], np.searchsorted(places, offsets)
+
+    def _advance(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        reached = self._steps.get_indexer(state << 8 | byte)
+        if len(stuck := np.flatnonzero(reached < 0)):
+            reached[stuck] = self._advance(self._vocabulary.fallback[state[stuck]], byte[stuck])
+        return reached
+
+    def _valid_tokens(self, state: np.ndarray, at: np.ndarray, size: int, last: np.ndarray):
+        """Try the tokens that end each prefix of `size` bytes, longest first."""
+        tokens = self._vocabulary.longest[state]
+        trying = np.flatnonzero(self.lengths[tokens] < size)
+        while len(trying):
+            right = tokens[trying]
+            left = last[at[trying] - self.lengths[right]].astype(np.int64)
+            codes, pairs = pd.factorize(self._pair(left, right))
+            trying = trying[~self._stay_apart(*np.divmod(pairs, len(self.lengths)))[codes]]
+            tokens[trying] = self._vocabulary.shorter[tokens[trying]]
+        return tokens
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Undo both tokens' merges, latest first; no merge across the gap may have come sooner."""
-        undone = len(self.lengths)
-        while self._merged.get((left, right), undone) >= undone:
-            left_halves, right_halves = self._halves[left], self._halves[right]
-            if left_halves and (left > right or not right_halves):
-                undone, left = left, left_halves[1]
-            elif right_halves:
-                # Among equal merges the leftmost goes first, so here a tie also wins.
-                undone, right = right + 1, right_halves[0]
+        first_half, second_half = self._vocabulary.halves
+        apart = np.ones(len(left), bool)
+        pairs, undone = np.arange(len(left)), len(self.lengths)
+        while len(pairs):
+            across = self._merged.get_indexer(self._pair(left, right))
+            apart[pairs] = (across < 0) | (self._merges[across] >= undone)
+            going = apart[pairs] & (self.lengths[left] + self.lengths[right] > 2)
+            pairs, left, right = pairs[going], left[going], right[going]
+            undo_left = (self.lengths[left] > 1) & ((left > right) | (self.lengths[right] == 1))
+            # Among equal merges the leftmost goes first, so against the right token a tie wins too.
+            undone = np.where(undo_left, left, right + 1)
+            left = np.where(undo_left, second_half[left], left)
+            right = np.where(undo_left, right, first_half[right])
+        return apart
+
+    def _pair_stays_apart(self, left: int, right: int) -> bool:
+        tokens, (first_half, second_half) = self._vocabulary.tokens, self._vocabulary.halves
+        undone = len(tokens)
+        while self._ids.get(tokens[left] + tokens[right], undone) >= undone:
+            if len(tokens[left]) > 1 and (left > right or len(tokens[right]) == 1):
+                undone, left = left, second_half.item(left)
+            elif len(tokens[right]) > 1:
+                undone, right = right + 1, first_half.item(right)
             else:
                 return True
         return False
 
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left * len(self.lengths) + right
 
-class PieceMemo(dict):
-    """Results of `compute` for short pieces. It starts afresh when full, so it stays small."""
-
-    def __init__(self, compute):
-        self._compute = compute
-
-    def __missing__(self, piece: str) -> bytes:
-        result = self._compute(piece)
-        if len(piece) <= SHORT_PIECE:
-            if len(self) >= 2 * REMEMBERED:
-                self.clear()
-            self[piece] = result
-        return result
+    @cached_property
+    def _ids(self) -> dict[bytes, int]:
+        return {token: at for at, token in enumerate(self._vocabulary.tokens)}

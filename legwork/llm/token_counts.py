@@ -4,23 +4,25 @@ The count of a prefix is that of encoding it on its own. It can fall as the pref
 whole word often takes fewer tokens than its beginning.
 """
 
-from array import array
-from itertools import accumulate, pairwise
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.arrays import offsets_of
+from legwork.llm.arrays import bytes_and_offsets, offsets_of, pack_rows
 from legwork.llm.frames import text_or_empty, with_computed
-from legwork.llm.prefix_tokens import PIECE, PieceMemo, PrefixTokens
+from legwork.llm.pieces import PIECE_SLICE_BYTES, PieceSplitter
+from legwork.llm.prefix_tokens import PrefixTokens
 from legwork.llm.vocabulary import Vocabulary
 
 _WHITE_RUN = regex.compile(r"\s\s+")
 # The only pieces that have a prefix which the split pattern would cut in two.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+_LONG_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
 
 
 def count_tokens(
@@ -39,7 +41,7 @@ def count_tokens(
         counter = _PrefixCounter(vocabulary)
 
         def compute(texts: pa.Array):
-            tables = [counter.counts(text) for text in texts.to_pylist()]
+            tables = list(counter.counts(texts.to_pylist()))
             totals = np.array([table[-1] for table in tables], np.int64)
             fitting = np.array([np.flatnonzero(table <= limit)[-1] for table in tables])
             columns = [pa.array(totals), pa.array(totals > limit), pa.array(fitting)]
@@ -52,7 +54,7 @@ def count_tokens(
 
     schema = "n_tokens long, over_limit boolean, chars_within_limit long"
     schema += ", prefix_counts array<int>" if keep_prefixes else ""
-    return with_computed(docs, [text_or_empty()], start, schema)
+    return with_computed(docs, [text_or_empty()], start, schema, slice_bytes=PIECE_SLICE_BYTES)
 
 
 def tokens_in_prefix(prefix_counts: Column, chars: Column) -> Column:
@@ -83,38 +85,59 @@ def truncate(rows: DataFrame, budget: Column) -> DataFrame:
 
 class _PrefixCounter:
     def __init__(self, vocabulary: Vocabulary):
-        self._prefixes = PrefixTokens(vocabulary)
-        self._steps = PieceMemo(self._piece_steps)
+        self._prefixes, self._splitter = PrefixTokens(vocabulary), PieceSplitter()
+        self._count_run = lru_cache(1 << 12)(self._count_piece)
         specials = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, specials)) or r"\A(?!)")
 
-    def counts(self, text: str) -> np.ndarray:
-        counts = np.zeros(len(text) + 1, np.int32)
-        done = 0
-        for special in self._special.finditer(text):
+    def counts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        specials = [[found.span() for found in self._special.finditer(text)] for text in texts]
+        stretches = []
+        for text, spans in zip(texts, specials):
             # Until its last character arrives, a special string is ordinary text.
-            start, end = special.span()
-            counts[done:end] = counts[done] + self._ordinary_counts(text[done : end - 1])
-            counts[end], done = counts[start] + 1, end
-        counts[done:] = counts[done] + self._ordinary_counts(text[done:])
-        return counts
-
-    def _ordinary_counts(self, text: str) -> np.ndarray:
-        steps = b"".join(map(self._steps.__getitem__, PIECE.findall(text)))
-        counts = offsets_of(np.frombuffer(steps, np.int16))
-        # A run of white space gives its last character to what follows, unless the text ends there.
-        for run in _WHITE_RUN.finditer(text):
-            counts[run.end()] = counts[run.start()] + sum(array("h", self._steps[run[0]]))
-        return counts
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """By how much each character changes the count."""
-        lengths, counts = self._prefixes.lengths, [0]
-        for token in self._prefixes.table(piece.encode()):
-            counts.append(counts[-lengths[token]] + 1)
-        if piece in _LONG_CONTRACTIONS:
-            counts[2] = 2
-        if not piece.isascii():
-            ends = accumulate(map(len, map(str.encode, piece)), initial=0)
-            counts = [counts[end] for end in ends]
-        return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
+            cuts = [0, *(end for _, end in spans), len(text) + 1]
+            stretches += [text[start : end - 1] for start, end in zip(cuts, cuts[1:])]
+        ordinary = self._ordinary_counts(stretches)
+        for text, spans in zip(texts, specials):
+            counts, done = np.zeros(len(text) + 1, np.int32), 0
+            for start, end in spans:
+                counts[done:end] = counts[done] + next(ordinary)
+                counts[end], done = counts[start] + 1, end
+            counts[done:] = counts[done] + next(ordinary)
+            yield counts
+
+    def _ordinary_counts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        all_steps = self._splitter.map(pa.array(texts, pa.string()), self._steps)
+        for text, steps in zip(texts, all_steps):
+            counts = offsets_of(np.frombuffer(steps.as_py(), np.int16))
+            # White space gives its last character to what follows, unless the text ends there.
+            for run in _WHITE_RUN.finditer(text):
+                counts[run.end()] = counts[run.start()] + self._count_run(run[0].encode())
+            yield counts
+
+    def _count_piece(self, piece: bytes) -> int:
+        table = np.array(self._prefixes.extend(piece))
+        return len(self._prefixes.read_tokens(table, np.array([0, len(piece)]))[0])
+
+    def _steps(self, pieces: pa.Array) -> pa.Array:
+        """By how much each character of each piece changes the count."""
+        last, offsets = self._prefixes.tables(pieces)
+        # A prefix has one token more than the prefix before its last token. Every pass halves
+        # these chains.
+        before = np.arange(len(last)) - self._prefixes.lengths[last]
+        before[before < np.repeat(offsets[:-1], np.diff(offsets))] = -1
+        counts = np.ones(len(last), np.int32)
+        going = np.flatnonzero(before >= 0)
+        while len(going):
+            counts[going] += counts[before[going]]
+            before[going] = before[before[going]]
+            going = going[before[going] >= 0]
+        contractions = np.flatnonzero(pc.is_in(pieces, pa.array(_LONG_CONTRACTIONS)))
+        counts[offsets[contractions] + 1] = 2
+
+        opens_character = bytes_and_offsets(pieces)[0] & 0xC0 != 0x80
+        ends = np.flatnonzero(np.roll(opens_character, -1))
+        counts, firsts = counts[ends], np.searchsorted(ends, offsets)
+        steps = np.diff(counts, prepend=0)
+        steps[firsts[:-1]] = counts[firsts[:-1]]
+        return pack_rows(steps.astype(np.int16), firsts)

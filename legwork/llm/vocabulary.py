@@ -8,18 +8,29 @@ from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens by id, which is also the order of their merges.
 
-    `halves[id]` are the two ids that merge into a token, or None for a single byte. `specials` are
-    strings that stand for one token each and take no part in merges.
+    `specials` are strings that stand for one token each and take no part in merges. The two rows of
+    `halves` have the ids that merge into each token; a single byte has its own.
+
+    The other arrays are an Aho-Corasick automaton for the tokens that end a text. A state is a
+    prefix of a token, and `steps` has for each the state and byte that lead to it, as one number.
+    `fallback` is a state's longest proper suffix that is a state, and `longest` its longest suffix
+    that is a token. `shorter` is a token's longest proper suffix that is a token.
     """
 
     tokens: list[bytes]
-    halves: list[tuple[int, int] | None]
     specials: dict[str, int]
+    halves: np.ndarray
+    steps: np.ndarray
+    fallback: np.ndarray
+    longest: np.ndarray
+    shorter: np.ndarray
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -38,7 +49,23 @@ def _load(path: Path) -> Vocabulary:
         raise ValueError(f"{path.name}: ordinary tokens must be numbered from 0 without gaps.")
     if any(bytes([code]) not in ranks for code in range(256)):
         raise ValueError(f"{path.name}: a byte-level vocabulary has a token for every byte.")
-    return Vocabulary(tokens, [_halves(token, ranks) for token in tokens], specials)
+    prefixes = sorted({token[:end] for token in tokens for end in range(len(token) + 1)})
+    states = {prefix: at for at, prefix in enumerate(prefixes)}
+    return Vocabulary(
+        tokens,
+        specials,
+        halves=np.array([_halves(token, ranks) for token in tokens]).T.copy(),
+        steps=np.array([-1, *(states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:])]),
+        fallback=np.array([_longest_suffix(prefix[1:], states) for prefix in prefixes]),
+        longest=np.array([_longest_suffix(prefix, ranks) for prefix in prefixes]),
+        shorter=np.array([_longest_suffix(token[1:], ranks) for token in tokens]),
+    )
+
+
+def _longest_suffix(data: bytes, numbers: dict[bytes, int]) -> int:
+    while data and data not in numbers:
+        data = data[1:]
+    return numbers.get(data, -1)
 
 
 def _read_ranks(path: Path) -> dict[bytes, int]:
@@ -65,10 +92,8 @@ def _read_json(path: Path) -> tuple[dict[bytes, int], dict[str, int]]:
     return ranks, specials
 
 
-def _halves(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None:
+def _halves(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     """Replay the merges that precede a token's own on its bytes; two parts must remain."""
-    if len(token) == 1:
-        return None
     own = ranks[token]
     parts = [token[at : at + 1] for at in range(len(token))]
     while len(parts) > 2:
@@ -77,4 +102,4 @@ def _halves(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None:
         if merges[at] >= own:
             raise ValueError(f"Token {own} is not a merge of two earlier tokens.")
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return ranks[parts[0]], ranks[parts[1]]
+    return ranks[parts[0]], ranks[parts[-1]]
