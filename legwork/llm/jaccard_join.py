@@ -18,10 +18,10 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.arrays import opens_run
+from legwork.llm.arrays import opens_run, pack_rows
 from legwork.llm.components import connected_components
 from legwork.llm.frames import Batches, filter_by_ids, identified_texts, text_slices, with_computed
 from legwork.llm.jaccard_regions import bounded_regions, first_regions, read_sets, spare_shingles
@@ -97,10 +97,13 @@ def _join(
 
     # Most sets have a window of regions that are theirs alone, and need never be stored or sent.
     private = _private_shingles(texts, width, threshold, described.metrics["shingles"] or 0)
+    alone = (F.col("private") > spare_shingles("size", threshold)) & (
+        F.count("*").over(Window.partitionBy("digest")) == 1
+    )
     in_company = (
         classes.join(private, "digest", "left")
-        .where(F.coalesce("private", F.lit(0)) <= spare_shingles("size", threshold))
-        .selectExpr("class_id AS doc_id")
+        .select(F.col("class_id").alias("doc_id"), alone.alias("alone"))
+        .where("alone IS NOT TRUE")
     )
     chosen = filter_by_ids(texts, in_company, "semi")
     sets = materialize(_sets(chosen, width, keep_shingles=True).drop("digest", "check")).rows
@@ -133,43 +136,50 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _private_shingles(texts: DataFrame, width: int, threshold: Fraction, total: int) -> DataFrame:
-    """Per `digest`, a lower bound on the `private` shingles, which no other set holds.
+    """Per `digest`, a lower bound on the `private` shingles: those in no other set of like size.
 
+    Linked sets differ in size by the threshold at most, so they lie in the same or adjacent bands.
     A bound suffices, because a set that it does not clear gets the full join. So only the hashes in
     a share of twice the radius are counted, cut to a bucket and 32 bits. They travel in packed
-    rows, and a shingle that a slice of documents shares leaves it once, which tames hot ones.
+    rows, and a shingle that a slice of documents shares leaves it once a band, which tames hot ones.
     """
     share = min(2 * (1 - threshold), 1)
     highest = int(share * (2**64 - 1))
-    buckets = max(math.ceil(total * share / _CENSUS_BUCKET), _LEAST_BUCKETS)
+    # An odd number, so that the bucket says something that the low 32 bits do not.
+    buckets = max(math.ceil(total * share / _CENSUS_BUCKET), _LEAST_BUCKETS) | 1
+    # Wide enough for any set's band to fit in a byte, and a little wider against rounding.
+    band_width = math.log(max(1 / threshold, 1.1)) * 1.001
 
     def deal(batches: Batches) -> Batches:
-        for batch in text_slices(batches, 1 << 21):
+        for batch in text_slices(batches, 1 << 20):
             sets = shingle_sets(batch["text"], width)
             counted = [one[: one.searchsorted(np.uint64(highest), "right")] for one in sets]
-            owners = np.repeat(_digests(sets)[0], [len(one) for one in counted])
-            keys, owners = _sole_owners(np.concatenate(counted) % (buckets << 32), owners)
+            lengths = [len(one) for one in counted]
+            bands = (np.log([len(one) or 1 for one in sets]) / band_width).astype(np.uint8)
+            keys = np.concatenate(counted) << 8 | np.repeat(bands, lengths)
+            keys, owners = _sole_owners(keys, np.repeat(_digests(sets)[0], lengths))
+            bucket = ((keys >> 8) % buckets).astype(np.int64)
             # Runs of one owner compress well.
-            order = np.argsort((keys >> 32 << 32) | (owners.view(np.uint64) >> 32))
-            keys, owners = keys[order], owners[order]
-            firsts = np.flatnonzero(opens_run(keys >> 32))
-            spans = list(zip(firsts, [*firsts[1:], len(keys)]))
-            packed = [
-                pa.array([values[start:stop].tobytes() for start, stop in spans], pa.binary())
-                for values in (keys.astype(np.uint32), owners)
-            ]
-            bucket = (keys[firsts] >> 32).astype(np.int64)
-            yield pa.record_batch([bucket, *packed], ["bucket", "keys", "owners"])
+            order = np.argsort(bucket << 32 | owners & 0xFFFFFFFF)
+            keys, owners, bucket = keys[order], owners[order], bucket[order]
+            offsets = np.append(np.flatnonzero(opens_run(bucket)), len(bucket))
+            parts = ((keys >> 8).astype(np.uint32), keys.astype(np.uint8), owners)
+            columns = [bucket[offsets[:-1]], *(pack_rows(part, offsets) for part in parts)]
+            yield pa.record_batch(columns, ["bucket", "hashes", "bands", "owners"])
 
     def count(bucket: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint32)
-        owners = np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64)
-        _, owners = _sole_owners(keys, owners)
+        hashes, bands, owners = (
+            np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
+            for name, kind in [("hashes", np.uint32), ("bands", np.uint8), ("owners", np.int64)]
+        )
+        keys, owners = _sole_owners(hashes.astype(np.int64) << 8 | bands, owners)
+        adjacent = np.flatnonzero(np.diff(keys) == 1)
+        owners[adjacent] = owners[adjacent + 1] = 0
         return pa.table(list(np.unique(owners[owners != 0], return_counts=True)), ["digest", "n"])
 
     return (
         texts.select("text")
-        .mapInArrow(deal, "bucket long, keys binary, owners binary")
+        .mapInArrow(deal, "bucket long, hashes binary, bands binary, owners binary")
         .groupBy("bucket")
         .applyInArrow(count, "digest long, n long")
         .groupBy("digest")
