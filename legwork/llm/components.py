@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014).
 
 Edges never grow in number and a chain takes logarithmically many steps. Every step is stored. That
-cuts the lineage, and makes each join a plain shuffle join, whose hub keys adaptive execution splits.
+cuts the lineage, and leaves plain shuffle joins, whose hub keys adaptive execution splits.
 """
 
 from pyspark.sql import DataFrame

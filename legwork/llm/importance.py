@@ -18,7 +18,7 @@ from legwork.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, split_words
 from legwork.sources.frames import materialize
 
 _NOT_SYMBOL = bytes(set(range(256)) - set(NOT_ALPHANUMERIC)) + WHITE_SPACE
-# The target model starts from this many n-grams of the raw one per bucket, which steadies rare ones.
+# The target model starts from this many raw n-grams per bucket, which steadies rare ones.
 _PRIOR_PER_BUCKET = 20
 # `monotonically_increasing_id` keeps the row's number within its partition in its low bits.
 _ROW_BITS = 33
@@ -50,7 +50,7 @@ def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Per row: `doc_id`, `log_weight`, its `rank` in the draw, from 1, and whether it is `selected`.
+    """Per row: `doc_id`, `log_weight`, its `rank` in the draw (from 1) and `selected`.
 
     Exactly `k` rows are selected, or all if there are fewer. The noise is a hash of id and seed, so
     the draw does not depend on partitioning or retries; repeated rows take consecutive ranks. A

@@ -141,7 +141,7 @@ def _private_shingles(texts: DataFrame, width: int, threshold: Fraction, total:
     Linked sets differ in size by the threshold at most, so they lie in the same or adjacent bands.
     A bound suffices, because a set that it does not clear gets the full join. So only the hashes in
     a share of twice the radius are counted, cut to a bucket and 32 bits. They travel in packed
-    rows, and a shingle that a slice of documents shares leaves it once a band, which tames hot ones.
+    rows, and even the hottest leaves a slice of documents only once per band.
     """
     share = min(2 * (1 - threshold), 1)
     highest = int(share * (2**64 - 1))

@@ -115,7 +115,7 @@ def notice_templates(spark: SparkSession) -> DataFrame:
 
 
 def labelled_paragraphs(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """Variations of the notices, and as unknown both lookalikes and chance meetings of their words."""
+    """Variations of the notices, and as unknown both lookalikes and random sets of words."""
     draw = random.Random(seed)
     sentences = [*_STANDARD_TEXTS, *((UNKNOWN, text) for text in _LOOKALIKES)]
     rows = [

@@ -58,7 +58,8 @@ def train_license_model(
     families = [UNKNOWN, *sorted(set(stored.metrics["families"]) - {UNKNOWN})]
     if len(families) < 2 or UNKNOWN not in stored.metrics["families"]:
         raise ValueError("Training needs paragraphs of a licence family and unknown ones.")
-    examples = stored.rows.withColumn("label", F.array_position(F.lit(families), F.col("family")) - 1)
+    label = F.array_position(F.lit(families), F.col("family")) - 1
+    examples = stored.rows.withColumn("label", label)
     wordings = _with_grams(templates.select("family", "text").dropna())
 
     commonest = (
@@ -133,7 +134,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.7)
 
 
 def licenses_by_document(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Per row: `doc_id`, its sorted confirmed `families`, and how many notices are `unconfirmed`."""
+    """Per row: `doc_id`, its sorted confirmed `families`, and the number `unconfirmed`."""
     found = (
         scan_licenses(docs, model)
         .groupBy("doc_id")
@@ -151,7 +152,7 @@ def licenses_by_document(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _with_grams(rows: DataFrame, needed: list[str] | None = None) -> DataFrame:
-    """Replace `text` by its distinct `grams`. Rows with none of the `needed` words have no weight."""
+    """Replace `text` by its distinct `grams`. Without a `needed` word, none has a weight."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     # As a generator's output, the words are found once and not again by each step that uses them.
     words = F.explode(F.array(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\d]++"), 0)))
@@ -172,7 +173,7 @@ def _with_grams(rows: DataFrame, needed: list[str] | None = None) -> DataFrame:
 
 
 def _logits(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """Per distinct row that has any n-gram of the model: those `grams` and the classes' `logits`."""
+    """Per distinct row with any n-gram of the model: those `grams`, and its `logits`."""
     keys = [name for name in rows.columns if name != "grams"]
     present = F.array_sort(F.collect_set(F.struct("gram", "weights"))).alias("present")
     logits = F.aggregate(

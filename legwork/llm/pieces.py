@@ -24,7 +24,7 @@ _SPLIT_BYTES = 1 << 18
 
 
 class PieceSplitter:
-    """Finds the matches of `PIECE` in a whole column at once, from the classes of its characters."""
+    """Finds the matches of `PIECE` in a whole column at once, from its characters' classes."""
 
     def __init__(self):
         codes = np.arange(sys.maxunicode + 1, dtype="<u4")

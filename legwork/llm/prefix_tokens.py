@@ -70,7 +70,7 @@ class PrefixTokens:
         return table
 
     def read_tokens(self, last: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow last tokens back from each table's end: the tokens, and where each table's start."""
+        """Follow last tokens back from each table's end: all tokens, and their offsets."""
         used = np.zeros(len(last), bool)
         starts, at = offsets[:-1], offsets[1:] - 1
         while (going := at >= starts).any():

@@ -74,7 +74,7 @@ def train_secret_model(
     """Learn from findings: `before`, `value`, `after`, `path` and `label`, 1 for a true secret.
 
     At most `max_examples` are used, drawn by hash. Rows without a value or label are ignored, and
-    other NULLs are empty. With no example at all, nothing is dismissed: every candidate is a secret.
+    other NULLs are empty. With no example at all, every candidate counts as a secret.
     """
     parts = {name: text_or_empty(name) for name in ("before", "value", "after", "path")}
     examples = materialize(

@@ -104,7 +104,7 @@ class _Vectors:
 
     @cached_property
     def sorted_coordinates(self) -> tuple[np.ndarray, np.ndarray]:
-        """All coordinates' sorted values as one list, coordinate c shifted by 4c, and their rows."""
+        """All coordinates' sorted values as one list, number c shifted by 4c, and their rows."""
         shifted = (self.directions + 4 * np.arange(self.values.shape[1])).T
         rows = np.argsort(shifted, axis=1)
         return np.take_along_axis(shifted, rows, axis=1).ravel(), rows.ravel()

@@ -42,7 +42,7 @@ def test_columnar_split_equals_the_pattern(texts):
 def test_every_prefix_has_the_last_token_of_its_encoding(name):
     draw = random.Random(0)
     alphabets = ["ab", "etaoinshr", "01", "=-*", "a"]
-    pieces = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(1, 70))) for _ in range(900)]
+    pieces = ["".join(draw.choices(one, k=draw.randint(1, 70))) for one in alphabets * 180]
     whole, prefixes = library(name, r"[\s\S]+"), PrefixTokens(load_vocabulary(name))
     expected = [
         whole.encode_ordinary(piece[: end + 1])[-1] for piece in pieces for end in range(len(piece))

@@ -49,7 +49,8 @@ def test_nulls_ties_and_repeats(spark):
     turns = [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, None, None, None)] * 2
     (row,) = format_chats(seed_table(spark, turns, SCHEMA)).collect()
     expected = [("", "")] * 2 + [("user", "a")] * 2 + [("user", "b")] * 2
-    assert (row.conv_id, ChatTemplate().read_turns(row.text), row.loss_spans) == (None, expected, [])
+    assert (row.conv_id, row.loss_spans) == (None, [])
+    assert ChatTemplate().read_turns(row.text) == expected
     assert chat_digests(format_chats(seed_table(spark, [], SCHEMA))).count() == 0
 
 

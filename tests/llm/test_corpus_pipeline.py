@@ -16,9 +16,9 @@ from tests.llm.corpora import ODD_TEXTS, prose
 def write_corpus(folder, texts, toxic, items):
     ids, strings = pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())
     blank = pa.nulls(len(texts), pa.string())
+    others = ["lang", "source", "toxicity", "component_id", "row", "digest", "token_ids"]
     tables = {
-        "documents": {"doc_id": ids, "text": strings, "lang": blank, "source": blank, "n_chars": ids}
-        | dict.fromkeys(["toxicity", "component_id", "row", "digest", "token_ids"], blank),
+        "documents": dict(doc_id=ids, text=strings, n_chars=ids) | dict.fromkeys(others, blank),
         "labels": {"doc_id": ids[: len(toxic)], "toxic": pa.array(toxic, pa.int32())},
         "benchmark": {"item_id": ids[: len(items)], "text": pa.array(items, pa.string())},
     }

@@ -18,8 +18,8 @@ def test_documents_like_the_target_weigh_more(spark):
     junk = [" | ".join(prose(draw, 300, 200)) for _ in range(50)]
     junk += [" ".join(sorted(prose(draw, 30, 200) * 10)) for _ in range(50)]
     docs = documents(spark, good + junk)
-    weighted = with_log_weights(docs, fit_log_ratios(docs, docs.where("doc_id < 100"), buckets=1000))
-    weights = [row.log_weight for row in by_id(weighted)]
+    ratios = fit_log_ratios(docs, docs.where("doc_id < 100"), buckets=1000)
+    weights = [row.log_weight for row in by_id(with_log_weights(docs, ratios))]
     assert min(weights[100:200]) > max(weights[200:])
 
 
@@ -43,7 +43,8 @@ def test_odd_rows_and_empty_tables(spark):
     weights = [row.log_weight for row in by_id(with_log_weights(docs, fit_log_ratios(docs, docs)))]
     assert weights[0] == weights[1] and all(map(math.isfinite, weights))
     assert not fit_log_ratios(docs, docs.limit(0)).any()
-    rows = seed_table(spark, [(1, 0.0), (1, 0.0), (None, 0.0), (2, None)], "doc_id long, log_weight double")
+    odd = [(1, 0.0), (1, 0.0), (None, 0.0), (2, None)]
+    rows = seed_table(spark, odd, "doc_id long, log_weight double")
     ranked = gumbel_top_k(rows, 3).orderBy("rank").collect()
     assert [row.selected for row in ranked] == [True] * 3 + [False] and ranked[-1].doc_id == 2
     assert gumbel_top_k(rows.limit(0), 3).count() == 0

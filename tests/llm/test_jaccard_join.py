@@ -87,7 +87,8 @@ def test_a_region_of_several_clusters_is_split_into_them(spark):
     sets = seed_table(spark, rows, "doc_id long, size long, shingles array<long>")
     members = sets.selectExpr("0L AS region", "doc_id", "size AS weight", "1D AS typical")
     regions, _ = bounded_regions(members, sets, Fraction(9, 10), capacity=2000, every_link=True)
-    groups = [set(row[1]) for row in regions.groupBy("region").agg({"doc_id": "collect_set"}).collect()]
+    listed = regions.groupBy("region").agg({"doc_id": "collect_set"})
+    groups = [set(row[1]) for row in listed.collect()]
     assert sum(map(len, groups)) == 60 and max(map(len, groups)) <= 20
     assert all(any(set(range(at, 60, 6)) <= group for group in groups) for at in range(6))
 

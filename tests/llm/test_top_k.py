@@ -21,7 +21,9 @@ def clustered(count):
     return vectors
 
 
-@pytest.mark.parametrize("coordinate_cosine, block_bytes", [(0.01, 1 << 24), (0.95, 5000), (2, 1 << 24)])
+@pytest.mark.parametrize(
+    "coordinate_cosine, block_bytes", [(0.01, 1 << 24), (0.95, 5000), (2, 1 << 24)]
+)
 def test_equals_brute_force_with_either_pruning(spark, coordinate_cosine, block_bytes):
     vectors = clustered(600)
     rows = table(spark, enumerate(vectors.tolist()))
