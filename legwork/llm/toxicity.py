@@ -25,9 +25,9 @@ from legwork.llm.frames import (
 from legwork.llm.words import NOT_ALPHANUMERIC, hash_spans, shingle_sets, split_words
 from legwork.sources.frames import materialize
 
-_STEM_BYTES = 6
-# A term gets parameters if its G statistic against the label has this value (p about 0.0001)...
-_LEAST_EVIDENCE = 15.0
+_STEM_BYTES = (3, 5, 7)
+# A term gets parameters if its G statistic against the label has this value (p about 0.002)...
+_LEAST_EVIDENCE = 10.0
 # ...and it is this many times commoner in one class than in the other.
 _LEAST_RATIO = 2.0
 _FILTER_SLOTS = 1 << 20
@@ -156,10 +156,12 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and hash of every term, and each text's number of words."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    rows = owners_of(words.counts)
-    long = np.flatnonzero(words.lengths > _STEM_BYTES)
-    stems = hash_spans(words.data, words.starts[long], np.full(len(long), _STEM_BYTES))
-    return np.append(rows, rows[long]), np.append(words.hashes(), stems), words.counts
+    rows, hashes = [owners_of(words.counts)], [words.hashes()]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(words.lengths > size)
+        rows.append(rows[0][longer])
+        hashes.append(hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
+    return np.concatenate(rows), np.concatenate(hashes), words.counts
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
