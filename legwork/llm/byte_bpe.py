@@ -21,15 +21,19 @@ _NEXT_BREAK = regex.compile(_FIXED_BREAK)
 _LAST_BREAK = regex.compile(_FIXED_BREAK, regex.REVERSE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Replace `text` by its `token_ids` and their number `n_tokens`.
 
     The ids are an array, or if `packed` little-endian unsigned 32-bit integers in one binary value.
-    NULL and empty texts have no tokens. The strings of special tokens are ordinary text.
+    NULL and empty texts have no tokens. The strings of special tokens are ordinary text. With
+    `round_trip`, the result of `decode` is added in the same pass.
     """
 
     def start():
         prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter()
+        spellings = _spellings(vocabulary)
 
         def encode_pieces(pieces: pa.Array) -> pa.Array:
             return pack_rows(*prefixes.read_tokens(*prefixes.tables(pieces)))
@@ -37,11 +41,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
         def compute(texts: pa.Array):
             ids = splitter.map(texts, encode_pieces)
             lists = _unpack(ids)
-            return ids if packed else lists, lists.value_lengths().cast(pa.int64())
+            columns = [ids if packed else lists, lists.value_lengths().cast(pa.int64())]
+            return [*columns, _spell(lists, spellings)] if round_trip else columns
 
         return compute
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema += ", decoded binary" if round_trip else ""
     return with_computed(
         docs, [text_or_empty()], start, schema, drop=["text"], slice_bytes=PIECE_SLICE_BYTES
     )
@@ -57,20 +63,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     packed = rows.schema["token_ids"].dataType == BinaryType()
 
     def start():
-        known = dict(enumerate(vocabulary.tokens))
-        known |= {at: text.encode() for text, at in vocabulary.specials.items()}
-        unknown = max(known) + 1
-        tokens = pa.array([known.get(at) for at in range(unknown + 1)], pa.binary())
-
-        def compute(values: pa.Array):
-            lists = _unpack(values.fill_null(b"")) if packed else values
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            texts = pa.ListArray.from_arrays(offsets, pieces, mask=values.is_null())
-            return [pc.binary_join(texts, b"")]
-
-        return compute
+        spellings = _spellings(vocabulary)
+        return lambda values: [_spell(_unpack(values) if packed else values, spellings)]
 
     whole = F.when(F.length(ids) % 4 == 0, ids) if packed else ids
     weight = F.length(ids) if packed else 4 * F.size(ids).cast("long")
@@ -156,6 +150,20 @@ def _edited(
     return head + inserted + tail, table, computed
 
 
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of every id, followed by a NULL for all unknown ones."""
+    known = dict(enumerate(vocabulary.tokens))
+    known |= {at: text.encode() for text, at in vocabulary.specials.items()}
+    return pa.array([known.get(at) for at in range(max(known) + 2)], pa.binary())
+
+
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
+
 def _unpack(packed: pa.Array) -> pa.Array:
     data, offsets = bytes_and_offsets(packed)
-    return pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
+    return pa.ListArray.from_arrays(offsets // 4, data.view("<i4"), mask=packed.is_null())

@@ -16,7 +16,7 @@ PIECE = regex.compile(
 )
 
 # The more text is taken at once, the more of its pieces are repeats.
-PIECE_SLICE_BYTES = 1 << 24
+PIECE_SLICE_BYTES = 1 << 22
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)

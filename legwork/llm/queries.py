@@ -38,8 +38,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded bytes."""
     vocabulary = load_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary, packed=True)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary, packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
