@@ -7,7 +7,7 @@ which also holds `labels` and `benchmark`. All but the last return the columns t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm.byte_bpe import decode, encode
+from legwork.llm.byte_bpe import encode
 from legwork.llm.decontamination import decontaminate
 from legwork.llm.frames import text_or_empty
 from legwork.llm.jaccard_join import drop_near_duplicates
@@ -44,9 +44,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's `token_ids`, and whether they decode to its text. NULL is empty."""
     vocabulary = load_vocabulary("byte_bpe_50k.tiktoken")
     digest = F.sha2(text_or_empty(), 256).alias("digest")
-    encoded = encode(docs.select("doc_id", "lang", "source", "text", digest), vocabulary)
+    texts = docs.select("doc_id", "lang", "source", "text", digest)
     round_trips = F.sha2("decoded", 256) == F.col("digest")
-    return decode(encoded, vocabulary).select(
+    return encode(texts, vocabulary, round_trip=True).select(
         "doc_id", "lang", "source", "token_ids", "n_tokens", round_trips.alias("round_trips")
     )
 
