@@ -19,7 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are many times the size of their text, so a task takes little text at a time.
 SLICE_BYTES = 1 << 19
-# At most 16 MB of ids, or about 64 MB as a hash table.
+# About 100 MB as a hash table.
 BROADCAST_IDS = 2_000_000
 
 
@@ -77,14 +77,19 @@ def with_computed(
     return sent.mapInArrow(run, returned).toDF(*(field.name for field in fields))
 
 
-def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Keep (`semi`) or drop (`anti`) the documents whose `doc_id` is among `ids`.
+def counted_ids(ids: DataFrame) -> DataFrame:
+    """Store and count rows of one or two ids, to be joined with far wider rows.
 
-    The ids are stored and counted first. Up to `BROADCAST_IDS` are broadcast, so that no text is
-    shuffled; more are joined in the ordinary way.
+    Up to `BROADCAST_IDS` are broadcast, so that the wide rows are not shuffled; more are joined in
+    the ordinary way.
     """
-    stored = materialize(ids.select("doc_id"))
-    listed = F.broadcast(stored.rows) if stored.count <= BROADCAST_IDS else stored.rows
+    stored = materialize(ids)
+    return F.broadcast(stored.rows) if stored.count <= BROADCAST_IDS else stored.rows
+
+
+def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Keep (`semi`) or drop (`anti`) the documents whose `doc_id` is among `ids`."""
+    listed = counted_ids(ids.select("doc_id"))
     return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)
 
 

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from legwork.llm.arrays import opens_run, pack_rows
 from legwork.llm.components import connected_components
-from legwork.llm.frames import Batches, filter_by_ids, identified_texts, text_slices, with_computed
+from legwork.llm.frames import (
+    Batches,
+    counted_ids,
+    filter_by_ids,
+    identified_texts,
+    text_slices,
+    with_computed,
+)
 from legwork.llm.jaccard_regions import bounded_regions, first_regions, read_sets, spare_shingles
 from legwork.llm.jaccard_space import connecting_pairs, linked_pairs
 from legwork.llm.words import shingle_sets
@@ -110,7 +117,7 @@ def _join(
 
     members = first_regions(sets, threshold)
     regions, links = bounded_regions(members, sets, threshold, capacity, every_link)
-    joined = _join_regions(regions.join(sets, "doc_id"), threshold, every_link)
+    joined = _join_regions(sets.join(counted_ids(regions), "doc_id"), threshold, every_link)
     return membership, union_all([joined, *links])
 
 

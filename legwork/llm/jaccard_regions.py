@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.llm.frames import filter_by_ids
 from legwork.llm.jaccard_space import PIVOTS, WORTHWHILE, compare, is_link, voronoi_cells
 from legwork.operators.sets import union_all
 from legwork.sources.frames import materialize
@@ -85,7 +86,9 @@ def bounded_regions(
         if not loads.metrics["large"]:
             return union_all(leaf.select("region", "doc_id") for leaf in leaves), links
         large = loads.rows.where("blocks > 1")
-        placed = materialize(_place(members.join(large, "region"), sets, threshold)).rows
+        crowded = members.join(large, "region")
+        sets = materialize(filter_by_ids(sets, crowded, "semi")).rows
+        placed = materialize(_place(crowded, sets, threshold)).rows
         in_cells = placed.withColumn("cell", F.explode("cells"))
         split = materialize(
             in_cells.groupBy("region", "cell")
