@@ -23,6 +23,7 @@ from legwork.sources.frames import materialize
 
 # A set weighs at least this much, which bounds the number of sets in a region as well as its size.
 _LEAST_WEIGHT = 2048
+_MEMBER = ["region", "doc_id", "size", "typical", "reach", "weight"]
 
 
 def spare_shingles(size: str, threshold: Fraction) -> Column:
@@ -41,6 +42,8 @@ def first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Dropping a set's k rarest shingles moves it by exactly k / size, into the region of the next
     one. The intersection of two linked sets is within the radius of both, so they meet in its home
     region. Boilerplate is the last thing a set drops, so it draws nobody together.
+
+    A member's `reach` is the largest set that its shingles from there on could still link it with.
     """
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     shared = materialize(
@@ -51,15 +54,16 @@ def first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     of_set = Window.partitionBy("doc_id")
     remaining = F.sum("count").over(of_set.orderBy(F.desc("holders"), F.desc("region")))
     typical = F.sum(F.col("count") * F.col("holders")).over(of_set) / F.col("size")
+    top, bottom = threshold.numerator, threshold.denominator
+    reach = F.expr(f"max(size - dropped) * {top + bottom}L div {top}L - size")
     return (
         postings.join(shared, "shingle")
         .groupBy("doc_id", "size", "holders", "region")
         .count()
         .withColumns({"dropped": F.col("size") - remaining, "typical": typical})
         .where(F.col("dropped") <= spare_shingles("size", threshold))
-        .withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT)))
-        .select("region", "doc_id", "weight", "typical")
-        .distinct()
+        .groupBy("region", "doc_id", "size", "typical")
+        .agg(reach.alias("reach"), F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"))
     )
 
 
@@ -69,8 +73,9 @@ def bounded_regions(
     """Split regions until each holds about `capacity` shingles; also returns links found meanwhile.
 
     A cloud of near copies is narrower than the windows, so no pivots can split it. It is cut into
-    blocks instead, and each two blocks form a region. Unless `every_link` is wanted, the members
-    linked to its most typical one are known to be connected, and are not compared with each other.
+    blocks instead, and two blocks that could hold a link form a region. Unless `every_link` is
+    wanted, the members linked to its most typical one are settled: they are known to be connected,
+    and are not compared with each other.
     """
     leaves, links = [], []
     while True:
@@ -87,7 +92,7 @@ def bounded_regions(
             return union_all(leaf.select("region", "doc_id") for leaf in leaves), links
         large = loads.rows.where("blocks > 1")
         crowded = members.join(large, "region")
-        sets = materialize(filter_by_ids(sets, crowded, "semi")).rows
+        sets = materialize(filter_by_ids(sets, crowded, "semi").drop("size")).rows
         placed = materialize(_place(crowded, sets, threshold)).rows
         in_cells = placed.withColumn("cell", F.explode("cells"))
         split = materialize(
@@ -103,9 +108,8 @@ def bounded_regions(
         settled = F.lit(False) if every_link else F.col("centre").isNotNull()
         links.append(clouds.where(settled).selectExpr("centre AS left", "doc_id AS right"))
         leaves.append(_block_pairs(clouds.withColumn("settled", settled), capacity))
-        members = in_cells.join(split, "region", "semi").select(
-            F.xxhash64("region", "cell").alias("region"), "doc_id", "weight", "typical"
-        )
+        parts = in_cells.join(split, "region", "semi")
+        members = parts.withColumn("region", F.xxhash64("region", "cell")).select(_MEMBER)
 
 
 def _place(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -131,31 +135,36 @@ def _place(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
             linked = is_link(*compare(own, candidates[0]), threshold)
             centre = np.where(linked, chosen["doc_id"][0].as_py(), None)
         return (
-            block.select(["region", "doc_id", "weight", "typical"])
+            block.select(_MEMBER)
             .append_column("cells", pa.array(cells, pa.list_(pa.int64())))
             .append_column("centre", pa.array(centre, pa.int64()))
         )
 
-    schema = "region long, doc_id long, weight long, typical double, cells array<long>, centre long"
+    schema = f"{members.select(_MEMBER).schema.toDDL()}, cells array<long>, centre long"
     together = blocks.groupBy("region", "block").cogroup(pivots.groupBy("region", "block"))
     return together.applyInArrow(place, schema)
 
 
 def _block_pairs(members: DataFrame, capacity: int) -> DataFrame:
-    """A region for every two blocks of a cloud of which at least one is not settled."""
-
-    def blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / capacity)
+    """Cut clouds into blocks in order of size, and send members to the blocks within their reach.
 
-    settled = F.col("settled")
-    counts = members.groupBy("region").agg(
-        blocks(~settled).alias("open"), blocks(settled).alias("closed")
-    )
-    own = "if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open)) AS own"
-    other = "explode(sequence(0, if(settled, open, open + closed) - 1)) AS other"
-    return (
-        members.join(materialize(counts.where("open > 0")).rows, "region")
-        .selectExpr("region", "doc_id", "open + closed AS blocks", own, other)
-        .where("own != other OR blocks = 1")
-        .selectExpr("xxhash64(region, least(own, other), greatest(own, other)) AS region", "doc_id")
+    Copies that each have too many changes of their own reach nobody, and so are compared with none.
+    """
+    kind = ["region", "settled", "size"]
+    up_to = F.sum("load").over(Window.partitionBy("region", "settled").orderBy("size"))
+    loads = members.groupBy(kind).agg(F.sum("weight").alias("load")).withColumn("up_to", up_to)
+    place = F.col("up_to") - 1 - F.pmod(F.xxhash64("doc_id"), "load")
+    block = F.struct("settled", F.floor(place / capacity).alias("number"))
+    with_loads = members.join(materialize(loads).rows, kind)
+    blocked = materialize(with_loads.withColumn("block", block)).rows
+    blocks = materialize(blocked.groupBy("region", "block").agg(F.min("size"), F.max("reach"))).rows
+    within_reach = "size <= other_reach AND other_size <= reach"
+    partners = (
+        blocks.toDF("region", "block", "size", "reach")
+        .join(blocks.toDF("region", "other", "other_size", "other_reach"), "region")
+        .where(f"{within_reach} AND NOT (block.settled AND other.settled)")
+        .drop("size", "reach")
     )
+    pair = "xxhash64(region, least(block, other), greatest(block, other)) AS region"
+    sent = blocked.join(partners, ["region", "block"]).where(within_reach)
+    return sent.selectExpr(pair, "doc_id")

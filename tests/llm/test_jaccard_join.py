@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from legwork.llm import frames
 from legwork.llm.components import connected_components
 from legwork.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
-from legwork.llm.jaccard_regions import bounded_regions
+from legwork.llm.jaccard_regions import bounded_regions, first_regions
 from legwork.llm.jaccard_space import linked_pairs, voronoi_cells
 from legwork.llm.words import shingle_sets
 from legwork.sources.frames import seed_table
@@ -85,7 +85,9 @@ def test_every_link_between_different_sets_is_returned_once(spark):
 def test_a_region_of_several_clusters_is_split_into_them(spark):
     rows = [(at, 100, [1000 * (at % 6) + n for n in range(99)] + [10_000 + at]) for at in range(60)]
     sets = seed_table(spark, rows, "doc_id long, size long, shingles array<long>")
-    members = sets.selectExpr("0L AS region", "doc_id", "size AS weight", "1D AS typical")
+    members = sets.selectExpr(
+        "0L AS region", "doc_id", "size", "1D AS typical", "111L AS reach", "size AS weight"
+    )
     regions, _ = bounded_regions(members, sets, Fraction(9, 10), capacity=2000, every_link=True)
     listed = regions.groupBy("region").agg({"doc_id": "collect_set"})
     groups = [set(row[1]) for row in listed.collect()]
@@ -93,6 +95,20 @@ def test_a_region_of_several_clusters_is_split_into_them(spark):
     assert all(any(set(range(at, 60, 6)) <= group for group in groups) for at in range(6))
 
 
+def test_a_cloud_of_separately_edited_copies_costs_no_pairs(spark):
+    draw = random.Random(0)
+
+    def copy(at):
+        changed = draw.sample(range(200), at % 21)
+        return at, 200, sorted(1000 * (at + 1) + n if n in changed else n for n in range(200))
+
+    sets = seed_table(spark, map(copy, range(2100)), "doc_id long, size long, shingles array<long>")
+    threshold = Fraction(9, 10)
+    regions, links = bounded_regions(first_regions(sets, threshold), sets, threshold, 50_000, False)
+    assert regions.count() == 0
+    assert {row.right % 21 for row in links[0].collect()} == set(range(11))
+
+
 @settings(deadline=None, max_examples=150, database=None)
 @given(
     st.lists(st.tuples(st.integers(0, 40), st.integers(1, 30)), min_size=1, max_size=40),
