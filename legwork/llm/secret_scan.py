@@ -102,12 +102,12 @@ def scan_secrets(
     `value`, `after` and `path`, which can be labelled and trained on, `score` and `is_secret`.
     `path` names the column that says where a document came from. Repeated rows are each reported.
     """
-    found = docs.select(
-        "doc_id",
-        _path(path).alias("path"),
-        F.xxhash64("text").alias("version"),
-        F.posexplode(_candidates(F.col("text"))).alias("nth", "candidate"),
-    ).select("*", "candidate.*")
+    version = F.xxhash64("text").alias("version")
+    found = (
+        docs.select("doc_id", "text", _path(path).alias("path"), version)
+        .select("*", F.posexplode(_candidates(F.col("text"))).alias("nth", "candidate"))
+        .select("*", "candidate.*")
+    )
     # Copies of a row are folded before offsets are summed, and unfolded afterwards.
     step = (F.length("gap") + F.length("value")).alias("step")
     folded = found.groupBy("doc_id", "path", "version", "nth", "before", "value", "after", step)
