@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.llm.frames import filter_by_ids
 from legwork.llm.phrase_index import build_index, find_matches, indexed_documents
+from legwork.sources.folders import temporary_folder
 
 
 def contamination_report(
@@ -39,5 +40,6 @@ def contamination_report(
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows of `docs` in which no window of any item occurs. Rows with a NULL id stay."""
-    matches = find_matches(build_index(docs), items, window, slop)
+    with temporary_folder(docs.sparkSession, "phrase-index") as folder:
+        matches = find_matches(build_index(docs, f"{folder}/segments"), items, window, slop)
     return filter_by_ids(docs, matches.select("doc_id").distinct(), "anti")
