@@ -23,6 +23,13 @@ SLICE_BYTES = 1 << 19
 BROADCAST_IDS = 2_000_000
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size of its own, have it send tasks 8 MB of rows at a time."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 1 << 23)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
@@ -55,6 +62,7 @@ def with_computed(
     arrays and returns the new columns. A slice holds about `slice_bytes` of `weight`, by default
     the bytes of the first input. Columns in `drop` are not carried back.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema).fields
     gone = {name.lower() for name in [*drop, *(field.name for field in added)]}
     kept = [at for at, name in enumerate(rows.columns) if name.lower() not in gone]

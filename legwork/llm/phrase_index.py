@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
-from legwork.llm.frames import Batches, identified_texts, search_in_blocks, text_slices
+from legwork.llm.frames import (
+    Batches,
+    identified_texts,
+    prefer_small_batches,
+    search_in_blocks,
+    text_slices,
+)
 from legwork.llm.words import NOT_ALPHANUMERIC, split_words
 from legwork.sources.folders import scratch_folder
 
@@ -59,6 +65,7 @@ def build_index(
             yield pa.record_batch(row | {"positions": [postings.astype("<u4").tobytes()]})
 
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     location = location or f"{scratch_folder(spark, 'phrase-index')}/segments"
     segments = identified_texts(docs).mapInArrow(run, _SEGMENT)
     segments.write.options(**_PARQUET_OPTIONS).parquet(location)
@@ -84,7 +91,8 @@ def find_matches(
     has none. It occurs where its words stand in order with at most `slop` other words among them,
     so 0 asks for the exact phrase. With slop, each occurrence of the window's first word gives its
     shortest match. Overlapping occurrences of one item form one span of word offsets, `start` from
-    0 and `end` excluded. Items are searched about `block_bytes` of text at a time.
+    0 and `end` excluded. Items are searched about `block_bytes` of text at a time, and the
+    result is stored, so it outlives the index.
     """
     if window < 1 or slop < 0:
         raise ValueError("A window has at least one word, and the slop cannot be negative.")
