@@ -31,7 +31,8 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name), F.lit(""))
+    """The column with NULL as empty text, and any bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

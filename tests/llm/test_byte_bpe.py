@@ -62,6 +62,14 @@ def test_odd_texts_encode_as_the_library_does_and_decode_exactly(spark):
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (text or "").encode())
 
 
+def test_bytes_that_are_not_text_encode_as_the_replacement_character(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.range(1).selectExpr("cast(X'61FF62' AS string) AS text")
+    vocabulary = load_vocabulary(RANKS)
+    encoded = byte_bpe.encode(docs, vocabulary, packed=True)
+    assert byte_bpe.decode(encoded, vocabulary).first().decoded.decode() == "a\ufffdb"
+
+
 def test_unknown_ids_decode_to_null(spark):
     ids = [None, [], [15496], [-1], [50256], [10**6], [None]]
     rows = seed_table(spark, enumerate(ids), "doc_id long, token_ids array<int>")
