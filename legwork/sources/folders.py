@@ -19,9 +19,11 @@ def escaped(location: str) -> str:
 
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to a folder, that match a pattern such as `*/*.json`."""
-    depth = pattern.rstrip("/").count("/") + 1
-    paths = [status.getPath().toString() for status in _glob(spark, folder, pattern) or ()]
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    jvm = spark._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(_glob(spark, folder, pattern))
+    # As "{path,path}" they all come in one call, where each would otherwise cost three.
+    listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{qualified(spark, folder)}/")[1:])
 
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:

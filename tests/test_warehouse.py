@@ -176,6 +176,13 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
     assert spark.table("default.precious").count() == 3
 
 
+def test_a_root_may_have_spaces_commas_and_accents(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "são, a b"))
+    for start in (0, 3):
+        warehouse.append(_parts(warehouse, start, start + 3), rewriting=["0"])
+    assert _visible(warehouse, BY_PART) == [1, 2, 3, 4, 5]
+
+
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "entry.json")
     folders.create_text(spark, path, "ação")
