@@ -38,7 +38,9 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, tmp_path):
     kept, dropped = set(range(docs.count())), []
     for name, stage in corpus_pipeline.STAGES:
         result = materialize(stage(spark, docs, folder)).rows
-        assert result.dtypes == docs.dtypes or name == "byte_bpe"
+        if name != "byte_bpe":
+            assert result.dtypes == docs.dtypes
+            assert result.subtract(docs).count() == (name == "secrets")
         docs, before, kept = result, kept, {row.doc_id for row in result.select("doc_id").collect()}
         dropped.append(sorted(before - kept))
     assert dropped == [list(range(0, 101, 5)), [101, 102], [103], [], []]

@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from legwork.llm import queries, queries_sql
+from legwork.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -22,3 +23,23 @@ def test_query_equals_its_sql(spark, medium_dir, query, sql):
     order = [(name, "ascending") for name in actual.column_names]
     assert actual.schema.types == expected.schema.types
     assert actual.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
+
+
+def test_command_line_saves_the_whole_result(spark, small_dir, tmp_path, capsys):
+    main(["token_budget", small_dir, str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 200
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "near_duplicate_components" in capsys.readouterr().out
+
+
+def test_scans_find_the_tokens_and_notices_and_nothing_else(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+
+    def ids(rows):
+        return {row.doc_id for row in rows.select("doc_id").collect()}
+
+    secrets = ids(queries.secret_findings(spark, medium_dir).where("is_secret"))
+    assert secrets and secrets == ids(docs.where("""text ILIKE '%token = "%'"""))
+    licensed = ids(queries.document_licenses(spark, medium_dir).where("n_licenses > 0"))
+    assert licensed and licensed == ids(docs.where("text RLIKE 'Licens|rights reserved'"))
