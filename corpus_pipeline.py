@@ -35,9 +35,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and count `n_chars` again. Every document stays, and NULL stays NULL."""
-    masked = redact_secrets(docs, train_secret_model(starter_findings(spark)), path="source")
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials and move `n_chars` by the change. All documents stay, others unaltered."""
+    model, length = train_secret_model(starter_findings(spark)), F.zeroifnull(F.length("text"))
+    masked = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model, "source")
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
