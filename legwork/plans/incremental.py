@@ -163,6 +163,8 @@ def refresh_wide_table(warehouse: Warehouse) -> None:
         months |= _months_of_changed_airports(warehouse, used.dimension_edition)
     if months is None or months:
         gold.publish_wide_table(warehouse, months)
+    else:
+        warehouse.attach(WIDE_TABLE)
 
 
 def upsert_airport_dimension(
