@@ -127,6 +127,21 @@ def test_merge_equals_a_rebuild_when_labels_change_between_loads(
         assert rows_of(warehouse.read(table), *columns) == rows_of(rebuilt.read(table), *columns)
 
 
+@pytest.mark.parametrize(
+    "times", [["null"], ["0001-01-05 10:00:00", "1582-10-09 10:00:00", "9999-12-31 10:00:00"]]
+)
+def test_unscheduled_and_far_off_months_are_stored_and_rewritten(spark, warehouse, times):
+    rows = [
+        leg(partida_prevista=time, numero_voo=str(version), versao=version)
+        for time in times
+        for version in (0, 1)
+    ]
+    merge_loads(warehouse, Deliveries(frame(spark, "leg_reloads", rows)), _labels(spark))
+    expected = [("1", None if time == "null" else f"{time[:8]}01 00:00:00") for time in times]
+    for fact in (warehouse.read(tables.FLIGHT_FACT), spark.table(str(tables.FLIGHT_FACT))):
+        assert rows_of(fact.selectExpr("numero_voo", "string(mes_referencia)")) == expected
+
+
 def test_dimension_upsert_keeps_stamps_and_can_be_repeated(spark, warehouse):
     def registry(*rows):
         return silver.silver_airports(frame(spark, "airports", list(rows)))
