@@ -16,21 +16,31 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _CREDENTIAL_NAMES = ("token", "api_key", "SECRET_KEY", "password", "client_secret", "authToken")
 _NEUTRAL_NAMES = ("name", "mode", "class", "file", "host", "title", "output", "Note", "created")
 _IDENTIFIER_NAMES = ("commit", "sha256", "checksum", "etag", "request_id", "revision", "digest")
-_PATHS = (None, "web", "src/client.py", "deploy/.env", "config/app.yaml", "tests/a.py", "README.md")
+_LIVE_PATHS = (None, "web", "src/client.py", "deploy/.env", "config/app.yaml")
+_SAMPLE_PATHS = ("tests/a.py", "README.md")
 
 
-def starter_findings(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
-    """Labelled findings of the usual kinds of secret and of what is usually mistaken for one."""
+def starter_findings(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+    """Labelled findings of the usual kinds of secret and of what is usually mistaken for one.
+
+    A random key is a secret wherever it lies. A memorable password is one only outside tests and
+    documentation.
+    """
     draw = random.Random(seed)
     kinds = [(1, _key), (1, _key), (1, _bare_key), (1, _password), (1, _private_key)]
     kinds += [(0, _digest), (0, _placeholder), (0, _identifier), (0, _number), (0, _plain_word)]
+    kinds += [(1, _secret_link), (1, _chosen_password), (0, _chosen_password)]
+    kinds += [(0, _public_link), (0, _embedded_data), (0, _technical_text)]
     rows = []
     for at in range(count):
         label, make = kinds[at % len(kinds)]
         before, value, after = make(draw)
         if draw.random() < 0.1:
             before, value = before.upper(), value.upper()
-        rows.append((before, value, after, draw.choice(_PATHS), label))
+        paths = _LIVE_PATHS + _SAMPLE_PATHS
+        if make is _chosen_password:
+            paths = _LIVE_PATHS if label else _SAMPLE_PATHS
+        rows.append((before, value, after, draw.choice(paths), label))
     schema = "before string, value string, after string, path string, label int"
     return literal_rows(spark, rows, schema)
 
@@ -77,10 +87,49 @@ def _password(draw: random.Random):
 
 
 def _private_key(draw: random.Random):
-    body = _text(draw, _ALPHANUMERIC + "+/", 64, 128, 256)
+    body = _text(draw, _ALPHANUMERIC + "+/", 64, 128, 256, 1600)
     return "\n", f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----", "\n"
 
 
+def _chosen_password(draw: random.Random):
+    word = draw.choice([_word(draw), draw.choice(DICTIONARY)])
+    value = draw.choice([word, word.title()]) + _text(draw, string.digits, 4) + draw.choice("!#1")
+    return _assigned(draw, ("password", "DB_PASSWORD", "pwd"), value)
+
+
+def _secret_link(draw: random.Random):
+    key = _text(draw, _ALPHANUMERIC, 24, 32, 40)
+    if draw.random() < 0.4:
+        return f"https://hooks.{_word(draw)}.", f"com/services/{key}", " "
+    name = draw.choice(["access_token", "key", "api_key"])
+    return f"https://{_word(draw)}.org/v1?{name}=", key, draw.choice(["&page=2", " "])
+
+
+def _public_link(draw: random.Random):
+    site = f"https://{draw.choice(['', 'www.', 'docs.'])}{_word(draw)}."
+    page = _text(draw, _ALPHANUMERIC + "_-", 11, 16, 22, 33, 44)
+    if draw.random() < 0.5:
+        return site, f"com/{_word(draw)}/{page}{draw.choice(['', '/view'])}", " "
+    return f"{site}org/show?{draw.choice(['v', 'list', 'ref'])}=", page, draw.choice(["&t=2", " "])
+
+
+def _embedded_data(draw: random.Random):
+    if draw.random() < 0.5:
+        return ";base64,", _text(draw, _ALPHANUMERIC + "+/", 60, 200, 900), draw.choice('") ')
+    algorithm, length = draw.choice([("sha256", 43), ("sha384", 64), ("sha512", 86)])
+    digest = _text(draw, _ALPHANUMERIC + "+/", length)
+    return _assigned(draw, ("integrity",), f"{algorithm}-{digest}")
+
+
+def _technical_text(draw: random.Random):
+    if draw.random() < 0.3:
+        words = " ".join(draw.sample(DICTIONARY, draw.randint(1, 6)))
+        return "from ", f"-----BEGIN PRIVATE KEY----- {words} -----END PRIVATE KEY-----", "."
+    octets = [_text(draw, "0123456789abcdef", 2) for _ in range(draw.choice([6, 6, 16, 20]))]
+    value = draw.choice([str.lower, str.upper])(draw.choice("::-").join(octets))
+    return _assigned(draw, ("mac", "address", "fingerprint"), value)
+
+
 def _digest(draw: random.Random):
     if draw.random() < 0.2:
         return _assigned(draw, _IDENTIFIER_NAMES, _text(draw, _ALPHANUMERIC + "+/", 22, 43, 86))

@@ -31,11 +31,14 @@ DICTIONARY = tuple(
 )
 
 _LEAD = r"""[=:][ \t]*+["']?+"""
+_KEY_TITLE = r"[A-Z\d ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]++(?:-----END [A-Z ]*PRIVATE KEY-----)?",
+        # A whole private key, with any headers and escaped line breaks, or the lines of a cut one.
+        rf"-----BEGIN {_KEY_TITLE}(?:(?:[\w+/=\s\\:,.()]++|-(?!----))++-----END {_KEY_TITLE}"
+        r"|(?:(?:\s|\\[nr])++[\w+/=]{16,}+)++)",
         # A value of eight characters or more after `=` or `:`, quoted or not, but not a URL's host.
-        rf"""{_LEAD}(?!\w*+:?//)(?:(?<=["'])[^\s"']{{8,}}+|[^\s"'@,;&]{{8,}}+)""",
+        rf"""{_LEAD}(?!\w*+:?//|-----BEGIN )(?:(?<=["'])[^\s"']{{8,}}+|[^\s"'@,;&]{{8,}}+)""",
         r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
         # A free-standing run of sixteen or more that has a digit or an inner capital.
         r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}",
@@ -48,6 +51,9 @@ _SIGNS = (
     ("before", rf"(?:token|secret|passw|passphrase|pwd|key|auth\b|bearer|credential){_LAST_WORD}"),
     ("before", rf"(?:commit|sha\d*\b|md5|hash|checksum|digest|etag|revision|id\b){_LAST_WORD}"),
     ("before", r"://[^\s/]+:$"),
+    ("before", r"(?:://|www\.)\S*[^\s:]$|[?&]\w+=$"),
+    ("before", r"hooks?\b\S*$"),
+    ("before", rf"base64,$|integrity{_LAST_WORD}"),
     ("before", r"example|sample|dummy|fake"),
     ("after", r"""^["']"""),
     ("after", r"example|sample|dummy|fake"),
@@ -68,7 +74,7 @@ def train_secret_model(
     findings: DataFrame,
     dictionary: Sequence[str] = DICTIONARY,
     trees: int = 21,
-    depth: int = 7,
+    depth: int = 9,
     max_examples: int = 100_000,
 ) -> SecretModel:
     """Learn from findings: `before`, `value`, `after`, `path` and `label`, 1 for a true secret.
@@ -217,7 +223,7 @@ def _features(
         share(r"[a-z](?=[A-Z])"),
         share(r"(.)(?=\1)"),
         share(r"\d"),
-        share(r"[\da-fA-F-]"),
+        share(r"[\da-fA-F:-]"),
         1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
         *(F.lower(places[place]).rlike(pattern).cast("int") for place, pattern in _SIGNS),
     )

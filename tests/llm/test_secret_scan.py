@@ -1,5 +1,7 @@
 """Every credential in these tests is made up."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ SECRETS = [
     ("url=mysql://root:{}@localhost/shop", "x7Gq2Lp9Zt"),
     ("DB_PASSWORD={}\n", "r8#Kd2!vQm"),
     ("key:\n{}\n", PRIVATE_KEY),
+    ("key: {}\n", PRIVATE_KEY),
+    ('"private_key": "{}"', PRIVATE_KEY.replace("\n", "\\n")),
+    ("{}\n", PRIVATE_KEY.replace("\n", f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: DES,{HEX}\n\n", 1)),
+    ("{}\n", PRIVATE_KEY.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")),
+    ("{}\nthe rest was cut off.", PRIVATE_KEY.rpartition("\n")[0]),
+    ("see https://host.invalid/a?access_token={}&b=1", KEY),
 ]
 HARMLESS = [
     f"fixed in commit {HEX} yesterday",
@@ -26,6 +34,11 @@ HARMLESS = [
     'api_key = "your_api_key_here"',
     "password: xxxxxxxxxxxx",
     "call createDefaultRequestHandler2 first",
+    f'<script integrity="sha384-{KEY}{KEY[::-1]}">',
+    f"data:image/png;base64,{KEY * 12}",
+    f"https://docs.host.invalid/document/d/{KEY}/edit",
+    f"https://www.host.invalid/watch?v={KEY[:11]}",
+    "mac: 00:1A:2B:3C:4D:5E",
     "order 4845168114407329 at https://example.com/docs/index, mail bob.12@mail7.example.com",
 ]
 
@@ -69,6 +82,23 @@ def test_held_out_accuracy(spark, model):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_a_memorable_password_is_a_secret_outside_tests_and_a_key_everywhere(spark, model):
+    texts = ['password = "Winter2031!"', f'api_key = "{KEY}"']
+    rows = [(at, *case) for at, case in enumerate(product(texts, ["deploy/.env", "tests/db.py"]))]
+    docs = seed_table(spark, rows, "doc_id long, text string, file string")
+    found = by_id(scan_secrets(docs, model, "file"))
+    assert [row.is_secret for row in found] == [True, False, True, True]
+
+
+def test_very_long_and_unclosed_key_blocks(spark, model):
+    opening, _, _, closing = PRIVATE_KEY.splitlines()
+    texts = [f"{opening}\n" * 20_000, f"{opening}\n" + f"{KEY}\n" * 20_000 + closing]
+    texts += [opening + " a-b" * 100_000, texts[1].removesuffix(f"\n{closing}")]
+    found = by_id(scan_secrets(documents(spark, texts), model))
+    spans = [(row.doc_id, row.start, row.end) for row in found]
+    assert spans == [(at, 0, len(texts[at])) for at in (1, 3)]
+
+
 def test_own_labels_teach_it_to_dismiss_by_path(spark):
     rows = [("token=", HEX, "", "tests/data.py", 0), ("token=", HEX, None, "app.py", 1)] * 20
     rows += [(None, None, None, None, 1), ("", HEX, "", "", None)]
