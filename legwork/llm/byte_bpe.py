@@ -32,7 +32,7 @@ def encode(
     """
 
     def start():
-        prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter()
+        prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter(vocabulary.unassigned)
         spellings = _spellings(vocabulary)
 
         def encode_pieces(pieces: pa.Array) -> pa.Array:
@@ -78,7 +78,7 @@ def with_last_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def start():
-        prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter()
+        prefixes, splitter = PrefixTokens(vocabulary), PieceSplitter(vocabulary.unassigned)
 
         def tabulate(pieces: pa.Array) -> pa.Array:
             return pack_rows(*prefixes.tables(pieces))
@@ -102,10 +102,11 @@ def edit(
 
     def start():
         prefixes = PrefixTokens(vocabulary)
+        symbols = dict.fromkeys(map(ord, vocabulary.unassigned), "?")
 
         def compute(*columns: pa.Array):
             edits = zip(*(column.to_pylist() for column in columns))
-            texts, tables, computed = zip(*(_edited(prefixes, *change) for change in edits))
+            texts, tables, computed = zip(*(_edited(prefixes, symbols, *one) for one in edits))
             tables = pa.array(tables, pa.list_(pa.int32()))
             ids, offsets = prefixes.read_tokens(tables.values.to_numpy(), tables.offsets.to_numpy())
             ids = pa.ListArray.from_arrays(offsets, ids)
@@ -130,19 +131,28 @@ def append(rows: DataFrame, vocabulary: Vocabulary, suffix: Column) -> DataFrame
 
 
 def _edited(
-    prefixes: PrefixTokens, text: str, old: list[int] | None, at: int, removed: int, inserted: str
+    prefixes: PrefixTokens,
+    symbols: dict[int, str],
+    text: str,
+    old: list[int] | None,
+    at: int,
+    removed: int,
+    inserted: str,
 ) -> tuple[str, list[int], int]:
+    """Patterns see the text translated by `symbols`, which keeps every character's offset."""
     head, tail = text[:at], text[at + removed :]
     if old is None or len(old) != len(text.encode()):
         head, inserted, tail, text, old = "", head + inserted + tail, "", "", []
-    first = found.start() if (found := _LAST_BREAK.search(head)) else 0
-    last = found.start() if (found := _NEXT_BREAK.search(tail)) else len(tail)
+    seen = text.translate(symbols)
+    first = found.start() if (found := _LAST_BREAK.search(seen[:at])) else 0
+    last = found.start() if (found := _NEXT_BREAK.search(seen[at + removed :])) else len(tail)
     table = old[: len(head[:first].encode())]
     # The piece that starts at the break keeps its entries as far as the edit.
-    shared = min(found.end(), len(head)) if (found := PIECE.match(text, first)) else first
+    shared = min(found.end(), len(head)) if (found := PIECE.match(seen, first)) else first
     known = old[len(table) : len(head[:shared].encode())]
-    computed = 0
-    for piece in map(str.encode, PIECE.findall(head[first:] + inserted + tail[:last])):
+    changed, computed = head[first:] + inserted + tail[:last], 0
+    for found in PIECE.finditer(changed.translate(symbols)):
+        piece = changed[found.start() : found.end()].encode()
         table += prefixes.extend(piece, known[: len(piece)])
         computed += max(len(piece) - len(known), 0)
         known = []

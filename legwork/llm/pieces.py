@@ -23,16 +23,24 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SPLIT_BYTES = 1 << 18
 
 
+def all_characters() -> str:
+    """Every code point, in order."""
+    return np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 class PieceSplitter:
-    """Finds the matches of `PIECE` in a whole column at once, from its characters' classes."""
+    """Finds the matches of `PIECE` in a whole column at once, from its characters' classes.
+
+    The `unassigned` characters count as neither letters nor digits.
+    """
 
-    def __init__(self):
-        codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-        characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
-        self._classes = np.full(len(codes), _OTHER, np.uint8)
+    def __init__(self, unassigned: str = ""):
+        characters = all_characters()
+        self._classes = np.full(len(characters), _OTHER, np.uint8)
         for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
             for run in regex.finditer(pattern, characters):
                 self._classes[run.start() : run.end()] = kind
+        self._classes[np.frombuffer(unassigned.encode("utf-32-le"), "<u4")] = _OTHER
 
     def map(self, texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Per text, the bytes that `compute` gives for each of its pieces, joined.

@@ -85,7 +85,8 @@ def truncate(rows: DataFrame, budget: Column) -> DataFrame:
 
 class _PrefixCounter:
     def __init__(self, vocabulary: Vocabulary):
-        self._prefixes, self._splitter = PrefixTokens(vocabulary), PieceSplitter()
+        self._prefixes = PrefixTokens(vocabulary)
+        self._splitter = PieceSplitter(vocabulary.unassigned)
         self._count_run = lru_cache(1 << 12)(self._count_piece)
         specials = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, specials)) or r"\A(?!)")

@@ -9,6 +9,13 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import regex
+import tiktoken
+import tokenizers
+
+from legwork.llm.pieces import all_characters
+
+_NEITHER_LETTER_NOR_DIGIT = r"[^\p{L}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -16,7 +23,9 @@ class Vocabulary:
     """Tokens by id, which is also the order of their merges.
 
     `specials` are strings that stand for one token each and take no part in merges. The two rows of
-    `halves` have the ids that merge into each token; a single byte has its own.
+    `halves` have the ids that merge into each token; a single byte has its own. `unassigned` are the
+    letters and digits that are newer than the Unicode tables of the file format's own library, and
+    that it therefore splits like symbols.
 
     The other arrays are an Aho-Corasick automaton for the tokens that end a text. A state is a
     prefix of a token, and `steps` has for each the state and byte that lead to it, as one number.
@@ -26,6 +35,7 @@ class Vocabulary:
 
     tokens: list[bytes]
     specials: dict[str, int]
+    unassigned: str
     halves: np.ndarray
     steps: np.ndarray
     fallback: np.ndarray
@@ -54,6 +64,7 @@ def _load(path: Path) -> Vocabulary:
     return Vocabulary(
         tokens,
         specials,
+        _unassigned(path),
         halves=np.array([_halves(token, ranks) for token in tokens]).T.copy(),
         steps=np.array([-1, *(states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:])]),
         fallback=np.array([_longest_suffix(prefix[1:], states) for prefix in prefixes]),
@@ -62,6 +73,21 @@ def _load(path: Path) -> Vocabulary:
     )
 
 
+def _unassigned(path: Path) -> str:
+    """Have the library's pattern engine pick the letters and digits that it does not know."""
+    known = regex.sub(_NEITHER_LETTER_NOR_DIGIT, "", all_characters())
+    if path.suffix == ".json":
+        pattern = tokenizers.Regex(_NEITHER_LETTER_NOR_DIGIT)
+        matcher = tokenizers.pre_tokenizers.Split(pattern, "removed", invert=True)
+        return "".join(match for match, _ in matcher.pre_tokenize_str(known))
+    # Without merges, an encoding is just the bytes of the pattern's matches.
+    single = {bytes([code]): code for code in range(256)}
+    matcher = tiktoken.Encoding(
+        "bytes", pat_str=_NEITHER_LETTER_NOR_DIGIT, mergeable_ranks=single, special_tokens={}
+    )
+    return bytes(matcher.encode_ordinary(known)).decode()
+
+
 def _longest_suffix(data: bytes, numbers: dict[bytes, int]) -> int:
     while data and data not in numbers:
         data = data[1:]

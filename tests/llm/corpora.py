@@ -5,6 +5,8 @@ import re
 
 from legwork.sources.frames import seed_table
 
+# An ideograph of Unicode 17, which older tables have as unassigned.
+NEW_LETTER = "\U000323b0"
 ODD_TEXTS = [
     None,
     "",

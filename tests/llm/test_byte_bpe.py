@@ -12,15 +12,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from legwork.llm import byte_bpe
-from legwork.llm.pieces import PIECE, PieceSplitter
+from legwork.llm.pieces import PIECE, PieceSplitter, all_characters
 from legwork.llm.prefix_tokens import PrefixTokens
 from legwork.llm.queries import bpe_round_trip
 from legwork.llm.vocabulary import load_vocabulary
 from legwork.sources.frames import seed_table
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of
+from tests.llm.corpora import NEW_LETTER, ODD_TEXTS, by_id, documents, plan_of
 
 RANKS = "byte_bpe_50k.tiktoken"
-TRICKY = "'''  \n\t stredvlmaé東19.!🙂"
+TRICKY = "'''  \n\t stredvlmaé東19.!🙂" + NEW_LETTER
 splitter = cache(PieceSplitter)
 
 
@@ -62,6 +62,15 @@ def test_odd_texts_encode_as_the_library_does_and_decode_exactly(spark):
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (text or "").encode())
 
 
+def test_every_character_is_classed_as_the_library_classes_it():
+    # A contraction is a piece of its own after a letter, digit or white space, not after a symbol.
+    texts = [f"{one}'s" for one in all_characters() if not 0xD800 <= ord(one) < 0xE000]
+    pieces, firsts = PieceSplitter(load_vocabulary(RANKS).unassigned).split(pa.array(texts))
+    contraction = library().encode_single_token("'s")
+    expected = [library().encode_ordinary(text)[-1] == contraction for text in texts]
+    assert [piece == b"'s" for piece in pieces.take(firsts[1:] - 1).to_pylist()] == expected
+
+
 def test_bytes_that_are_not_text_encode_as_the_replacement_character(spark):
     # Deliberately corrupted text, made up for the test.
     docs = spark.range(1).selectExpr("cast(X'61FF62' AS string) AS text")

@@ -10,7 +10,7 @@ from legwork.llm.queries import token_budget
 from legwork.llm.token_counts import count_tokens, tokens_in_prefix, truncate
 from legwork.llm.vocabulary import load_vocabulary
 from legwork.sources.frames import materialize
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, runs_python
+from tests.llm.corpora import NEW_LETTER, ODD_TEXTS, by_id, documents, runs_python
 
 NAME = "byte_bpe_50k.json"
 
@@ -23,7 +23,7 @@ def count():
 
 def test_every_prefix_counts_as_if_encoded_alone(spark, count):
     draw = random.Random(0)
-    parts = [*"''  \n\n\t sdmé東1.🙂<", "re", "ll", "ve", "the", "<|endoftext|>"]
+    parts = [*"''  \n\n\t sdmé東1.🙂<", "re", "ll", "ve", "the", "<|endoftext|>", NEW_LETTER]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(1500)]
     texts += [text for text in ODD_TEXTS if text and len(text) < 100]
     counted = count_tokens(documents(spark, texts, 1), load_vocabulary(NAME), 4, keep_prefixes=True)
