@@ -13,26 +13,38 @@ UNKNOWN = "unknown"
 _NAMES = {
     "AGPL": ("the GNU Affero General Public License", "the AGPL", "AGPL-3.0", "AGPLv3"),
     "Apache": ("the Apache License, Version 2.0", "the Apache License", "Apache-2.0"),
+    "Boost": ("the Boost Software License, Version 1.0", "the Boost Software License", "BSL-1.0"),
     "BSD": ("the BSD License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
     "CC-BY": ("a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"),
     "CC-BY-NC": (
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
         "CC BY-NC 4.0",
         "CC BY-NC-SA 3.0",
+        "CC BY-NC-ND 4.0",
+    ),
+    "CC-BY-ND": (
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "CC BY-ND 4.0",
+        "CC BY-ND 3.0",
     ),
     "CC-BY-SA": (
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
         "CC BY-SA 4.0",
         "CC BY-SA 3.0",
     ),
+    "EPL": ("the Eclipse Public License 2.0", "the Eclipse Public License", "EPL-2.0"),
+    "GFDL": ("the GNU Free Documentation License", "the GFDL", "GFDL-1.3"),
     "GPL": (
         "the GNU General Public License, version 3",
         "the GNU General Public License",
         "the GPL",
         "GPL-2.0",
+        "GPL-3.0",
+        "GPLv2",
         "GPLv3",
     ),
-    "LGPL": ("the GNU Lesser General Public License", "the LGPL", "LGPL-2.1", "LGPLv3"),
+    "ISC": ("the ISC License", "an ISC-style license", "ISC"),
+    "LGPL": ("the GNU Lesser General Public License", "the LGPL", "LGPL-2.1", "LGPL-3.0", "LGPLv3"),
     "MIT": ("the MIT License", "an MIT-style license", "MIT"),
     "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL-2.0"),
     "public-domain": ("CC0 1.0", "the Unlicense", "the CC0 Public Domain Dedication"),
@@ -68,6 +80,11 @@ _STANDARD_TEXTS = (
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU General Public License as published by the Free Software Foundation",
     ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+        " without fee is hereby granted",
+    ),
     (
         "LGPL",
         "This library is free software; you can redistribute it and/or modify it under the terms of"

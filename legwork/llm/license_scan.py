@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm.frames import literal_rows
@@ -85,14 +85,13 @@ def train_license_model(
     fitted = learner.fit(vectors.transform(training.coalesce(1)))
 
     rows = zip(grams, fitted.coefficientMatrix.toArray().T.round(4).tolist())
-    pairs = F.filter("grams", lambda gram: gram.contains(" "))
     model = LicenseModel(
         families,
         fitted.interceptVector.toArray().tolist(),
         1.0,
         sorted({word for gram in grams for word in gram.split()} - set(_STOP_WORDS.split())),
         materialize(literal_rows(spark, rows, "gram string, weights array<double>")).rows,
-        materialize(wordings.groupBy("family").agg(F.collect_set(pairs).alias("wordings"))).rows,
+        materialize(_by_family(wordings)).rows,
     )
     return _calibrated(model, examples.where(held_out))
 
@@ -101,9 +100,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.7)
     """One row per paragraph whose likeliest class is a licence family; NULL text has none.
 
     Columns: `doc_id`, `paragraph` (from 0), `family`, its `probability`, `unknown_probability`,
-    `template_match` (the largest share of one template's word pairs that the paragraph has) and
-    `confirmed` (that share is `min_match` or more). A paragraph gets one family, the first by name
-    in a tie. Repeated rows are reported once.
+    `template_match` and `confirmed` (the match is `min_match` or more). A template's match is the
+    share of its word pairs that the paragraph has or, if less, the share of those that no other
+    family uses; so "distributed under the terms of" confirms nothing by itself. A paragraph gets
+    one family, the first by name in a tie. Repeated rows are reported once.
     """
     paragraphs = docs.select(
         "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
@@ -112,10 +112,11 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.7)
     logits = _logits(grams.select("doc_id", "paragraph", "grams"), model)
     chances = _softmax(F.col("logits"), F.lit(model.temperature))
     best = F.array_position("logits", F.array_max("logits")).cast("int")
-    shares = F.transform(
-        "wordings",
-        lambda pairs: F.try_divide(F.size(F.array_intersect(pairs, "grams")), F.size(pairs)),
-    )
+
+    def share(pairs: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(pairs, "grams")), F.size(pairs))
+
+    shares = F.transform("wordings", lambda one: F.least(share(one.pairs), share(one.own)))
     match = F.coalesce(F.array_max(shares), F.lit(0.0))
     return (
         logits.where(best > 1)
@@ -151,6 +152,20 @@ def licenses_by_document(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
+def _by_family(wordings: DataFrame) -> DataFrame:
+    """Per `family`, its `wordings`: the word `pairs` of each, and those that are its `own`."""
+    pairs = F.filter("grams", lambda gram: gram.contains(" "))
+    users = F.size(F.collect_set("family").over(Window.partitionBy("pair")))
+    return (
+        wordings.select("family", pairs.alias("pairs"), F.explode(pairs).alias("pair"))
+        .withColumn("own", F.when(users == 1, F.col("pair")))
+        .groupBy("family", "pairs")
+        .agg(F.collect_set("own").alias("own"))
+        .groupBy("family")
+        .agg(F.collect_list(F.struct("pairs", "own")).alias("wordings"))
+    )
+
+
 def _with_grams(rows: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """Replace `text` by its distinct `grams`. Without a `needed` word, none has a weight."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))

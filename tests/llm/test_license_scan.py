@@ -15,6 +15,12 @@ UNSEEN_NOTICES = [
     ("CC-BY", "Photos are licensed under CC BY 4.0 unless noted."),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA", "Articles are available under CC BY-SA 4.0; more terms may apply."),
+    ("CC-BY-ND", "These slides are licensed under CC BY-ND 4.0."),
+    ("Boost", "// Distributed under the Boost Software License, Version 1.0."),
+    ("EPL", "This program is made available under the terms of the Eclipse Public License 2.0."),
+    ("GFDL", "The manual is distributed under the terms of the GNU Free Documentation License."),
+    ("GPL", "/* SPDX-License-Identifier: GPL-3.0-only */"),
+    ("ISC", "The parser is released under the ISC licence."),
     ("proprietary", "(c) 2031 Example Ltd. All Rights Reserved."),
 ]
 OTHER_TEXTS = [
@@ -53,6 +59,17 @@ def test_a_prediction_without_a_matching_template_is_unconfirmed(spark, model):
     assert (row.family, row.confirmed) == ("AGPL", False)
 
 
+def test_a_wording_that_all_families_share_confirms_none(spark, model):
+    texts = [
+        "This project is distributed under the terms of the Frobnitz Public License.",
+        "The MIT logo is distributed under the terms of a separate license.",
+        "This work is distributed under the terms of the Artistic License 2.0.",
+    ]
+    report = by_id(licenses_by_document(documents(spark, texts), model))
+    assert [row.families for row in report] == [[]] * len(texts)
+    assert any(row.unconfirmed for row in report)
+
+
 def test_probabilities_match_accuracy_on_fresh_examples(spark, model):
     fresh = labelled_paragraphs(spark, seed=1).subtract(labelled_paragraphs(spark))
     fresh = fresh.select(F.xxhash64("text").alias("doc_id"), "text", F.col("family").alias("truth"))
