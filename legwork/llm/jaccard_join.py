@@ -57,6 +57,19 @@ class JaccardJoin:
     classes: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """`classes` with `n_links`: how many other documents each is linked to, copies included."""
+        sizes = materialize(self.classes.groupBy("class_id").agg(F.count("*").alias("n"))).rows
+        neighbours = (
+            self.links.selectExpr("stack(2, left, right, right, left) AS (class_id, other)")
+            .join(sizes.withColumnRenamed("class_id", "other"), "other")
+            .drop("other")
+        )
+        reached = sizes.unionByName(neighbours).groupBy("class_id")
+        # Stored, so that adaptive execution can split a huge class in the join below.
+        counts = materialize(reached.agg((F.sum("n") - 1).alias("n_links"))).rows
+        return self.classes.join(counts, "class_id").select(*self.classes.columns, "n_links")
+
 
 def jaccard_join(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, region_shingles: int = REGION_SHINGLES

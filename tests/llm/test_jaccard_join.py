@@ -80,6 +80,9 @@ def test_every_link_between_different_sets_is_returned_once(spark):
     joined = jaccard_join(documents(spark, texts), 3, 0.85, region_shingles=30_000)
     assert [row.class_id for row in by_id(joined.classes)] == first
     assert sorted(map(tuple, joined.links.collect())) == sorted(links)
+    ends = [end for link in all_links(sets, Fraction(17, 20)) for end in link]
+    counts = [row.n_links for row in by_id(joined.link_counts())]
+    assert counts == [ends.count(at) for at in range(len(sets))]
 
 
 def test_a_region_of_several_clusters_is_split_into_them(spark):
