@@ -35,6 +35,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is mentioned, even in lambdas."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text` of the rows that have an id, and so can be reported on."""
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")

@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.frames import literal_rows
+from legwork.llm.frames import literal_rows, once
 from legwork.llm.license_notices import UNKNOWN
 from legwork.sources.frames import materialize
 
@@ -206,8 +206,14 @@ def _logits(rows: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _softmax(logits: Column, temperature: Column) -> Column:
-    odds = F.transform(logits, lambda logit: F.exp((logit - F.array_max(logits)) / temperature))
-    return F.transform(odds, lambda one: one / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+    def odds(of: Column) -> Column:
+        return once(F.array_max(of), lambda top: F.transform(of, lambda one: F.exp(one - top)))
+
+    def shares(of: Column) -> Column:
+        total = F.aggregate(of, F.lit(0.0), lambda a, b: a + b)
+        return once(total, lambda whole: F.transform(of, lambda one: one / whole))
+
+    return once(once(F.transform(logits, lambda logit: logit / temperature), odds), shares)
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.frames import text_or_empty
+from legwork.llm.frames import once, text_or_empty
 from legwork.sources.frames import materialize
 
 # Words that identifiers and placeholders are commonly made of.
@@ -195,15 +195,10 @@ def _candidates(text: Column) -> Column:
 
     def all_of(matches: Column) -> Column:
         # Only texts that have a candidate are searched a second time, for what lies between.
-        gaps = _once(F.split(text, _CANDIDATE), around)
+        gaps = once(F.split(text, _CANDIDATE), around)
         return F.when(F.size(matches) > 0, F.zip_with(matches, gaps, describe))
 
-    return _once(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), all_of)
-
-
-def _once(value: Column, use) -> Column:
-    """`use(value)`, with `value` computed once however often it is mentioned."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return once(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), all_of)
 
 
 def _features(
