@@ -16,7 +16,7 @@ from legwork.llm.secret_scan import redact_secrets, train_secret_model
 from legwork.llm.tables import read_table, training_labels
 from legwork.llm.toxicity import drop_toxic, train_toxicity
 from legwork.llm.vocabulary import load_vocabulary
-from legwork.sources.frames import materialize
+from legwork.sources.folders import escaped, fill_once, scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, storing each result as Parquet under the stage's name.
+
+    Results go to `output_dir`, or else to a scratch folder. A stage's folder appears whole or not
+    at all, and one that is already there is kept: a second call with the same `output_dir` resumes
+    a stopped run, so other input needs another. A stage's working tables are removed when it ends.
+    """
+    output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir)).rows
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        with scratch_scope(spark):
+            fill_once(spark, folder, lambda draft: stage(spark, docs, sf_dir).write.parquet(draft))
+        docs = spark.read.parquet(escaped(folder))
     return docs
