@@ -4,11 +4,14 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from legwork.llm.byte_bpe import decode
 from legwork.llm.tables import read_table
 from legwork.llm.vocabulary import load_vocabulary
+from legwork.sources.folders import count_matches, shared_folder
 from legwork.sources.frames import materialize
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -49,5 +52,23 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, tmp_path):
     assert all(row.round_trips for row in rows.values())
 
 
+def test_a_stopped_run_resumes_and_leaves_no_working_tables(spark, tmp_path, monkeypatch):
+    texts = ["one text", "ONE  text", "a quoted item", "another text", None]
+    folder, output = write_corpus(tmp_path, texts, [], ["quoted item"]), str(tmp_path / "out[1]")
+    stages, scratch = corpus_pipeline.STAGES, count_matches(spark, shared_folder(spark), "*/*")
+
+    def stop(spark, docs, folder):
+        return docs.select(F.raise_error("stopped on purpose").cast("string"))
+
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    rows = corpus_pipeline.run(spark, folder, output).collect()
+    assert sorted(row.doc_id for row in rows) == [0, 3, 4]
+    assert count_matches(spark, shared_folder(spark), "*/*") == scratch
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], [])).count() == 0
