@@ -23,9 +23,9 @@ class Vocabulary:
     """Tokens by id, which is also the order of their merges.
 
     `specials` are strings that stand for one token each and take no part in merges. The two rows of
-    `halves` have the ids that merge into each token; a single byte has its own. `unassigned` are the
-    letters and digits that are newer than the Unicode tables of the file format's own library, and
-    that it therefore splits like symbols.
+    `halves` have the ids that merge into each token; a single byte has its own. `unassigned` are
+    the letters and digits that are newer than the Unicode tables of the file format's own library,
+    and that it therefore splits like symbols.
 
     The other arrays are an Aho-Corasick automaton for the tokens that end a text. A state is a
     prefix of a token, and `steps` has for each the state and byte that lead to it, as one number.
