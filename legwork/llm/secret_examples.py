@@ -18,9 +18,13 @@ _NEUTRAL_NAMES = ("name", "mode", "class", "file", "host", "title", "output", "N
 _IDENTIFIER_NAMES = ("commit", "sha256", "checksum", "etag", "request_id", "revision", "digest")
 _LIVE_PATHS = (None, "web", "src/client.py", "deploy/.env", "config/app.yaml")
 _SAMPLE_PATHS = ("tests/a.py", "README.md")
+# Terms that put digits and capitals inside the names in source code.
+_TECHNICAL_TERMS = "utf8 sha256 md5 int64 b64 x86 IPv6 HTTP2 v2 h264 i18n 3d s3 XML RFC3339".split()
+_EXPRESSIONS = "{}.{} {}({}) {}.{}() {}[{}] {}( {}({} {}.{}: self._{} {}[0].{} ({} {}) {}:".split()
+_FORMAT_FIELDS = r"%s %d %02d %5.2f %Y %H:%M {} {0} {:02x} {n:>4d} \n \t \x1b \u00e9 - : /".split()
 
 
-def starter_findings(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """Labelled findings of the usual kinds of secret and of what is usually mistaken for one.
 
     A random key is a secret wherever it lies. A memorable password is one only outside tests and
@@ -31,6 +35,8 @@ def starter_findings(spark: SparkSession, count: int = 3000, seed: int = 0) -> D
     kinds += [(0, _digest), (0, _placeholder), (0, _identifier), (0, _number), (0, _plain_word)]
     kinds += [(1, _secret_link), (1, _chosen_password), (0, _chosen_password)]
     kinds += [(0, _public_link), (0, _embedded_data), (0, _technical_text)]
+    kinds += [(1, _key_in_parts), (1, _password), (0, _expression), (0, _expression)]
+    kinds += [(0, _symbol), (0, _symbol), (0, _format_string), (0, _release_name)]
     rows = []
     for at in range(count):
         label, make = kinds[at % len(kinds)]
@@ -79,7 +85,24 @@ def _bare_key(draw: random.Random):
     return _anywhere(draw, _NEUTRAL_NAMES, value)
 
 
+def _key_in_parts(draw: random.Random):
+    def part(*lengths: int) -> str:
+        return _text(draw, _ALPHANUMERIC + "_-", *lengths)
+
+    numbers = "-".join(_text(draw, string.digits, 11, 13) for _ in range(2))
+    values = [
+        f"eyJ{part(17, 33)}.eyJ{part(24, 71, 140)}.{part(43, 86)}",
+        f"xoxb-{numbers}-{_text(draw, _ALPHANUMERIC, 24)}",
+        f"AIza{part(35)}",
+        f"glpat-{part(20)}",
+        f"sk-{part(48, 95)}",
+    ]
+    return _anywhere(draw, _NEUTRAL_NAMES + _CREDENTIAL_NAMES, draw.choice(values))
+
+
 def _password(draw: random.Random):
+    if draw.random() < 0.15:
+        return 'password = "', _text(draw, _ALPHANUMERIC + "!#$%&()*.:<@[]_{}-", 12, 16, 20), '"'
     value = _text(draw, _ALPHANUMERIC + "!#%*", *range(8, 20))
     if draw.random() < 0.3:
         return "postgres://admin:", value, "@db/main"
@@ -150,6 +173,49 @@ def _identifier(draw: random.Random):
     return _anywhere(draw, _NEUTRAL_NAMES, value + draw.choice(["", "2", "_v3", "-2024"]))
 
 
+def _expression(draw: random.Random):
+    value = draw.choice(_EXPRESSIONS).format(_code_name(draw, 1, 2), _code_name(draw, 1, 2))
+    return f"{draw.choice(_NEUTRAL_NAMES + _CREDENTIAL_NAMES)} = ", value, draw.choice("\n\n, '")
+
+
+def _symbol(draw: random.Random):
+    if draw.random() < 0.25:
+        words = [_word(draw) for _ in range(draw.randint(1, 3))]
+        return f"{draw.choice(_CREDENTIAL_NAMES)} = ", "_".join(words), draw.choice("\n,")
+    return _anywhere(draw, _NEUTRAL_NAMES, draw.choice(["", "", "_"]) + _code_name(draw, 2, 5))
+
+
+def _format_string(draw: random.Random):
+    fields = draw.choices(_FORMAT_FIELDS, k=draw.randint(3, 8))
+    return _assigned(draw, _NEUTRAL_NAMES, "".join(fields))
+
+
+def _release_name(draw: random.Random):
+    """Short codes and numbers between separators, as in versions, locales and file names."""
+    alphabets = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+    value = _code_name(draw, 1, 1)
+    for _ in range(draw.randint(2, 5)):
+        value += draw.choice("._-/") + _text(draw, draw.choice(alphabets), 1, 2, 3)
+        value += _text(draw, string.digits, 0, 0, 1, 4)
+    return _anywhere(draw, _NEUTRAL_NAMES, value)
+
+
+def _code_name(draw: random.Random, least: int, most: int) -> str:
+    def part() -> str:
+        syllables = (
+            _text(draw, "bcdfghklmnprstvw", 1, 1, 2) + draw.choice("aeiou") + draw.choice("nrstl")
+            for _ in range(draw.randint(1, 3))
+        )
+        short = _text(draw, string.ascii_lowercase, 1, 2, 3) + _text(draw, string.digits, 0, 1, 2)
+        return draw.choice(
+            ["".join(syllables), short, draw.choice(DICTIONARY), draw.choice(_TECHNICAL_TERMS)]
+        )
+
+    first, *others = parts = [part() for _ in range(draw.randint(least, most))]
+    snake, camel = "_".join(parts), first + "".join(map(str.capitalize, others))
+    return draw.choice([snake, snake.upper(), camel, camel[0].upper() + camel[1:]])
+
+
 def _number(draw: random.Random):
     groups = [_text(draw, string.digits, 2, 4, 4, 5) for _ in range(draw.randint(4, 6))]
     return _anywhere(draw, _NEUTRAL_NAMES, draw.choice(["", "", "-", ":"]).join(groups))

@@ -216,9 +216,14 @@ def _features(
         share(r"[a-z]++|[A-Z]++|\d++|[^a-zA-Z\d]++"),
         share(r"[a-zA-Z](?=\d)|\d(?=[a-zA-Z])"),
         share(r"[a-z](?=[A-Z])"),
+        share(r"(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
+        share(r"[a-z](?=[a-z]{2})"),
         share(r"(.)(?=\1)"),
         share(r"\d"),
         share(r"[\da-fA-F:-]"),
+        share(r"[._/-]"),
+        share(r"[()\[\]{}<>\\:]"),
+        F.array_max(F.transform(F.split(value, r"[^a-zA-Z\d]"), F.length)),
         1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
         *(F.lower(places[place]).rlike(pattern).cast("int") for place, pattern in _SIGNS),
     )

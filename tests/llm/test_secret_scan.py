@@ -26,6 +26,7 @@ SECRETS = [
     ("{}\n", PRIVATE_KEY.replace("\n", f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: DES,{HEX}\n\n", 1)),
     ("{}\n", PRIVATE_KEY.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")),
     ("{}\nthe rest was cut off.", PRIVATE_KEY.rpartition("\n")[0]),
+    ("sent {} today", f"eyJ{KEY[:17]}.eyJ{KEY}.{KEY[::-1]}"),
     ("see https://host.invalid/a?access_token={}&b=1", KEY),
 ]
 HARMLESS = [
@@ -38,6 +39,11 @@ HARMLESS = [
     f"data:image/png;base64,{KEY * 12}",
     f"https://docs.host.invalid/document/d/{KEY}/edit",
     f"https://www.host.invalid/watch?v={KEY[:11]}",
+    "token = self._read_token(stream2)",
+    "size = struct.calcsize(fmt64)",
+    "return MAX_UINT32_PER_FRAME",
+    "stamp = '%04d-%02d-%02dT%02d'",
+    "built for manylinux2014_x86_64 only",
     "mac: 00:1A:2B:3C:4D:5E",
     "order 4845168114407329 at https://example.com/docs/index, mail bob.12@mail7.example.com",
 ]
