@@ -70,11 +70,17 @@ _STANDARD_TEXTS = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
         " except in compliance with the License.",
     ),
+    ("Apache", "Apache License Version 2.0, January 2004"),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met:",
     ),
+    (
+        "GFDL",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        " the GNU Free Documentation License",
+    ),
     (
         "GPL",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
@@ -90,6 +96,11 @@ _STANDARD_TEXTS = (
         "This library is free software; you can redistribute it and/or modify it under the terms of"
         " the GNU Lesser General Public License as published by the Free Software Foundation",
     ),
+    (
+        "LGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU Library General Public License as published by the Free Software Foundation",
+    ),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
@@ -100,6 +111,7 @@ _STANDARD_TEXTS = (
         "MPL",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    ("MPL", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("proprietary", "All rights reserved."),
     ("proprietary", "No part of this publication may be reproduced without written permission."),
     ("proprietary", "Unauthorized copying of this file is strictly prohibited."),

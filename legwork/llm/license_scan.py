@@ -16,10 +16,11 @@ from legwork.llm.frames import literal_rows, once
 from legwork.llm.license_notices import UNKNOWN
 from legwork.sources.frames import materialize
 
-# A blank line, or a line break after a sentence's end. Other breaks only wrap a line.
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
+# Blank lines, or a line break after a sentence's end. Other breaks only wrap a line.
+_PARAGRAPH_BREAK = r"\n(?:(?:[ \t\r]*+\n)++|(?<=[.!?]\r?\n))"
 # Words that say nothing alone or with each other.
 _STOP_WORDS = "a an and are as at be by for from in is it no of on or that the this to was with"
+_PROPRIETARY = "proprietary"
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 _UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
@@ -135,9 +136,17 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.7)
 
 
 def licenses_by_document(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Per row: `doc_id`, its sorted confirmed `families`, and the number `unconfirmed`."""
+    """Per row: `doc_id`, its sorted confirmed `families`, and the number `unconfirmed`.
+
+    Open licences often begin with "All rights reserved". So a `proprietary` paragraph does not
+    count when the very next one is a confirmed grant.
+    """
+    grant = F.when(F.col("confirmed") & (F.col("family") != _PROPRIETARY), F.col("paragraph"))
+    following = Window.partitionBy("doc_id").orderBy("paragraph").rangeBetween(1, 1)
     found = (
         scan_licenses(docs, model)
+        .withColumn("opens_grant", F.count(grant).over(following) > 0)
+        .where((F.col("family") != _PROPRIETARY) | ~F.col("opens_grant"))
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.expr("if(confirmed, family, NULL)"))).alias("families"),

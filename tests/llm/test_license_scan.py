@@ -53,6 +53,16 @@ def test_every_paragraph_of_a_long_repeated_document_is_classified_once(spark, m
     assert all(row.confirmed and row.probability > 0.5 > row.unknown_probability for row in rows)
 
 
+def test_reserved_rights_that_open_a_grant_are_not_proprietary(spark, model):
+    reserved = "Copyright 2031 Example Ltd. All rights reserved."
+    grant = "This project is released under the BSD License."
+    texts = [f"{reserved}\n\n{grant}", f"{reserved}\n\nOther parts:\n\n{grant}"]
+    texts += [f"{grant}\n\n{reserved}", f"{reserved}\n\n{reserved}"]
+    report = by_id(licenses_by_document(documents(spark, texts), model))
+    both = ["BSD", "proprietary"]
+    assert [row.families for row in report] == [["BSD"], both, both, ["proprietary"]]
+
+
 def test_a_prediction_without_a_matching_template_is_unconfirmed(spark, model):
     docs = documents(spark, ["licensed, SPDX identifier, released: GNU Affero General, AGPL"])
     row = scan_licenses(docs, model).first()
