@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -139,3 +140,20 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
     parsed = F.from_json(F.lit(records), ArrayType(struct))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def literal_lookup(values: Mapping[str, Any], kind: str) -> Callable[[Column], Column]:
+    """A function from a string column to its constant value of type `kind`, or NULL.
+
+    Spark searches a map from end to end, so the keys are dealt by hash into many tiny maps.
+    """
+    buckets = [{} for _ in range(len(values) + 1)]
+    for key, value in values.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {kind}>>")
+
+    def look_up(key: Column) -> Column:
+        bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+        return F.try_element_at(F.get(table, bucket), key)
+
+    return look_up

@@ -1,8 +1,8 @@
 """Finding licence notices: a paragraph classifier proposes a family, and templates confirm it.
 
 The classifier is a sparse multinomial logistic regression on words and word pairs, with a class for
-paragraphs that are no known notice. It is trained by Spark ML and applied as a join with its weight
-table, so scanning uses built-in functions only and needs no Python on the executors.
+paragraphs that are no known notice. It is trained by Spark ML, and its weights become a constant of
+the plan. So scanning uses built-in functions only, and only predicted notices are ever shuffled.
 """
 
 from dataclasses import dataclass, replace
@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.frames import literal_rows, once
+from legwork.llm.frames import literal_lookup, once
 from legwork.llm.license_notices import UNKNOWN
 from legwork.sources.frames import materialize
 
@@ -27,13 +27,13 @@ _UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Class 0 is the unknown one. `weights` has a row per `gram`, `templates` one per `family`."""
+    """Class 0 is the unknown one. `weights` are by n-gram; `templates` has a row per `family`."""
 
     families: list[str]
     intercepts: list[float]
     temperature: float
     words: list[str]
-    weights: DataFrame
+    weights: dict[str, list[float]]
     templates: DataFrame
 
 
@@ -91,7 +91,7 @@ def train_license_model(
         fitted.interceptVector.toArray().tolist(),
         1.0,
         sorted({word for gram in grams for word in gram.split()} - set(_STOP_WORDS.split())),
-        materialize(literal_rows(spark, rows, "gram string, weights array<double>")).rows,
+        {gram: weights for gram, weights in rows if any(weights)},
         materialize(_by_family(wordings)).rows,
     )
     return _calibrated(model, examples.where(held_out))
@@ -109,8 +109,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.7)
     paragraphs = docs.select(
         "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
     )
-    grams = _with_grams(paragraphs, model.words)
-    logits = _logits(grams.select("doc_id", "paragraph", "grams"), model)
+    logits = _logits(_with_grams(paragraphs, model.words), model)
     chances = _softmax(F.col("logits"), F.lit(model.temperature))
     best = F.array_position("logits", F.array_max("logits")).cast("int")
 
@@ -131,6 +130,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.7)
             F.col("chances")[0].alias("unknown_probability"),
             match.alias("template_match"),
         )
+        .distinct()
         .withColumn("confirmed", F.col("template_match") >= min_match)
     )
 
@@ -197,21 +197,15 @@ def _with_grams(rows: DataFrame, needed: list[str] | None = None) -> DataFrame:
 
 
 def _logits(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """Per distinct row with any n-gram of the model: those `grams`, and its `logits`."""
-    keys = [name for name in rows.columns if name != "grams"]
-    present = F.array_sort(F.collect_set(F.struct("gram", "weights"))).alias("present")
+    """Add each row's `logits`: the intercepts plus the weights of its `grams`."""
+    weights_of = literal_lookup(model.weights, "array<double>")
     logits = F.aggregate(
-        "present.weights",
+        F.array_compact(F.transform("grams", weights_of)),
         F.lit(model.intercepts),
         lambda totals, weights: F.zip_with(totals, weights, lambda a, b: a + b),
     )
-    return (
-        rows.select(*keys, F.explode("grams").alias("gram"))
-        .join(F.broadcast(model.weights), "gram")
-        .groupBy(*keys)
-        .agg(present)
-        .select(*keys, F.col("present.gram").alias("grams"), logits.alias("logits"))
-    )
+    # As a generator's output, they are not computed again by the filter that follows.
+    return rows.withColumn("logits", F.explode(F.array(logits)))
 
 
 def _softmax(logits: Column, temperature: Column) -> Column:

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from legwork.llm.frames import literal_lookup
 from legwork.llm.license_notices import labelled_paragraphs, notice_templates
 from legwork.llm.license_scan import licenses_by_document, scan_licenses, train_license_model
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, runs_python
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, runs_python
 
 UNSEEN_NOTICES = [
     ("MIT", "Our code is provided under the terms of the MIT licence; see the file COPYING."),
@@ -88,6 +89,22 @@ def test_probabilities_match_accuracy_on_fresh_examples(spark, model):
     assert right >= 0.93 and abs(right - claimed) <= 0.05
 
 
+def test_paragraphs_are_scored_once_and_before_any_shuffle(spark, model):
+    found = scan_licenses(documents(spark, OTHER_TEXTS), model)
+    plan = plan_of(found)
+    assert plan.count("hashpartitioning") == 1 and "collect_set" not in plan
+    assert plan.count("explode(array(aggregate(") == 1 and "from_json" not in plan
+
+
+def test_every_weight_is_found_under_its_own_gram_only(spark):
+    weights = {f"é {n}": [n / 4] for n in range(500)}
+    grams = [*weights, "é 500", "", None]
+    for known in (weights, {}):
+        look_up = literal_lookup(known, "array<double>")
+        found = by_id(documents(spark, grams).withColumn("weights", look_up(F.col("text"))))
+        assert [row.weights for row in found] == [known.get(gram) for gram in grams]
+
+
 def test_empty_tables(spark, model):
     assert licenses_by_document(documents(spark, []), model).count() == 0
     with pytest.raises(ValueError, match="Training needs"):
