@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from legwork.functions.delays import ON_TIME_MINUTES
 from legwork.operators.dedupe import count_copies
+from legwork.operators.joins import enrich_lookup
 from legwork.operators.sets import beside, stack_summaries
 from legwork.plans import bronze, gold, incremental, quality, silver, tables
 from legwork.plans.bronze import Registry
-from legwork.plans.incremental import LEG_ID, FactLabels, leg_id
+from legwork.plans.incremental import FactLabels
 from legwork.session import side_by_side
 from legwork.sources.delimited import audit_layout, parse_lines
 from legwork.sources.frames import materialize
@@ -82,9 +83,19 @@ def reload_registry(
 
 
 def mark_relabelled(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The wide table's rows `after` a reload, with whether each differs from what it was before."""
-    content = F.xxhash64(*gold.WIDE_COLUMNS, *map(F.isnull, gold.WIDE_COLUMNS))
-    earlier = before.select(*leg_id(), content.alias("earlier"))
-    relabelled = ~content.eqNullSafe(F.col("earlier"))
-    compared = after.select("*", *leg_id()).join(earlier, LEG_ID, "left")
+    """The wide table's rows `after` a reload, with whether each differs from what it was before.
+
+    A reload keeps every leg, and legs with the same code have the same labels. So a row differs
+    exactly if it pairs a code with labels that it did not have before, and no leg is shuffled.
+    """
+    pairings = {
+        f"_{key}": F.xxhash64(F.lit(key), key, *labels, *map(F.isnull, (key, *labels)))
+        for key, labels in gold.WIDE_LABELS.items()
+    }
+    used = before.select(F.explode(F.array(*pairings.values())).alias("pairing"))
+    earlier = materialize(used.distinct()).rows.withColumn("known", F.lit(True))
+    compared, relabelled = after.withColumns(pairings), F.lit(False)
+    for name in pairings:
+        compared = enrich_lookup(compared, earlier, (name, "pairing"), {"known": f"{name}_known"})
+        relabelled |= F.isnull(f"{name}_known")
     return compared.select(*gold.WIDE_COLUMNS, relabelled.alias("relabelled"))
