@@ -89,3 +89,17 @@ def test_writes_leave_the_session_as_it_was(untuned):
     with unsorted_writes(untuned):
         assert untuned.conf.get(OPEN_FILES) == "3"
     assert untuned.conf.get(OPEN_FILES) == "3"
+
+
+def test_removing_legs_spares_the_others_the_shuffle(untuned):
+    rows = [leg(numero_voo=str(number)) for number in range(200)] + [leg(numero_voo=None)]
+    legs = materialize(gold.leg_keys(frame(untuned, "flight_legs", rows))).rows
+    leaving = F.col("numero_voo").isNull() | (F.col("numero_voo") == "7")
+    ids = legs.where(leaving).select(*incremental.leg_id())
+    kept = incremental.without_legs(legs, ids)
+    assert re.search(r"Union|Exchange", plan_of(kept))[0] == "Union"
+    assert rows_of(kept) == rows_of(legs.where(~leaving))
+    assert incremental.without_legs(legs, ids.limit(0)).count() == 201
+    # So many other ids fill the bitmap enough to put legs that stay in doubt.
+    others = untuned.range(2_000_000).select("id", "id")
+    assert incremental.without_legs(legs, ids.union(others)).count() == 199
