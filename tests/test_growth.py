@@ -103,3 +103,8 @@ def test_removing_legs_spares_the_others_the_shuffle(untuned):
     # So many other ids fill the bitmap enough to put legs that stay in doubt.
     others = untuned.range(2_000_000).select("id", "id")
     assert incremental.without_legs(legs, ids.union(others)).count() == 199
+
+
+def test_commenting_columns_sorts_no_finished_rows(untuned, sorted_writes, tmp_path):
+    assert layers.publish_column_comments(untuned, _data(tmp_path)).count() == 131
+    assert sorted_writes == [False] * 4
