@@ -108,3 +108,8 @@ def test_removing_legs_spares_the_others_the_shuffle(untuned):
 def test_commenting_columns_sorts_no_finished_rows(untuned, sorted_writes, tmp_path):
     assert layers.publish_column_comments(untuned, _data(tmp_path)).count() == 131
     assert sorted_writes == [False] * 4
+
+
+def test_tagging_tables_sorts_no_finished_rows(untuned, sorted_writes, tmp_path):
+    assert layers.publish_table_tags(untuned, _data(tmp_path)).count() == 31
+    assert sorted_writes == [False] * 4
