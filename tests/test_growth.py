@@ -113,3 +113,9 @@ def test_commenting_columns_sorts_no_finished_rows(untuned, sorted_writes, tmp_p
 def test_tagging_tables_sorts_no_finished_rows(untuned, sorted_writes, tmp_path):
     assert layers.publish_table_tags(untuned, _data(tmp_path)).count() == 31
     assert sorted_writes == [False] * 4
+
+
+def test_a_load_adds_up_the_copies_of_its_own_legs_only(untuned):
+    copies = untuned.range(3000).selectExpr("id % 1000 AS _id_1", "0L AS _id_2", "1 AS _copias")
+    held = incremental.copies_held(copies, copies.where("_id_1 < 2"))
+    assert rows_of(held) == [(0, 0, 3), (1, 0, 3)]
