@@ -1,16 +1,17 @@
 """Answering batches of free-form questions from the wide table.
 
-Questions are read by `readings`, and all are then answered by one aggregation of the legs. Every
+Questions are read by `readings`, and all are then answered together from totals of the legs. Every
 answer shows how its question was read, and one that cannot be read in full gets none.
 """
 
 from datetime import date
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.analytics.readings import COLUMN_FILTERS, READING, read_questions
+from legwork.analytics.readings import COLUMN_FILTERS, INTENT, READING, read_questions
 from legwork.operators.joins import join_lookup
 from legwork.operators.sets import one_row_each, union_all
 from legwork.plans.gold import WEEKDAYS
@@ -49,6 +50,19 @@ _RATES = {
 }
 _MEASURES = _COUNTS | _RATES
 
+# The filters with many values, which are matched by a join, and those with a handful.
+_CODES = ("icao_empresa", "icao_origem", "icao_destino")
+_KINDS = tuple(name for name in COLUMN_FILTERS if name not in _CODES)
+_DAY = "partida_prevista_data"
+# Legs are first totalled by these. A request takes the first that has its columns, else the legs.
+_GRAINS = (
+    (*_KINDS, MONTH, _DAY, "hora_partida_prevista"),
+    (*_KINDS, MONTH, _DAY, "icao_empresa"),
+    (*_KINDS, MONTH, _DAY, "icao_origem", "uf_origem"),
+    (*_KINDS, MONTH, _DAY, "icao_destino"),
+    (*_KINDS, *_CODES, "uf_origem", "rota_icao"),
+)
+
 
 def answer_questions(
     questions: DataFrame,
@@ -107,47 +121,77 @@ def _names_and_year(wide: DataFrame) -> tuple[DataFrame, date]:
 def _figures(requests: DataFrame, wide: DataFrame) -> DataFrame:
     """Per request and `answer`, the `total` of its measure and the legs that have a say in it.
 
-    Requests that differ only in measure, order or period share a scope. A leg finds its scopes by
-    an equi-join, once for each combination of filter columns that some question uses.
+    A total of legs finds its requests by an equi-join, once for each combination of code filters
+    that is used at its grain. The other filters apply before anything is summed or shuffled.
     """
-    used = [F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(COLUMN_FILTERS)]
-    dated = F.coalesce("date_from", "date_to").isNotNull()
-    scoped = materialize(
-        requests.withColumns({"used": sum(used), "dated": dated}).withColumn(
-            "scope", _digest("subject", "dated", *COLUMN_FILTERS)
-        ),
-        combinations=F.collect_set("used"),
+    used = [F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(_CODES)]
+    period = {name: F.col(name).cast("date") for name in ("date_from", "date_to")}
+    placed = materialize(
+        requests.withColumns({"used": sum(used), "grain": _grain(), **period}),
+        combinations=F.collect_set(F.col("grain") * 2 ** len(_CODES) + F.col("used")),
     )
     wanted = {
         f"wanted_{at}": F.when(F.bit_get("used", F.lit(at)) == 1, F.col(name)).otherwise("")
-        for at, name in enumerate(COLUMN_FILTERS)
+        for at, name in enumerate(_CODES)
     }
-    scopes = scoped.rows.withColumns(wanted).select("scope", "subject", "dated", "used", *wanted)
-    combinations = F.explode(F.lit(scoped.metrics["combinations"] or [0]))
-    legs = wide.withColumn("used", combinations).withColumns(wanted)
-    groups = (
-        join_lookup(legs, scopes.distinct(), ["used", *wanted], "inner")
+    kinds = {name: f"only_{name}" for name in _KINDS}
+    asked = placed.rows.withColumns(wanted).withColumnsRenamed(kinds).drop(*_CODES)
+    combinations = [divmod(both, 2 ** len(_CODES)) for both in placed.metrics["combinations"]]
+    totals = _totals(wide, combinations or [(0, 0)]).withColumns(wanted)
+
+    def chosen(part: str) -> Column:
+        parts = [F.when(F.col("measure") == name, F.col(f"{name}_{part}")) for name in _MEASURES]
+        return F.sum(F.coalesce(*parts))
+
+    figures = (
+        join_lookup(totals, asked, ["grain", "used", *wanted], "inner")
+        .where(" AND ".join(f"({only} IS NULL OR {only} = {name})" for name, only in kinds.items()))
+        .where(f"date_from IS NULL OR {_DAY} >= date_from")
+        .where(f"date_to IS NULL OR {_DAY} <= date_to")
         .groupBy(
-            "scope",
+            "_request",
             _of_subject({name: name for name in _SUBJECTS}).alias("answer"),
             _of_subject(_NAMES).alias("answer_name"),
-            F.when(F.col("dated"), F.col("partida_prevista_data")).alias("day"),
-        )
-        .agg(
-            *[
-                F.expr(f"struct(sum({share}) AS total, count({share}) AS legs) AS {name}")
-                for name, share in _MEASURES.items()
-            ]
         )
+        .agg(chosen("total").alias("total"), chosen("legs").alias("based_on_legs"))
     )
-    chosen = _lookup({name: F.col(name) for name in _MEASURES})[F.col("measure")]
-    return (
-        join_lookup(groups, scoped.rows, ["scope"], "inner")
-        .where("subject IS NULL OR answer != ''")
-        .where("(date_from IS NULL OR day >= date_from) AND (date_to IS NULL OR day <= date_to)")
-        .groupBy("_request", "subject", "measure", "direction", "answer", "answer_name")
-        .agg(F.sum(chosen.total).alias("total"), F.sum(chosen.legs).alias("based_on_legs"))
-    )
+    return join_lookup(figures, placed.rows.select("_request", *INTENT), ["_request"], "inner")
+
+
+def _grain() -> Column:
+    """The position of the first of `_GRAINS` that serves a request, or the one after the last."""
+    day = F.when(F.coalesce("date_from", "date_to").isNotNull(), _DAY)
+    filters = [F.when(F.isnotnull(name), name) for name in COLUMN_FILTERS]
+    needed = F.array_compact(F.array("subject", day, *filters))
+    fits = [F.size(F.array_except(needed, F.lit(list(columns)))) == 0 for columns in _GRAINS]
+    return F.coalesce(*[F.when(fit, at) for at, fit in enumerate(fits)], F.lit(len(_GRAINS)))
+
+
+def _shares() -> dict[str, Column]:
+    """What a leg adds to each measure's total, and to its number of legs."""
+    return {
+        f"{name}_{part}": F.expr(f"bigint({value})")
+        for name, share in _MEASURES.items()
+        for part, value in {"total": share, "legs": f"isnotnull({share})"}.items()
+    }
+
+
+def _totals(wide: DataFrame, combinations: list[tuple[int, int]]) -> DataFrame:
+    """The legs' shares summed at each wanted `grain`, once per combination of filters `used`."""
+    shares = _shares()
+    legs = wide.withColumns(shares).select(*_SUBJECTS, *_NAMES.values(), *shares)
+    parts, used = [legs.limit(0)], {}
+    for grain in sorted({grain for grain, _ in combinations}):
+        rows = legs
+        if grain < len(_GRAINS):
+            names = [_NAMES[column] for column in _GRAINS[grain] if column in _NAMES]
+            sums = [F.sum(name).alias(name) for name in shares]
+            rows = legs.groupBy(*_GRAINS[grain], *names).agg(*sums)
+        parts.append(rows.withColumn("grain", F.lit(grain)))
+        used[grain] = F.lit([filters for at, filters in combinations if at == grain])
+    listed = F.coalesce(*[F.when(F.col("grain") == at, filters) for at, filters in used.items()])
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.withColumn("used", F.explode(listed))
 
 
 def _ranked(figures: DataFrame, min_legs: int) -> DataFrame:

@@ -119,3 +119,12 @@ def test_a_load_adds_up_the_copies_of_its_own_legs_only(untuned):
     copies = untuned.range(3000).selectExpr("id % 1000 AS _id_1", "0L AS _id_2", "1 AS _copias")
     held = incremental.copies_held(copies, copies.where("_id_1 < 2"))
     assert rows_of(held) == [(0, 0, 3), (1, 0, 3)]
+
+
+def test_broad_questions_meet_totals_instead_of_legs(spark, tmp_path):
+    wide = layers.gold_flight_wide_table(spark, _data(tmp_path))
+    questions = seed_table(spark, [("How many flights in January 2026?",)], "question string")
+    answers = answer_questions(questions, wide)
+    plan = plan_of(answers)
+    assert re.search(r"HashAggregate|FileScan", plan[plan.index("Generate") :])[0] != "FileScan"
+    assert rows_of(answers, "value", "based_on_legs") == [(2, 2)]
