@@ -19,8 +19,11 @@ def signed(before: DataFrame, after: DataFrame) -> DataFrame:
 def row_differences(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Of signed rows, the combinations whose number of copies differs, `before` and `after`."""
     added = F.col(SIGN) > 0
+    # A split of a compressed file holds millions of rows, too many to group in memory. Rebalancing
+    # deals them out in portions of a set size, with equal rows together unless they are too many.
+    portions = changes.withColumn("_portion", F.xxhash64(*columns)).hint("rebalance", "_portion")
     return (
-        changes.groupBy(*columns)
+        portions.groupBy(*columns)
         .agg(F.count_if(~added).alias("before"), F.count_if(added).alias("after"))
         .where("before != after")
     )

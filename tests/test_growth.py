@@ -128,3 +128,11 @@ def test_broad_questions_meet_totals_instead_of_legs(spark, tmp_path):
     plan = plan_of(answers)
     assert re.search(r"HashAggregate|FileScan", plan[plan.index("Generate") :])[0] != "FileScan"
     assert rows_of(answers, "value", "based_on_legs") == [(2, 2)]
+
+
+def test_differences_are_grouped_in_portions_of_a_set_size(spark):
+    before, after = spark.range(4), spark.range(1, 5).union(spark.range(3, 4))
+    differences = row_differences(signed(before, after), ["id"])
+    plan = plan_of(differences)
+    assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+    assert rows_of(differences) == [(0, 1, 0), (3, 1, 2), (4, 0, 1)]
