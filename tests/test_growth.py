@@ -136,3 +136,9 @@ def test_differences_are_grouped_in_portions_of_a_set_size(spark):
     plan = plan_of(differences)
     assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")
     assert rows_of(differences) == [(0, 1, 0), (3, 1, 2), (4, 0, 1)]
+
+
+def test_reconciling_the_grain_sorts_no_finished_rows(untuned, sorted_writes, tmp_path):
+    counts = layers.gold_grain_reconciliation(untuned, _data(tmp_path))
+    assert rows_of(counts) == [(4, 0, 4, 4, 3, 2, 0, 2)]
+    assert sorted_writes == [False] * 2
