@@ -142,3 +142,8 @@ def test_reconciling_the_grain_sorts_no_finished_rows(untuned, sorted_writes, tm
     counts = layers.gold_grain_reconciliation(untuned, _data(tmp_path))
     assert rows_of(counts) == [(4, 0, 4, 4, 3, 2, 0, 2)]
     assert sorted_writes == [False] * 2
+
+
+def test_a_rollback_sorts_no_delivered_rows(untuned, sorted_writes, tmp_path):
+    assert rows_of(loads.load_rollback(untuned, _data(tmp_path)), "versao", "linhas") == [(1, 1)]
+    assert sorted_writes == [False]
