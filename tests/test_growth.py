@@ -147,3 +147,12 @@ def test_reconciling_the_grain_sorts_no_finished_rows(untuned, sorted_writes, tm
 def test_a_rollback_sorts_no_delivered_rows(untuned, sorted_writes, tmp_path):
     assert rows_of(loads.load_rollback(untuned, _data(tmp_path)), "versao", "linhas") == [(1, 1)]
     assert sorted_writes == [False]
+
+
+def test_the_wide_table_is_stored_with_the_legs_of_a_route_together(spark, tmp_path):
+    legs = [leg(numero_voo=str(number), icao_origem=f"SBA{number % 3}") for number in range(30)]
+    data = write_tables(tmp_path / "data", flight_legs=legs, carriers_national=[carrier("AAA")])
+    layers.gold_flight_wide_table(spark, data, str(tmp_path / "output"))
+    (stored,) = (tmp_path / "output/gold/obt_voos").rglob("part-*.parquet")
+    origins = pq.ParquetFile(stored).read()["icao_origem"].to_pylist()
+    assert len(origins) == 30 and origins == sorted(origins, key=origins.index)
