@@ -101,12 +101,12 @@ def propose_comments(columns: DataFrame, edges: DataFrame) -> DataFrame:
     documented = is_filled("comment")
     gaps = named.where(~documented).selectExpr("table AS target", "column_name")
     donors = named.where(documented).withColumnRenamed("table", "source")
-    candidates = join_lookup(gaps, edges, ["target"], "inner")
+    # Names and comments compress far too well for their size to be estimated, and every side grows
+    # with the catalog, so none is broadcast. Donors are chosen by name; the long texts come last.
+    candidates = join_lookup(gaps.hint("merge"), edges, ["target"], "inner")
     key = ["source", "column_name"]
-    # Comments are long and compress far too well for their size to be estimated. So donors are
-    # chosen by name, and the texts are joined on last and never broadcast.
     chosen = (
-        join_lookup(candidates, donors.select(*key), key, "inner")
+        join_lookup(candidates.hint("merge"), donors.select(*key), key, "inner")
         .groupBy("target", "column_name")
         .agg(F.count("*").alias("donors"), F.min("source").alias("source"))
     )

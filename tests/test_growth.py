@@ -156,3 +156,14 @@ def test_the_wide_table_is_stored_with_the_legs_of_a_route_together(spark, tmp_p
     (stored,) = (tmp_path / "output/gold/obt_voos").rglob("part-*.parquet")
     origins = pq.ParquetFile(stored).read()["icao_origem"].to_pylist()
     assert len(origins) == 30 and origins == sorted(origins, key=origins.index)
+
+
+def test_no_part_of_the_catalog_is_broadcast_to_find_donors(spark):
+    column = {"table_catalog": "c", "table_schema": "s", "column_name": "x"}
+    comments = {"a": "First", "b": "Second", "heir": ""}
+    rows = [{**column, "table_name": name, "comment": text} for name, text in comments.items()]
+    pairs = [("c.s.a", "c.s.heir"), ("c.s.b", "c.s.heir")]
+    edges = seed_table(spark, pairs, "source string, target string")
+    proposed = propose_comments(frame(spark, "catalog_columns", rows), edges)
+    assert "Broadcast" not in plan_of(proposed)
+    assert rows_of(proposed) == [("c.s.heir", "x", 2, "c.s.a", "First")]
