@@ -167,3 +167,9 @@ def test_no_part_of_the_catalog_is_broadcast_to_find_donors(spark):
     proposed = propose_comments(frame(spark, "catalog_columns", rows), edges)
     assert "Broadcast" not in plan_of(proposed)
     assert rows_of(proposed) == [("c.s.heir", "x", 2, "c.s.a", "First")]
+
+
+def test_the_load_history_sorts_no_delivered_rows(untuned, sorted_writes, tmp_path):
+    history = loads.load_history(untuned, _data(tmp_path))
+    assert rows_of(history, "versao", "linhas_na_tabela") == [(0, 4), (1, 1), (2, 1), (3, 1)]
+    assert sorted_writes == [False]
