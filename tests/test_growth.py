@@ -173,3 +173,8 @@ def test_the_load_history_sorts_no_delivered_rows(untuned, sorted_writes, tmp_pa
     history = loads.load_history(untuned, _data(tmp_path))
     assert rows_of(history, "versao", "linhas_na_tabela") == [(0, 4), (1, 1), (2, 1), (3, 1)]
     assert sorted_writes == [False]
+
+
+def test_a_snapshot_sorts_no_delivered_rows(untuned, sorted_writes, tmp_path):
+    assert rows_of(loads.load_snapshot_as_of(untuned, _data(tmp_path)), "numero_voo") == [("v2",)]
+    assert sorted_writes == [False]
