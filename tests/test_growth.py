@@ -178,3 +178,9 @@ def test_the_load_history_sorts_no_delivered_rows(untuned, sorted_writes, tmp_pa
 def test_a_snapshot_sorts_no_delivered_rows(untuned, sorted_writes, tmp_path):
     assert rows_of(loads.load_snapshot_as_of(untuned, _data(tmp_path)), "numero_voo") == [("v2",)]
     assert sorted_writes == [False]
+
+
+def test_auditing_claims_sorts_no_finished_rows(untuned, sorted_writes, tmp_path):
+    audit = quality.description_claim_audit(untuned, _data(tmp_path))
+    assert ("every_leg_has_month", 4, 1, False) in rows_of(audit)
+    assert sorted_writes == [False] * 2
