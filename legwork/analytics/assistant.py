@@ -155,7 +155,8 @@ def _figures(requests: DataFrame, wide: DataFrame) -> DataFrame:
         )
         .agg(chosen("total").alias("total"), chosen("legs").alias("based_on_legs"))
     )
-    return join_lookup(figures, placed.rows.select("_request", *INTENT), ["_request"], "inner")
+    named = join_lookup(figures, placed.rows.select("_request", *INTENT), ["_request"], "inner")
+    return named.where("subject IS NULL OR answer != ''")
 
 
 def _grain() -> Column:
