@@ -75,3 +75,10 @@ def test_commenting_columns_groups_legs_in_bounded_tasks(narrow, data):
     with rows_shuffled(narrow) as per_task:
         assert layers.publish_column_comments(narrow, data).count() == 131
     assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
+
+
+def test_reconciling_the_grain_counts_copies_in_bounded_tasks(narrow, data):
+    with rows_shuffled(narrow) as per_task:
+        counts = layers.gold_grain_reconciliation(narrow, data).collect()
+    assert counts == [(LEGS, 1, LEGS - 1, LEGS - 1, 2, 1, 0, 0)]
+    assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
