@@ -77,6 +77,12 @@ def test_commenting_columns_groups_legs_in_bounded_tasks(narrow, data):
     assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
 
 
+def test_tagging_tables_groups_legs_in_bounded_tasks(narrow, data):
+    with rows_shuffled(narrow) as per_task:
+        assert layers.publish_table_tags(narrow, data).count() == 31
+    assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
+
+
 def test_reconciling_the_grain_counts_copies_in_bounded_tasks(narrow, data):
     with rows_shuffled(narrow) as per_task:
         counts = layers.gold_grain_reconciliation(narrow, data).collect()
