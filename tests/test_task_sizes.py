@@ -88,3 +88,9 @@ def test_reconciling_the_grain_counts_copies_in_bounded_tasks(narrow, data):
         counts = layers.gold_grain_reconciliation(narrow, data).collect()
     assert counts == [(LEGS, 1, LEGS - 1, LEGS - 1, 2, 1, 0, 0)]
     assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
+
+
+def test_the_wide_table_groups_raw_legs_in_bounded_tasks(narrow, data):
+    with rows_shuffled(narrow) as per_task:
+        assert layers.gold_flight_wide_table(narrow, data).count() == LEGS - 1
+    assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
