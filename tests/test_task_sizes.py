@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from legwork import session
-from legwork.queries import layers
+from legwork.queries import layers, quality
 from tests.builders import airport, arrow_table, carrier, leg, write_tables
 
 LEGS, LEGS_PER_TASK, LEGS_PER_GROUP = 12_000, 2_000, 500
@@ -94,3 +94,10 @@ def test_the_wide_table_groups_raw_legs_in_bounded_tasks(narrow, data):
     with rows_shuffled(narrow) as per_task:
         assert layers.gold_flight_wide_table(narrow, data).count() == LEGS - 1
     assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
+
+
+def test_auditing_claims_groups_legs_in_bounded_tasks(narrow, data):
+    with rows_shuffled(narrow) as per_task:
+        audit = quality.description_claim_audit(narrow, data).collect()
+    assert ("every_leg_has_month", LEGS - 1, 0, True) in audit
+    assert 0 < max(per_task) <= 2 * LEGS_PER_TASK
