@@ -82,3 +82,10 @@ def test_both_refreshes_of_tagged_tables_shuffle_hashes_instead_of_legs(spread,
         assert layers.publish_table_tags(spread, data).count() == 31
     assert 0 < sum(per_stage) < 2 * LEGS * BYTES_PER_LEG
     assert spread.table("gold.fato_voos").count() == LEGS
+
+
+def test_a_month_of_the_wide_table_is_not_scattered_over_all_tasks(spread, data, tmp_path):
+    assert layers.gold_flight_wide_table(spread, data, str(tmp_path / "output")).count() == LEGS
+    for table in ("fato_voos", "obt_voos"):
+        files = list((tmp_path / "output/gold" / table).rglob("part-*.parquet"))
+        assert MONTHS <= len(files) <= MONTHS + 1
