@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from legwork.operators import dedupe
-from legwork.queries import layers
+from legwork.queries import layers, quality
 from legwork.session import with_settings
 from legwork.sources.frames import seed_table
 from tests.builders import airport, arrow_table, carrier, leg, rows_of, write_tables
@@ -89,3 +89,10 @@ def test_a_month_of_the_wide_table_is_not_scattered_over_all_tasks(spread, data,
     for table in ("fato_voos", "obt_voos"):
         files = list((tmp_path / "output/gold" / table).rglob("part-*.parquet"))
         assert MONTHS <= len(files) <= MONTHS + 1
+
+
+def test_auditing_claims_shuffles_hashes_instead_of_legs(spread, data):
+    with bytes_shuffled(spread) as per_stage:
+        audit = quality.description_claim_audit(spread, data).collect()
+    assert ("every_leg_has_month", LEGS, 0, True) in audit
+    assert 0 < sum(per_stage) < LEGS * BYTES_PER_LEG
