@@ -86,6 +86,20 @@ def test_finding_the_header_does_not_read_to_the_end(spark, tmp_path):
     assert rows_of(read_heads(spark, str(tmp_path)), "line_no", "line_text")[1:] == [(2, HEADER)]
 
 
+@pytest.mark.parametrize("length", [1, 20_000])
+def test_every_file_gives_its_whole_head(spark, tmp_path, length):
+    banners = [str(number) * length for number in range(10)]
+    for number, banner in enumerate(banners):
+        write_file(tmp_path / f"{number}.csv", banner, HEADER, "1;one")
+    heads = rows_of(read_heads(spark, str(tmp_path)), "line_no", "line_text")
+    assert heads == [(1, banner) for banner in banners] + [(2, HEADER)] * len(banners)
+
+
+def test_a_file_of_no_bytes_has_no_head(spark, tmp_path):
+    (tmp_path / "f.csv").touch()
+    assert rows_of(read_heads(spark, str(tmp_path))) == []
+
+
 def test_lines_equal_to_the_banner_or_header_are_data(spark, tmp_path):
     path = write_file(tmp_path / "f.csv", "1;one", HEADER, HEADER, "1;one")
     rows = csv_preamble_scan(spark, path, FORMAT).rows
